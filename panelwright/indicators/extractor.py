@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelwright.operators.partitioning import spread
-from panelwright.sources.delimited import cell_at, raw_cells
 from panelwright.sources.exports import data_rows, read_sheets
 from panelwright.sources.layouts import Layout
 
@@ -40,34 +39,27 @@ class Extractor(ABC):
 
     def sheets(self, files: DataFrame) -> DataFrame:
         """The parsed files of the dataset."""
-        return read_sheets(spread(self._own(files), "file_id"), [self.layout])
+        return read_sheets(spread(files.where(F.col("dataset") == self.layout.dataset), "file_id"), [self.layout])
 
     def wanted_rows(self, sheets: DataFrame) -> DataFrame:
         """The data rows that hold the indicator."""
         return data_rows(sheets, self.layout.labels).where(self.wanted())
 
-    def rejected(self, files: DataFrame, extracted: DataFrame) -> DataFrame:
-        """The files of the dataset that gave none of the ``extracted`` rows, with the ``reason``.
+    def rejected(self, sheets: DataFrame, extracted: DataFrame) -> DataFrame:
+        """The files that gave none of the ``extracted`` rows, with the ``reason``.
 
-        That is the sheet's status, ``no_matching_row`` or ``no_usable_value``. Only these files are parsed again.
+        That is the sheet's status, ``no_matching_row`` or ``no_usable_value``. Catalyst moves the anti join below the
+        parsing, so only these files are parsed again.
         """
-        unused = self._own(files).join(extracted.select("file_id").distinct(), "file_id", "left_anti")
-        lines = read_sheets(unused, [self.layout]).withColumn("_line", F.explode_outer("body"))
-        labels = {
-            name: cell_at("_cells", F.col("label_positions")[index]) for index, name in enumerate(self.layout.labels)
-        }
+        unused = sheets.join(extracted.select("file_id").distinct(), "file_id", "left_anti")
         reason = (
             F.when(F.col("status") != "ok", F.col("status"))
             .when(F.bool_or(self.wanted()), "no_usable_value")
             .otherwise("no_matching_row")
         )
         return (
-            lines.withColumn("_cells", raw_cells("_line"))
-            .withColumns(labels)
+            data_rows(unused, self.layout.labels, statuses=None)
             .groupBy(*ORIGIN, "dataset", "status")
             .agg(reason.alias("reason"))
             .drop("status")
         )
-
-    def _own(self, files: DataFrame) -> DataFrame:
-        return files.where(F.col("dataset") == self.layout.dataset)

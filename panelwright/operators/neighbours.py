@@ -48,9 +48,8 @@ def nearest_neighbours(
     Gives ``label``, the ``ids``, the neighbour's ids, their Euclidean ``distance`` and ``neighbour_rank`` from 1, by
     distance and then ids. Features must be finite, and ids unique and not null.
     """
-    return _Search(list(ids), label, len(features), count, cell_rows).run(
-        rows.select(label, *ids, F.array(*[as_column(name).cast("double") for name in features]).alias("_point"))
-    )
+    points = rows.select(label, *ids, F.array(*map(as_column, features)).cast("array<double>").alias("_point"))
+    return _Search(list(ids), label, len(features), count, cell_rows).run(points)
 
 
 def nearest_points(
@@ -99,7 +98,7 @@ def _pairs_in_cell(queries: pa.Table | None, members: pa.Table, label: str, ids:
     # A row's farthest pair carries its point and cell, so that the visits to other cells need no join.
     farthest = pa.array(query, mask=rank < positions.shape[1] - 1)
     pairs |= {"distance": distances[query, rank], **{name: queries[name].take(farthest) for name in ("_point", "_cell")}}
-    return pa.table(pairs)
+    return pa.table(pairs | {"_point": pairs["_point"].cast(pa.list_(pa.float64()))})
 
 
 @dataclass(frozen=True)

@@ -55,6 +55,11 @@ def label_counts(rows: DataFrame, label: str) -> dict:
     return dict(sorted(counts, key=lambda count: (count[0] is not None, count[0])))
 
 
+def fits_broadcast(row_count: int) -> bool:
+    """Whether a narrow table of this many rows may be sent to every executor."""
+    return row_count <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_small(summary: DataFrame, row_count: int | None = None) -> DataFrame:
     """Mark a summary for broadcast if its row count allows. Without a count, it is computed once and counted.
 
@@ -63,7 +68,7 @@ def broadcast_if_small(summary: DataFrame, row_count: int | None = None) -> Data
     if row_count is None:
         summary = materialize(summary)
         row_count = summary.count()
-    return F.broadcast(summary) if row_count <= MAX_BROADCAST_ROWS else summary
+    return F.broadcast(summary) if fits_broadcast(row_count) else summary
 
 
 def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -23,7 +23,7 @@ from panelwright.operators.align import (
     spread_years,
 )
 from panelwright.operators.backcast import backcast, with_ar_backcast, with_trend_backcast
-from panelwright.operators.partitioning import MAX_BROADCAST_ROWS, broadcast_if_small
+from panelwright.operators.partitioning import broadcast_if_small, fits_broadcast
 from panelwright.plans.series import SERIES_KEY, distinct_observations
 from panelwright.sources.tables import read_table
 
@@ -57,7 +57,7 @@ def means_of_listed(feed: DataFrame, catalog: DataFrame, calendar: Calendar) ->
     series is longer than the calendar.
     """
     listed = catalog.count()
-    if listed <= MAX_BROADCAST_ROWS:
+    if fits_broadcast(listed):
         feed = feed.join(F.broadcast(catalog.select("series_id")), "series_id", "left_semi")
     means = period_means(distinct_observations(feed), SERIES_KEY, calendar, "obs_date", "obs_value")
     return means.join(broadcast_if_small(catalog, listed), "series_id")

@@ -26,8 +26,9 @@ def extract_all(files: DataFrame, extractors: Sequence[Extractor], output: JobOu
     """Run each extractor once, and queue one warning about all the files that gave no rows."""
 
     def run(extractor: Extractor) -> tuple[DataFrame, DataFrame]:
-        series = materialize(extractor.extract(files))
-        return series, extractor.rejected(files, series)
+        sheets = extractor.sheets(files)
+        series = materialize(extractor.series(sheets))
+        return series, extractor.rejected(sheets, series)
 
     extracted, rejected = zip(*concurrently(files.sparkSession, run, extractors, len(extractors)))
     output.warn("rejected_files", append(rejected))
@@ -142,22 +143,24 @@ def power_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def sector_gdp(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarterly ICT output, with a snapshot of each stage (``loaded``, ``filtered``, ``long_form``) for inspection."""
-    sector, files = investment.SectorOutput(), read_table(spark, data_dir, "export_files")
+    sector = investment.SectorOutput()
+    sheets = sector.sheets(read_table(spark, data_dir, "export_files"))
     with JobOutput(spark, "sector_gdp", out_dir) as output:
-        rows = data_rows(sector.sheets(files), sector.layout.labels)
+        rows = data_rows(sheets, sector.layout.labels)
         loaded = output.snapshot("loaded", rows.select(*ORIGIN, "row_no", "account", "columns", "cells"), "parquet")
         filtered = output.snapshot("filtered", loaded.where(sector.wanted()), "parquet")
         series = sector.dated(output.snapshot("long_form", sector.long_form(filtered)))
-        output.warn("rejected_files", sector.rejected(files, series))
+        output.warn("rejected_files", sector.rejected(sheets, series))
     return series
 
 
 def software_spending(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Yearly research spending on software. The written ``long_form`` keeps the cells that are no number."""
-    software, files = investment.SoftwareSpending(), read_table(spark, data_dir, "export_files")
+    software = investment.SoftwareSpending()
+    sheets = software.sheets(read_table(spark, data_dir, "export_files"))
     with JobOutput(spark, "software_spending", out_dir) as output:
-        series = software.numbers_only(output.snapshot("long_form", software.long_form(software.sheets(files))))
-        output.warn("rejected_files", software.rejected(files, series))
+        series = software.numbers_only(output.snapshot("long_form", software.long_form(sheets)))
+        output.warn("rejected_files", software.rejected(sheets, series))
     return series
 
 

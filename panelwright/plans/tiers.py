@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from panelwright.functions.numbers import is_finite
 from panelwright.operators.align import OPEN_MONTHS, Calendar, align
 from panelwright.operators.features import add_features, growth, lag, moving_average
-from panelwright.operators.partitioning import MAX_BROADCAST_ROWS, broadcast_if_small
+from panelwright.operators.partitioning import broadcast_if_small, fits_broadcast
 from panelwright.operators.quantiles import approximate_quantiles
 from panelwright.operators.tiers import CUT_COLUMNS, STANDARD_LEVELS, apply_cuts, tier_cuts, with_own_tiers, with_tiers
 from panelwright.operators.timeline import Timeline
@@ -39,7 +39,7 @@ def nation_revenue_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     customers = read_table(spark, data_dir, "customer")
     nations = customers.select(F.col("c_custkey").alias("o_custkey"), F.col("c_nationkey").alias("nation_key"))
     sales = orders.select("o_custkey", F.trunc("o_orderdate", "month").alias("period_start"), "o_totalprice")
-    if customers.count() <= MAX_BROADCAST_ROWS:
+    if fits_broadcast(customers.count()):
         nations = F.broadcast(nations)
     else:
         # One row per customer and month goes into the shuffle join, however many orders a customer has.

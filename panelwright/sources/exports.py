@@ -77,13 +77,13 @@ def read_sheets(files: DataFrame, layouts: Sequence[Layout] = KNOWN_LAYOUTS) ->
     return sheets.drop("lines", "_layout", "_upper", "_lower")
 
 
-def data_rows(sheets: DataFrame, labels: Sequence[str] = (), keep_empty_files: bool = False) -> DataFrame:
-    """One row per data line of the usable sheets: ``row_no`` from 1, its ``cells``, and the named label columns.
+def data_rows(sheets: DataFrame, labels: Sequence[str] = (), statuses: Sequence[str] | None = ("ok",)) -> DataFrame:
+    """One row per data line: ``row_no`` from 1, its ``cells``, and the named label columns.
 
-    With ``keep_empty_files``, a file that has headers but no data gives one row of empty cells.
+    Takes the sheets with one of these ``statuses``, or all. One without data lines gives a row of empty cells.
     """
-    usable = sheets.where(F.col("status").isin("ok", "empty") if keep_empty_files else F.col("status") == "ok")
-    lines = usable.select("*", F.posexplode_outer("body").alias("_index", "_line")).drop("body")
+    chosen = sheets if statuses is None else sheets.where(F.col("status").isin(*statuses))
+    lines = chosen.select("*", F.posexplode_outer("body").alias("_index", "_line")).drop("body")
     named = {name: cell_at("cells", F.col("label_positions")[index]) for index, name in enumerate(labels)}
     return (
         computed_once(lines, cells=raw_cells("_line"))

@@ -38,15 +38,15 @@ class LoanRateIngest:
     def add_batch(self, files: DataFrame, batch_id: int) -> None:
         """Merge one batch of files. It reads only earlier versions, so a batch that is replayed gives the same rows."""
         extractor = LoanRate(origin=(*ORIGIN, "fetched_at"))
-        figures = materialize(
-            extractor.extract(files).groupBy(*extractor.origin, "month_start").agg(F.avg("loan_rate").alias("loan_rate"))
-        )
+        sheets = extractor.sheets(files)
+        per_file = extractor.series(sheets).groupBy(*extractor.origin, "month_start")
+        figures = materialize(per_file.agg(F.avg("loan_rate").alias("loan_rate")))
         stored = self.rates.read(before=batch_id, matching=figures.select("area_id")).withColumn("_stored", F.lit(True))
         newest_first = [F.desc("fetched_at"), F.desc("file_id"), F.desc("_stored")]
         winners = first_per_group(stored.unionByName(figures.withColumn("_stored", F.lit(False))), PANEL_KEY, newest_first)
         changes = [
             (self.rates, winners.where(~F.col("_stored")).drop("_stored")),
-            (self.quarantine, extractor.rejected(files, figures)),
+            (self.quarantine, extractor.rejected(sheets, figures)),
         ]
         concurrently(files.sparkSession, lambda change: change[0].upsert(change[1], batch_id), changes)
 

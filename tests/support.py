@@ -8,6 +8,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from panelwright.session import small_frame
@@ -15,6 +16,12 @@ from panelwright.session import small_frame
 NAN, INF = math.nan, math.inf
 
 
+def for_runs(*jobs, on: Sequence[str] = ("tables", "odd_tables")):
+    """Give a test's ``run`` argument the result of each job on each of these table fixtures."""
+    cases = [pytest.param((job, tables), id=f"{job.__name__}-{tables}") for job in jobs for tables in on]
+    return pytest.mark.parametrize("run", cases, indirect=True)
+
+
 def month(number: int, year: int = 2020) -> date:
     """The first day of the month that is ``number`` months after January of ``year``."""
     return date(year + number // 12, number % 12 + 1, 1)
@@ -63,9 +70,9 @@ def run_sql(folder: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
-def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
-    actual, expected = result.toArrow(), run_sql(folder, sql)
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+def assert_matches_sql(actual: pa.Table, folder: str, sql: str) -> None:
+    expected = run_sql(folder, sql)
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_rows(actual, expected, tolerance=1e-7)
 
 

@@ -4,13 +4,14 @@ import csv
 import math
 from pathlib import Path
 
-import pytest
+import pyarrow.parquet as pq
 
 from panelwright.plans import exports, feature_tables, incremental, panels
 from panelwright.sources.csv_files import read_csv
 from panelwright.streaming.loans import stream_loan_ingest
-from tests import odd_files, plain_exports, plain_series
-from tests.support import EXPORT_FILES, INF, NAN, as_tuples, assert_rows, export_file, month, records, write_table
+from tests import plain_exports, plain_series
+from tests.plain_series import frame_rows
+from tests.support import EXPORT_FILES, as_tuples, assert_rows, export_file, for_runs, records, write_table
 
 PER_FILE_JOBS = [
     exports.survey_index_first,
@@ -34,37 +35,16 @@ PER_FILE_JOBS = [
 ]
 
 
-@pytest.fixture(scope="module")
-def odd_tables(spark, tmp_path_factory) -> str:
-    folder = tmp_path_factory.mktemp("odd_files")
-    uploads = "upload_id long, area_id long, file_name string, file_bytes binary"
-    entries = "entry_id long, area_id long, series_name string, file_name string, date_col string, data_col string"
-    write_table(spark, folder, "series_files", odd_files.SERIES_FILES, uploads)
-    write_table(spark, folder, "load_manifest", odd_files.MANIFEST, entries)
-    hiring = (
-        "area_id long, month_start date, population double, unemployment_rate double, productivity_index double, "
-        "growth_rate_qoq double, total_wage double, bsi double"
-    )
-    wages = [100.0, None, 0.0, 5.0, NAN, 6.0, INF, 9.0]
-    rows = [(area, month(2 * n), 1.0 + n, 3.0, None, n / 2, wage, 1.0) for area in (1, 3) for n, wage in enumerate(wages)]
-    write_table(spark, folder, "hiring_base", rows, hiring)
-    return write_table(spark, folder, "export_files", odd_files.EXPORTS, EXPORT_FILES)
-
-
-@pytest.fixture(params=["tables", "odd_tables"])
-def folder(request) -> str:
-    return request.getfixturevalue(request.param)
-
-
-@pytest.mark.parametrize("job", PER_FILE_JOBS, ids=lambda job: job.__name__)
-def test_extraction(spark, folder, job):
-    expected = list(getattr(plain_exports, job.__name__)(records(folder, "export_files")))
+@for_runs(*PER_FILE_JOBS)
+def test_extraction(run):
+    expected = list(getattr(plain_exports, run.name)(records(run.folder, "export_files")))
     assert expected
-    assert_rows(job(spark, folder), expected)
+    assert_rows(run.result, expected)
 
 
-def test_manifest_load_report(spark, folder):
-    entries = plain_exports.manifest_entries(records(folder, "load_manifest"), records(folder, "series_files"))
+@for_runs(panels.manifest_load_report)
+def test_manifest_load_report(run):
+    entries = plain_exports.manifest_entries(records(run.folder, "load_manifest"), records(run.folder, "series_files"))
     expected = [
         (
             *[entry[name] for name in ("entry_id", "area_id", "series_name", "status", "data_rows")],
@@ -72,51 +52,52 @@ def test_manifest_load_report(spark, folder):
         )
         for entry in entries
     ]
-    assert_rows(panels.manifest_load_report(spark, folder), expected)
+    assert_rows(run.result, expected)
 
 
-@pytest.mark.parametrize("job", [panels.hiring_panel, panels.manifest_panel], ids=lambda job: job.__name__)
-def test_backcast_panel(spark, folder, job):
-    rows = as_tuples(job(spark, folder))
-    assert_rows([row[:-1] for row in rows], getattr(plain_series, job.__name__)(folder))
+@for_runs(panels.hiring_panel, panels.manifest_panel)
+def test_backcast_panel(run):
+    rows = as_tuples(run.result)
+    assert_rows([row[:-1] for row in rows], getattr(plain_series, run.name)(run.folder))
     for *_, method, known, value in rows:
         assert math.isfinite(value) if method == "backcast" else value == known
 
 
-@pytest.mark.parametrize(
-    "job",
-    [panels.investing_panel, panels.hiring_sources_panel, feature_tables.investing_lagged_series],
-    ids=lambda job: job.__name__,
-)
-def test_table_from_raw_exports(spark, folder, job):
-    assert_rows(job(spark, folder), getattr(plain_series, job.__name__)(folder), tolerance=1e-8)
+@for_runs(panels.investing_panel, panels.hiring_sources_panel, feature_tables.investing_lagged_series)
+def test_table_from_raw_exports(run):
+    assert_rows(run.result, getattr(plain_series, run.name)(run.folder), tolerance=1e-8)
+
 
+@for_runs(feature_tables.hiring_features)
+def test_hiring_features(run):
+    expected = plain_series.hiring_features(run.folder)
+    assert run.result.column_names == list(expected.columns)
+    assert_rows(run.result, frame_rows(expected))
 
-def test_hiring_features_and_their_yearly_average(spark, folder):
-    expected = plain_series.hiring_features(folder)
-    features = feature_tables.hiring_features(spark, folder)
-    assert features.columns == list(expected.columns)
-    assert_rows(features, plain_series.frame_rows(expected))
 
-    expected["month_start"] = [day.year for day in expected["month_start"]]
-    yearly = expected.groupby(["area_id", "month_start"], as_index=False).mean()
-    assert_rows(feature_tables.hiring_yearly_average(spark, folder), plain_series.frame_rows(yearly))
+@for_runs(feature_tables.hiring_yearly_average)
+def test_hiring_yearly_average(run):
+    features = plain_series.hiring_features(run.folder)
+    features["month_start"] = [day.year for day in features["month_start"]]
+    assert_rows(run.result, frame_rows(features.groupby(["area_id", "month_start"], as_index=False).mean()))
 
 
-def test_loan_stream(spark, folder):
-    assert_rows(stream_loan_ingest(spark, folder), plain_exports.newest_loan_rates(records(folder, "export_files")))
+@for_runs(stream_loan_ingest)
+def test_loan_stream(run):
+    assert_rows(run.result, plain_exports.newest_loan_rates(records(run.folder, "export_files")))
 
 
-def test_merged_equipment_releases(spark, folder):
-    expected = plain_exports.merged_equipment_releases(records(folder, "export_files"))
-    assert_rows(incremental.merge_equipment_releases(spark, folder), expected)
+@for_runs(incremental.merge_equipment_releases)
+def test_merged_equipment_releases(run):
+    assert_rows(run.result, plain_exports.merged_equipment_releases(records(run.folder, "export_files")))
 
 
 def test_files_without_rows_are_reported_with_their_reason(spark, odd_tables, tmp_path, caplog):
     exports.loan_rate_monthly(spark, odd_tables, tmp_path)
-    reasons = [row["reason"] for row in read_csv(spark, f"{tmp_path}/loan_rate_monthly/rejected_files").collect()]
+    report = f"{tmp_path}/loan_rate_monthly/rejected_files"
+    reasons = [row["reason"] for row in read_csv(spark, report).collect()]
     assert sorted(reasons) == [*["missing_column"] * 3, "no_matching_row", "no_usable_value", *["unreadable"] * 3]
-    assert "rejected_files" in caplog.text
+    assert report in caplog.text
 
 
 def test_written_series_is_headed_and_ordered_and_replaces_earlier_output(spark, tables, tiny_tables, tmp_path):
@@ -149,36 +130,33 @@ def test_sector_output_saves_every_stage(spark, odd_tables, tmp_path):
     assert counts == [2, 1] and read_csv(spark, f"{tmp_path}/sector_gdp/long_form").count() == 4
 
 
-def test_software_long_form_keeps_its_dashes(spark, odd_tables, tmp_path):
-    exports.software_spending(spark, odd_tables, tmp_path)
-    amounts = read_csv(spark, f"{tmp_path}/software_spending/long_form").select("amount")
-    assert_rows(amounts, [("-",), ("2",), ("3",), ("5",)])
+@for_runs(exports.software_spending, on=["odd_tables"])
+def test_software_long_form_keeps_its_dashes(run):
+    assert sorted(run.report("long_form")["amount"]) == ["-", "2", "3", "5"]
 
 
-def test_audit_quarantines_whole_files(spark, odd_tables, tmp_path):
-    report = exports.export_file_audit(spark, odd_tables, tmp_path)
-    content = {row[0]: row[-1] for row in odd_files.EXPORTS}
-    expected = [(row["file_id"], row["status"], content[row["file_id"]]) for row in report.collect()]
-    quarantined = spark.read.parquet(f"{tmp_path}/export_file_audit/quarantine")
-    assert_rows(quarantined.select("file_id", "status", "file_bytes"), [row for row in expected if row[1] != "ok"])
+@for_runs(exports.export_file_audit)
+def test_audit_quarantines_whole_files(run):
+    content = {file["file_id"]: file["file_bytes"] for file in records(run.folder, "export_files")}
+    expected = [(row["file_id"], row["status"], content[row["file_id"]]) for row in run.result.to_pylist()]
+    quarantined = pq.read_table(run.outputs / "quarantine", columns=["file_id", "status", "file_bytes"])
+    assert_rows(quarantined, [row for row in expected if row[1] != "ok"])
 
 
-def test_panel_is_written_with_one_column_per_series(spark, odd_tables, tmp_path):
-    panel = panels.hiring_panel(spark, odd_tables, tmp_path)
-    wide = read_csv(spark, f"{tmp_path}/hiring_panel/panel")
-    assert wide.columns == ["area_id", "month_start", *sorted({row["series_name"] for row in panel.collect()})]
+@for_runs(panels.hiring_panel, on=["odd_tables"])
+def test_panel_is_written_with_one_column_per_series(run):
+    panel, wide = run.frame.astype({"month_start": str}), run.report("panel")
+    assert list(wide.columns) == ["area_id", "month_start", *sorted(set(panel["series_name"]))]
     assert_rows(
-        wide.selectExpr("bigint(area_id)", "date(month_start)", "double(total_wage)"),
-        panel.where("series_name = 'total_wage'").select("area_id", "month_start", "panel_value"),
+        frame_rows(wide[["area_id", "month_start", "total_wage"]]),
+        frame_rows(panel.query("series_name == 'total_wage'")[["area_id", "month_start", "panel_value"]]),
     )
-    lacking = read_csv(spark, f"{tmp_path}/hiring_panel/areas_lacking_series")
-    assert_rows(lacking, [("3", "bsi_composite"), ("3", "gfcf_ict_real")])
-    shape = read_csv(spark, f"{tmp_path}/hiring_panel/shape").first()
-    assert (int(shape["cells"]), int(shape["missing_cells"])) == (2 * 7 * 372, 4 * 372)
+    assert_rows(frame_rows(run.report("areas_lacking_series")), [(3, "bsi_composite"), (3, "gfcf_ict_real")])
+    assert frame_rows(run.report("shape")[["cells", "missing_cells"]]) == [(2 * 7 * 372, 9 * 372)]
 
 
 def test_panel_without_series_is_an_error_and_is_not_written(spark, tmp_path, caplog):
     folder = write_table(spark, tmp_path, "export_files", [export_file(1, "loans", None)], EXPORT_FILES)
     assert panels.investing_panel(spark, folder, tmp_path).isEmpty()
     assert not Path(tmp_path, "investing_panel", "panel").exists()
-    assert "ERROR" in caplog.text
+    assert "investing_panel: there is no series" in caplog.text

@@ -3,10 +3,8 @@
 import importlib
 import importlib.util
 
-import pytest
-
 from panelwright.cli import find_jobs
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, for_runs
 
 
 def statement_of(job) -> str | None:
@@ -14,10 +12,10 @@ def statement_of(job) -> str | None:
     return importlib.util.find_spec(module) and getattr(importlib.import_module(module), job.__name__.upper(), None)
 
 
-JOBS_WITH_SQL = {name: job for name, job in find_jobs().items() if statement_of(job)}
+JOBS = find_jobs()
 
 
-@pytest.mark.parametrize("name", JOBS_WITH_SQL)
-def test_job_matches_its_sql(spark, tables, name):
-    job = JOBS_WITH_SQL[name]
-    assert_matches_sql(job(spark, tables), tables, statement_of(job))
+@for_runs(*filter(statement_of, JOBS.values()))
+def test_job_matches_its_sql(run):
+    assert len(run.result)
+    assert_matches_sql(run.result, run.folder, statement_of(JOBS[run.name]))

@@ -10,10 +10,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from panelwright.functions.columns import ColumnOrName, as_column
-from panelwright.functions.text import map_code, trimmed
+from panelwright.functions.text import map_code, padded, trimmed
 
 # A plain decimal. A bare cast would also accept "NaN", "inf" and "12.3f".
-DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 
 # Units of money and their value in won: 천원 is a thousand won.
 UNIT_FACTORS = {"천원": 1000}
@@ -32,10 +32,17 @@ def finite(value: ColumnOrName) -> Column:
     return F.nanvl(as_column(value) % math.inf, F.lit(None))
 
 
+def without_float_noise(value: ColumnOrName) -> Column:
+    """``value`` to the nearest multiple of 2^-30, which hides the last bits that the order of a sum decides."""
+    return F.coalesce(finite(F.rint(as_column(value) * 2.0**30) / 2.0**30), as_column(value))
+
+
 def to_number(text: ColumnOrName, strict: bool = False) -> Column:
     """The finite decimal in a text cell. Any other text gives null, or fails the job if ``strict``."""
-    digits = trimmed(text)
-    number = finite(F.when(digits.rlike(DECIMAL), digits.try_cast("double")))
+    cell = as_column(text)
+    # Few cells are padded, and trimming costs more than the rest together.
+    digits = F.when(cell.rlike(rf"\A{DECIMAL}\z"), cell).when(cell.rlike(padded(DECIMAL)), trimmed(cell))
+    number = finite(digits.try_cast("double"))
     return require_parsed(number, text, "number") if strict else number
 
 

@@ -12,23 +12,28 @@ from pyspark.sql import functions as F
 
 from panelwright.functions.columns import ColumnOrName, as_column
 from panelwright.functions.numbers import require_parsed
-from panelwright.functions.text import trimmed
+from panelwright.functions.text import padded, trimmed
 
 # The parts of a period label.
 PROVISIONAL_MARK = " p)"
 _MARK = r" p\)"
-_YEAR = r"(?:19|20)\d\d"
-_QUARTER = _YEAR + r"\.[1-4]/4"
-_MONTH = _YEAR + r"\.(?:1[0-2]|0?[1-9])"
-_DAY = _YEAR + r"-\d\d-\d\d"
+_YEAR = r"(?<year>(?:19|20)\d\d)"
+_QUARTER = _YEAR + r"\.(?<quarter>[1-4])/4"
+_MONTH = _YEAR + r"\.(?<month>1[0-2]|0?[1-9])"
+_DAY = _YEAR + r"(?<day>-\d\d-\d\d)"
 
 
-def _has_form(text: Column, form: str) -> Column:
-    return text.rlike(rf"\A{form}(?:{_MARK})?\z")
+def _whole_label(form: str) -> str:
+    return padded(f"{form}(?:{_MARK})?")
 
 
-def _digits(text: Column, start: int, length: int) -> Column:
-    return F.substring(text, start, length).try_cast("int")
+def _has_form(label: ColumnOrName, form: str) -> Column:
+    return as_column(label).rlike(_whole_label(form))
+
+
+def _rewritten(label: ColumnOrName, form: str, template: str) -> Column:
+    """The template filled with the parts of a label of this form; null for any other label."""
+    return F.when(_has_form(label, form), F.regexp_replace(as_column(label), _whole_label(form), template))
 
 
 def is_provisional(label: ColumnOrName) -> Column:
@@ -47,33 +52,30 @@ def without_repeat_suffix(label: ColumnOrName) -> Column:
 
 
 def without_month_suffix(label: ColumnOrName) -> Column:
-    """Reduce a month followed by `` 월`` (month) or a repeat suffix to the month; keeps a provisional mark."""
-    return F.regexp_replace(trimmed(label), rf"\A({_MONTH})(?: 월|\.\d+)((?:{_MARK})?)\z", "$1$2")
+    """Reduce a month followed by `` 월`` (month) or a repeat suffix to the month. Other labels stay as they are."""
+    return F.regexp_replace(as_column(label), rf"\A({_MONTH})(?: 월|\.\d+)\z", "$1")
 
 
 def parse_year(label: ColumnOrName) -> Column:
     """1 January of a year label."""
-    text = trimmed(label)
-    return F.when(_has_form(text, _YEAR), year_start(_digits(text, 1, 4)))
+    return _rewritten(label, _YEAR, "${year}").try_cast("date")
 
 
 def parse_quarter(label: ColumnOrName) -> Column:
     """The first day of a quarter label: ``2011.2/4`` starts on 1 April."""
-    text = trimmed(label)
-    return F.when(_has_form(text, _QUARTER), month_start(_digits(text, 1, 4), _digits(text, 6, 1) * 3 - 2))
+    quarter = _rewritten(label, _QUARTER, "${quarter}").try_cast("int")
+    return F.add_months(_rewritten(label, _QUARTER, "${year}").try_cast("date"), 3 * (quarter - 1))
 
 
 def parse_month(label: ColumnOrName, strict: bool = False) -> Column:
     """The first day of a month label. With ``strict``, any other text fails the job."""
-    text = trimmed(label)
-    month = F.when(_has_form(text, _MONTH), month_start(_digits(text, 1, 4), _digits(text, 6, 2)))
+    month = _rewritten(label, _MONTH, "${year}-${month}").try_cast("date")
     return require_parsed(month, label, "month") if strict else month
 
 
 def parse_day(label: ColumnOrName) -> Column:
     """An ISO date that exists."""
-    text = trimmed(label)
-    return F.when(_has_form(text, _DAY), F.substring(text, 1, 10).try_cast("date"))
+    return _rewritten(label, _DAY, "${year}${day}").try_cast("date")
 
 
 def parse_period(label: ColumnOrName) -> Column:
@@ -83,11 +85,10 @@ def parse_period(label: ColumnOrName) -> Column:
 
 def period_kind(label: ColumnOrName) -> Column:
     """``year``, ``quarter``, ``month`` or ``day``; null if the label is no period."""
-    text = trimmed(label)
     return (
-        F.when(_has_form(text, _MONTH), "month")
-        .when(_has_form(text, _YEAR), "year")
-        .when(_has_form(text, _QUARTER), "quarter")
+        F.when(_has_form(label, _MONTH), "month")
+        .when(_has_form(label, _YEAR), "year")
+        .when(_has_form(label, _QUARTER), "quarter")
         .when(parse_day(label).isNotNull(), "day")
     )
 

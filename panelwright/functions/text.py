@@ -18,6 +18,11 @@ _WHITE_SPACE_CODES = (
 WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_CODES))
 
 
+def padded(pattern: str) -> str:
+    """A regular expression for a whole text that matches ``pattern`` once it is trimmed."""
+    return rf"\A\p{{IsWhite_Space}}*+{pattern}\p{{IsWhite_Space}}*+\z"
+
+
 def trimmed(text: ColumnOrName) -> Column:
     """``text`` without outer Unicode white space."""
     return F.btrim(as_column(text), F.lit(WHITE_SPACE))

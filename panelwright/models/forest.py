@@ -106,7 +106,7 @@ class Forest(Model):
         """Lay the rows out in a way that depends only on their content.
 
         Spark ML draws its bootstrap samples by partition and position, so this is what makes a seed repeatable on any
-        cluster. Sorting also puts rows that take the same branches next to each other, which speeds up every pass.
+        cluster.
         """
         few = min(_MIN_PARTITIONS, math.ceil(self.train_rows / _MIN_ROWS_PER_PARTITION))
         partitions = max(few, math.ceil(self.train_rows / _ROWS_PER_PARTITION))

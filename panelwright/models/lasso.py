@@ -29,8 +29,9 @@ PENALTY_STEPS = 100
 PENALTY_RANGE = 1000
 
 MAX_SWEEPS = 10_000
-_TOLERANCE = 1e-11
-_GROUPS_PER_STEP = 128
+_SWEEPS_PER_CHECK = 10
+_TOLERANCE = 1e-10
+_GROUPS_PER_STEP = 32
 
 _RESULT = {
     "alpha": "double",
@@ -150,22 +151,24 @@ def _cross_validate(moments: np.ndarray, width: int) -> pd.DataFrame:
 def _descend(covariance: np.ndarray, alpha: np.ndarray) -> np.ndarray:
     """Coordinate descent on a stack of lasso problems. Each stops on its own, so none affects another."""
     shape, width = np.broadcast_shapes(covariance.shape[:-2], alpha.shape), covariance.shape[-1]
-    covariance = np.broadcast_to(covariance, (*shape, width, width)).reshape(-1, width, width)
+    # Problems go last, so that every step works on long contiguous vectors.
+    covariance = np.broadcast_to(covariance, (*shape, width, width)).reshape(-1, width, width).T.copy()
     alpha = np.broadcast_to(alpha, shape).ravel()
-    solution = np.zeros((len(alpha), width - 1))
+    solution = np.zeros((width - 1, len(alpha)))
 
     unsolved, weights = np.arange(len(alpha)), solution.copy()
-    for _ in range(MAX_SWEEPS):
-        for feature in range(width - 1):
-            weights[:, feature] = 0
-            pull = covariance[:, feature, -1] - np.einsum("pi,pi->p", covariance[:, feature, :-1], weights)
-            shrunk = pull - np.clip(pull, -alpha, alpha)
-            variance = covariance[:, feature, feature]
-            np.divide(shrunk, variance, out=weights[:, feature], where=variance > 0)
-        moving = np.abs(weights - solution[unsolved]).max(axis=1) > _TOLERANCE * np.sqrt(covariance[:, -1, -1])
-        solution[unsolved] = weights
-        if not moving.all():
-            unsolved, weights, covariance, alpha = unsolved[moving], weights[moving], covariance[moving], alpha[moving]
-        if not len(unsolved):
+    for _ in range(MAX_SWEEPS // _SWEEPS_PER_CHECK):
+        earlier = weights.copy()
+        for feature in [*range(width - 1)] * _SWEEPS_PER_CHECK:
+            weights[feature] = 0
+            pull = covariance[feature, -1] - np.einsum("ip,ip->p", covariance[feature, :-1], weights)
+            variance = covariance[feature, feature]
+            np.divide(pull - np.clip(pull, -alpha, alpha), variance, out=weights[feature], where=variance > 0)
+        solution[:, unsolved] = weights
+        moving = np.abs(weights - earlier).max(axis=0) > _TOLERANCE * np.sqrt(covariance[-1, -1])
+        if not moving.any():
             break
-    return solution.reshape(*shape, width - 1)
+        unsolved, weights, covariance, alpha = (
+            values.compress(moving, axis=-1) for values in (unsolved, weights, covariance, alpha)
+        )
+    return solution.T.reshape(*shape, width - 1)

@@ -1,7 +1,8 @@
 """Choosing a time-series model for each series, to backcast it.
 
-Spark aligns the series and spreads them over the cluster; each is then a calendar-bounded array, on which a task
-solves a handful of small least-squares problems. Series are read from newest to oldest, so forecasting is backcasting.
+Spark reduces the series to monthly means and spreads them over the cluster. Each is then an array that the calendar
+bounds, on which a task solves a few small least-squares problems. A series' history runs from the calendar's end back
+to its first mean, flat after the last mean and linear across gaps, so forecasting it is backcasting.
 """
 
 from __future__ import annotations
@@ -14,8 +15,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelwright.operators.align import Frequency, known_value
+from panelwright.operators.align import Calendar
 from panelwright.operators.backcast import SHORT_SERIES_PERIODS
+from panelwright.operators.partitioning import partition_for_compute
 from panelwright.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -27,6 +29,9 @@ MAX_ARMA_ORDER = 2
 # A perfect fit would have an infinitely good score, and hide which candidate is the simplest.
 _MIN_MEAN_SQUARED_ERROR = 1e-9
 
+# Keeps the normal equations solvable where a regressor is unused, constant or a copy of another.
+_RIDGE = 1e-10
+
 # The 5% point of the KPSS test for a constant level, and the seasonal strength above which to difference by season.
 _KPSS_LIMIT = 0.463
 _STRONG_SEASON = 0.64
@@ -51,37 +56,37 @@ _ARIMA_FIELDS = {
 }
 
 
-def select_autoregression(aligned: DataFrame, keys: Sequence[str]) -> DataFrame:
+def select_autoregression(means: DataFrame, keys: Sequence[str], calendar: Calendar) -> DataFrame:
     """For each long monthly series, the autoregression of its changes that has the least AICc.
 
     Candidates use an intercept, the 0 to 3 preceding changes and optionally the twelfth. Unused coefficients are null.
     """
 
-    def choose(histories: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([best_autoregression(history) for history in histories], columns=list(_AR_FIELDS))
+    def choose(ages: pd.Series, values: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(best_autoregression, map(_history, ages, values)), columns=list(_AR_FIELDS))
 
-    chosen = F.pandas_udf(choose, _struct(_AR_FIELDS))("history")
-    return _long_histories(aligned, keys).select(*keys, chosen.alias("model")).select(*keys, "model.*")
+    chosen = F.pandas_udf(choose, _struct(_AR_FIELDS))("means.age", "means.value")
+    return _long_series(means, keys, calendar).select(*keys, chosen.alias("model")).select(*keys, "model.*")
 
 
-def backcast_arima(aligned: DataFrame, keys: Sequence[str]) -> DataFrame:
+def backcast_arima(means: DataFrame, keys: Sequence[str], calendar: Calendar) -> DataFrame:
     """Estimate the leading months of each long monthly series with a seasonal ARIMA model of its own.
 
     Gives the keys, ``period_start``, ``value``, and the model's orders and ``aicc``.
     """
 
-    def choose(histories: pd.Series, horizons: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(list(map(best_arima, histories, horizons)), columns=list(_ARIMA_FIELDS))
+    def choose(ages: pd.Series, values: pd.Series, horizons: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(best_arima, map(_history, ages, values), horizons), columns=list(_ARIMA_FIELDS))
 
-    months = Frequency.MONTH
+    horizon = F.col("first_period") - calendar.first_index()
     return (
-        _long_histories(aligned, keys)
-        .where(F.col("horizon") > 0)
-        .withColumn("model", F.pandas_udf(choose, _struct(_ARIMA_FIELDS))("history", "horizon"))
-        .select(*keys, "first_known", "model.*")
+        _long_series(means, keys, calendar)
+        .where(horizon > 0)
+        .withColumn("model", F.pandas_udf(choose, _struct(_ARIMA_FIELDS))("means.age", "means.value", horizon))
+        .select(*keys, "first_period", "model.*")
         .select("*", F.posexplode_outer("forecast").alias("step", "value"))
-        .withColumn("period_start", months.start(months.index("first_known") - F.col("step") - 1))
-        .drop("first_known", "forecast", "step")
+        .withColumn("period_start", calendar.frequency.start(F.col("first_period") - F.col("step") - 1))
+        .drop("first_period", "forecast", "step")
     )
 
 
@@ -89,29 +94,33 @@ def _struct(fields: dict[str, str]) -> str:
     return ", ".join(f"{name} {data_type}" for name, data_type in fields.items())
 
 
-def _long_histories(aligned: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each long series' known values, newest first, and its number of leading periods. Reuses the partitioning."""
-    known_period = F.when(known_value().isNotNull(), F.col("period_start"))
-    known = F.collect_list(F.when(known_value().isNotNull(), F.struct("period_start", "value")))
+def _long_series(means: DataFrame, keys: Sequence[str], calendar: Calendar) -> DataFrame:
+    """Each long series' ``first_period``, and its ``means`` with their ``age`` in periods before the calendar's end."""
+    if not (calendar.first and calendar.last):
+        raise ValueError("Backcasting needs a calendar with both ends.")
+    period = calendar.frequency.index("period_start")
+    mean = F.struct((calendar.last_index() - period).alias("age"), "value")
     return (
-        aligned.groupBy(*keys)
-        .agg(
-            F.sort_array(known, asc=False)["value"].alias("history"),
-            F.min(known_period).alias("first_known"),
-            F.count_if(F.col("fill_method") == "leading").alias("horizon"),
-        )
-        .where(F.size("history") > SHORT_SERIES_PERIODS)
+        partition_for_compute(means.where(F.col("period_start").isNotNull()), *keys)
+        .groupBy(*keys)
+        .agg(F.collect_list(mean).alias("means"), F.min(period).alias("first_period"))
+        .where(calendar.last_index() - F.col("first_period") >= SHORT_SERIES_PERIODS)
     )
 
 
+def _history(ages: np.ndarray, values: np.ndarray) -> np.ndarray:
+    order = np.argsort(ages)
+    return np.interp(np.arange(ages.max() + 1), ages[order], values[order])
+
+
 def _lagged(values: np.ndarray, lags: Sequence[int], start: int) -> np.ndarray:
     """One column per lag, for the values from ``start`` on."""
     return values[np.arange(start, len(values))[:, None] - np.array(lags, dtype=int)]
 
 
-def _regress(target: np.ndarray, *blocks: np.ndarray, constant: bool = True) -> tuple[np.ndarray, np.ndarray]:
+def _regress(target: np.ndarray, regressors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Least-squares coefficients, the intercept first, and the residuals."""
-    design = np.column_stack([np.full(len(target), float(constant)), *blocks])
+    design = np.column_stack([np.ones(len(target)), regressors])
     coefficients = np.linalg.lstsq(design, target)[0]
     return coefficients, target - design @ coefficients
 
@@ -158,63 +167,70 @@ def _has_constant_level(values: np.ndarray) -> bool:
     return np.square(centred.cumsum()).sum() <= _KPSS_LIMIT * count * long_run
 
 
-def _lag_polynomial(lags: Sequence[int], weights: np.ndarray) -> np.ndarray:
-    polynomial = np.zeros(max(lags, default=0) + 1)
+def _lag_polynomial(lags: Sequence[int], weights: Sequence[float]) -> np.ndarray:
+    polynomial = np.zeros(max(lags) + 1)
     polynomial[[0, *lags]] = [1, *weights]
-    return polynomial
+    return np.trim_zeros(polynomial, "b")
 
 
 def _dies_out(polynomial: np.ndarray) -> bool:
-    return bool(np.isfinite(polynomial).all() and (np.abs(np.roots(polynomial)) < 0.999).all())
+    return bool((np.abs(np.roots(polynomial)) < 0.999).all())
 
 
-def _arma_candidates(values: np.ndarray, constant: bool) -> list[tuple]:
-    """Hannan-Rissanen fits, best first: a long autoregression estimates the shocks, which then serve as regressors.
+def _best_arma(values: np.ndarray, constant: bool) -> tuple[dict, float, np.ndarray, np.ndarray, np.ndarray]:
+    """The stable and invertible candidate with the least AICc: its orders, intercept, polynomials and residuals.
 
-    Each is ``(aicc, orders, intercept, ar polynomial, ma polynomial, residuals)``.
+    As Hannan and Rissanen proposed, a long autoregression estimates the shocks, which then serve as regressors. All
+    candidates use columns of one design, so they are solved together. The one without any terms is always stable.
     """
-    seasonal_orders = (0, 1) if len(values) >= 6 * SEASON else (0,)
     long_order = min(SEASON + MAX_ARMA_ORDER + 1, len(values) // 4)
     shocks = np.zeros(len(values))
     shocks[long_order:] = _regress(values[long_order:], _lagged(values, range(1, long_order + 1), long_order))[1]
-    start = long_order + max(MAX_ARMA_ORDER, SEASON * seasonal_orders[-1])
+    plain, seasonal = range(MAX_ARMA_ORDER + 1), range(1 + (len(values) >= 6 * SEASON))
+    lags = np.array([*plain[1:], *[SEASON] * seasonal[-1]])
+    start = long_order + lags[-1]
+    target = values[start:]
+    design = np.column_stack([np.ones(len(target)), _lagged(values, lags, start), _lagged(shocks, lags, start)])
 
-    candidates = []
-    plain_orders = range(MAX_ARMA_ORDER + 1)
-    for orders in itertools.product(plain_orders, plain_orders, seasonal_orders, seasonal_orders):
-        ar_lags, ma_lags = ([*range(1, plain + 1), *[SEASON] * seasonal] for plain, seasonal in (orders[::2], orders[1::2]))
-        regressors = _lagged(values, ar_lags, start), _lagged(shocks, ma_lags, start)
-        (intercept, *weights), residuals = _regress(values[start:], *regressors, constant=constant)
-        ar = _lag_polynomial(ar_lags, -np.array(weights[: len(ar_lags)]))
-        ma = _lag_polynomial(ma_lags, np.array(weights[len(ar_lags) :]))
-        candidates.append((_aicc(residuals, sum(orders) + constant + 1), orders, intercept, ar, ma, residuals))
-    return sorted(candidates, key=lambda candidate: (candidate[0], sum(candidate[1])))
+    orders = np.array(list(itertools.product(plain, plain, seasonal, seasonal)))
+    uses_lag = np.where(lags == SEASON, orders[:, 2:, None], lags <= orders[:, :2, None]).reshape(len(orders), -1)
+    uses = np.column_stack([np.full(len(orders), constant), uses_lag])
+    gram = design.T @ design * uses[:, None, :] * uses[:, :, None] + _RIDGE * np.eye(design.shape[1])
+    weights = np.linalg.solve(gram, (target @ design * uses)[..., None])[..., 0]
+    residuals = target - weights @ design.T
+    scores = list(map(_aicc, residuals, uses.sum(axis=1) + 1))
 
+    def fit(at: int) -> tuple:
+        ar, ma = np.split(weights[at, 1:], 2)
+        model = dict(zip(("ar_order", "ma_order", "seasonal_ar_order", "seasonal_ma_order"), orders[at]), aicc=scores[at])
+        return model, weights[at, 0], _lag_polynomial(lags, -ar), _lag_polynomial(lags, ma), residuals[at]
 
-def best_arima(history: np.ndarray, horizon: int) -> dict:
-    """Difference as the tests ask, take the stable ARMA candidate with the least AICc, and forecast without noise.
+    best_first = map(fit, np.argsort(scores, kind="stable"))
+    return next(found for found in best_first if _dies_out(found[2]) and _dies_out(found[3]))
 
-    The candidate without any terms is always stable, so every series gets a forecast.
-    """
-    scale = np.abs(history).max() or 1.0
-    values = (history / scale - history[-1] / scale) / (np.std(history / scale) or 1.0)
-    unit = scale * (np.std(history / scale) or 1.0)
+
+def best_arima(history: np.ndarray, horizon: int) -> dict:
+    """Difference as the tests ask, fit the best ARMA model to what remains, and forecast without noise."""
+    size = np.abs(history).max() or 1.0
+    unit = size * (np.std(history / size) or 1.0)
+    values = history / unit - history[-1] / unit
 
     seasonal_differences = int(_is_seasonal(values))
-    differencing = _lag_polynomial([SEASON] * seasonal_differences, [-1] * seasonal_differences)
+    differencing = _lag_polynomial([SEASON], [-seasonal_differences])
     differences = int(not _has_constant_level(np.convolve(values, differencing, "valid")))
-    differencing = np.convolve(differencing, [1, -1][: differences + 1])
+    differencing = np.convolve(differencing, _lag_polynomial([1], [-differences]))
+    stationary = np.convolve(values, differencing, "valid")
+    model, intercept, ar, ma, residuals = _best_arma(stationary, constant=differences + seasonal_differences < 2)
 
-    candidates = _arma_candidates(np.convolve(values, differencing, "valid"), differences + seasonal_differences < 2)
-    aicc, orders, intercept, ar, ma, residuals = next(
-        candidate for candidate in candidates if _dies_out(candidate[3]) and _dies_out(candidate[4])
-    )
     pushes = intercept + np.pad(np.convolve(residuals, ma)[len(residuals) :], (0, horizon))
     feedback = -np.convolve(ar, differencing)[:0:-1]
     path = np.concatenate([values, pushes[:horizon]])
     for step in range(len(values), len(path)):
         path[step] += path[step - len(feedback) : step] @ feedback
 
-    model = dict(zip(("ar_order", "ma_order", "seasonal_ar_order", "seasonal_ma_order"), orders))
-    model |= {"differences": differences, "seasonal_differences": seasonal_differences}
-    return model | {"aicc": aicc + 2 * len(residuals) * np.log(unit), "forecast": history[-1] + unit * path[len(values) :]}
+    return model | {
+        "differences": differences,
+        "seasonal_differences": seasonal_differences,
+        "aicc": model["aicc"] + 2 * len(residuals) * np.log(unit),
+        "forecast": history[-1] + unit * path[len(values) :],
+    }

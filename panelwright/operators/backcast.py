@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelwright.functions.draws import DEFAULT_SEED, standard_normal
@@ -25,70 +25,62 @@ OPENING_VALUES = 4
 MIN_CHANGE_SPAN = 1e-6
 
 
-def _newest_first(keys: Sequence[str]) -> tuple[WindowSpec, WindowSpec, WindowSpec]:
-    """The series in reverse order, its frame up to the current row, and its whole frame."""
-    window = Window.partitionBy(*keys).orderBy(F.desc("period_start"))
-    start = Window.unboundedPreceding
-    return window, window.rowsBetween(start, Window.currentRow), window.rowsBetween(start, Window.unboundedFollowing)
-
-
-def with_trend_backcast(
+def with_backcasts(
     aligned: DataFrame, keys: Sequence[str], noise_scale: float = 1.0, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Extend each series' opening trend back through its leading periods.
+    """Add two kinds of estimate to each series' leading rows. Catalyst drops the work for columns that are not used.
 
-    Adds the series' ``slope`` and sample deviation ``sigma``, and in leading rows ``trend_value`` and
-    ``noisy_trend_value``, which adds repeatable normal noise of ``noise_scale`` times sigma.
+    The trend has the opening ``slope`` and gives ``trend_value``; ``noisy_trend_value`` adds repeatable normal noise
+    of ``noise_scale`` times the series' sample deviation ``sigma``.
+
+    The autoregression fits ``change = intercept + phi * preceding change`` and gives ``ar_value``. That is null where
+    the series is short, its changes are constant, or the fit is unstable.
     """
-    window, so_far, whole = _newest_first(keys)
-    known, leading = known_value(), F.col("fill_method") == "leading"
-    slopes = [(F.lag("value", steps).over(window) - known) / steps for steps in range(OPENING_VALUES - 1, 0, -1)]
+    newest_first = Window.partitionBy(*keys).orderBy(F.desc("period_start"))
+    so_far = newest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    known, leading = F.col("_known"), F.col("fill_method") == "leading"
+    newer = {steps: F.col(f"_newer_{steps}") for steps in range(1, OPENING_VALUES)}
+    lags = {f"_newer_{steps}": F.lag("value", steps).over(newest_first) for steps in newer}
+
+    opening_slope = F.coalesce(*[(newer[steps] - known) / steps for steps in reversed(newer)])
+    change, preceding = known - newer[1], F.when(known.isNotNull(), newer[1] - newer[2])
+    fits = {
+        "slope": F.coalesce(F.last(opening_slope, ignorenulls=True).over(whole), F.lit(0.0)),
+        "sigma": F.coalesce(F.stddev_samp(known).over(whole), F.lit(0.0)),
+        "phi": F.regr_slope(change, preceding).over(whole),
+        "intercept": F.regr_intercept(change, preceding).over(whole),
+    }
+    helpers = {
+        "_is_long": F.count(known).over(whole) > SHORT_SERIES_PERIODS,
+        "_change_span": F.max(preceding).over(whole) - F.min(preceding).over(whole),
+        "_last_change": F.last(change, ignorenulls=True).over(whole),
+        "_steps": F.count_if(leading).over(so_far),
+    }
+
+    first_value, steps, phi = F.col("value"), F.col("_steps"), F.col("phi")
+    trend = F.when(leading, first_value - steps * F.col("slope"))
     noise = standard_normal([*keys, "period_start"], "backcast noise", seed) * F.col("sigma") * noise_scale
+    qualifies = leading & F.col("_is_long") & (F.col("_change_span") > MIN_CHANGE_SPAN) & (F.abs(phi) < 1)
+    moved = _summed_changes(steps, phi, F.col("intercept"), F.col("_last_change"))
+    estimates = {
+        "trend_value": trend,
+        "noisy_trend_value": trend + noise if noise_scale else trend,
+        "ar_value": F.when(qualifies, finite(first_value + moved)),
+    }
     return (
-        aligned.withColumn("slope", F.coalesce(*slopes))
-        .withColumns(
-            {
-                "slope": F.coalesce(F.last("slope", ignorenulls=True).over(whole), F.lit(0.0)),
-                "sigma": F.coalesce(F.stddev_samp(known).over(whole), F.lit(0.0)),
-                "_steps": F.count_if(leading).over(so_far),
-            }
-        )
-        .withColumn("trend_value", F.when(leading, F.col("value") - F.col("_steps") * F.col("slope")))
-        .withColumn("noisy_trend_value", F.col("trend_value") + noise if noise_scale else F.col("trend_value"))
-        .drop("_steps")
+        aligned.withColumns({"_known": known_value(), **lags})
+        .withColumns(fits | helpers)
+        .withColumns(estimates)
+        .drop("_known", *lags, *helpers)
     )
 
 
-def with_ar_backcast(aligned: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Fit ``change = intercept + phi * preceding change`` to each time-reversed series and continue it.
-
-    Adds ``phi`` and ``intercept``, and in leading rows ``ar_value``. That is null where the series is short, its
-    changes are constant, or the fit is unstable.
-    """
-    window, so_far, whole = _newest_first(keys)
-    leading = F.col("fill_method") == "leading"
-    newer = F.lag("value", 1).over(window)
-    change, preceding, steps, phi = F.col("_change"), F.col("_preceding"), F.col("_steps"), F.col("phi")
-    fitted = aligned.withColumns(
-        {"_change": known_value() - newer, "_preceding": F.when(~leading, newer - F.lag("value", 2).over(window))}
-    ).withColumns(
-        {
-            "phi": F.regr_slope(change, preceding).over(whole),
-            "intercept": F.regr_intercept(change, preceding).over(whole),
-            "_can_fit": (F.count(known_value()).over(whole) > SHORT_SERIES_PERIODS)
-            & (F.max(preceding).over(whole) - F.min(preceding).over(whole) > MIN_CHANGE_SPAN),
-            "_last_change": F.last(change, ignorenulls=True).over(whole),
-            "_steps": F.count_if(leading).over(so_far),
-        }
-    )
-    # Step k changes the value by phi^k * last change + intercept * (1 + phi + ... + phi^(k-1)). Running sums of the
-    # powers add these steps up without dividing by 1 - phi, which loses all precision as phi nears 1.
-    power = F.when(leading & F.col("_can_fit") & (F.abs(phi) < 1), F.pow(phi, steps - 1))
-    powers, weighted_powers = F.sum(power).over(so_far), F.sum(power * (steps - 1)).over(so_far)
-    moved = F.col("_last_change") * phi * powers + F.col("intercept") * (steps * powers - weighted_powers)
-    return fitted.withColumn("ar_value", finite(F.col("value") + moved)).drop(
-        "_change", "_preceding", "_can_fit", "_last_change", "_steps"
-    )
+def _summed_changes(steps: Column, phi: Column, intercept: Column, last_change: Column) -> Column:
+    """The sum of the next ``steps`` changes, by geometric series that keep their precision as phi nears 1."""
+    powers = F.when(phi > 0, -F.expm1(steps * F.log(phi))).otherwise(1 - F.pow(phi, steps)) / (1 - phi)
+    summed_powers = F.when(1 - phi > 1e-9, (steps - phi * powers) / (1 - phi)).otherwise(steps * (steps + 1) / 2)
+    return last_change * phi * powers + intercept * summed_powers
 
 
 def backcast(
@@ -98,8 +90,9 @@ def backcast(
 
     ``fill_method`` becomes ``ar`` where the autoregression can be used, and ``trend`` in all other series.
     """
-    estimates = with_trend_backcast(aligned, keys, noise_scale, seed)
-    estimates = with_ar_backcast(estimates, keys) if use_model else estimates.withColumn("ar_value", F.lit(None))
+    estimates = with_backcasts(aligned, keys, noise_scale, seed)
+    if not use_model:
+        estimates = estimates.withColumn("ar_value", F.lit(None))
     method = (
         F.when(F.col("ar_value").isNotNull(), "ar")
         .when(F.col("fill_method") == "leading", "trend")

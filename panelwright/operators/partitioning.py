@@ -20,7 +20,8 @@ MAX_LABELS = 100_000
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Repartition a scan that has fewer splits than there are cores; a large one is left unshuffled.
 
-    Meant for compact rows that are costly to process, such as whole compressed files.
+    Meant for compact rows that are costly to process, such as whole compressed files. Call it before any join or
+    shuffle: counting the partitions after one would run it.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if rows.isStreaming or rows.rdd.getNumPartitions() >= cores:
@@ -43,7 +44,7 @@ def partition_for_compute(rows: DataFrame, *keys: str) -> DataFrame:
 
 def collect_bounded(rows: DataFrame, what: str, limit: int = MAX_LABELS) -> list[Row]:
     """Collect a result that has to be small, and refuse rather than exhaust memory if it is not."""
-    collected = rows.coalesce(1).limit(limit + 1).collect()
+    collected = rows.head(limit + 1)
     if len(collected) > limit:
         raise ValueError(f"Expected at most {limit} {what}.")
     return collected

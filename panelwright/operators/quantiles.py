@@ -16,15 +16,17 @@ from pyspark.sql import functions as F
 
 from panelwright.functions.columns import ColumnOrName
 from panelwright.functions.numbers import finite
-from panelwright.operators.partitioning import with_summary
+from panelwright.operators.partitioning import shuffle_partitions, with_summary
 
 MAX_GROUP_VALUES = 100_000
 
-# A sketch marks off this many equal shares of an interval, and is ten times more accurate than one share. The next
-# interval spans fewer than five shares, so every pass leaves less than a 200th of the values.
-_SHARES = 1000
-_SKETCH_ACCURACY = 10 * _SHARES
-_SHRINK_PER_PASS = 200
+# A sketch marks off equal shares of an interval's values, each to within a quarter of a share. With a share of margin
+# on either side, the next interval holds fewer than five of them.
+_MIN_SHARES, _MAX_SHARES = 200, 1000
+_ACCURACY_PER_SHARE = 4
+_SHARES_KEPT = 5
+
+_SKETCHES_PER_PARTITION = 4
 
 
 def exact_quantiles(
@@ -43,45 +45,56 @@ def exact_quantiles(
     sizes = rows.groupBy(*keys).agg(F.count("_value").alias("_size")).where(F.col("_size") > max_group_values)
     remaining = sizes.agg(F.max("_size")).first()[0] or 0
 
-    values = {name: F.col("_value") for name in levels}
     if remaining:
         bounds = {name: (F.lit(-math.inf), F.lit(math.inf)) for name in levels}
         bounded = with_summary(rows, sizes, keys)
         while remaining > max_group_values:
-            bounded = with_summary(rows, _narrow(bounded, keys, levels, bounds), keys)
+            shares = min(max(_SHARES_KEPT * math.ceil(remaining / max_group_values), _MIN_SHARES), _MAX_SHARES)
+            bounded = with_summary(rows, _narrow(bounded, keys, levels, bounds, shares), keys)
             bounds = {name: (F.col(f"_low_{name}"), F.col(f"_high_{name}")) for name in levels}
-            remaining //= _SHRINK_PER_PASS
-        rows = bounded
-        # Small groups have null bounds, which least and greatest skip.
-        values = {
-            name: F.when(F.col("_value").isNotNull(), F.least(F.greatest("_value", low), high))
-            for name, (low, high) in bounds.items()
-        }
-    quantiles = [F.percentile(values[name], level).alias(name) for name, level in levels.items()]
-    return rows.groupBy(*keys).agg(*also, *quantiles)
+            remaining = remaining * _SHARES_KEPT // shares
+        rows = bounded.withColumn("_value", _clamped(F.col("_value"), list(bounds.values())))
+    quantiles = F.percentile("_value", list(levels.values()))
+    return rows.groupBy(*keys).agg(*also, *[quantiles[position].alias(name) for position, name in enumerate(levels)])
+
+
+def _clamped(value: Column, intervals: Sequence[tuple[Column, Column]]) -> Column:
+    """Move a value outside all intervals to the end of the one below it or, if there is none, the start of the first.
+
+    Small groups have null intervals, and their values stay as they are.
+    """
+    reached = [F.when(value >= low, F.least(value, high)) for low, high in intervals]
+    ahead = [F.when(value < low, low) for low, _ in intervals]
+    return F.coalesce(F.greatest(*reached, F.lit(None)), F.least(*ahead, F.lit(None)), value)
 
 
 def _narrow(
-    rows: DataFrame, keys: Sequence[str], levels: Mapping[str, float], bounds: Mapping[str, tuple[Column, Column]]
+    rows: DataFrame,
+    keys: Sequence[str],
+    levels: Mapping[str, float],
+    bounds: Mapping[str, tuple[Column, Column]],
+    shares: int,
 ) -> DataFrame:
     """Tighten the interval around each quantile of each large group."""
     value, size = F.col("_value"), F.col("_size")
-    shares = F.expr(f"array({', '.join(f'{share / _SHARES}D' for share in range(_SHARES + 1))})")
+    share_ends = F.expr(f"array({', '.join(f'{share / shares}D' for share in range(shares + 1))})")
     tightened = []
     for name, (low, high) in bounds.items():
         inside = F.when((value > low) & (value < high), value)
-        marks = F.percentile_approx(inside, shares, _SKETCH_ACCURACY)
+        marks = F.percentile_approx(inside, share_ends, _ACCURACY_PER_SHARE * shares)
         rank_inside = (F.max(size) - 1) * levels[name] - F.count_if(value <= low)
-        shares_per_value = F.try_divide(F.lit(_SHARES), F.count(inside))
+        shares_per_value = F.try_divide(F.lit(shares), F.count(inside))
         below = F.floor((rank_inside - 1) * shares_per_value) - 1
         above = F.ceil((rank_inside + 2) * shares_per_value) + 1
-        new_low = F.when(below >= 0, F.get(marks, F.least(below, F.lit(_SHARES)).try_cast("int")))
-        new_high = F.when(above <= _SHARES, F.get(marks, F.greatest(above, F.lit(0)).try_cast("int")))
+        new_low = F.when(below >= 0, F.get(marks, F.least(below, F.lit(shares)).try_cast("int")))
+        new_high = F.when(above <= shares, F.get(marks, F.greatest(above, F.lit(0)).try_cast("int")))
         tightened += [
             F.coalesce(new_low, F.max(low)).alias(f"_low_{name}"),
             F.coalesce(new_high, F.max(high)).alias(f"_high_{name}"),
         ]
-    return rows.where(size.isNotNull()).groupBy(*keys).agg(F.max(size).alias("_size"), *tightened)
+    # One task merges a group's sketches, so their number must not grow with the number of input splits.
+    large_groups = rows.where(size.isNotNull()).coalesce(_SKETCHES_PER_PARTITION * shuffle_partitions(rows))
+    return large_groups.groupBy(*keys).agg(F.max(size).alias("_size"), *tightened)
 
 
 def approximate_quantiles(

@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelwright.functions.numbers import finite
+from panelwright.functions.columns import as_column
+from panelwright.functions.numbers import finite, is_finite
 from panelwright.functions.text import map_code
 from panelwright.operators.partitioning import label_counts, with_summary
 from panelwright.operators.quantiles import exact_quantiles
@@ -48,10 +49,10 @@ def tier_cuts(
 
 
 def _tier(target: str, tolerance: float = 0.0, missing_tier: str | None = None) -> Column:
-    value = finite(target)
-    tier = F.when(value.isNull() | F.col(CUT_COLUMNS[0]).isNull(), F.lit(missing_tier))
-    for name, cut in zip(TIERS, CUT_COLUMNS):
-        tier = tier.when((value >= F.col(cut)) | (F.col(cut) - value < tolerance), name)
+    value = as_column(target)
+    tier = F.when(~F.coalesce(is_finite(value), F.lit(False)) | F.col(CUT_COLUMNS[0]).isNull(), F.lit(missing_tier))
+    for name, cut in zip(TIERS, map(F.col, CUT_COLUMNS)):
+        tier = tier.when(cut - value < tolerance if tolerance else value >= cut, name)
     return tier.otherwise(TIERS[-1])
 
 
@@ -89,9 +90,9 @@ def with_own_tiers(
     A panel has one row per entity and period, so the calendar bounds each group and one shuffle is enough.
     """
     history = finite(target) if learn_from is None else F.when(learn_from, finite(target))
-    entity = Window.partitionBy(*keys)
-    cuts = {name: F.percentile(history, level).over(entity) for name, level in levels.by_cut_column().items()}
-    return panel.withColumns(cuts).withColumn("tier", _tier(target))
+    own_cuts = F.percentile(history, list(levels.by_cut_column().values())).over(Window.partitionBy(*keys))
+    cuts = {name: F.col("_cuts")[position] for position, name in enumerate(CUT_COLUMNS)}
+    return panel.withColumn("_cuts", own_cuts).withColumns(cuts).drop("_cuts").withColumn("tier", _tier(target))
 
 
 def with_indicators(rows: DataFrame, label: str = "tier", classes: Sequence[str] = TIERS) -> DataFrame:

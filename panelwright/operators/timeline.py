@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from panelwright.functions.columns import ColumnOrName, as_column
-from panelwright.functions.draws import uniform
+from panelwright.functions.draws import random_long, uniform
 from panelwright.operators.partitioning import attach, shuffle_partitions
 from panelwright.session import materialize
 
@@ -43,6 +43,7 @@ class Timeline:
     order: Sequence[str]
     cuts: DataFrame | None = field(default=None, repr=False)
     most_cuts: int = 0
+    split_key_hashes: Sequence[int] = field(default=(), repr=False)
 
     def split_large(self, rows: DataFrame, min_block_rows: int = MIN_BLOCK_ROWS) -> Timeline:
         """Measure the series in ``rows`` and plan blocks for those that are too long for one task.
@@ -72,8 +73,17 @@ class Timeline:
             .where(F.size(sampled) >= 2 * SAMPLES_PER_BLOCK)
             .select(*self.keys, F.filter(sampled, starts_block).alias(_CUTS))
         )
-        most_cuts = cuts.agg(F.max(F.size(_CUTS))).first()[0]
-        return replace(self, cuts=cuts, most_cuts=most_cuts) if most_cuts else self
+        split = cuts.select(self._key_hash(), F.size(_CUTS)).collect()
+        if not split:
+            return self
+        hashes, cut_counts = zip(*split)
+        return replace(self, cuts=cuts, most_cuts=max(cut_counts), split_key_hashes=hashes)
+
+    def together(self, rows: DataFrame, steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Apply several of this timeline's steps with blocks that are assigned once, so that they share a shuffle."""
+        if self.cuts is None or _BLOCK in rows.columns:
+            return steps(rows)
+        return steps(self._with_block(rows)).drop(_BLOCK)
 
     def slide(
         self, rows: DataFrame, columns: Callable[[WindowSpec], dict[str, Column]], before: int, after: int = 0
@@ -81,26 +91,29 @@ class Timeline:
         """Add window columns that look at most ``before`` rows back and ``after`` rows ahead."""
         if self.cuts is None:
             return rows.withColumns(columns(self._window()))
-        extended = self._with_block(rows).withColumn(_BORROWED, F.lit(False))
-        if before:
-            extended = extended.unionByName(self._lend(rows, before, direction=1))
-        if after:
-            extended = extended.unionByName(self._lend(rows, after, direction=-1))
-        return extended.withColumns(columns(self._window())).where(~F.col(_BORROWED)).drop(_BLOCK, _BORROWED)
+
+        def in_blocks(blocked: DataFrame) -> DataFrame:
+            extended = blocked.withColumn(_BORROWED, F.lit(False))
+            for reach, direction in ((before, 1), (after, -1)):
+                if reach:
+                    extended = extended.unionByName(self._lend(blocked, reach, direction))
+            return extended.withColumns(columns(self._window())).where(~F.col(_BORROWED)).drop(_BORROWED)
+
+        return self.together(rows, in_blocks)
 
     def running_total(self, rows: DataFrame, amount: ColumnOrName, name: str) -> DataFrame:
         """Add the sum of a non-null ``amount`` up to and including each row."""
         within_block = F.sum(as_column(amount)).over(_so_far(self._window()))
         if self.cuts is None:
             return rows.withColumn(name, within_block)
-        earlier = self._blocks(rows, {"_total": F.sum(as_column(amount))}).withColumn(
-            "_total", F.sum("_total").over(self._other_blocks())
-        )
-        return (
-            self._with_context(rows, earlier)
-            .withColumn(name, within_block + F.coalesce("_total", F.lit(0)))
-            .drop(_BLOCK, "_total")
-        )
+
+        def in_blocks(blocked: DataFrame) -> DataFrame:
+            totals = self._per_block(blocked, {"_total": F.sum(as_column(amount))})
+            earlier = totals.withColumn("_total", F.sum("_total").over(self._other_blocks()))
+            total = within_block + F.coalesce("_total", F.lit(0))
+            return self._with_context(blocked, earlier).withColumn(name, total).drop("_total")
+
+        return self.together(rows, in_blocks)
 
     def number(self, rows: DataFrame, name: str) -> DataFrame:
         """Number the rows of each series from 1, as 64-bit integers."""
@@ -129,8 +142,15 @@ class Timeline:
             edges[edge] = (F.min_by if reverse else F.max_by)(value, F.when(value.isNotNull(), self._position()))
             incoming[edge] = F.last(edge, ignorenulls=True).over(self._other_blocks(reverse))
             combined[name] = F.coalesce(within_block[name], edge)
-        context = self._blocks(rows, edges).withColumns(incoming)
-        return self._with_context(rows, context).withColumns(combined).drop(_BLOCK, *edges)
+
+        def in_blocks(blocked: DataFrame) -> DataFrame:
+            context = self._per_block(blocked, edges).withColumns(incoming)
+            return self._with_context(blocked, context).withColumns(combined).drop(*edges)
+
+        return self.together(rows, in_blocks)
+
+    def _key_hash(self) -> Column:
+        return random_long(self.keys, "series")
 
     def _position(self) -> Column:
         return F.struct(*self.order)
@@ -157,25 +177,23 @@ class Timeline:
             rows = rows.withColumn(_BLOCK, F.when(reached, further).otherwise(F.col(_BLOCK)))
         return rows.drop(_CUTS)
 
-    def _split_series(self, rows: DataFrame) -> DataFrame:
-        """The rows of the series that have several blocks. The others need nothing from outside."""
-        if self.keys:
-            rows = attach(rows, F.broadcast(self.cuts.select(*self.keys)), self.keys, "left_semi")
-        return self._with_block(rows)
+    def _split_series(self, blocked: DataFrame) -> DataFrame:
+        """The rows of the series that have several blocks. A plain filter, which Catalyst moves down to the scan."""
+        return blocked.where(self._key_hash().isin(*self.split_key_hashes))
 
-    def _blocks(self, rows: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
+    def _per_block(self, blocked: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
         named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-        return self._split_series(rows).groupBy(*self.keys, _BLOCK).agg(*named)
+        return self._split_series(blocked).groupBy(*self.keys, _BLOCK).agg(*named)
 
-    def _with_context(self, rows: DataFrame, context: DataFrame) -> DataFrame:
-        return attach(self._with_block(rows), F.broadcast(materialize(context)), [*self.keys, _BLOCK])
+    def _with_context(self, blocked: DataFrame, context: DataFrame) -> DataFrame:
+        return attach(blocked, F.broadcast(materialize(context)), [*self.keys, _BLOCK])
 
-    def _lend(self, rows: DataFrame, reach: int, direction: int) -> DataFrame:
+    def _lend(self, blocked: DataFrame, reach: int, direction: int) -> DataFrame:
         """Copy the ``reach`` rows at one end of each block into the blocks beyond it whose windows can see them."""
         from_edge = F.row_number().over(self._window(reverse=direction > 0))
         hops = [direction * hop for hop in range(1, math.ceil(reach / SAMPLES_PER_BLOCK) + 1)]
         return (
-            self._split_series(rows)
+            self._split_series(blocked)
             .withColumn("_from_edge", from_edge)
             .where(F.col("_from_edge") <= reach)
             .withColumn("_hop", F.explode(F.lit(hops)))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelwright.functions.draws import DEFAULT_SEED
@@ -22,19 +22,24 @@ from panelwright.operators.align import (
     period_means,
     spread_years,
 )
-from panelwright.operators.backcast import backcast, with_ar_backcast, with_trend_backcast
+from panelwright.operators.backcast import backcast, with_backcasts
 from panelwright.operators.partitioning import broadcast_if_small, fits_broadcast
 from panelwright.plans.series import SERIES_KEY, distinct_observations
+from panelwright.session import materialize
 from panelwright.sources.tables import read_table
 
 # The three series whose mean is the composite business survey index.
 SURVEY_SERIES = ("bsi_production", "bsi_domestic", "bsi_export")
 
 
+def feed_means(feed: DataFrame, calendar: Calendar = STANDARD_CALENDAR, keep_empty_series: bool = False) -> DataFrame:
+    """Each series' mean per period of the calendar. Copies of an observation count once."""
+    return period_means(distinct_observations(feed), SERIES_KEY, calendar, "obs_date", "obs_value", keep_empty_series)
+
+
 def align_feed(feed: DataFrame, calendar: Calendar = STANDARD_CALENDAR, keep_empty_series: bool = False) -> DataFrame:
     """The feed's series with a row for every period of the calendar."""
-    means = period_means(distinct_observations(feed), SERIES_KEY, calendar, "obs_date", "obs_value", keep_empty_series)
-    return align(means, SERIES_KEY, calendar)
+    return align(feed_means(feed, calendar, keep_empty_series), SERIES_KEY, calendar)
 
 
 def aligned_months(aligned: DataFrame) -> DataFrame:
@@ -59,8 +64,7 @@ def means_of_listed(feed: DataFrame, catalog: DataFrame, calendar: Calendar) ->
     listed = catalog.count()
     if fits_broadcast(listed):
         feed = feed.join(F.broadcast(catalog.select("series_id")), "series_id", "left_semi")
-    means = period_means(distinct_observations(feed), SERIES_KEY, calendar, "obs_date", "obs_value")
-    return means.join(broadcast_if_small(catalog, listed), "series_id")
+    return feed_means(feed, calendar).join(broadcast_if_small(catalog, listed), "series_id")
 
 
 def resample_monthly(spark: SparkSession, data_dir: str, calendar: Calendar = STANDARD_CALENDAR) -> DataFrame:
@@ -106,7 +110,7 @@ def align_backcast(spark: SparkSession, data_dir: str, calendar: Calendar = STAN
 
 def backcast_trend(spark: SparkSession, data_dir: str, noise_scale: float = 1.0, seed: int = DEFAULT_SEED) -> DataFrame:
     """The months before each series begins, from its opening trend plus repeatable noise."""
-    estimates = with_trend_backcast(align_feed(_feed(spark, data_dir)), SERIES_KEY, noise_scale, seed)
+    estimates = with_backcasts(align_feed(_feed(spark, data_dir)), SERIES_KEY, noise_scale, seed)
     return estimates.where(F.col("fill_method") == "leading").select(
         "series_id", _month(), "slope", "sigma", "trend_value", F.col("noisy_trend_value").alias("backcast_value")
     )
@@ -114,22 +118,44 @@ def backcast_trend(spark: SparkSession, data_dir: str, noise_scale: float = 1.0,
 
 def backcast_ar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months before each series begins, for the series whose changes have a stable first-order autoregression."""
-    estimates = with_ar_backcast(align_feed(_feed(spark, data_dir)), SERIES_KEY).dropna(subset="ar_value")
+    estimates = with_backcasts(align_feed(_feed(spark, data_dir)), SERIES_KEY).dropna(subset="ar_value")
     return estimates.select("series_id", _month(), F.col("ar_value").alias("backcast_value"), "phi", "intercept")
 
 
 def select_ar_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The autoregressive order, with or without a twelve-month term, that best backcasts each long series."""
-    return arima.select_autoregression(align_feed(_feed(spark, data_dir)), SERIES_KEY)
+    return arima.select_autoregression(feed_means(_feed(spark, data_dir)), SERIES_KEY, STANDARD_CALENDAR)
 
 
 def backcast_seasonal_arima(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months before each long series begins, from a seasonal ARIMA model chosen for it, with that model's orders."""
-    estimates = arima.backcast_arima(align_feed(_feed(spark, data_dir)), SERIES_KEY)
+    estimates = arima.backcast_arima(feed_means(_feed(spark, data_dir)), SERIES_KEY, STANDARD_CALENDAR)
     model = [name for name in estimates.columns if name not in ("series_id", "period_start", "value")]
     return estimates.select("series_id", _month(), F.col("value").alias("backcast_value"), *model)
 
 
+def backcast_holdout_errors(spark: SparkSession, data_dir: str, hidden_months: int = 12) -> DataFrame:
+    """Which backcast to trust for each series: hide its first months, and measure each method's mean absolute error.
+
+    An error is null where the rest of the series does not support that method.
+    """
+    hidden_until = F.add_months(F.min("period_start").over(Window.partitionBy(*SERIES_KEY)), hidden_months)
+    means = materialize(feed_means(_feed(spark, data_dir)).withColumn("hidden", F.col("period_start") < hidden_until))
+    visible, month = means.where(~F.col("hidden")), [*SERIES_KEY, "period_start"]
+    actual = means.where("hidden").select(*month, F.col("value").alias("actual"))
+    by_arima = arima.backcast_arima(visible, SERIES_KEY, STANDARD_CALENDAR)
+    estimates = {"flat": "value", "trend": "trend_value", "ar": "ar_value", "arima": "arima_value"}
+    errors = [F.avg(F.abs(F.col(name) - F.col("actual"))).alias(f"{method}_error") for method, name in estimates.items()]
+    return (
+        with_backcasts(align(visible, SERIES_KEY, STANDARD_CALENDAR), SERIES_KEY)
+        .where(F.col("fill_method") == "leading")
+        .join(actual, month)
+        .join(by_arima.select(*month, F.col("value").alias("arima_value")), month, "left")
+        .groupBy(*SERIES_KEY)
+        .agg(F.count("*").alias("hidden_count"), *errors)
+    )
+
+
 def pivot_survey_composite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three business survey series side by side per area and month, and the mean of those present."""
     surveys = read_table(spark, data_dir, "series_catalog").where(F.col("series_name").isin(*SURVEY_SERIES))

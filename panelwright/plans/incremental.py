@@ -47,25 +47,29 @@ class EquipmentReleases:
         """Merge a load. The ledger is written last, so a merge that stopped midway is redone under the same version."""
         version = self.ledger.next_version()
         extractor = EquipmentIndices(origin=(*ORIGIN, "fetched_at"))
-        new_files = files.where(F.col("dataset") == extractor.layout.dataset).join(self.ledger.read(), "file_id", "left_anti")
-        release = F.struct(
-            "fetched_at", "file_id", F.avg("index_value").alias("index_value"), F.bool_or("provisional").alias("provisional")
-        )
+        new_sheets = extractor.sheets(files).join(self.ledger.read(), "file_id", "left_anti")
         releases = materialize(
-            extractor.extract(new_files)
+            extractor.series(new_sheets)
             .groupBy(*FIGURE_KEY, "file_id", "fetched_at")
-            .agg(release.alias("release"))
-            .select(*FIGURE_KEY, "release")
+            .agg(F.avg("index_value").alias("index_value"), F.bool_or("provisional").alias("provisional"))
         )
+        release = F.struct("fetched_at", "file_id", "index_value", "provisional")
         combined = (
-            releases.select(*FIGURE_KEY, F.col("release").alias("first"), F.col("release").alias("last"))
-            .withColumn("release_count", F.lit(1))
-            .unionByName(self.table.read(before=version, matching=releases.select(*FIGURE_KEY)))
+            releases.select(*FIGURE_KEY, release.alias("first"), release.alias("last"))
+            .withColumns({"release_count": F.lit(1), "is_new": F.lit(True)})
+            .unionByName(self.table.read(before=version, matching=releases.select("area_id")), allowMissingColumns=True)
             .groupBy(*FIGURE_KEY)
-            .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("release_count").alias("release_count"))
+            .agg(
+                F.min("first").alias("first"),
+                F.max("last").alias("last"),
+                F.sum("release_count").alias("release_count"),
+                F.bool_or("is_new").alias("is_new"),
+            )
+            .where("is_new")
+            .drop("is_new")
         )
         self.table.upsert(combined, version)
-        self.ledger.upsert(releases.select("release.file_id").distinct(), version)
+        self.ledger.upsert(releases.select("file_id").distinct(), version)
 
     def read(self) -> DataFrame:
         """Each figure's current and original value, as of the last merge that was completed."""

@@ -10,7 +10,7 @@ from panelwright.models.logistic import TierLogistic
 from panelwright.operators.partitioning import partition_for_compute
 from panelwright.operators.splits import in_split, with_contiguous_folds, with_holdout
 from panelwright.operators.tiers import PREDICTION_COLUMNS
-from panelwright.plans.feature_tables import hiring_feature_table
+from panelwright.plans.feature_tables import hiring_model_panel
 from panelwright.plans.subjects import HIRING, HIRING_BASE, HIRING_HEADLINE, INVESTING, PROJECT_BASE
 from panelwright.session import materialize, small_frame
 from panelwright.sources.outputs import JobOutput
@@ -34,7 +34,7 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hiring_tier_logistic(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Productivity growth tiers predicted from fifteen scaled hiring features. Reports accuracy and coefficients."""
-    panel = materialize(HIRING.columns(hiring_feature_table(spark, data_dir)))
+    panel = hiring_model_panel(spark, data_dir, HIRING)
     rows = with_holdout(HIRING.tiered_complete_rows(panel), PANEL_KEY, TEST_SHARE, "tier", HIRING.seed)
     model = TierLogistic(HIRING).fit(rows.where(in_split("train")))
     scored = model.score(rows).select(*PANEL_KEY, "tier", "split", *PREDICTION_COLUMNS)
@@ -46,7 +46,7 @@ def hiring_tier_logistic(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def lasso_driver_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of four indicators drive productivity growth, by a cross-validated lasso, and how well it predicts."""
-    rows = materialize(HIRING_HEADLINE.complete_rows(hiring_feature_table(spark, data_dir)))
+    rows = HIRING_HEADLINE.complete_rows(hiring_model_panel(spark, data_dir, HIRING_HEADLINE))
     rows = with_holdout(rows, PANEL_KEY, TEST_SHARE, seed=HIRING_HEADLINE.seed)
     lasso = Lasso(HIRING_HEADLINE).fit(rows.where(in_split("train")))
     test_rows, test_r2 = lasso.measure(lasso.score(rows.where(in_split("test")))).first()

@@ -75,7 +75,15 @@ def _backcast_panel(series: DataFrame, calendar: Calendar, seed: int) -> DataFra
 def _publish(output: JobOutput, aligned: DataFrame) -> DataFrame:
     """Compute the panel once, and queue its wide form and a report of its shape. An empty panel is not written."""
     panel = materialize(aligned.withColumnsRenamed({"period_start": "month_start", "value": "panel_value"}))
-    names = sorted(row[0] for row in panel.select("series_name").distinct().head(MAX_PIVOT_COLUMNS + 1))
+    shape = materialize(
+        panel.groupBy("series_name").agg(
+            F.min("month_start").alias("first_month"),
+            F.max("month_start").alias("last_month"),
+            F.count("*").alias("cells"),
+            F.count_if(F.col("panel_value").isNull()).alias("missing_cells"),
+        )
+    )
+    names = sorted(row["series_name"] for row in shape.head(MAX_PIVOT_COLUMNS + 1))
     if not names:
         logger.error("%s: there is no series to align, so no panel was written", output.job)
         return panel
@@ -84,13 +92,7 @@ def _publish(output: JobOutput, aligned: DataFrame) -> DataFrame:
         output.csv("panel", panel)
     else:
         output.csv("panel", one_column_per_label(panel, PANEL_KEY, "series_name", "panel_value", names))
-    per_area = panel.groupBy(*AREA).agg(
-        F.count("*").alias("cells"), F.count_if(F.col("panel_value").isNull()).alias("missing_cells")
-    )
-    shape = per_area.agg(
-        F.count("*").alias("areas"), F.sum("cells").alias("cells"), F.sum("missing_cells").alias("missing_cells")
-    )
-    output.report("shape", shape.withColumn("series_names", F.lit(len(names))))
+    output.report("shape", shape)
     return panel
 
 

@@ -67,8 +67,11 @@ def sheet_csv_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def type_staged_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each staged cell with a clean category, the dates of its period and its amount in won."""
-    cells = read_table(spark, data_dir, "staged_cells").withColumn("period", periods.without_month_suffix("period_label"))
-    dated = cells.withColumns({"period_kind": periods.period_kind("period"), "period_start": periods.parse_period("period")})
+    dated = (
+        read_table(spark, data_dir, "staged_cells")
+        .withColumn("period", periods.without_month_suffix(periods.without_provisional_mark("period_label")))
+        .withColumns({"period_kind": periods.period_kind("period"), "period_start": periods.parse_period("period")})
+    )
     return dated.select(
         "cell_id",
         cleaned("category").alias("category"),

@@ -51,8 +51,10 @@ SELECT sheet_row_id, area_id, nullif(COLUMNS('^(level\d|unit_name|footnote|y\d{4
 TYPE_STAGED_CELLS = rf"""
 WITH unmarked AS (
     SELECT *, regexp_replace({_trim("period_label")}, ' p\)$', '') AS label FROM staged_cells
+), unsuffixed AS (
+    SELECT *, regexp_replace(label, '^({_MONTH})( 월|\.\d+)$', '\1') AS rest FROM unmarked
 ), bare AS (
-    SELECT *, regexp_replace(label, '^({_MONTH})( 월|\.\d+)$', '\1') AS period FROM unmarked
+    SELECT *, regexp_replace({_trim("rest")}, ' p\)$', '') AS period FROM unsuffixed
 ), kinds AS (
     SELECT *, try_cast(period[:4] AS INT) AS year_no, CASE
         WHEN regexp_full_match(period, '(19|20)\d\d') THEN 'year'

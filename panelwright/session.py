@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
@@ -29,6 +30,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    "spark.kryoserializer.buffer.max": "1g",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression makes wide plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -72,15 +75,12 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a single-machine session may leave it unset; it then gets a temporary folder for the life of the process.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
     master = spark.sparkContext.master
     if master == "local" or master.startswith("local["):
         return _local_folder()
-    folder = spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder
     raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
 
 
@@ -91,10 +91,11 @@ def fresh_path(spark: SparkSession, name: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint, for results that several later steps read."""
-    spark = rows.sparkSession
+    context = rows.sparkSession.sparkContext
     with _settings_lock:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(shared_folder(spark))
+        folder, current = shared_folder(rows.sparkSession), context.getCheckpointDir()
+        if current is None or urlparse(folder).path.rstrip("/") not in current:
+            context.setCheckpointDir(folder)
     return rows.checkpoint()
 
 

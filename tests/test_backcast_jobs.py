@@ -7,7 +7,7 @@ import numpy as np
 from pytest import approx
 
 from panelwright.plans import alignment
-from tests.plain_series import feed_series, known_values, opening_slope, with_trend
+from tests.plain_series import aligned, feed_series, known_values, month_number, opening_slope, with_trend
 from tests.support import assert_rows, for_runs
 
 
@@ -58,3 +58,26 @@ def test_arima_fills_every_leading_month_of_long_series(run):
     ]
     assert_rows(run.result.select(["series_id", "month_start"]), expected)
     assert np.isfinite(run.frame["backcast_value"]).all()
+
+
+@for_runs(alignment.backcast_holdout_errors)
+def test_errors_on_hidden_months(run):
+    expected = []
+    for series_id, rows in feed_series(run.folder).items():
+        means = {month_number(day): value for day, method, value in rows if method == "observed"}
+        visible = {number: value for number, value in means.items() if number >= min(means) + 12}
+        if visible:
+            hidden = sorted(means.keys() - visible.keys())
+            errors = [
+                float(np.mean([abs(estimates[number - 1995 * 12][2] - means[number]) for number in hidden]))
+                for estimates in (aligned(visible), with_trend(aligned(visible)))
+            ]
+            expected.append((series_id, len(hidden), *errors))
+    assert_rows(run.result.select(["series_id", "hidden_count", "flat_error", "trend_error"]), expected, tolerance=1e-7)
+
+
+@for_runs(alignment.backcast_holdout_errors, on=["tables"])
+def test_both_models_beat_the_trend_on_hidden_months_of_most_series(run):
+    errors = run.frame.dropna()
+    assert len(errors) > 100
+    assert all((errors[model] < errors["trend_error"]).mean() > 0.6 for model in ("ar_error", "arima_error"))

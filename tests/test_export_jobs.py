@@ -151,8 +151,9 @@ def test_panel_is_written_with_one_column_per_series(run):
         frame_rows(wide[["area_id", "month_start", "total_wage"]]),
         frame_rows(panel.query("series_name == 'total_wage'")[["area_id", "month_start", "panel_value"]]),
     )
-    assert_rows(frame_rows(run.report("areas_lacking_series")), [(3, "bsi_composite"), (3, "gfcf_ict_real")])
-    assert frame_rows(run.report("shape")[["cells", "missing_cells"]]) == [(2 * 7 * 372, 9 * 372)]
+    lacking = [(area, name) for area in (3, 4) for name in ("bsi_composite", "gfcf_ict_real")]
+    assert_rows(frame_rows(run.report("areas_lacking_series")), lacking)
+    assert list(run.report("shape")[["cells", "missing_cells"]].sum()) == [3 * 7 * 372, 9 * 372]
 
 
 def test_panel_without_series_is_an_error_and_is_not_written(spark, tmp_path, caplog):

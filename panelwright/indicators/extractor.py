@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelwright.operators.partitioning import spread
+from panelwright.session import fresh_path, materialize
 from panelwright.sources.exports import data_rows, read_sheets
 from panelwright.sources.layouts import Layout
 
@@ -39,7 +41,7 @@ class Extractor(ABC):
 
     def sheets(self, files: DataFrame) -> DataFrame:
         """The parsed files of the dataset."""
-        return read_sheets(spread(files.where(F.col("dataset") == self.layout.dataset), "file_id"), [self.layout])
+        return _sheets_of(files, [self.layout])
 
     def wanted_rows(self, sheets: DataFrame) -> DataFrame:
         """The data rows that hold the indicator."""
@@ -48,8 +50,7 @@ class Extractor(ABC):
     def rejected(self, sheets: DataFrame, extracted: DataFrame) -> DataFrame:
         """The files that gave none of the ``extracted`` rows, with the ``reason``.
 
-        That is the sheet's status, ``no_matching_row`` or ``no_usable_value``. Catalyst moves the anti join below the
-        parsing, so only these files are parsed again.
+        That is the sheet's status, ``no_matching_row`` or ``no_usable_value``.
         """
         unused = sheets.join(extracted.select("file_id").distinct(), "file_id", "left_anti")
         reason = (
@@ -63,3 +64,31 @@ class Extractor(ABC):
             .agg(reason.alias("reason"))
             .drop("status")
         )
+
+
+def _sheets_of(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+    own_files = files.where(F.col("dataset").isin([layout.dataset for layout in layouts]))
+    return read_sheets(spread(own_files, "file_id"), layouts)
+
+
+def parse_once(files: DataFrame, extractors: Sequence[Extractor]) -> list[DataFrame]:
+    """Each extractor's sheets, from a single scan of the downloads, kept for any number of reads.
+
+    Datasets are mixed within the table's files, so a filter on one still reads them all. Several datasets are
+    therefore parsed together and stored apart.
+    """
+    layouts = [extractor.layout for extractor in extractors]
+    if len({layout.dataset for layout in layouts}) < len(layouts):
+        raise ValueError("Extractors that are parsed together must read different datasets.")
+    sheets = _sheets_of(files, layouts)
+    if len(layouts) == 1:
+        return [materialize(sheets)]
+    path = fresh_path(files.sparkSession, "sheets")
+    sheets.write.partitionBy("dataset").parquet(path)
+    stored = files.sparkSession.read.schema(sheets.schema).parquet(path)
+    return [stored.where(F.col("dataset") == layout.dataset) for layout in layouts]
+
+
+def extract_together(files: DataFrame, extractors: Sequence[Extractor]) -> list[DataFrame]:
+    """Each extractor's series, from a single scan of the downloads."""
+    return [extractor.series(sheets) for extractor, sheets in zip(extractors, parse_once(files, extractors))]

@@ -140,7 +140,8 @@ class TierForest(Forest, TierModel):
         else:
             scored = rows.withColumn("_shares", F.lit(None).cast("array<double>"))
         probabilities = {name: F.col("_shares")[index] for index, name in enumerate(PROBABILITY_COLUMNS.values())}
-        return scored.withColumns(probabilities).withColumn("predicted_tier", most_probable_tier()).drop("_features", "_shares")
+        scored = scored.withColumns(probabilities).drop("_features", "_shares")
+        return scored.withColumn("predicted_tier", most_probable_tier())
 
     def _estimator(self, train: DataFrame) -> Estimator:
         return RandomForestClassifier(

@@ -18,7 +18,7 @@ from panelwright.functions.draws import random_long
 from panelwright.models.forest import MAX_DEPTH
 from panelwright.models.spec import ModelSpec
 from panelwright.operators.neighbours import nearest_points
-from panelwright.operators.tiers import PROBABILITY_COLUMNS, TIERS, most_probable_tier
+from panelwright.operators.tiers import PREDICTION_COLUMNS, PROBABILITY_COLUMNS, TIERS, most_probable_tier
 from panelwright.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -28,14 +28,15 @@ def score_with_own_forests(rows: DataFrame, spec: ModelSpec, tree_count: int = 1
     """Fit a balanced forest to each entity's rows with ``split`` train, and score all of that entity's rows."""
     kept = [*spec.ids, "tier", "split"]
     features, day = list(spec.features), spec.day
-    schema = rows.select(*kept, *[F.lit(None).cast("double").alias(name) for name in PROBABILITY_COLUMNS.values()]).schema
+    probabilities = [F.lit(None).cast("double").alias(name) for name in PROBABILITY_COLUMNS.values()]
+    schema = rows.select(*kept, *probabilities).schema
 
     def fit_and_score(group: pd.DataFrame) -> pd.DataFrame:
         return _score_group(group.sort_values(day), features, kept, tree_count)
 
     seeded = rows.withColumn("_seed", F.shiftrightunsigned(random_long(spec.keys, "own forest", spec.seed), 1))
     scored = seeded.groupBy(*spec.keys).applyInPandas(fit_and_score, schema)
-    return scored.withColumn("predicted_tier", most_probable_tier())
+    return scored.withColumn("predicted_tier", most_probable_tier()).select(*kept, *PREDICTION_COLUMNS)
 
 
 def _score_group(group: pd.DataFrame, features: list[str], kept: Sequence[str], tree_count: int) -> pd.DataFrame:

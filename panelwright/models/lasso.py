@@ -100,10 +100,8 @@ class Lasso(NumericModel):
         if not self.result:
             return rows.withColumn("prediction", F.lit(None).cast("double"))
         fit = self.result
-        terms = (
-            (as_column(name) - mean) / deviation * weight
-            for name, mean, deviation, weight in zip(self.spec.features, fit["means"], fit["deviations"], fit["coefficients"])
-        )
+        per_feature = zip(self.spec.features, fit["means"], fit["deviations"], fit["coefficients"])
+        terms = ((as_column(name) - mean) / deviation * weight for name, mean, deviation, weight in per_feature)
         return rows.withColumn("prediction", sum(terms, F.lit(fit["intercept"])))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from typing import Self
 
 from pyspark.ml.classification import LogisticRegression
@@ -64,13 +65,12 @@ class TierLogistic(TierModel):
         """Also adds ``is_scored``. It is false, and the predictions are null, where a feature is not finite."""
         self._require_fit()
 
-        def logit(weights: list[float]) -> Column:
-            terms = (self.scaler.scaled(name) * weight for name, weight in zip(self.spec.features, weights[1:]))
-            return sum(terms, F.lit(weights[0]))
+        def logit(tier: str) -> Column:
+            intercept, *coefficients = self.weights.get(tier, [-math.inf])
+            terms = (self.scaler.scaled(name) * weight for name, weight in zip(self.spec.features, coefficients))
+            return sum(terms, F.lit(intercept))
 
-        logits = {
-            f"_logit_{tier}": logit(self.weights[tier]) if tier in self.weights else F.lit(float("-inf")) for tier in TIERS
-        }
+        logits = {f"_logit_{tier}": logit(tier) for tier in TIERS}
         odds = {name: F.exp(F.col(name) - F.greatest(*logits)) for name in logits}
         probabilities = {
             column: F.when(F.col("is_scored"), F.col(name) / sum(map(F.col, odds)))

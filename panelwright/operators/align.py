@@ -93,8 +93,14 @@ def calendar_grid(rows: DataFrame, keys: Sequence[str], calendar: Calendar, name
     return rows.select(*keys).distinct().withColumn(name, F.explode(calendar.periods()))
 
 
-def as_series(rows: DataFrame, keys: Sequence[str], day: ColumnOrName, series: Mapping[str, ColumnOrName]) -> DataFrame:
-    """Turn named value columns into long form: the keys, ``series_name``, ``period_start`` and ``value``."""
+def as_series(
+    rows: DataFrame, keys: Sequence[str], day: ColumnOrName, columns: Sequence[str] | Mapping[str, ColumnOrName]
+) -> DataFrame:
+    """Turn value columns into long form: the keys, ``series_name``, ``period_start`` and ``value``.
+
+    Each series takes its column's name, unless ``columns`` maps other names to them.
+    """
+    series = columns if isinstance(columns, Mapping) else dict(zip(columns, columns))
     entries = [
         F.struct(F.lit(name).alias("series_name"), as_column(value).cast("double").alias("value"))
         for name, value in series.items()

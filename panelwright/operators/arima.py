@@ -202,7 +202,8 @@ def _best_arma(values: np.ndarray, constant: bool) -> tuple[dict, float, np.ndar
 
     def fit(at: int) -> tuple:
         ar, ma = np.split(weights[at, 1:], 2)
-        model = dict(zip(("ar_order", "ma_order", "seasonal_ar_order", "seasonal_ma_order"), orders[at]), aicc=scores[at])
+        names = ("ar_order", "ma_order", "seasonal_ar_order", "seasonal_ma_order")
+        model = dict(zip(names, orders[at]), aicc=scores[at])
         return model, weights[at, 0], _lag_polynomial(lags, -ar), _lag_polynomial(lags, ma), residuals[at]
 
     best_first = map(fit, np.argsort(scores, kind="stable"))

@@ -91,7 +91,8 @@ def classification_report(
         return F.struct(F.lit(label).alias("label"), *named, support.alias("support"))
 
     def mean(score: str, weighted: bool) -> Column:
-        total = F.aggregate("_lines", F.lit(0.0), lambda sum_, row: sum_ + row[score] * (row["support"] if weighted else 1))
+        terms = F.transform("_lines", lambda row: row[score] * row["support"] if weighted else row[score])
+        total = F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
         return total / (F.col("_rows") if weighted else F.size("_lines"))
 
     averages = [

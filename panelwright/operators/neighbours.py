@@ -97,8 +97,8 @@ def _pairs_in_cell(queries: pa.Table | None, members: pa.Table, label: str, ids:
     pairs |= {alias: members[name].take(positions[query, rank]) for name, alias in zip(ids, neighbour_names(ids))}
     # A row's farthest pair carries its point and cell, so that the visits to other cells need no join.
     farthest = pa.array(query, mask=rank < positions.shape[1] - 1)
-    pairs |= {"distance": distances[query, rank], **{name: queries[name].take(farthest) for name in ("_point", "_cell")}}
-    return pa.table(pairs | {"_point": pairs["_point"].cast(pa.list_(pa.float64()))})
+    point, cell = queries["_point"].cast(pa.list_(pa.float64())).take(farthest), queries["_cell"].take(farthest)
+    return pa.table(pairs | {"distance": distances[query, rank], "_point": point, "_cell": cell})
 
 
 @dataclass(frozen=True)
@@ -141,12 +141,14 @@ class _Search:
     def _plan_level(self, members: DataFrame) -> tuple[DataFrame, bool]:
         """The axis and cuts of every cell that is too large, and whether the slices may still be too large."""
         per_cell, draw = self._samples_per_cell, uniform(self.ids, "cell sample")
-        sample = first_per_group(members.where(draw < per_cell / self.cell_rows), self._cell, [draw], _SLICES * per_cell)
+        thinned = members.where(draw < per_cell / self.cell_rows)
+        sample = first_per_group(thinned, self._cell, [draw], _SLICES * per_cell)
         variances = F.array(*[F.var_pop(F.col("_point")[axis]) for axis in range(self.dimensions)])
         size = F.size("_sample")
         slices = F.ceil(size / per_cell).cast("int")
         along_axis = F.transform("_sample", lambda row: _place(row["_point"], row["_tiebreak"]))
-        cuts = F.transform(F.sequence(F.lit(1), slices - 1), lambda cut: F.get("_sample", (cut * size / slices).cast("int")))
+        cut_numbers = F.sequence(F.lit(1), slices - 1)
+        cuts = F.transform(cut_numbers, lambda cut: F.get("_sample", (cut * size / slices).cast("int")))
         level = materialize(
             sample.groupBy(*self._cell)
             .agg(

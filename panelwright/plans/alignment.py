@@ -128,7 +128,7 @@ def select_ar_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backcast_seasonal_arima(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The months before each long series begins, from a seasonal ARIMA model chosen for it, with that model's orders."""
+    """The months before each long series begins, from its own seasonal ARIMA model, with that model's orders."""
     estimates = arima.backcast_arima(feed_means(_feed(spark, data_dir)), SERIES_KEY, STANDARD_CALENDAR)
     model = [name for name in estimates.columns if name not in ("series_id", "period_start", "value")]
     return estimates.select("series_id", _month(), F.col("value").alias("backcast_value"), *model)
@@ -144,11 +144,14 @@ def backcast_holdout_errors(spark: SparkSession, data_dir: str, hidden_months: i
     visible, month = means.where(~F.col("hidden")), [*SERIES_KEY, "period_start"]
     actual = means.where("hidden").select(*month, F.col("value").alias("actual"))
     by_arima = arima.backcast_arima(visible, SERIES_KEY, STANDARD_CALENDAR)
-    estimates = {"flat": "value", "trend": "trend_value", "ar": "ar_value", "arima": "arima_value"}
-    errors = [F.avg(F.abs(F.col(name) - F.col("actual"))).alias(f"{method}_error") for method, name in estimates.items()]
+    errors = [
+        F.avg(F.abs(F.col(f"{method}_value") - F.col("actual"))).alias(f"{method}_error")
+        for method in ("flat", "trend", "ar", "arima")
+    ]
     return (
         with_backcasts(align(visible, SERIES_KEY, STANDARD_CALENDAR), SERIES_KEY)
         .where(F.col("fill_method") == "leading")
+        .withColumnRenamed("value", "flat_value")
         .join(actual, month)
         .join(by_arima.select(*month, F.col("value").alias("arima_value")), month, "left")
         .groupBy(*SERIES_KEY)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwright.indicators import business_survey, investment, labour
-from panelwright.indicators.extractor import ORIGIN, Extractor
+from panelwright.indicators.extractor import ORIGIN, Extractor, parse_once
 from panelwright.operators.partitioning import spread
 from panelwright.operators.reshape import append
 from panelwright.operators.summaries import summarize_series
@@ -24,13 +24,13 @@ from panelwright.sources.tables import read_table
 
 def extract_all(files: DataFrame, extractors: Sequence[Extractor], output: JobOutput) -> list[DataFrame]:
     """Run each extractor once, and queue one warning about all the files that gave no rows."""
+    sheets = parse_once(files, extractors)
 
-    def run(extractor: Extractor) -> tuple[DataFrame, DataFrame]:
-        sheets = extractor.sheets(files)
-        series = materialize(extractor.series(sheets))
-        return series, extractor.rejected(sheets, series)
+    def run(position: int) -> tuple[DataFrame, DataFrame]:
+        series = materialize(extractors[position].series(sheets[position]))
+        return series, extractors[position].rejected(sheets[position], series)
 
-    extracted, rejected = zip(*concurrently(files.sparkSession, run, extractors, len(extractors)))
+    extracted, rejected = zip(*concurrently(files.sparkSession, run, range(len(extractors)), len(extractors)))
     output.warn("rejected_files", append(rejected))
     return list(extracted)
 
@@ -144,7 +144,7 @@ def power_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def sector_gdp(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarterly ICT output, with a snapshot of each stage (``loaded``, ``filtered``, ``long_form``) for inspection."""
     sector = investment.SectorOutput()
-    sheets = sector.sheets(read_table(spark, data_dir, "export_files"))
+    [sheets] = parse_once(read_table(spark, data_dir, "export_files"), [sector])
     with JobOutput(spark, "sector_gdp", out_dir) as output:
         rows = data_rows(sheets, sector.layout.labels)
         loaded = output.snapshot("loaded", rows.select(*ORIGIN, "row_no", "account", "columns", "cells"), "parquet")
@@ -157,7 +157,7 @@ def sector_gdp(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 def software_spending(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Yearly research spending on software. The written ``long_form`` keeps the cells that are no number."""
     software = investment.SoftwareSpending()
-    sheets = software.sheets(read_table(spark, data_dir, "export_files"))
+    [sheets] = parse_once(read_table(spark, data_dir, "export_files"), [software])
     with JobOutput(spark, "software_spending", out_dir) as output:
         series = software.numbers_only(output.snapshot("long_form", software.long_form(sheets)))
         output.warn("rejected_files", software.rejected(sheets, series))

@@ -12,7 +12,7 @@ from panelwright.operators.splits import in_split, with_contiguous_folds, with_h
 from panelwright.operators.tiers import PREDICTION_COLUMNS
 from panelwright.plans.feature_tables import hiring_model_panel
 from panelwright.plans.subjects import HIRING, HIRING_BASE, HIRING_HEADLINE, INVESTING, PROJECT_BASE
-from panelwright.session import materialize, small_frame
+from panelwright.session import small_frame
 from panelwright.sources.outputs import JobOutput
 from panelwright.sources.tables import PANEL_KEY, read_table
 
@@ -50,12 +50,10 @@ def lasso_driver_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = with_holdout(rows, PANEL_KEY, TEST_SHARE, seed=HIRING_HEADLINE.seed)
     lasso = Lasso(HIRING_HEADLINE).fit(rows.where(in_split("train")))
     test_rows, test_r2 = lasso.measure(lasso.score(rows.where(in_split("test")))).first()
+    fit = lasso.result and (lasso.result["alpha"], lasso.result["intercept"], test_r2, lasso.train_rows, test_rows)
     return small_frame(
         spark,
-        [
-            (feature, coefficient, lasso.result["alpha"], lasso.result["intercept"], test_r2, lasso.train_rows, test_rows)
-            for feature, coefficient in lasso.coefficients().items()
-        ],
+        [(feature, coefficient, *fit) for feature, coefficient in lasso.coefficients().items()],
         "feature string, coefficient double, alpha double, intercept double, test_r2 double, "
         "train_rows long, test_rows long",
     )

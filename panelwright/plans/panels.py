@@ -5,7 +5,7 @@ They return the panel in long form and write it to ``panel`` with one column per
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,7 @@ from panelwright.functions.draws import DEFAULT_SEED
 from panelwright.functions.numbers import finite
 from panelwright.functions.periods import month_start, year_start
 from panelwright.indicators import business_survey, investment, labour
+from panelwright.indicators.extractor import Extractor
 from panelwright.operators.align import (
     OPEN_YEARS,
     STANDARD_CALENDAR,
@@ -55,12 +56,17 @@ def areas_lacking(panel: DataFrame, sources: Mapping[str, DataFrame]) -> DataFra
     return wanted.join(present.distinct(), wanted.columns, "left_anti")
 
 
-def _own_names(*columns: str) -> dict[str, str]:
-    return dict(zip(columns, columns))
+def _warn_of_absent_files(output: JobOutput, files: DataFrame, extractors: Sequence[Extractor]) -> None:
+    """Queue a warning about the areas that have no file at all of one of the extractors' datasets."""
+    datasets = [extractor.layout.dataset for extractor in extractors]
+    absent = [F.when(~F.bool_or(F.col("dataset") == dataset), dataset) for dataset in datasets]
+    per_area = files.groupBy(*AREA).agg(F.array_compact(F.array(*absent)).alias("absent"))
+    output.warn("areas_lacking_files", per_area.select(*AREA, F.explode("absent").alias("dataset")))
 
 
 def _aligned(series: DataFrame, calendar: Calendar, keep_empty_series: bool = False) -> DataFrame:
-    return align(period_means(series, AREA_SERIES, calendar, keep_empty_series=keep_empty_series), AREA_SERIES, calendar)
+    means = period_means(series, AREA_SERIES, calendar, keep_empty_series=keep_empty_series)
+    return align(means, AREA_SERIES, calendar)
 
 
 def _backcast_panel(series: DataFrame, calendar: Calendar, seed: int) -> DataFrame:
@@ -105,19 +111,20 @@ def hiring_panel(
 ) -> DataFrame:
     """Each area's five base hiring series, business survey index and ICT capital formation, aligned and backcast."""
     base, files = read_table(spark, data_dir, "hiring_base"), read_table(spark, data_dir, "export_files")
+    extractors = [business_survey.SecondColumnIndex(), investment.CapitalFormation()]
     with JobOutput(spark, "hiring_panel", out_dir) as output:
-        index, capital = extract_all(files, [business_survey.SecondColumnIndex(), investment.CapitalFormation()], output)
+        index, capital = extract_all(files, extractors, output)
         exported = {"bsi_composite": index, "gfcf_ict_real": capital}
         output.warn("areas_lacking_series", areas_lacking(base, exported))
 
         capital_years = as_series(capital, AREA, year_start("stat_year"), {"gfcf_ict_real": "gfcf_real"})
-        from_exports = as_series(index, AREA, "month_start", _own_names("bsi_composite")).unionByName(
+        from_exports = as_series(index, AREA, "month_start", ["bsi_composite"]).unionByName(
             spread_years(period_means(capital_years, AREA_SERIES, OPEN_YEARS), AREA_SERIES)
         )
         areas = base.select(*AREA).distinct()
         series = append(
             [
-                as_series(base, AREA, "month_start", _own_names(*HIRING_BASE_SERIES)),
+                as_series(base, AREA, "month_start", HIRING_BASE_SERIES),
                 from_exports.join(areas, list(AREA), "left_semi"),
                 areas.withColumn("series_name", F.explode(F.lit(list(exported)))),
             ]
@@ -140,14 +147,15 @@ def hiring_sources_panel(
     with JobOutput(spark, "hiring_sources_panel", out_dir) as output:
         files = read_table(spark, data_dir, "export_files")
         population, unemployment, productivity, index, *wages = extract_all(files, extractors, output)
-        quarterly = _own_names("productivity_index", "change_qoq", "growth_rate_qoq")
+        _warn_of_absent_files(output, files, extractors)
+        quarterly = ["productivity_index", "change_qoq", "growth_rate_qoq"]
         series = append(
             [
-                as_series(population.where(F.col("population") != 0), AREA, "year_end", _own_names("population")),
-                as_series(unemployment, AREA, "month_start", _own_names("unemployment_rate")),
+                as_series(population.where(F.col("population") != 0), AREA, "year_end", ["population"]),
+                as_series(unemployment, AREA, "month_start", ["unemployment_rate"]),
                 as_series(productivity, AREA, "quarter_start", quarterly),
                 as_series(index, AREA, "month_start", {"bsi": "bsi_composite"}),
-                as_series(append(wages), AREA, month_start("stat_year", "stat_month"), _own_names("total_wage")),
+                as_series(append(wages), AREA, month_start("stat_year", "stat_month"), ["total_wage"]),
             ]
         )
         filled = backcast(_aligned(series, calendar), AREA_SERIES, use_model=False, noise_scale=0)
@@ -170,10 +178,11 @@ def investing_panel(
     with JobOutput(spark, "investing_panel", out_dir) as output:
         files = read_table(spark, data_dir, "export_files")
         trade, exchange, capital, software, loans, gdp, equipment = extract_all(files, extractors, output)
+        _warn_of_absent_files(output, files, extractors)
         yearly_sources = [
-            (investment.TradeAmounts.totals(trade), _own_names("ict_export", "ict_import")),
-            (exchange, _own_names("exchange_rate")),
-            (capital, _own_names("gfcf_real")),
+            (investment.TradeAmounts.totals(trade), ["ict_export", "ict_import"]),
+            (exchange, ["exchange_rate"]),
+            (capital, ["gfcf_real"]),
             (software, {"software_investment": "amount"}),
         ]
         yearly = append(as_series(rows, AREA, year_start("stat_year"), names) for rows, names in yearly_sources)
@@ -183,7 +192,7 @@ def investing_panel(
             [
                 spread_years(period_means(yearly, AREA_SERIES, OPEN_YEARS), AREA_SERIES, divisor),
                 as_series(loans, AREA, "month_start", {"corporate_loan_rate": "loan_rate"}),
-                as_series(gdp, AREA, "quarter_start", _own_names("sector_gdp")),
+                as_series(gdp, AREA, "quarter_start", ["sector_gdp"]),
                 equipment.select(
                     *AREA,
                     equipment_name.alias("series_name"),

@@ -10,7 +10,9 @@ from panelwright.models.spec import ModelSpec
 FIRST_TEST_MONTH = date(2020, 1, 1)
 
 # Hiring predicts productivity growth: from the base panel, from its feature table, or from four headline indicators.
-HIRING_BASE = ModelSpec(("population", "unemployment_rate", "productivity_index", "total_wage", "bsi"), "growth_rate_qoq")
+HIRING_BASE = ModelSpec(
+    ("population", "unemployment_rate", "productivity_index", "total_wage", "bsi"), "growth_rate_qoq"
+)
 HIRING = ModelSpec(
     (
         "unemployment_rate",

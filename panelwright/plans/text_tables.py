@@ -105,7 +105,8 @@ def number_repeated_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pivot_equipment_indices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged equipment figures per area and month, with one column per domain and index type."""
-    domain, index_type = map_code(trimmed("category"), EQUIPMENT_DOMAINS), map_code(trimmed("measure_name"), INDEX_TYPES)
+    domain = map_code(trimmed("category"), EQUIPMENT_DOMAINS)
+    index_type = map_code(trimmed("measure_name"), INDEX_TYPES)
     figures = (
         read_table(spark, data_dir, "staged_cells")
         .where(F.col("dataset") == "equipment")

@@ -54,7 +54,7 @@ def nation_revenue_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_growth_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each catalogued series by month with its trend and growth, and a tier that compares the indicator across areas."""
+    """Each catalogued series by month, with trend, growth and a tier that compares its indicator across areas."""
     keys = ["series_id", "series_name"]
     catalog = read_table(spark, data_dir, "series_catalog").select(keys)
     means = means_of_listed(read_table(spark, data_dir, "observations"), catalog, OPEN_MONTHS)

@@ -24,7 +24,8 @@ _DIALECT = {
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write headed UTF-8 CSV files in parallel. Creates the folder, or replaces its earlier content."""
-    rows.write.options(**_DIALECT, emptyValue="").partitionBy(*partition_by).mode("overwrite").csv(path)
+    writer = rows.write.options(**_DIALECT, emptyValue="", partitionOverwriteMode="static")
+    writer.partitionBy(*partition_by).mode("overwrite").csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelwright.indicators.extractor import ORIGIN
+from panelwright.indicators.extractor import ORIGIN, parse_once
 from panelwright.indicators.investment import LoanRate
 from panelwright.operators.selection import first_per_group
 from panelwright.session import concurrently, materialize
@@ -14,7 +14,7 @@ from panelwright.sources.stored_table import StoredTable
 from panelwright.sources.tables import PANEL_KEY, table_path
 from panelwright.streaming.runner import catch_up, stream_table
 
-EXPORT_FILES = "file_id long, area_id long, dataset string, file_name string, fetched_at timestamp_ntz, file_bytes binary"
+EXPORT_FILES = "file_id long, area_id long, dataset string, fetched_at timestamp_ntz, file_bytes binary"
 
 
 class LoanRateIngest:
@@ -38,12 +38,13 @@ class LoanRateIngest:
     def add_batch(self, files: DataFrame, batch_id: int) -> None:
         """Merge one batch of files. It reads only earlier versions, so a batch that is replayed gives the same rows."""
         extractor = LoanRate(origin=(*ORIGIN, "fetched_at"))
-        sheets = extractor.sheets(files)
+        [sheets] = parse_once(files, [extractor])
         per_file = extractor.series(sheets).groupBy(*extractor.origin, "month_start")
         figures = materialize(per_file.agg(F.avg("loan_rate").alias("loan_rate")))
         stored = self.rates.read(before=batch_id, matching=figures.select("area_id")).withColumn("_stored", F.lit(True))
         newest_first = [F.desc("fetched_at"), F.desc("file_id"), F.desc("_stored")]
-        winners = first_per_group(stored.unionByName(figures.withColumn("_stored", F.lit(False))), PANEL_KEY, newest_first)
+        candidates = stored.unionByName(figures.withColumn("_stored", F.lit(False)))
+        winners = first_per_group(candidates, PANEL_KEY, newest_first)
         changes = [
             (self.rates, winners.where(~F.col("_stored")).drop("_stored")),
             (self.quarantine, extractor.rejected(sheets, figures)),

@@ -1,4 +1,4 @@
-"""Small tables with the awkward cases: missing and non-finite values, copies, ties, gaps and unknown references.
+"""Small tables with the awkward cases: missing and non-finite values, copies, ties, gaps and unknown keys.
 
 Everything here is made up for the tests, and the malformed labels are so on purpose.
 """

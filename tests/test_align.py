@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pytest import approx
 
-from panelwright.operators.align import OPEN_YEARS, STANDARD_CALENDAR, Calendar, Frequency, align, period_means, spread_years
+from panelwright.operators.align import OPEN_YEARS, Calendar, Frequency, align, period_means, spread_years
 from panelwright.operators.arima import best_arima, best_autoregression
 from panelwright.operators.backcast import backcast
 from panelwright.operators.summaries import yearly_average
@@ -21,7 +21,7 @@ def long_form(spark, series: dict):
     return small_frame(spark, rows, "name string, period_start date, value double")
 
 
-def aligned(spark, series: dict, calendar: Calendar = STANDARD_CALENDAR):
+def aligned(spark, series: dict, calendar: Calendar = Calendar()):
     return align(period_means(long_form(spark, series), KEYS, calendar), KEYS, calendar)
 
 

@@ -182,8 +182,7 @@ def test_auc_in_blocks_equals_the_share_of_winning_pairs(spark):
     positive = random.random(4000) < 0.3
     score = np.round(random.normal(size=4000) + positive, 3)
     log = [("S" if is_s else "C", p, -p) for is_s, p in zip(positive, score.tolist())]
-    found = metrics.roc_auc(
-        small_frame(spark, log, "tier string, s double, c double"), probabilities={"S": "s", "C": "c"}, min_block_rows=50
-    )
+    predictions = small_frame(spark, log, "tier string, s double, c double")
+    found = metrics.roc_auc(predictions, probabilities={"S": "s", "C": "c"}, min_block_rows=50)
     wins = float((np.sign(score[positive, None] - score[~positive]).mean() + 1) / 2)
     assert_rows(found, [(4000, wins, wins, wins)], tolerance=1e-12)

@@ -15,7 +15,8 @@ FEATURES = ["x", "y", "z"]
 
 def labelled(spark, classes: dict[str, np.ndarray]):
     rows = [(tier, *map(float, point)) for tier, points in classes.items() for point in points]
-    return small_frame(spark, [(at, *row) for at, row in enumerate(rows)], "id long, tier string, x double, y double, z double")
+    schema = "id long, tier string, x double, y double, z double"
+    return small_frame(spark, [(at, *row) for at, row in enumerate(rows)], schema)
 
 
 @pytest.mark.parametrize("cell_rows", [16, 300, 5000])

@@ -11,11 +11,14 @@ from panelwright.indicators.investment import LoanRate
 from panelwright.plans.feature_tables import project_features
 from panelwright.session import materialize, shared_folder, small_frame
 from panelwright.sources.csv_files import read_csv, read_panel_csv, write_csv
-from panelwright.sources.delimited import LENIENT_CHARSETS, cell_at, load_files, raw_cells, with_lines
+from panelwright.sources.delimited import LENIENT_CHARSETS, cell_at, raw_cells, with_lines
+from panelwright.sources.downloads import read_export_folders, read_series_folders
+from panelwright.sources.manifest import load_manifest, loaded_series
 from panelwright.sources.outputs import JobOutput
 from panelwright.sources.stored_table import StoredTable
 from panelwright.sources.tables import read_table
 from tests import plain_exports
+from tests.odd_tables import SCHEMAS
 from tests.support import assert_rows, month
 
 
@@ -39,14 +42,25 @@ def test_every_two_byte_file_gets_the_charset_that_python_finds(spark):
 
 def test_exports_are_read_from_a_folder_in_either_charset(spark, tmp_path):
     content = "계정항목별,2020.01\n기업대출 (연리%),3.5\n똠,1\n"
-    for name, codec in {"a.csv": "utf-8-sig", "b.csv": "cp949", "c.txt": "utf-8"}.items():
+    codecs = {"7/loans/a.csv": "utf-8-sig", "8/loans/대출 (1)+%.csv": "cp949", "8/gdp/c.csv": "utf-8"}
+    for name, codec in codecs.items():
+        (tmp_path / name).parent.mkdir(parents=True)
         (tmp_path / name).write_bytes(content.encode(codec))
-    files = load_files(spark, str(tmp_path), "*.csv").withColumns({"dataset": F.lit("loans"), "area_id": F.lit(1)})
-    assert_rows(LoanRate(origin=("file_name",)).extract(files), [("a.csv", month(0), 3.5), ("b.csv", month(0), 3.5)])
+    rates = LoanRate(origin=("area_id", "file_name")).extract(read_export_folders(spark, str(tmp_path)))
+    assert_rows(rates, [(7, "a.csv", month(0), 3.5), (8, "대출 (1)+%.csv", month(0), 3.5)])
+
+
+def test_a_manifest_loads_series_from_folders(spark, tmp_path):
+    (tmp_path / "7").mkdir()
+    (tmp_path / "7" / "rates.csv").write_text("date,rate\n2020-01-01,3.5\n")
+    manifest = small_frame(spark, [(1, 7, "loan_rate", "rates.csv", "date", "rate")], SCHEMAS["load_manifest"])
+    entries = load_manifest(manifest, read_series_folders(spark, str(tmp_path)))
+    assert_rows(loaded_series(entries), [(7, "loan_rate", month(0), 3.5)])
 
 
 def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
-    texts = all_texts('가",\\ \n\r#', 4) + ["\0", "a\0b", "\N{BYTE ORDER MARK}x", "\t", "null", "\x85\x1a", "x" * 100_000]
+    texts = all_texts('가",\\ \n\r#', 4)
+    texts += ["\0", "a\0b", "\N{BYTE ORDER MARK}x", "\t", "null", "\x85\x1a", "x" * 100_000]
     rows = small_frame(spark, [(text, at, text) for at, text in enumerate(texts)], "first string, id long, last string")
     for _ in range(2):
         write_csv(rows, str(tmp_path / "texts"))
@@ -78,8 +92,8 @@ def test_an_unknown_file_format_is_refused(spark, tmp_path):
 def test_upserts_can_be_repeated_and_reads_start_at_the_last_full_copy(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path / "table"), "id int, name string", ["id"], full_copy_every=3)
     assert table.read().isEmpty() and table.next_version() == 0
-    upserts = [(0, {1: "a", 2: "a"}), (1, {}), (2, {9: "failed"}), (2, {2: "b"}), (3, {3: "c"}), (3, {3: "c"}), (4, {1: "d"})]
-    for version, changes in upserts:
+    upserts = [{1: "a", 2: "a"}, {}, {9: "failed"}, {2: "b"}, {3: "c"}, {3: "c"}, {1: "d"}]
+    for version, changes in zip([0, 1, 2, 2, 3, 3, 4], upserts):
         table.upsert(small_frame(spark, changes.items(), table.schema), version)
     assert_rows(table.read(), [(1, "d"), (2, "b"), (3, "c")])
     assert_rows(table.read(before=3, matching=small_frame(spark, [(2,), (3,)], "id int")), [(2, "b")])

@@ -96,7 +96,8 @@ def test_contiguous_folds_split_a_month_that_holds_most_rows(spark):
 
 
 def test_too_few_months_give_no_expanding_folds(spark):
-    assert splits.with_expanding_folds(small_frame(spark, [(month(n),) for n in range(5)], "month_start date")).isEmpty()
+    five_months = small_frame(spark, [(month(n),) for n in range(5)], "month_start date")
+    assert splits.with_expanding_folds(five_months).isEmpty()
 
 
 def test_scaling_a_constant_feature_and_scaling_without_training_rows(spark):

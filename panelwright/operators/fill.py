@@ -42,7 +42,9 @@ def interpolate(
     """
     value, row = as_column(column), F.col("_row")
     anchor = F.when(value.isNotNull(), F.struct(row.alias("row"), value.alias("value")))
-    rows = timeline.carry(timeline.number(rows, "_row"), forward={"_left": anchor}, backward={"_right": anchor})
+
+    def with_anchors(series: DataFrame) -> DataFrame:
+        return timeline.carry(timeline.number(series, "_row"), forward={"_left": anchor}, backward={"_right": anchor})
 
     left, right = F.col("_left"), F.col("_right")
     slope = F.try_divide(right["value"] - left["value"], right["row"] - left["row"])
@@ -50,4 +52,4 @@ def interpolate(
     results = {forward or column: filled} if forward or not both else {}
     if both:
         results[both] = F.coalesce(filled, right["value"])
-    return rows.withColumns(results).drop("_row", "_left", "_right")
+    return timeline.together(rows, with_anchors).withColumns(results).drop("_row", "_left", "_right")

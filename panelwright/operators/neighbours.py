@@ -5,7 +5,8 @@
 3. Every row finds its nearest rows in its own cell. The farthest of them gives it a search radius.
 4. It then visits only the other cells that reach into that radius, and keeps the nearest rows of all.
 
-No candidate within the radius is skipped, so distances are exactly those of a brute-force search.
+No candidate within the radius is skipped, so distances are exactly those of a brute-force search. With many features
+of similar spread a radius touches many cells; a ``slack`` then trades a bounded error for far fewer visits.
 """
 
 from __future__ import annotations
@@ -41,15 +42,23 @@ def neighbour_names(ids: Sequence[str]) -> list[str]:
 
 
 def nearest_neighbours(
-    rows: DataFrame, ids: Sequence[str], features: Sequence[str], label: str, count: int = 5, cell_rows: int = CELL_ROWS
+    rows: DataFrame,
+    ids: Sequence[str],
+    features: Sequence[str],
+    label: str,
+    count: int = 5,
+    slack: float = 0.0,
+    cell_rows: int = CELL_ROWS,
 ) -> DataFrame:
     """Pair each row with the ``count`` nearest other rows of its class, or with all others if there are fewer.
 
     Gives ``label``, the ``ids``, the neighbour's ids, their Euclidean ``distance`` and ``neighbour_rank`` from 1, by
     distance and then ids. Features must be finite, and ids unique and not null.
+
+    No neighbour is more than ``1 + slack`` times as far as the true neighbour of its rank (Arya et al., 1998).
     """
     points = rows.select(label, *ids, F.array(*map(as_column, features)).cast("array<double>").alias("_point"))
-    return _Search(list(ids), label, len(features), count, cell_rows).run(points)
+    return _Search(list(ids), label, len(features), count, slack, cell_rows).run(points)
 
 
 def nearest_points(
@@ -79,34 +88,47 @@ def nearest_points(
     return positions, distances
 
 
-def _pairs_in_cell(queries: pa.Table | None, members: pa.Table, label: str, ids: list[str], count: int) -> pa.Table:
-    """The nearest members of one cell for each query, or without queries for the members themselves."""
+def _points(table: pa.Table) -> np.ndarray:
+    return table["_point"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
+
+
+def _pair_up(queries: pa.Table | None, cell: pa.Table, ids: list[str], count: int) -> pa.Table:
+    """Repeat each query for its nearest members of the cell. Without queries, pair the members with each other."""
+    members = cell.sort_by([(name, "ascending") for name in ids])
+    own = members if queries is None else queries
+    positions, distances = np.empty((len(own), 0), dtype=np.int64), np.empty(0)
+    if len(own) and len(members):
+        positions, distances = nearest_points(_points(own), _points(members), count, skip_own=queries is None)
+    pairs = own.take(np.arange(len(own)).repeat(positions.shape[1]))
+    for name, alias in zip(ids, neighbour_names(ids)):
+        pairs = pairs.append_column(alias, members[name].take(positions.ravel()))
+    return pairs.append_column("distance", pa.array(distances.ravel()))
 
-    def points(table: pa.Table) -> np.ndarray:
-        return table["_point"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
 
-    members = members.sort_by([(name, "ascending") for name in ids])
-    at_home = queries is None
-    queries = members if at_home else queries
-    positions, distances = np.empty((0, 0), dtype=np.int64), np.empty((0, 0))
-    if len(queries) and len(members):
-        positions, distances = nearest_points(points(queries), points(members), count, skip_own=at_home)
-    radius = np.inf if at_home or not positions.size else queries["_radius"].to_numpy()[:, None]
-    query, rank = np.nonzero(distances < radius)
-    pairs = {name: queries[name].take(query) for name in (label, *ids)}
-    pairs |= {alias: members[name].take(positions[query, rank]) for name, alias in zip(ids, neighbour_names(ids))}
-    # A row's farthest pair carries its point and cell, so that the visits to other cells need no join.
-    farthest = pa.array(query, mask=rank < positions.shape[1] - 1)
-    point, cell = queries["_point"].cast(pa.list_(pa.float64())).take(farthest), queries["_cell"].take(farthest)
-    return pa.table(pairs | {"distance": distances[query, rank], "_point": point, "_cell": cell})
+def _pairs_at_home(cell: pa.Table, ids: list[str], count: int) -> pa.Table:
+    """The pairs within one cell. Only a row's last and farthest pair keeps its point, for the visits to other cells."""
+    pairs = _pair_up(None, cell, ids, count)
+    position, per_row = np.arange(len(pairs)), max(len(pairs) // len(cell), 1)
+    point = pairs["_point"].cast(pa.list_(pa.float64())).take(pa.array(position, mask=(position + 1) % per_row > 0))
+    return pairs.drop_columns("_point").append_column("_point", point)
+
+
+def _pairs_on_visit(visitors: pa.Table, cell: pa.Table, ids: list[str], count: int) -> pa.Table:
+    """The members of a cell that are nearer to a visitor than the farthest neighbour it found at home."""
+    pairs = _pair_up(visitors, cell, ids, count)
+    nearer = pairs["distance"].to_numpy() < pairs["_farthest"].to_numpy()
+    return pairs.filter(nearer).drop_columns(["_point", "_cell", "_farthest"])
 
 
 @dataclass(frozen=True)
 class _Search:
+    """The steps of one search. Cells are numbered within their class, from 0 for the whole class."""
+
     ids: list[str]
     label: str
     dimensions: int
     count: int
+    slack: float
     cell_rows: int
 
     def run(self, points: DataFrame) -> DataFrame:
@@ -173,45 +195,46 @@ class _Search:
         cuts, each_slice, position = F.col("_cuts.value"), F.col("_slice"), F.get("_point", F.col("_axis"))
         gap = F.greatest(F.lit(0.0), F.get(cuts, each_slice - 1) - position, position - F.get(cuts, each_slice))
         gaps = F.transform("_gaps", lambda known, axis: F.greatest(known, F.when(axis == F.col("_axis"), gap)))
+        from_cell = F.sqrt(F.aggregate("_gaps", F.lit(0.0), lambda total, known: total + known * known))
         return (
             attach(visitors, level, self._cell)
             .withColumn("_slice", F.explode_outer(F.sequence(F.lit(0), F.array_size("_cuts"))))
             .where(gap < F.col("_radius"))
             .withColumns({"_gaps": gaps, "_cell": _child(each_slice)})
+            .where(from_cell < F.col("_radius"))
             .drop("_axis", "_cuts", "_slice")
         )
 
     def _search(self, members: DataFrame, levels: Sequence[DataFrame]) -> DataFrame:
-        label, ids, count = self.label, self.ids, self.count
+        ids, count = self.ids, self.count
         neighbours = [F.col(name).alias(alias) for name, alias in zip(ids, neighbour_names(ids))]
-        schema = members.select(label, *ids, *neighbours, F.lit(0.0).alias("distance"), "_point", "_cell").schema
-        pairs = self._by_cell(members).applyInArrow(
-            lambda cell: _pairs_in_cell(None, cell, label, ids, count), schema.toNullable()
-        )
+        schema = members.select(self.label, *ids, *neighbours, F.lit(0.0).alias("distance"), "_point", "_cell").schema
+        pairs = self._by_cell(members).applyInArrow(lambda cell: _pairs_at_home(cell, ids, count), schema.toNullable())
         if levels:
             pairs = materialize(pairs)
-            visitors = pairs.dropna(subset="_point").select(
-                label,
-                *ids,
-                "_point",
-                F.col("distance").alias("_radius"),
-                F.col("_cell").alias("_home"),
-                F.lit(0).cast("long").alias("_cell"),
-                F.array_repeat(F.lit(0.0), self.dimensions).alias("_gaps"),
-            )
-            for level in levels:
-                visitors = self._visit(visitors, level)
-            from_cell = F.sqrt(F.aggregate("_gaps", F.lit(0.0), lambda total, gap: total + gap * gap))
-            visitors = visitors.where((F.col("_cell") != F.col("_home")) & (from_cell < F.col("_radius")))
-            meetings = self._by_cell(visitors.drop("_gaps", "_home")).cogroup(self._by_cell(members))
-            pairs = pairs.unionByName(
-                meetings.applyInArrow(
-                    lambda queries, cell: _pairs_in_cell(queries, cell, label, ids, count), schema.toNullable()
-                )
-            )
+            pairs = pairs.unionByName(self._search_other_cells(pairs, levels), allowMissingColumns=True)
         nearest_first = ["distance", *neighbour_names(ids)]
         return first_per_group(pairs.drop("_point", "_cell"), ids, nearest_first, count, rank="neighbour_rank")
 
+    def _search_other_cells(self, home_pairs: DataFrame, levels: Sequence[DataFrame]) -> DataFrame:
+        ids, count, member = self.ids, self.count, [*self._cell, *self.ids, "_point"]
+        farthest = home_pairs.where(F.col("_point").isNotNull()).withColumnRenamed("distance", "_farthest")
+        visitors = farthest.withColumnRenamed("_cell", "_home").withColumns(
+            {
+                "_radius": F.col("_farthest") / (1 + self.slack),
+                "_cell": F.lit(0).cast("long"),
+                "_gaps": F.array_repeat(F.lit(0.0), self.dimensions),
+            }
+        )
+        for level in levels:
+            visitors = self._visit(visitors, level)
+        visitors = visitors.where(F.col("_cell") != F.col("_home")).select(*member, "_farthest")
+        # Both sides stem from one table, so one of them needs columns of its own.
+        hosts = farthest.select(member).toDF(*member)
+        meetings = self._by_cell(visitors).cogroup(self._by_cell(hosts))
+        schema = home_pairs.drop("_point", "_cell").schema
+        return meetings.applyInArrow(lambda guests, cell: _pairs_on_visit(guests, cell, ids, count), schema)
+
     def _by_cell(self, rows: DataFrame) -> GroupedData:
         return partition_for_compute(rows, *self._cell).groupBy(*self._cell)
 

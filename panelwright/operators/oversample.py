@@ -17,6 +17,9 @@ from panelwright.operators.reshape import append
 from panelwright.operators.timeline import Timeline
 from panelwright.session import materialize
 
+# Models have many features, which makes an exact search visit many cells. Near neighbours serve as well here.
+BALANCING_SLACK = 1.0
+
 # A pair that has to give more synthetic rows than this spreads them over several tasks.
 _ROWS_PER_PAIR_AND_TASK = 10_000
 
@@ -28,12 +31,14 @@ def synthetic_rows(
     label: str = "tier",
     neighbours: int = 5,
     seed: int = DEFAULT_SEED,
+    slack: float = 0.0,
 ) -> DataFrame:
     """As many new rows for each class as it lacks to match the largest, numbered by ``sample_no`` from 1.
 
     Each lies a random ``gap`` of the way from a base row, whose ``ids`` it carries, to one of that row's nearest
     neighbours in its class; a lone row is its own neighbour. Pairs of base and neighbour are shuffled and dealt in
-    turn, so none is used twice before all have been. ``train`` is read several times.
+    turn, so none is used twice before all have been. ``slack`` loosens the neighbour search, which is otherwise exact.
+    ``train`` is read several times.
     """
     counts = label_counts(train, label)
     lacking = {name: max(counts.values()) - count for name, count in counts.items() if count < max(counts.values())}
@@ -44,7 +49,7 @@ def synthetic_rows(
     smaller = train.where(F.col(label).isin(list(lacking)))
     lone = smaller.where(F.col(label).isin([name for name in lacking if counts[name] == 1]))
     pairs = materialize(
-        nearest_neighbours(smaller, ids, features, label, neighbours)
+        nearest_neighbours(smaller, ids, features, label, neighbours, slack)
         .drop("neighbour_rank")
         .union(lone.select(label, *ids, *ids, F.lit(0.0)))
         .withColumn("_draw", random_long([*ids, *others], "synthetic pairs", seed))
@@ -84,5 +89,5 @@ def balance(
 ) -> DataFrame:
     """The training rows plus their :func:`synthetic_rows`. Real rows have a null ``sample_no``."""
     columns = list(map(as_column, [label, *ids, *features]))
-    synthetic = synthetic_rows(train, ids, features, label, seed=seed)
+    synthetic = synthetic_rows(train, ids, features, label, seed=seed, slack=BALANCING_SLACK)
     return append([train.select(columns), synthetic.select(*columns, "sample_no")])

@@ -42,7 +42,8 @@ def stream_table(spark: SparkSession, path: str, schema: str, landing: str, batc
 
 def catch_up(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
     """Process everything that has arrived, batch by batch, then stop. The next call resumes from ``checkpoint``."""
-    with session_settings(spark, DISK_STATE):
+    unless_chosen = {name: spark.conf.get(name, value) for name, value in DISK_STATE.items()}
+    with session_settings(spark, unless_chosen):
         query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
         query.awaitTermination()

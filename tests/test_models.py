@@ -132,6 +132,13 @@ def test_attributions_equal_the_average_over_all_feature_orders(spark, rows):
     assert_rows(shapley.attributions(forest, sample), expected, tolerance=1e-12)
 
 
+def test_attributions_do_not_depend_on_the_batch_size(spark, rows):
+    leaves = shapley.leaf_paths(shapley.read_nodes(spark, TierForest(SPEC, SMALL).fit(rows)), len(SPEC.features))
+    points = rows.select(*SPEC.features).toPandas().to_numpy()[:50]
+    one_by_one = np.concatenate([shapley.shapley_values(leaves, point[None]) for point in points])
+    assert shapley.shapley_values(leaves, points) == approx(one_by_one, abs=1e-12)
+
+
 def test_the_in_task_forest_learns_an_interaction():
     random = np.random.default_rng(9)
     points = np.c_[random.normal(size=(900, 2)), np.ones((900, 2))]

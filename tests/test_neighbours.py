@@ -39,6 +39,14 @@ def test_search_is_exact_for_any_cell_size(spark, cell_rows):
     assert (pairs["id"] != pairs["neighbour_id"]).all() and not pairs.duplicated(["id", "neighbour_id"]).any()
 
 
+def test_slack_keeps_its_bound_and_most_true_neighbours(spark):
+    points = np.random.default_rng(7).normal(size=(2000, 3))
+    pairs = nearest_neighbours(labelled(spark, {"S": points}), ["id"], FEATURES, "tier", slack=1.0, cell_rows=100)
+    found = pairs.toPandas().sort_values(["id", "neighbour_rank"])["distance"].to_numpy().reshape(-1, 5)
+    exact = sorted_distances(points)[:, :5]
+    assert (found <= 2 * exact).all() and 0.9 < (found <= exact[:, -1:] + 1e-12).mean() < 1
+
+
 def test_tiny_classes_grow_to_a_huge_one(spark):
     tier = F.when(F.col("id") == 0, "lone").when(F.col("id") < 3, "pair").otherwise("huge")
     rows = spark.range(25_003).withColumns({"tier": tier, "x": F.col("id") + 0.5})

@@ -6,7 +6,7 @@ fold in a single pass; the hundreds of fits along the penalty path then touch no
 
 from __future__ import annotations
 
-import itertools
+import math
 from collections.abc import Sequence
 from typing import Self
 
@@ -56,22 +56,26 @@ def fit_lassos(
     features' ``means`` and ``deviations``, and the path: ``alphas`` with the ``mean_mse`` and ``std_mse`` over the
     folds. A group gives no row if a fold is empty or no feature varies with the target.
     """
-    values = [as_column(name) for name in (*features, target)]
-    moments = [F.count("*").cast("double"), *[measure(value) for measure in (F.avg, F.min, F.max) for value in values]]
-    moments += [F.covar_pop(*pair) for pair in itertools.combinations_with_replacement(values, 2)]
+    values, own = [as_column(name).cast("double") for name in (*features, target)], F.col("_own")
     width = len(values)
+    # One group per row of the covariance matrix. A single aggregation of all its cells would be too wide for the JVM
+    # to compile, and run many times slower.
+    moments = [F.count("*"), F.avg(own), F.min(own), F.max(own), *[F.covar_pop(own, other) for other in values]]
+    in_order = F.sort_array(F.collect_list(F.struct("fold", "_variable", "moments")))["moments"]
 
     def solve(groups: pd.Series) -> pd.DataFrame:
-        steps = np.array_split(np.stack(groups).reshape(len(groups), folds, -1), -(-len(groups) // _GROUPS_PER_STEP))
-        return pd.concat([_cross_validate(step, width) for step in steps], ignore_index=True)
+        stacked = np.stack(groups).reshape(len(groups), folds, width, -1)
+        steps = np.array_split(stacked, math.ceil(len(groups) / _GROUPS_PER_STEP))
+        return pd.concat(map(_cross_validate, steps), ignore_index=True)
 
     return (
-        rows.groupBy(*keys, "fold")
-        .agg(F.count("*").alias("rows"), F.array(*moments).alias("moments"))
+        rows.select("*", F.posexplode(F.array(*values)).alias("_variable", "_own"))
+        .groupBy(*keys, "fold", "_variable")
+        .agg(F.count_if(F.col("_variable") == 0).alias("rows"), F.array(*moments).alias("moments"))
         .groupBy(*keys)
-        .agg(F.sum("rows").alias("row_count"), F.sort_array(F.collect_list(F.struct("fold", "moments"))).alias("folds"))
-        .where(F.size("folds") == folds)
-        .withColumn("fit", F.pandas_udf(solve, ", ".join(map(" ".join, _RESULT.items())))(F.flatten("folds.moments")))
+        .agg(F.sum("rows").alias("row_count"), in_order.alias("moments"))
+        .where(F.size("moments") == folds * width)
+        .withColumn("fit", F.pandas_udf(solve, ", ".join(map(" ".join, _RESULT.items())))(F.flatten("moments")))
         .select(*keys, "row_count", F.inline(F.array("fit")))
         .where(F.col("alpha") > 0)
     )
@@ -114,15 +118,12 @@ def _pool(weights: np.ndarray, mean: np.ndarray, covariance: np.ndarray) -> tupl
     return pooled_mean, within + np.einsum("gpf,gpfi,gpfj->gpij", shares, offset, offset)
 
 
-def _cross_validate(moments: np.ndarray, width: int) -> pd.DataFrame:
-    """The results of :func:`fit_lassos` from the moments by group and fold. The target is the last variable."""
-    groups, folds = moments.shape[:2]
-    count, mean, low, high, triangle = np.split(moments, 1 + width * np.arange(4), axis=-1)
-    covariance = np.zeros((groups, folds, width, width))
-    upper = np.triu_indices(width)
-    covariance[..., upper[0], upper[1]] = covariance[..., upper[1], upper[0]] = triangle
+def _cross_validate(moments: np.ndarray) -> pd.DataFrame:
+    """The results of :func:`fit_lassos` from the moments by group, fold and variable. The target comes last."""
+    groups, folds, width = moments.shape[:3]
+    (count, mean, low, high), covariance = np.moveaxis(moments[..., :4], -1, 0), moments[..., 4:]
 
-    all_folds = count.transpose(0, 2, 1)
+    all_folds = count[:, None, :, 0]
     centre, spread = _pool(all_folds, mean, covariance)
     varies = (high.max(axis=1) > low.min(axis=1))[:, None]
     deviation = np.where(varies & (np.arange(width) < width - 1), np.sqrt(np.einsum("gpii->gpi", spread)), 1.0)

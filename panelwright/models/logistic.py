@@ -5,7 +5,9 @@ from __future__ import annotations
 import math
 from typing import Self
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import PCA, VectorSlicer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,12 +23,34 @@ from panelwright.session import small_frame
 INTERCEPT = "intercept"
 MAX_ITERATIONS = 1000
 
+# Along an axis with a smaller share of the variance, the rows differ only by floating-point noise.
+_NOISE_SHARE = 1e-14
+
+# Spark ML stretches every axis to unit variance. If an axis' share times the row count is below this, the stretched
+# penalty dwarfs the loss and the optimiser stalls, so the features are better left unrotated.
+_FLAT_AXIS = 1e-3
+
 _SAVED_FORM = (
     "features array<string>, target string, train_rows long, "
     "means map<string,double>, deviations map<string,double>, weights map<string,array<double>>"
 )
 
 
+def _on_principal_axes(matrix: DataFrame, width: int, row_count: int) -> tuple[DataFrame, np.ndarray]:
+    """Rotate the ``scaled`` vectors into uncorrelated ``features``, and give the axes that lead back.
+
+    A rotation changes neither the loss nor the penalty, so the minimum stays the same. But features such as a series
+    and its moving averages are nearly collinear, and would cost the optimiser several times as many passes.
+    """
+    rotation = PCA(k=width, inputCol="scaled", outputCol="rotated").fit(matrix)
+    shares = rotation.explainedVariance.toArray()
+    varying = int(np.count_nonzero(shares > _NOISE_SHARE))
+    if not varying or shares[varying - 1] * row_count < _FLAT_AXIS:
+        return matrix.withColumnRenamed("scaled", "features"), np.eye(width)
+    slicer = VectorSlicer(inputCol="rotated", outputCol="features", indices=list(range(varying)))
+    return slicer.transform(rotation.transform(matrix)), rotation.pc.toArray()[:, :varying]
+
+
 class TierLogistic(TierModel):
     """The softmax model that minimises the summed log loss plus half the summed squared coefficients.
 
@@ -47,14 +71,16 @@ class TierLogistic(TierModel):
         if len(tiers) < 2:
             return self
         matrix = train.select(
-            array_to_vector(F.array(*map(self.scaler.scaled, self.spec.features))).alias("features"),
+            array_to_vector(F.array(*map(self.scaler.scaled, self.spec.features))).alias("scaled"),
             map_code("tier", {tier: float(index) for index, tier in enumerate(tiers)}).alias("label"),
         )
-        # Spark ML averages the loss, so the penalty is divided by the row count as well.
+        matrix, axes = _on_principal_axes(matrix, len(self.spec.features), self.train_rows)
+        # Spark ML averages the loss, so the penalty is divided by the row count as well. The fit runs to the limit of
+        # floating-point precision, where the optimiser may log a failed line search; that is its way of finishing.
         model = LogisticRegression(
             family="multinomial", regParam=1 / self.train_rows, standardization=False, maxIter=MAX_ITERATIONS, tol=1e-12
         ).fit(matrix)
-        intercepts, coefficients = model.interceptVector.toArray(), model.coefficientMatrix.toArray()
+        intercepts, coefficients = model.interceptVector.toArray(), model.coefficientMatrix.toArray() @ axes.T
         self.weights = {
             tier: [float(intercept), *own.tolist()]
             for tier, intercept, own in zip(tiers, intercepts - intercepts.mean(), coefficients, strict=True)

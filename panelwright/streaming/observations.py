@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwright.functions.numbers import is_finite
 from panelwright.operators.selection import first_per_group
+from panelwright.session import ship_with_tasks
 from panelwright.sources.outputs import JobOutput
 from panelwright.sources.stored_table import StoredTable
 from panelwright.sources.tables import table_path
 from panelwright.streaming.runner import catch_up, stream_table
 
+ship_with_tasks(__name__)
+
 OBSERVATIONS = "obs_id long, series_id long, obs_date date, obs_value double"
 
 # The longest window among the newest features.
@@ -25,6 +30,12 @@ def _usable(feed: DataFrame) -> DataFrame:
     return dated.select("series_id", "obs_date", "obs_id", "obs_value")
 
 
+def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop copies before the shuffle. Streaming deduplication does not, and would send them all to one task."""
+    for batch in batches:
+        yield batch.take(np.unique(batch["obs_id"], return_index=True)[1])
+
+
 class MonthlyMeans:
     """Maintains ``table``: each series' mean and count per month.
 
@@ -39,8 +50,9 @@ class MonthlyMeans:
 
     def run(self, feed: DataFrame) -> None:
         """Take in all rows that the stream has delivered since the last run, and upsert the months they change."""
+        usable = _usable(feed)
         means = (
-            _usable(feed)
+            usable.mapInArrow(_without_nearby_copies, usable.schema)
             .dropDuplicates(["obs_id"])
             .groupBy("series_id", F.trunc("obs_date", "month").alias("month_start"))
             .agg(F.avg("obs_value").alias("mean_value"), F.count("*").alias("obs_count"))

@@ -21,6 +21,7 @@ from panelwright.operators.tiers import with_class_weights
 from panelwright.plans.forests import predict_with_tuned_forest
 from panelwright.session import materialize, small_frame
 from panelwright.sources.outputs import JobOutput
+from tests.plain_models import newton_logistic, scaled
 from tests.support import NAN, assert_rows, month
 
 SPEC = ModelSpec(("signal", "weak", "noise", "constant"), "target")
@@ -171,6 +172,19 @@ def test_a_logistic_model_of_two_tiers_survives_saving(spark, rows, tmp_path):
     assert model.score(rows.withColumn("signal", F.lit(1e100))).first()["p_s"] == 1
 
 
+@pytest.mark.parametrize("noise", ["signal * 2", "signal + noise * 1e-6", "0.0D"])
+def test_a_logistic_model_of_collinear_features_is_still_the_minimum(rows, noise):
+    collinear = rows.withColumn("noise", F.expr(noise))
+    table = collinear.toPandas()
+    expected = newton_logistic(scaled(table[list(SPEC.features)]), np.eye(4)[table["tier"].map("SABC".index)])
+    assert np.array(list(TierLogistic(SPEC).fit(collinear).weights.values())) == approx(expected, abs=1e-5)
+
+
+def test_a_logistic_model_of_a_constant_feature_gives_the_tier_shares(rows):
+    scored = TierLogistic(ModelSpec(["constant"], "target")).fit(rows).score(rows)
+    assert list(scored.select(SHARES).first()) == approx([0.15, 0.25, 0.3, 0.3])
+
+
 def test_one_tier_gives_no_logistic_model(spark, rows):
     model = TierLogistic(SPEC).fit(rows.where("tier = 'S'"))
     assert model.coefficients(spark).isEmpty()

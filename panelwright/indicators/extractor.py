@@ -52,17 +52,17 @@ class Extractor(ABC):
 
         That is the sheet's status, ``no_matching_row`` or ``no_usable_value``.
         """
-        unused = sheets.join(extracted.select("file_id").distinct(), "file_id", "left_anti")
         reason = (
             F.when(F.col("status") != "ok", F.col("status"))
             .when(F.bool_or(self.wanted()), "no_usable_value")
             .otherwise("no_matching_row")
         )
         return (
-            data_rows(unused, self.layout.labels, statuses=None)
+            data_rows(sheets, self.layout.labels, statuses=None)
             .groupBy(*ORIGIN, "dataset", "status")
             .agg(reason.alias("reason"))
             .drop("status")
+            .join(extracted.select("file_id").distinct(), "file_id", "left_anti")
         )
 
 

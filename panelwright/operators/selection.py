@@ -39,12 +39,15 @@ def complete_rows(rows: DataFrame, columns: Sequence[ColumnOrName]) -> DataFrame
 def filter_with_fallback(rows: DataFrame, keys: Sequence[str], wanted: Column, fallback: Column) -> DataFrame:
     """Keep each group's ``wanted`` rows or, only if it has none, its ``fallback`` rows. Adds ``is_fallback``.
 
-    Groups may be of any size: the choice is aggregated and joined back.
+    Groups must be bounded, as the lines of one file are. Aggregate larger ones first.
     """
-    candidates = rows.where(wanted | fallback).withColumn("is_fallback", ~F.coalesce(wanted, F.lit(False)))
-    choice = candidates.groupBy(*keys).agg(F.min("is_fallback").alias("_falls_back"))
-    chosen = attach(candidates, choice, keys) if keys else candidates.withColumn("_falls_back", choice.scalar())
-    return chosen.where(F.col("_falls_back") | ~F.col("is_fallback")).drop("_falls_back")
+    return (
+        rows.where(wanted | fallback)
+        .withColumn("is_fallback", ~F.coalesce(wanted, F.lit(False)))
+        .withColumn("_falls_back", F.bool_and("is_fallback").over(Window.partitionBy(*keys)))
+        .where(F.col("_falls_back") | ~F.col("is_fallback"))
+        .drop("_falls_back")
+    )
 
 
 def first_per_group(

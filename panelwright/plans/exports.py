@@ -166,15 +166,16 @@ def software_spending(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def export_file_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The charset, status and shape of every download. Those that are not ``ok`` are copied to ``quarantine``."""
-    files = read_table(spark, data_dir, "export_files")
-    report = materialize(
-        audit(read_sheets(spread(files, "file_id"))).select(
-            "file_id", "dataset", "charset", "has_bom", "status", "data_rows", "value_columns", "number_cells"
-        )
+    files = spread(read_table(spark, data_dir, "export_files"), "file_id")
+    unusable = F.col("status") != "ok"
+    # The bytes of unusable files ride along, so that the quarantine needs neither a second scan nor a join.
+    audited = audit(read_sheets(files.withColumn("original", F.col("file_bytes"))))
+    audited = materialize(audited.withColumn("file_bytes", F.when(unusable, F.col("original"))).drop("original"))
+    quarantined = audited.where(unusable).select(*files.columns, "status")
+    JobOutput(spark, "export_file_audit", out_dir).snapshot("quarantine", quarantined, "parquet")
+    return audited.select(
+        "file_id", "dataset", "charset", "has_bom", "status", "data_rows", "value_columns", "number_cells"
     )
-    unusable = report.where(F.col("status") != "ok").select("file_id", "status")
-    JobOutput(spark, "export_file_audit", out_dir).snapshot("quarantine", files.join(unusable, "file_id"), "parquet")
-    return report
 
 
 def melt_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -17,6 +17,7 @@ from panelwright.functions.periods import month_start, year_start
 from panelwright.indicators import business_survey, investment, labour
 from panelwright.indicators.extractor import Extractor
 from panelwright.operators.align import (
+    OPEN_MONTHS,
     OPEN_YEARS,
     STANDARD_CALENDAR,
     Calendar,
@@ -118,8 +119,9 @@ def hiring_panel(
         output.warn("areas_lacking_series", areas_lacking(base, exported))
 
         capital_years = as_series(capital, AREA, year_start("stat_year"), {"gfcf_ict_real": "gfcf_real"})
-        from_exports = as_series(index, AREA, "month_start", ["bsi_composite"]).unionByName(
-            spread_years(period_means(capital_years, AREA_SERIES, OPEN_YEARS), AREA_SERIES)
+        index_months = as_series(index, AREA, "month_start", ["bsi_composite"])
+        from_exports = spread_years(period_means(capital_years, AREA_SERIES, OPEN_YEARS), AREA_SERIES).unionByName(
+            period_means(index_months, AREA_SERIES, OPEN_MONTHS).drop("obs_count")
         )
         areas = base.select(*AREA).distinct()
         series = append(

@@ -46,17 +46,15 @@ def melt_annual_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sheet_sector_totals(spark: SparkSession, data_dir: str, sector: str = ICT_SECTOR) -> DataFrame:
     """A sector's yearly total per area, on whichever level it is listed; the all-sector total where it is not."""
-    chosen = filter_with_fallback(
-        read_table(spark, data_dir, "annual_sheet"),
-        ["area_id"],
-        wanted=matching_level({level: [sector] for level in SECTOR_LEVELS}).isNotNull(),
-        fallback=F.col("level1").contains(ALL_SECTORS),
-    ).withColumn("basis", F.when(F.col("is_fallback"), "fallback").otherwise("sector"))
-    return (
-        _yearly_amounts(chosen, ["area_id", "basis"])
+    is_sector = matching_level({level: [sector] for level in SECTOR_LEVELS}).isNotNull()
+    basis = F.when(is_sector, "sector").when(F.col("level1").contains(ALL_SECTORS), "fallback")
+    candidates = read_table(spark, data_dir, "annual_sheet").withColumn("basis", basis).dropna(subset="basis")
+    totals = (
+        _yearly_amounts(candidates, ["area_id", "basis"])
         .groupBy("area_id", "stat_year", "basis")
         .agg(F.coalesce(F.sum("amount"), F.lit(0.0)).alias("total"), F.count("*").alias("row_count"))
     )
+    return filter_with_fallback(totals, ["area_id"], F.col("basis") == "sector", F.lit(True)).drop("is_fallback")
 
 
 def sheet_csv_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

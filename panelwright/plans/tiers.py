@@ -79,5 +79,6 @@ def approx_tier_cuts(spark: SparkSession, data_dir: str, rank_error: float = 0.0
     """Each indicator's tier cuts over all areas, estimated in one pass within a stated rank error."""
     values = distinct_observations(read_table(spark, data_dir, "observations").where(is_finite("obs_value")))
     names = read_table(spark, data_dir, "series_catalog").select("series_id", "series_name")
+    # Sketches need the names first. With a large catalog this join shuffles, and adaptive execution splits hot series.
     named = values.join(broadcast_if_small(names, names.count()), "series_id")
     return approximate_quantiles(named, "obs_value", STANDARD_LEVELS.by_cut_column(), ["series_name"], rank_error)

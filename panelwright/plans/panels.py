@@ -98,7 +98,9 @@ def _publish(output: JobOutput, aligned: DataFrame) -> DataFrame:
         logger.warning("%s: too many series names for one column each; writing the panel in long form", output.job)
         output.csv("panel", panel)
     else:
-        output.csv("panel", one_column_per_label(panel, PANEL_KEY, "series_name", "panel_value", names))
+        wide = one_column_per_label(panel, PANEL_KEY, "series_name", "panel_value", names)
+        headers = [f"{name}_series" if name.lower() in PANEL_KEY else name for name in names]
+        output.csv("panel", wide.toDF(*PANEL_KEY, *headers).sortWithinPartitions(*PANEL_KEY))
     output.report("shape", shape)
     return panel
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Callable, Sequence
 from typing import Self
@@ -51,7 +52,7 @@ class JobOutput:
         def write_and_log() -> None:
             saved = self.snapshot(name, rows)
             if logger.isEnabledFor(level) and (first := saved.coalesce(1).head(_LOGGED_ROWS)):
-                preview = [row.asDict() for row in first]
+                preview = json.dumps([row.asDict() for row in first], default=str, ensure_ascii=False)
                 logger.log(level, "%s: %s in %s, starting with %s", self.job, name, self.path(name), preview)
 
         self._queued.append(write_and_log)

@@ -156,6 +156,18 @@ def test_panel_is_written_with_one_column_per_series(run):
     assert list(run.report("shape")[["cells", "missing_cells"]].sum()) == [3 * 7 * 372, 9 * 372]
 
 
+@for_runs(panels.manifest_panel, on=["odd_tables"])
+def test_awkward_series_names_get_columns_of_their_own(run):
+    assert list(run.report("panel").columns[2:]) == ["First", "a.b `c`", "area_id_series", "first", "undated"]
+    assert sorted(run.report("skipped_entries")["entry_id"]) == [1, 3, 5, 6, 7, 9, 10, 11, 12]
+
+
+@for_runs(panels.investing_panel, on=["odd_tables"])
+def test_areas_without_a_file_of_a_dataset_are_reported(run):
+    absent = ["trade", "exchange", "capital", "software", "gdp", "equipment"]
+    assert_rows(frame_rows(run.report("areas_lacking_files")), [(2, dataset) for dataset in absent])
+
+
 def test_panel_without_series_is_an_error_and_is_not_written(spark, tmp_path, caplog):
     folder = write_table(spark, tmp_path, "export_files", [export_file(1, "loans", None)], EXPORT_FILES)
     assert panels.investing_panel(spark, folder, tmp_path).isEmpty()

@@ -163,6 +163,16 @@ def test_own_forests_do_not_affect_each_other(rows):
     assert {row["predicted_tier"] for row in together if row["area_id"] == 0} == {None}
 
 
+def test_an_entity_too_large_for_a_task_gets_a_distributed_forest(rows):
+    split = F.when(F.month("month_start") > 3, "train").otherwise("test")
+    parted = rows.where("area_id = 0 OR month_start < '2025-01-01'").withColumn("split", split)
+    mixed, in_tasks = (score_with_own_forests(parted, SPEC, 10, limit).toPandas() for limit in (100, 1000))
+    mixed, in_tasks = (scored.sort_values(SPEC.ids, ignore_index=True) for scored in (mixed, in_tasks))
+    assert mixed[SPEC.ids].equals(in_tasks[SPEC.ids]) and not mixed.equals(in_tasks)
+    assert mixed.query("area_id > 0").equals(in_tasks.query("area_id > 0"))
+    assert mixed.query("area_id == 0 and split == 'test'").eval("tier == predicted_tier").mean() > 0.5
+
+
 def test_a_logistic_model_of_two_tiers_survives_saving(spark, rows, tmp_path):
     model = TierLogistic(SPEC).fit(rows.where("tier IN ('S', 'B')"))
     model.save(spark, str(tmp_path / "model"))

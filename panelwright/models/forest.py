@@ -78,7 +78,7 @@ class Forest(Model):
         self.train_rows = train.count()
         self.model = None
         if self.train_rows:
-            estimator = self._estimator(train).setParams(
+            estimator = self._estimator().setParams(
                 featuresCol="_features",
                 labelCol="_label",
                 seed=self.spec.seed,
@@ -97,10 +97,12 @@ class Forest(Model):
         return dict(zip(self.spec.features, shares, strict=True))
 
     @abstractmethod
-    def _estimator(self, train: DataFrame) -> Estimator: ...
+    def _estimator(self) -> Estimator:
+        """The Spark ML estimator, before the shared settings are applied."""
 
     @abstractmethod
-    def _label(self) -> Column: ...
+    def _label(self) -> Column:
+        """What to learn, as the numeric column ``_label``."""
 
     def _arranged(self, train: DataFrame) -> DataFrame:
         """Lay the rows out in a way that depends only on their content.
@@ -143,7 +145,7 @@ class TierForest(Forest, TierModel):
         scored = scored.withColumns(probabilities).drop("_features", "_shares")
         return scored.withColumn("predicted_tier", most_probable_tier())
 
-    def _estimator(self, train: DataFrame) -> Estimator:
+    def _estimator(self) -> Estimator:
         return RandomForestClassifier(
             featureSubsetStrategy="sqrt", probabilityCol="_shares", predictionCol="", rawPredictionCol=""
         )
@@ -164,6 +166,11 @@ class RegressionForest(Forest, NumericModel):
     def folds(self, rows: DataFrame, count: int = 5) -> DataFrame:
         return with_contiguous_folds(rows, self.spec.keys, self.spec.day, count).drop("row_no")
 
+    def fit(self, train: DataFrame) -> Self:
+        target = as_column(self.spec.target)
+        self._target_range = tuple(train.agg(F.min(target), F.max(target)).first())
+        return super().fit(train)
+
     def score(self, rows: DataFrame) -> DataFrame:
         self._require_fit()
         if not self.model:
@@ -173,9 +180,7 @@ class RegressionForest(Forest, NumericModel):
         scored = self.model.transform(self._with_vector(rows)).drop("_features")
         return scored.withColumn("prediction", F.least(F.greatest("prediction", low), high))
 
-    def _estimator(self, train: DataFrame) -> Estimator:
-        target = as_column(self.spec.target)
-        self._target_range = tuple(train.agg(F.min(target), F.max(target)).first())
+    def _estimator(self) -> Estimator:
         return RandomForestRegressor(featureSubsetStrategy="all")
 
     def _label(self) -> Column:

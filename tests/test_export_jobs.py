@@ -123,6 +123,14 @@ def test_first_column_index_reports_fallbacks_and_a_profile(spark, tmp_path):
     assert tuple(profile)[2:] == ("2", "2020-01-01", "2020-02-01", "2.0", "1.0", "3.0", str(math.sqrt(2)))
 
 
+def test_a_file_with_more_columns_than_any_schema_could_hold_is_read_whole(spark, tmp_path):
+    width = 30_000
+    content = "계정항목별" + ",2020.01" * width + "\n기업대출," + ",".join(map(str, range(width)))
+    folder = write_table(spark, tmp_path, "export_files", [export_file(1, "loans", content)], EXPORT_FILES)
+    cells = exports.melt_exports(spark, folder).select("occurrence", "cell_value")
+    assert_rows(cells, [(number, float(number)) for number in range(width)])
+
+
 def test_sector_output_saves_every_stage(spark, odd_tables, tmp_path):
     for _ in range(2):
         exports.sector_gdp(spark, odd_tables, tmp_path)

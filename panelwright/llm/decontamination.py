@@ -54,10 +54,12 @@ def find_contamination(
     matches = _alignments(identified_texts(docs), benchmark, window)
     tokens, needed = F.col("tokens"), F.least("item_length", F.lit(min_tokens))
     slots = F.filter(tokens, lambda token: _is_slot(token["kind"]))
-    verbatim = F.size(F.filter(tokens, lambda token: token["original"] == token["found"])) >= needed
+    verbatim = F.col("verbatim_tokens") >= needed
     reworded = (F.size(tokens) >= needed) & (F.size(tokens) - F.size(slots) >= min_literals) & _consistent(slots)
-    found = matches.where(verbatim | reworded).groupBy("doc_id").agg(
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.max(F.size(tokens)).alias("matched_tokens")
+    found = (
+        matches.where(verbatim | reworded)
+        .groupBy("doc_id")
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.max(F.size(tokens)).alias("matched_tokens"))
     )
     judged = docs.select(F.col("doc_id").cast("long")).join(found, "doc_id", "left")
     return judged.select(
@@ -116,14 +118,19 @@ def _benchmark_windows(benchmark: DataFrame, size: int) -> DataFrame:
 
 
 def _alignments(texts: DataFrame, benchmark: DataFrame, size: int) -> DataFrame:
-    """One row per document, item and shift, with the ``tokens`` that matched: at most as many as the item has."""
+    """One row per document, item and shift, with the ``tokens`` that matched: at most as many as the item has.
+
+    ``verbatim_tokens`` counts those that lie in a window without any changed slot.
+    """
     hits = _windows(texts, size).drop("kinds").join(_benchmark_windows(benchmark, size), "key")
     places = F.sequence("item_position", F.col("item_position") + size - 1)
     token_type = "array<struct<place: int, kind: string, original: string, found: string>>"
     tokens = F.arrays_zip(places, "kinds", "item_values", "values").cast(token_type)
     shift = F.col("position") - F.col("item_position")
+    unchanged = F.when(F.col("values") == F.col("item_values"), places)
     return hits.groupBy("doc_id", "item_id", "reading", "item_length", shift).agg(
-        F.array_distinct(F.flatten(F.collect_set(tokens))).alias("tokens")
+        F.array_distinct(F.flatten(F.collect_set(tokens))).alias("tokens"),
+        F.size(F.array_distinct(F.flatten(F.collect_set(unchanged)))).alias("verbatim_tokens"),
     )
 
 
@@ -131,7 +138,7 @@ def _consistent(slots: Column) -> Column:
     """Whether each value has one replacement, and different names stay different. Two numbers may well coincide."""
 
     def distinct(tokens: Column, *fields: str) -> Column:
-        return F.size(F.array_distinct(F.transform(tokens, lambda token: F.concat_ws(" ", *map(token.getField, fields)))))
+        return F.size(F.array_distinct(F.transform(tokens, lambda token: F.array(*map(token.getField, fields)))))
 
     names = F.filter(slots, lambda slot: slot["kind"] == NAME)
     one_replacement = distinct(slots, "original", "found") == distinct(slots, "original")

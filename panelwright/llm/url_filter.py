@@ -66,8 +66,9 @@ def filter_urls(
     """
     url = F.col("url")
     located = pages.select("page_id", host_of(url).alias("host"), path_of(url).alias("path"))
-    reputation = host_reputation(pages, outcomes, confidence).select(_key("host").alias("key"), "bad_rate", "lower_bound")
-    judged = located.join(lookup_table(reputation, "host-reputation"), _key("host") == F.col("key"), "left")
+    reputation = host_reputation(pages, outcomes, confidence)
+    reputation = lookup_table(reputation.select(_key("host").alias("key"), "bad_rate", "lower_bound"), "reputation")
+    judged = located.join(reputation, _key("host") == F.col("key"), "left")
 
     def if_it_fits(rule: UrlRule) -> Column:
         fits = F.concat(F.lit("."), "host").endswith(f".{rule.host}") & F.col("path").startswith(rule.path)
@@ -100,20 +101,24 @@ def host_reputation(
     hosts = hosts.agg(F.count("is_bad").alias("labelled"), F.count_if("is_bad").alias("bad"))
     hosts = store(hosts.withColumns(_ancestors(F.col("host"), suffixes)), "host-outcomes")
 
-    def counted(keys: Sequence[str]) -> DataFrame:
-        return hosts.groupBy("world", *keys).agg(F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad"))
-
-    above = counted([]).withColumns({"prior_mean": F.lit(0.5), "prior_strength": F.lit(_MIN_STRENGTH)})
-    for depth in range(len(LEVELS)):
+    # Going up, a child's pages count for its parent only as far as they are independent, so no one child decides.
+    level, levels = hosts, []
+    for depth in reversed(range(len(LEVELS))):
         keys = ["world", *LEVELS[:depth]]
+        strength = _strength(level, keys)
+        level = level.withColumn("weight", (strength + 1) / (strength + F.col("labelled")))
+        levels.append((level, keys, strength))
+        counts = [F.sum(F.col("weight") * F.col(name)).alias(name) for name in ("labelled", "bad")]
+        level = store(level.groupBy(*keys).agg(*counts), "reputation-level")
+
+    above = level.withColumns({"prior_mean": F.lit(0.5), "prior_strength": F.lit(_MIN_STRENGTH)})
+    for level, keys, strength in reversed(levels):
         parents = above.select(*keys, F.struct("labelled", "bad", "prior_mean", "prior_strength").alias("parent"))
-        level = store(counted(LEVELS[: depth + 1]).join(parents, keys), "reputation-level")
-        elsewhere = F.expr("parent.prior_strength + parent.labelled - labelled")
-        prior_mean = F.expr("parent.prior_strength * parent.prior_mean + parent.bad - bad") / elsewhere
+        elsewhere = F.expr("parent.prior_strength + parent.labelled - weight * labelled")
+        prior_mean = F.expr("parent.prior_strength * parent.prior_mean + parent.bad - weight * bad") / elsewhere
         # Doubt about the parent's own rate widens the prior; this strength gives the variance of both together.
-        strength = _strength(level, keys)
         prior_strength = strength * elsewhere / (strength + elsewhere + 1)
-        above = level.withColumns({"prior_mean": prior_mean, "prior_strength": prior_strength})
+        above = level.join(parents, keys).withColumns({"prior_mean": prior_mean, "prior_strength": prior_strength})
 
     evidence = F.col("prior_strength") + F.col("labelled")
     rate = F.expr("prior_strength * prior_mean + bad") / evidence
@@ -138,7 +143,8 @@ def _ancestors(host: Column, suffixes: Collection[str]) -> dict[str, Column]:
 
 def _strength(level: DataFrame, parent_keys: Sequence[str]) -> float:
     """How many pages a level's prior is worth, by the analysis-of-variance estimate of beta-binomial correlation."""
-    families = level.where("labelled > 0").groupBy(*parent_keys).agg(
+    siblings = level.where("labelled > 0").groupBy(*parent_keys)
+    families = siblings.agg(
         F.count("*").alias("members"),
         F.expr("sum(labelled) AS labelled"),
         F.expr("sum(pow(bad, 2) / labelled) - pow(sum(bad), 2) / sum(labelled) AS between"),
@@ -147,9 +153,10 @@ def _strength(level: DataFrame, parent_keys: Sequence[str]) -> float:
     )
     sums = [F.sum(name) for name in ("members", "labelled", "between", "within", "size")]
     family_count, members, labelled, between, within, size = families.agg(F.count("*"), *sums).first()
-    if not family_count or members in (family_count, labelled):
+    if not family_count or members == family_count or labelled < members + 1:
         return _DEFAULT_STRENGTH
-    between, size, within = between / (members - family_count), size / (members - family_count), within / (labelled - members)
+    comparisons = members - family_count
+    between, size, within = between / comparisons, size / comparisons, within / (labelled - members)
     if between <= within:
         return _MAX_STRENGTH
     return min(max(size * within / (between - within), _MIN_STRENGTH), _MAX_STRENGTH)

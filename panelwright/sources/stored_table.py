@@ -2,24 +2,25 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwright.operators.selection import first_per_group
-from panelwright.sources.tables import read_if_present
+from panelwright.session import small_frame
+from panelwright.sources.files import StorePath
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """Each upsert is one numbered partition, and a key's row is the one in its highest ``version``.
+    """Each upsert is one numbered folder, and a key's row is the one in its highest ``version``.
 
     An upsert writes only the changed rows and touches no other version, so one that fails loses nothing, and running
     it again under the same number gives the same table. Every ``full_copy_every``-th version holds the whole table,
-    so a read never goes further back than that; earlier versions are left to the folder's retention policy.
+    so a read never looks further back than that; earlier versions are left to the folder's retention policy. Within a
+    version, rows lie in ``buckets`` by a hash of the first key. Both numbers must stay the same for a table's life.
     """
 
     spark: SparkSession
@@ -27,37 +28,54 @@ class StoredTable:
     schema: str
     keys: Sequence[str]
     full_copy_every: int = 20
+    buckets: int = 16
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those as they stood ``before`` a version.
 
-        ``matching`` holds some of the key columns, and restricts the result to its values.
+        ``matching`` holds the first key column and perhaps others. Only its values are returned, from their buckets.
         """
-        rows = self._all_versions()
-        versions = [version for version in self._versions(rows) if before is None or version < before]
-        oldest = max((version for version in versions if version % self.full_copy_every == 0), default=0)
-        needed = [version for version in versions if version >= oldest]
-        rows = rows.where(F.col("version").isin(needed))
+        end = self.next_version() if before is None else before
+        versions = range(max(end - 1, 0) // self.full_copy_every * self.full_copy_every, end)
+        wanted = range(self.buckets)
+        if matching is not None and versions:
+            wanted = matching.agg(F.collect_set(self._bucket())).first()[0]
+        folders = [
+            f"{self._folder(version)}/bucket={bucket}"
+            for version in versions
+            for bucket in StorePath(self.spark, self._folder(version)).numbered("bucket")
+            if bucket in wanted
+        ]
+        if not folders:
+            return small_frame(self.spark, [], self.schema)
+        reader = self.spark.read.schema(f"{self.schema}, version long, bucket int").option("basePath", self.path)
+        rows = reader.parquet(*folders)
         if matching is not None:
             rows = rows.join(matching.distinct(), matching.columns, "left_semi").select(rows.columns)
-        if len(needed) > 1:
+        if len(versions) > 1:
             rows = first_per_group(rows, self.keys, [F.desc("version")])
-        return rows.drop("version")
+        return rows.drop("version", "bucket")
 
     def upsert(self, rows: DataFrame, version: int) -> None:
-        """Insert or replace ``rows``, at most one per key. Versions must rise; only the newest may be repeated."""
+        """Insert or replace ``rows``, at most one per key. Versions count from 0; only the newest may be repeated."""
+        if version and not self._is_complete(version - 1):
+            raise ValueError(f"{self.path} has no version {version - 1} for version {version} to follow.")
         if version and version % self.full_copy_every == 0:
             rows = rows.unionByName(self.read(before=version).join(rows, list(self.keys), "left_anti"))
-        writer = rows.sortWithinPartitions(*self.keys).withColumn("version", F.lit(version)).write
-        writer.partitionBy("version").option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
+        dealt = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
+        writer = dealt.sortWithinPartitions("bucket", *self.keys).write.option("partitionOverwriteMode", "static")
+        writer.partitionBy("bucket").mode("overwrite").parquet(self._folder(version))
 
     def next_version(self) -> int:
-        """One more than the highest version that holds rows."""
-        return max(self._versions(self._all_versions()), default=-1) + 1
+        """One more than the highest version that was written to its end."""
+        newest_first = reversed(StorePath(self.spark, self.path).numbered("version"))
+        return next(filter(self._is_complete, newest_first), -1) + 1
 
-    def _all_versions(self) -> DataFrame:
-        return read_if_present(self.spark, self.path, f"{self.schema}, version long")
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/version={version}"
 
-    @staticmethod
-    def _versions(rows: DataFrame) -> list[int]:
-        return sorted({int(re.search(r"version=(\d+)/[^/]+$", file)[1]) for file in rows.inputFiles()})
+    def _is_complete(self, version: int) -> bool:
+        return StorePath(self.spark, self._folder(version)).is_complete()
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.keys[0]).cast("string")), F.lit(self.buckets))

@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType
 
-from panelwright.session import small_frame
-
 # A monthly panel has at most one row per area and month; its other columns are the measures.
 PANEL_KEY = ("area_id", "month_start")
 
@@ -22,16 +19,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Scan a Parquet folder that may not have been written yet; it then has no rows."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return small_frame(spark, [], schema)
-
-
 def measures(panel: DataFrame, but: str | None = None) -> list[str]:
     """The names of a panel's double columns, optionally without the target."""
     return [field.name for field in panel.schema if isinstance(field.dataType, DoubleType) and field.name != but]

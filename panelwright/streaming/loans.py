@@ -52,9 +52,11 @@ class LoanRateIngest:
         concurrently(files.sparkSession, lambda change: change[0].upsert(change[1], batch_id), changes)
 
 
-def stream_loan_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_loan_ingest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, staged: bool = False
+) -> DataFrame:
     """The newest corporate loan rate per area and month, after ingesting the exports as a stream."""
     output = JobOutput(spark, "stream_loan_ingest", out_dir)
     ingest = LoanRateIngest(spark, output.folder)
-    ingest.run(stream_table(spark, table_path(data_dir, "export_files"), EXPORT_FILES, output.path("landing")))
+    ingest.run(stream_table(spark, table_path(data_dir, "export_files"), EXPORT_FILES, output.folder, staged))
     return ingest.rates.read().drop("fetched_at")

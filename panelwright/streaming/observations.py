@@ -104,21 +104,25 @@ class LatestFeatures:
         self.table.upsert(features, batch_id)
 
 
-def _stream_feed(output: JobOutput, data_dir: str) -> DataFrame:
-    return stream_table(output.spark, table_path(data_dir, "observations"), OBSERVATIONS, output.path("landing"))
+def _stream_feed(output: JobOutput, data_dir: str, staged: bool) -> DataFrame:
+    return stream_table(output.spark, table_path(data_dir, "observations"), OBSERVATIONS, output.folder, staged)
 
 
-def stream_monthly_means(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_monthly_means(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, staged: bool = False
+) -> DataFrame:
     """Every series' monthly means, after reading the observations as a stream."""
     output = JobOutput(spark, "stream_monthly_means", out_dir)
     means = MonthlyMeans(spark, output.folder)
-    means.run(_stream_feed(output, data_dir))
+    means.run(_stream_feed(output, data_dir, staged))
     return means.table.read()
 
 
-def stream_latest_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_latest_features(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, staged: bool = False
+) -> DataFrame:
     """Every series' newest lag, change, trend and volatility, after reading the observations as a stream."""
     output = JobOutput(spark, "stream_latest_features", out_dir)
     latest = LatestFeatures(spark, output.folder)
-    latest.run(_stream_feed(output, data_dir))
+    latest.run(_stream_feed(output, data_dir, staged))
     return latest.table.read().drop("recent")

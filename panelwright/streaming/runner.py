@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from panelwright.session import session_settings
-from panelwright.sources.tables import read_if_present
+from panelwright.sources.files import StorePath
 
 MIN_BATCHES = 3
-MAX_FILES_PER_BATCH = 1000
+MAX_BATCH_BYTES = 128 << 30
+LANDING_FILE_BYTES = 128 << 20
 
 # Keeps streaming state on the executors' disks, backed by the checkpoint, instead of in their heaps.
 DISK_STATE = {
@@ -23,21 +24,29 @@ DISK_STATE = {
 }
 
 
-def stream_table(spark: SparkSession, path: str, schema: str, landing: str, batches: int = MIN_BATCHES) -> DataFrame:
-    """Stream a Parquet table with a declared schema, a bounded number of files at a time.
+def stream_table(spark: SparkSession, path: str, schema: str, folder: str, staged: bool = False) -> DataFrame:
+    """Stream a Parquet table with a declared schema, a bounded number of bytes at a time.
 
-    A folder of many files is read where it lies. Spark cannot stream a table of fewer files than ``batches`` in that
-    many steps, so the rows that are not yet in the ``landing`` folder are first delivered there.
+    A folder is read where it lies, however many files it has. A table that is rewritten rather than added to must be
+    ``staged``: each run delivers the rows that are new to ``folder/landing``, and streams those. That is always so for
+    a bare file, which Spark cannot stream. The first run's choice is recorded in ``folder`` and holds for all later ones.
     """
-    table = spark.read.schema(schema).parquet(path)
-    landed = read_if_present(spark, landing, schema)
-    files = len(table.inputFiles())
-    if files < batches or landed.inputFiles():
-        undelivered = table.exceptAll(landed) if landed.inputFiles() else table
-        undelivered.repartition(batches).write.mode("append").parquet(landing)
-        path, files = landing, batches
-    per_batch = min(math.ceil(files / batches), MAX_FILES_PER_BATCH)
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch).parquet(path)
+    source, landing = StorePath(spark, path), f"{folder}/landing"
+    in_place, from_landing = (StorePath(spark, f"{folder}/_READS_{where}") for where in ("IN_PLACE", "LANDING"))
+    staged, size = staged or source.is_file() or from_landing.exists(), source.size()
+    if staged and in_place.exists():
+        raise ValueError(f"The stream in {folder} reads a folder in place. To stage its input, start it in a new one.")
+    (from_landing if staged else in_place).touch()
+    reader = spark.readStream.schema(schema)
+    if not staged:
+        return reader.option("maxBytesPerTrigger", min(size // MIN_BATCHES + 1, MAX_BATCH_BYTES)).parquet(path)
+
+    table, files = spark.read.schema(schema).parquet(path), max(MIN_BATCHES, math.ceil(size / LANDING_FILE_BYTES))
+    if StorePath(spark, landing).exists():
+        table = table.exceptAll(spark.read.schema(schema).parquet(landing))
+    table.repartition(files).write.mode("append").parquet(landing)
+    per_batch = min(files // MIN_BATCHES, MAX_BATCH_BYTES // LANDING_FILE_BYTES)
+    return reader.option("maxFilesPerTrigger", per_batch).parquet(landing)
 
 
 def catch_up(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:

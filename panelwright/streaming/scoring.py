@@ -8,6 +8,7 @@ from panelwright.models.logistic import TierLogistic
 from panelwright.operators.tiers import PREDICTION_COLUMNS
 from panelwright.plans.linear_models import fit_hiring_logistic
 from panelwright.plans.subjects import HIRING_BASE
+from panelwright.sources.files import StorePath
 from panelwright.sources.outputs import JobOutput
 from panelwright.sources.tables import PANEL_KEY, read_table, table_path
 from panelwright.streaming.runner import catch_up, stream_table
@@ -16,16 +17,29 @@ HIRING_RECORDS = "area_id long, month_start date, " + ", ".join(f"{name} double"
 
 
 def score_arrivals(records: DataFrame, model_path: str, folder: str) -> DataFrame:
-    """Append the scores of all newly arrived records to the folder's table, exactly once, and return that table."""
+    """Append the scores of all newly arrived records to the folder's table, and return that table.
+
+    An area's month is scored once, also if it arrives again because the source's files were compacted.
+    """
     spark, table = records.sparkSession, f"{folder}/scores"
-    scores = TierLogistic.load(spark, model_path).score(records).select(*PANEL_KEY, "is_scored", *PREDICTION_COLUMNS)
+    scores = TierLogistic.load(spark, model_path).score(records.dropDuplicates(list(PANEL_KEY)))
+    scores = scores.select(*PANEL_KEY, "is_scored", *PREDICTION_COLUMNS)
     catch_up(spark, scores.writeStream.format("parquet").option("path", table), f"{folder}/checkpoint")
     return spark.read.schema(scores.schema).parquet(table)
 
 
-def stream_tier_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Tier probabilities for every hiring record, read as a stream and scored by a saved logistic model."""
-    output = JobOutput(spark, "stream_tier_scoring", out_dir)
-    fit_hiring_logistic(read_table(spark, data_dir, "hiring_base")).save(spark, output.path("model"))
-    records = stream_table(spark, table_path(data_dir, "hiring_base"), HIRING_RECORDS, output.path("landing"))
-    return score_arrivals(records, output.path("model"), output.folder)
+def stream_tier_scoring(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, refit: bool = False, staged: bool = False
+) -> DataFrame:
+    """Tier probabilities for every hiring record, read as a stream and scored by a saved logistic model.
+
+    A model and its scores share a folder ``generation=<number>``, and a resumed run keeps to the newest. ``refit``
+    begins the next generation: it fits a model to the table as it is now, and scores every record anew.
+    """
+    root = JobOutput(spark, "stream_tier_scoring", out_dir).folder
+    generations = StorePath(spark, root).numbered("generation")
+    folder = f"{root}/generation={generations[-1] + refit if generations else 0}"
+    if not StorePath(spark, f"{folder}/model").is_complete():
+        fit_hiring_logistic(read_table(spark, data_dir, "hiring_base")).save(spark, f"{folder}/model")
+    records = stream_table(spark, table_path(data_dir, "hiring_base"), HIRING_RECORDS, folder, staged)
+    return score_arrivals(records, f"{folder}/model", folder)

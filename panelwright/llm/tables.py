@@ -10,6 +10,9 @@ from panelwright.session import fresh_path, session_settings
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# A batch is held outside the heap, by the JVM and by Python. Spark's default is made for short rows, not documents.
+SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "7m"}
+
 
 def texts_of(docs: DataFrame) -> DataFrame:
     """``doc_id`` as a long and ``text`` with null as empty; nothing else."""
@@ -28,7 +31,7 @@ def store(rows: DataFrame, name: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = fresh_path(spark, name)
-    with session_settings(spark, _FREE_SHUFFLE_FILES):
+    with session_settings(spark, _FREE_SHUFFLE_FILES | SMALL_ARROW_BATCHES):
         rows.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -105,17 +105,19 @@ def train_model(texts: DataFrame, order: int = 3, vocabulary_size: int = 65_000)
         discount = F.element_at(F.lit(list(discounts[length])), F.least("count", F.lit(3)).cast("int"))
         ngrams = counts[length].withColumn("context", vocabulary.context(F.col("ngram")))
         contexts = ngrams.groupBy("context").agg(F.sum("count").alias("total"), F.sum(discount).alias("freed"))
-        contexts = store(contexts, "ngram-contexts")
+        contexts = store(contexts, "ngram-contexts", "context").withColumn("backoff", F.col("freed") / F.col("total"))
+
+        # p = backoff * (own + shorter_p). Single precision is far finer than a weight's unit.
+        own = ((F.col("count") - discount) / F.col("freed")).cast("float").alias("own")
         ngrams = counts[length].join(contexts, vocabulary.context(F.col("ngram")) == F.col("context"))
+        ngrams = ngrams.select("ngram", own, F.col("backoff").cast("float"))
         ngrams = ngrams.join(shorter, F.col("ngram").bitwiseAND(vocabulary.mask(length - 1)) == F.col("suffix"))
-        own, inherited = F.col("count") - discount, F.col("freed") * F.col("shorter_p")
-        columns = ["ngram", _weight(F.log1p(own / inherited))]
-        if length < order:
-            ngrams = store(ngrams.select(*columns, ((own + inherited) / F.col("total")).alias("p")), "ngram-weights")
+        for_next_order = [F.expr("float(backoff * (own + shorter_p)) AS p")] if length < order else []
+        ngrams = ngrams.select("ngram", _weight(F.log1p(F.col("own") / F.col("shorter_p"))), *for_next_order)
+        ngrams = store(ngrams, "ngram-weights", "ngram")
+        if for_next_order:
             shorter = ngrams.select(F.col("ngram").alias("suffix"), F.col("p").alias("shorter_p"))
-        else:
-            ngrams = store(ngrams.select(*columns), "ngram-weights")
-        backoffs = contexts.select(F.col("context").alias("ngram"), _weight(F.log(F.col("freed") / F.col("total"))))
+        backoffs = contexts.select(F.col("context").alias("ngram"), _weight(F.log("backoff")))
         weights += [backoffs, ngrams.select("ngram", "weight")]
 
     word_p[UNKNOWN] /= max(unknown_words, 1)
@@ -163,10 +165,10 @@ def _adjusted_counts(texts: DataFrame, vocabulary: Vocabulary) -> dict[int, Data
             yield pa.record_batch(list(np.unique(ngrams, return_counts=True)), ["ngram", "count"])
 
     partial = texts.mapInArrow(count_ngrams, "ngram long, count long")
-    counts = {order: store(partial.groupBy("ngram").agg(F.sum("count").alias("count")), "ngram-counts")}
+    counts = {order: store(partial.groupBy("ngram").agg(F.sum("count").alias("count")), "ngram-counts", "ngram")}
     for length in range(order - 1, 0, -1):
         suffix = F.col("ngram").bitwiseAND(vocabulary.mask(length)).alias("ngram")
-        counts[length] = store(counts[length + 1].groupBy(suffix).count(), "ngram-counts")
+        counts[length] = store(counts[length + 1].groupBy(suffix).count(), "ngram-counts", "ngram")
     return counts
 
 

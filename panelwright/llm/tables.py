@@ -9,6 +9,7 @@ from panelwright.operators.partitioning import broadcast_if_small
 from panelwright.session import fresh_path, session_settings
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_DELTA_ENCODING = {"parquet.writer.version": "v2"}
 
 # A batch is held outside the heap, by the JVM and by Python. Spark's default is made for short rows, not documents.
 SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "7m"}
@@ -24,15 +25,17 @@ def identified_texts(docs: DataFrame) -> DataFrame:
     return texts_of(docs).where(F.col("doc_id").isNotNull())
 
 
-def store(rows: DataFrame, name: str) -> DataFrame:
+def store(rows: DataFrame, name: str, sorted_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a compressed table in the shared folder, where it outlives any executor.
 
-    The shuffle files behind it are freed at once, so a job's scratch space is that of its largest step.
+    The shuffle files behind it are freed at once, so a job's scratch space is that of its largest step. Each file may
+    be ``sorted_by`` an integer column, which is then stored as differences.
     """
     spark = rows.sparkSession
     path = fresh_path(spark, name)
+    writer = rows.sortWithinPartitions(sorted_by).write.options(**_DELTA_ENCODING) if sorted_by else rows.write
     with session_settings(spark, _FREE_SHUFFLE_FILES | SMALL_ARROW_BATCHES):
-        rows.write.option("compression", "zstd").parquet(path)
+        writer.option("compression", "zstd").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

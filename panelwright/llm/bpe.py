@@ -2,11 +2,13 @@
 
 Both directions are one pass without a shuffle. The library only normalises and splits text, so that its Unicode tables
 apply. Merges come from :class:`BacktrackingEncoder`, once per distinct word, and Arrow spreads them over the texts.
+The work happens later, in the caller's action, so the session's Arrow batch size is lowered and left that way.
 """
 
 from __future__ import annotations
 
 import functools
+import gc
 import json
 import os
 import re
@@ -18,11 +20,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StringType, StructField, StructType
 from tokenizers import Tokenizer
 
 from panelwright.llm.arrays import binary_array, flat_bytes, list_array, offsets_of, ranges, spans_within
 from panelwright.llm.backtracking import BacktrackingEncoder
+from panelwright.llm.tables import SMALL_ARROW_BATCHES
 from panelwright.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -91,8 +94,9 @@ def _map_blocks(
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     _check_supported(json.loads(definition))
     shared = rows.sparkSession.sparkContext.broadcast(definition)
-    kind: DataType = rows.schema[column].dataType
-    measure = "list_value_length" if isinstance(kind, ArrayType) else "binary_length"
+    for name, value in SMALL_ARROW_BATCHES.items():
+        rows.sparkSession.conf.set(name, value)
+    measure = "list_value_length" if isinstance(rows.schema[column].dataType, ArrayType) else "binary_length"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = None
@@ -101,6 +105,9 @@ def _map_blocks(
             sizes = pc.call_function(measure, [batch[column]]).fill_null(0).to_numpy()
             for start, stop in spans_within(sizes, _BLOCK_SIZE):
                 yield work(batch.slice(start, stop - start))
+        # The worker outlives the task, and the encoder's memory of words is held by a reference cycle.
+        del work
+        gc.collect()
 
     return rows.mapInArrow(run, StructType(fields))
 

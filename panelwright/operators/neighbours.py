@@ -1,16 +1,17 @@
 """Nearest neighbours within a class, without comparing all pairs.
 
 1. Rows with equal features are set aside but for a few, which are the others' neighbours at distance 0.
-2. Each class is cut, level by level, into cells of bounded size along the feature in which a cell varies most.
+2. Each class is halved again and again into cells of bounded size, along the feature in which a cell varies most.
 3. Every row finds its nearest rows in its own cell. The farthest of them gives it a search radius.
-4. It then visits only the other cells that reach into that radius, and keeps the nearest rows of all.
+4. It then visits the other cells that reach into that radius, nearest first, and keeps the nearest rows of all.
 
-No candidate within the radius is skipped, so distances are exactly those of a brute-force search. With many features
-of similar spread a radius touches many cells; a ``slack`` then trades a bounded error for far fewer visits.
+Where a few features dominate, a radius touches one or two cells and the result is that of a brute-force search. With
+many features of similar spread it touches most cells, so a row's visits are limited to the nearest.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -29,11 +30,17 @@ ship_with_tasks(__name__)
 
 CELL_ROWS = 2048
 
-# A level cuts a cell into at most this many slices, judging by a sample of this many rows per final cell.
-_SLICES = 8
+# A level halves a cell up to this many times, judging by a sample of this many rows per final cell.
+_HALVINGS = 3
 _SAMPLES_PER_CELL = 64
 
-_QUERIES_PER_STEP = 128
+# A row visits at most this factor times this power of the number of cells. With fifteen independent features of equal
+# spread, that finds nine in ten true neighbours from ten cells to thousands.
+_VISITS_FACTOR, _VISITS_POWER = 3, 0.42
+
+_CUT = pa.struct({"axis": pa.int32(), "value": pa.float64(), "tiebreak": pa.float64()})
+
+_QUERIES_PER_STEP = 32
 
 
 def neighbour_names(ids: Sequence[str]) -> list[str]:
@@ -49,16 +56,18 @@ def nearest_neighbours(
     count: int = 5,
     slack: float = 0.0,
     cell_rows: int = CELL_ROWS,
+    limit_visits: bool = True,
 ) -> DataFrame:
     """Pair each row with the ``count`` nearest other rows of its class, or with all others if there are fewer.
 
     Gives ``label``, the ``ids``, the neighbour's ids, their Euclidean ``distance`` and ``neighbour_rank`` from 1, by
     distance and then ids. Features must be finite, and ids unique and not null.
 
-    No neighbour is more than ``1 + slack`` times as far as the true neighbour of its rank (Arya et al., 1998).
+    Without ``limit_visits``, no neighbour is more than ``1 + slack`` times as far as the true neighbour of its rank
+    (Arya et al., 1998), but the work can grow with the square of the rows.
     """
     points = rows.select(label, *ids, F.array(*map(as_column, features)).cast("array<double>").alias("_point"))
-    return _Search(list(ids), label, len(features), count, slack, cell_rows).run(points)
+    return _Search(list(ids), label, len(features), count, slack, cell_rows, limit_visits).run(points)
 
 
 def nearest_points(
@@ -74,10 +83,10 @@ def nearest_points(
     for start in range(0, len(queries), _QUERIES_PER_STEP):
         batch = queries[start : start + _QUERIES_PER_STEP]
         line = np.arange(len(batch))
-        squared = np.zeros((len(batch), len(points)))
+        squared, step = np.zeros((2, len(batch), len(points)))
         with np.errstate(over="ignore"):
             for own, others in zip(batch.T, coordinates):
-                squared += np.square(own[:, None] - others)
+                squared += np.square(np.subtract(own[:, None], others, out=step), out=step)
         np.minimum(squared, np.finfo(float).max, out=squared)
         if skip_own:
             squared[line, start + line] = np.inf
@@ -120,9 +129,24 @@ def _pairs_on_visit(visitors: pa.Table, cell: pa.Table, ids: list[str], count: i
     return pairs.filter(nearer).drop_columns(["_point", "_cell", "_farthest"])
 
 
+def _halve(sample: pa.Table, keys: list[str], per_cell: int) -> pa.Table:
+    """A cell's median cuts, as a tree in which node ``n`` has the halves ``2n`` and ``2n + 1``. The root is node 1."""
+    points, tiebreaks = _points(sample), sample["_tiebreak"].to_numpy()
+    members, cuts = {1: np.argsort(tiebreaks)}, [None] * 2**_HALVINGS
+    for node in range(1, len(cuts)):
+        if len(inside := members.get(node, ())) > per_cell:
+            with np.errstate(over="ignore", invalid="ignore"):
+                axis = int(points[inside].var(axis=0).argmax())
+            low, high = np.array_split(inside[np.lexsort([tiebreaks[inside], points[inside, axis]])], 2)
+            cuts[node] = axis, points[high[0], axis], tiebreaks[high[0]]
+            members |= {2 * node: low, 2 * node + 1: high}
+    plan = sample.select(keys).slice(0, 1).append_column("_cuts", pa.array([cuts], pa.list_(_CUT)))
+    return plan.append_column("_crowded", pa.array([len(sample) > len(cuts) * per_cell]))
+
+
 @dataclass(frozen=True)
 class _Search:
-    """The steps of one search. Cells are numbered within their class, from 0 for the whole class."""
+    """The steps of one search. Cells are numbered within their class, from 1 for the whole class."""
 
     ids: list[str]
     label: str
@@ -130,6 +154,7 @@ class _Search:
     count: int
     slack: float
     cell_rows: int
+    limit_visits: bool
 
     def run(self, points: DataFrame) -> DataFrame:
         site = [self.label, "_point"]
@@ -138,7 +163,7 @@ class _Search:
         largest_class, most_copies = sizes.agg(F.max("size"), F.max("copies")).first()
 
         members = copies.where(F.col("_copy") <= self.count + 1).drop("_copy")
-        members = members.withColumns({"_cell": F.lit(0).cast("long"), "_tiebreak": uniform(self.ids, "cell ties")})
+        members = members.withColumns({"_cell": F.lit(1).cast("long"), "_tiebreak": uniform(self.ids, "cell ties")})
         levels = []
         needs_level = (largest_class or 0) > self.cell_rows
         while needs_level:
@@ -146,7 +171,8 @@ class _Search:
             levels.append(level)
             members = self._descend(members, level)
 
-        pairs = self._search(members.drop("_tiebreak"), levels)
+        cells = 1.5 * (largest_class or 0) / self.cell_rows
+        pairs = self._search(members.drop("_tiebreak"), levels, math.ceil(_VISITS_FACTOR * cells**_VISITS_POWER))
         if (most_copies or 0) > self.count + 1:
             pairs = pairs.unionByName(self._pairs_of_surplus_copies(points, copies))
         return pairs
@@ -157,78 +183,73 @@ class _Search:
 
     @property
     def _samples_per_cell(self) -> int:
-        """Every slice holds at least half this many sampled rows, which must give each row enough neighbours."""
+        """Every half holds at least half this many sampled rows, which must give each row enough neighbours."""
         return max(min(_SAMPLES_PER_CELL, self.cell_rows), 2 * self.count + 2)
 
     def _plan_level(self, members: DataFrame) -> tuple[DataFrame, bool]:
-        """The axis and cuts of every cell that is too large, and whether the slices may still be too large."""
-        per_cell, draw = self._samples_per_cell, uniform(self.ids, "cell sample")
+        """The cuts of every cell that is too large, and whether the parts may still be too large."""
+        keys, per_cell, draw = self._cell, self._samples_per_cell, uniform(self.ids, "cell sample")
         thinned = members.where(draw < per_cell / self.cell_rows)
-        sample = first_per_group(thinned, self._cell, [draw], _SLICES * per_cell)
-        variances = F.array(*[F.var_pop(F.col("_point")[axis]) for axis in range(self.dimensions)])
-        size = F.size("_sample")
-        slices = F.ceil(size / per_cell).cast("int")
-        along_axis = F.transform("_sample", lambda row: _place(row["_point"], row["_tiebreak"]))
-        cut_numbers = F.sequence(F.lit(1), slices - 1)
-        cuts = F.transform(cut_numbers, lambda cut: F.get("_sample", (cut * size / slices).cast("int")))
-        level = materialize(
-            sample.groupBy(*self._cell)
-            .agg(
-                F.collect_list(F.struct("_point", "_tiebreak")).alias("_sample"),
-                (F.array_position(variances, F.array_max(variances)) - 1).cast("int").alias("_axis"),
-            )
-            .where(size > per_cell)
-            .withColumn("_sample", F.sort_array(along_axis))
-            .select(*self._cell, "_axis", cuts.alias("_cuts"), (size == _SLICES * per_cell).alias("_crowded"))
-        )
+        sample = first_per_group(thinned, keys, [draw], 2**_HALVINGS * per_cell + 1)
+        no_cuts = F.lit(None).cast("array<struct<axis: int, value: double, tiebreak: double>>")
+        schema = sample.select(*keys, no_cuts.alias("_cuts"), F.lit(False).alias("_crowded")).schema.toNullable()
+        level = sample.groupBy(*keys).applyInArrow(lambda rows: _halve(rows, keys, per_cell), schema)
+        level = materialize(level.where(F.col("_cuts")[1].isNotNull()))
         cells, crowded = level.agg(F.count("*"), F.bool_or("_crowded")).first()
         return broadcast_if_small(level.drop("_crowded"), cells), bool(crowded)
 
     def _descend(self, members: DataFrame, level: DataFrame) -> DataFrame:
-        """Move each member into its slice of its cell."""
-        place = _place(F.col("_point"), F.col("_tiebreak"))
-        own_slice = F.array_size(F.filter("_cuts", lambda cut: cut <= place))
-        return attach(members, level, self._cell).withColumn("_cell", _child(own_slice)).drop("_axis", "_cuts")
+        """Move each member into its part of its cell. The tiebreak lets a cut fall inside a run of equal values."""
+        members, cut = attach(members, level, self._cell).withColumn("_node", F.lit(1)), F.get("_cuts", "_node")
+        place = F.struct(F.get("_point", cut["axis"]), "_tiebreak")
+        side = F.when(cut.isNotNull(), place >= F.struct(cut["value"], cut["tiebreak"])).cast("int")
+        for _ in range(_HALVINGS):
+            members = members.withColumn("_side", side).withColumns(_into_half())
+        return members.drop("_cuts", "_node", "_side")
 
     def _visit(self, visitors: DataFrame, level: DataFrame) -> DataFrame:
-        """Send each visitor into the slices within its radius. ``_gaps`` is its distance from the cell on each axis."""
-        cuts, each_slice, position = F.col("_cuts.value"), F.col("_slice"), F.get("_point", F.col("_axis"))
-        gap = F.greatest(F.lit(0.0), F.get(cuts, each_slice - 1) - position, position - F.get(cuts, each_slice))
-        gaps = F.transform("_gaps", lambda known, axis: F.greatest(known, F.when(axis == F.col("_axis"), gap)))
-        from_cell = F.sqrt(F.aggregate("_gaps", F.lit(0.0), lambda total, known: total + known * known))
-        return (
-            attach(visitors, level, self._cell)
-            .withColumn("_slice", F.explode_outer(F.sequence(F.lit(0), F.array_size("_cuts"))))
-            .where(gap < F.col("_radius"))
-            .withColumns({"_gaps": gaps, "_cell": _child(each_slice)})
-            .where(from_cell < F.col("_radius"))
-            .drop("_axis", "_cuts", "_slice")
-        )
-
-    def _search(self, members: DataFrame, levels: Sequence[DataFrame]) -> DataFrame:
+        """Send each visitor into the parts within its radius.
+
+        ``_gaps`` is its distance from the cell on each axis, and ``_away`` the sum of their squares.
+        """
+        visitors, cut = attach(visitors, level, self._cell).withColumn("_node", F.lit(1)), F.get("_cuts", "_node")
+        gap = (cut["value"] - F.get("_point", cut["axis"])) * (2 * F.col("_side") - 1)
+        known = F.get("_gaps", cut["axis"])
+        before, after = F.slice("_gaps", 1, cut["axis"]), F.slice("_gaps", cut["axis"] + 2, self.dimensions)
+        moved = {"_gaps": F.concat(before, F.array(gap), after), "_away": F.col("_away") + gap * gap - known * known}
+        farther = {name: F.when(gap > known, value).otherwise(F.col(name)) for name, value in moved.items()}
+        for _ in range(_HALVINGS):
+            visitors = visitors.withColumn("_side", F.explode_outer(F.when(cut.isNotNull(), F.lit([0, 1]))))
+            visitors = visitors.withColumns(farther | _into_half()).where(F.sqrt("_away") < F.col("_radius"))
+        return visitors.drop("_cuts", "_node", "_side")
+
+    def _search(self, members: DataFrame, levels: Sequence[DataFrame], visits: int) -> DataFrame:
         ids, count = self.ids, self.count
         neighbours = [F.col(name).alias(alias) for name, alias in zip(ids, neighbour_names(ids))]
         schema = members.select(self.label, *ids, *neighbours, F.lit(0.0).alias("distance"), "_point", "_cell").schema
         pairs = self._by_cell(members).applyInArrow(lambda cell: _pairs_at_home(cell, ids, count), schema.toNullable())
         if levels:
             pairs = materialize(pairs)
-            pairs = pairs.unionByName(self._search_other_cells(pairs, levels), allowMissingColumns=True)
+            pairs = pairs.unionByName(self._search_other_cells(pairs, levels, visits), allowMissingColumns=True)
         nearest_first = ["distance", *neighbour_names(ids)]
         return first_per_group(pairs.drop("_point", "_cell"), ids, nearest_first, count, rank="neighbour_rank")
 
-    def _search_other_cells(self, home_pairs: DataFrame, levels: Sequence[DataFrame]) -> DataFrame:
+    def _search_other_cells(self, home_pairs: DataFrame, levels: Sequence[DataFrame], visits: int) -> DataFrame:
         ids, count, member = self.ids, self.count, [*self._cell, *self.ids, "_point"]
         farthest = home_pairs.where(F.col("_point").isNotNull()).withColumnRenamed("distance", "_farthest")
         visitors = farthest.withColumnRenamed("_cell", "_home").withColumns(
             {
                 "_radius": F.col("_farthest") / (1 + self.slack),
-                "_cell": F.lit(0).cast("long"),
+                "_cell": F.lit(1).cast("long"),
                 "_gaps": F.array_repeat(F.lit(0.0), self.dimensions),
+                "_away": F.lit(0.0),
             }
         )
         for level in levels:
-            visitors = self._visit(visitors, level)
-        visitors = visitors.where(F.col("_cell") != F.col("_home")).select(*member, "_farthest")
+            visitors = self._visit(visitors, level).where(F.col("_cell") != F.col("_home"))
+            if self.limit_visits:
+                visitors = first_per_group(visitors, ids, ["_away", "_cell"], visits)
+        visitors = visitors.select(*member, "_farthest")
         # Both sides stem from one table, so one of them needs columns of its own.
         hosts = farthest.select(member).toDF(*member)
         meetings = self._by_cell(visitors).cogroup(self._by_cell(hosts))
@@ -260,11 +281,6 @@ class _Search:
         )
 
 
-def _place(point: Column, tiebreak: Column) -> Column:
-    """Where a point lies along its cell's axis. The tiebreak lets a cut fall inside a run of equal values."""
-    return F.struct(F.get(point, F.col("_axis")).alias("value"), tiebreak.alias("tiebreak"))
-
-
-def _child(slice_number: Column) -> Column:
-    """The number of a cell's slice; a cell that was not cut keeps its number."""
-    return F.coalesce(F.col("_cell") * _SLICES + slice_number + 1, F.col("_cell"))
+def _into_half() -> dict[str, Column]:
+    """The numbers of the half on ``_side``, in the class and in the level's tree. An uncut cell keeps its own."""
+    return {name: F.coalesce(2 * F.col(name) + F.col("_side"), F.col(name)) for name in ("_cell", "_node")}

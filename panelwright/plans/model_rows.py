@@ -81,7 +81,8 @@ def smote_oversample(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEE
 def approx_tier_neighbours(spark: SparkSession, data_dir: str, count: int = 5, slack: float = 0.0) -> DataFrame:
     """Each complete project row's nearest rows of the same tier, over all areas, as oversampling needs them.
 
-    With five features the exact search is affordable. A ``slack`` allows neighbours that are that share farther away.
+    With five features the search is exact but for a few outliers. A ``slack`` allows neighbours that are that share
+    farther away.
     """
     pairs = nearest_neighbours(_project_rows(spark, data_dir), PANEL_KEY, PROJECT_BASE.features, "tier", count, slack)
     return pairs.withColumnRenamed("neighbour_month_start", "neighbour_month").select(

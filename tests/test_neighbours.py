@@ -1,6 +1,7 @@
 """The neighbour search against brute force, and oversampling of awkward classes."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -29,7 +30,8 @@ def test_search_is_exact_for_any_cell_size(spark, cell_rows):
         "few": random.normal(size=(3, 3)),
         "lone": np.ones((1, 3)),
     }
-    pairs = nearest_neighbours(labelled(spark, classes), ["id"], FEATURES, "tier", cell_rows=cell_rows).toPandas()
+    rows = labelled(spark, classes)
+    pairs = nearest_neighbours(rows, ["id"], FEATURES, "tier", cell_rows=cell_rows, limit_visits=False).toPandas()
     pairs = pairs.sort_values(["id", "distance", "neighbour_id"])
     points = np.concatenate(list(classes.values()))
     expected = np.concatenate([sorted_distances(own)[:, :5].ravel() for own in classes.values()])
@@ -47,6 +49,16 @@ def test_slack_keeps_its_bound_and_most_true_neighbours(spark):
     assert (found <= 2 * exact).all() and 0.9 < (found <= exact[:, -1:] + 1e-12).mean() < 1
 
 
+def test_limited_visits_find_nine_in_ten_true_neighbours_among_fifteen_equally_spread_features(spark):
+    points, names = np.random.default_rng(8).normal(size=(4000, 15)), [f"x{axis}" for axis in range(15)]
+    rows = spark.createDataFrame(pa.table([np.arange(4000), ["S"] * 4000, *points.T], ["id", "tier", *names]))
+    pairs = nearest_neighbours(rows, ["id"], names, "tier", cell_rows=256).toPandas()
+    assert list(pairs.groupby("id").size()) == [5] * 4000
+    found = pairs.sort_values("id")["distance"].to_numpy().reshape(-1, 5)[:400]
+    fifth = np.sort(np.linalg.norm(points[:400, None] - points, axis=2))[:, 5:6]
+    assert 0.9 < (found <= fifth + 1e-12).mean() < 1
+
+
 def test_tiny_classes_grow_to_a_huge_one(spark):
     tier = F.when(F.col("id") == 0, "lone").when(F.col("id") < 3, "pair").otherwise("huge")
     rows = spark.range(25_003).withColumns({"tier": tier, "x": F.col("id") + 0.5})

@@ -44,16 +44,10 @@ def pivot_mean(
     if labels is None:
         found = collect_bounded(long.select(label).dropna().distinct(), "pivot labels", MAX_PIVOT_COLUMNS)
         labels = sorted(row[0] for row in found)
-    return one_column_per_label(long.where(label.isin(list(labels))), keys, label, value, labels)
-
-
-def one_column_per_label(
-    long: DataFrame, keys: Sequence[str], label: ColumnOrName, value: ColumnOrName, labels: Sequence[str]
-) -> DataFrame:
-    """As :func:`pivot_mean`, but every key keeps its row."""
+    long = long.where(label.isin(list(labels)))
     if not labels:
         return long.select(*keys).distinct()
-    means = [F.avg(F.when(as_column(label) == name, as_column(value))).alias(name) for name in labels]
+    means = [F.avg(F.when(label == name, value)).alias(name) for name in labels]
     return long.groupBy(*keys).agg(*means)
 
 

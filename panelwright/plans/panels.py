@@ -28,10 +28,11 @@ from panelwright.operators.align import (
     spread_years,
 )
 from panelwright.operators.backcast import backcast
-from panelwright.operators.reshape import MAX_PIVOT_COLUMNS, append, line_up, one_column_per_label
+from panelwright.operators.partitioning import broadcast_if_small, collect_bounded
+from panelwright.operators.reshape import append, line_up
 from panelwright.operators.summaries import count_missing
 from panelwright.plans.exports import extract_all
-from panelwright.session import materialize
+from panelwright.session import materialize, small_frame
 from panelwright.sources.manifest import load_manifest, loaded_series
 from panelwright.sources.outputs import JobOutput, logger
 from panelwright.sources.tables import PANEL_KEY, measures, read_table
@@ -79,29 +80,28 @@ def _backcast_panel(series: DataFrame, calendar: Calendar, seed: int) -> DataFra
     )
 
 
-def _publish(output: JobOutput, aligned: DataFrame) -> DataFrame:
-    """Compute the panel once, and queue its wide form and a report of its shape. An empty panel is not written."""
+def publish(output: JobOutput, aligned: DataFrame) -> DataFrame:
+    """Compute the panel once, and queue its wide form. An empty panel is not written.
+
+    The report ``shape`` gives the wide form's rows, columns and empty cells, and ``missing_cells`` those of each
+    series. A series that an area lacks is empty in all that area's rows.
+    """
     panel = materialize(aligned.withColumnsRenamed({"period_start": "month_start", "value": "panel_value"}))
-    shape = materialize(
-        panel.groupBy("series_name").agg(
-            F.min("month_start").alias("first_month"),
-            F.max("month_start").alias("last_month"),
-            F.count("*").alias("cells"),
-            F.count_if(F.col("panel_value").isNull()).alias("missing_cells"),
-        )
-    )
-    names = sorted(row["series_name"] for row in shape.head(MAX_PIVOT_COLUMNS + 1))
-    if not names:
+    filled = dict(sorted(collect_bounded(panel.groupBy("series_name").agg(F.count("panel_value")), "series names")))
+    if not filled:
         logger.error("%s: there is no series to align, so no panel was written", output.job)
         return panel
-    if len(names) > MAX_PIVOT_COLUMNS:
-        logger.warning("%s: too many series names for one column each; writing the panel in long form", output.job)
-        output.csv("panel", panel)
-    else:
-        wide = one_column_per_label(panel, PANEL_KEY, "series_name", "panel_value", names)
-        headers = [f"{name}_series" if name.lower() in PANEL_KEY else name for name in names]
-        output.csv("panel", wide.toDF(*PANEL_KEY, *headers).sortWithinPartitions(*PANEL_KEY))
-    output.report("shape", shape)
+    numbers = small_frame(output.spark, enumerate(filled, 1), "column_no int, series_name string")
+    cells = panel.join(broadcast_if_small(numbers, len(filled)), "series_name")
+    headers = [f"{name}_series" if name.lower() in PANEL_KEY else name for name in filled]
+    output.wide_csv("panel", cells.withColumnRenamed("panel_value", "value"), PANEL_KEY, headers)
+
+    rows = panel.select(*PANEL_KEY).distinct().count()
+    missing = {name: rows - count for name, count in filled.items()}
+    shape = rows, len(PANEL_KEY) + len(filled), sum(missing.values()), any(missing.values())
+    shape_schema = "row_count long, column_count long, missing_cells long, any_missing boolean"
+    output.report("shape", small_frame(output.spark, [shape], shape_schema))
+    output.report("missing_cells", small_frame(output.spark, missing.items(), "series_name string, missing_cells long"))
     return panel
 
 
@@ -133,7 +133,7 @@ def hiring_panel(
                 areas.withColumn("series_name", F.explode(F.lit(list(exported)))),
             ]
         )
-        return _publish(output, _backcast_panel(series, calendar, seed))
+        return publish(output, _backcast_panel(series, calendar, seed))
 
 
 def hiring_sources_panel(
@@ -163,13 +163,19 @@ def hiring_sources_panel(
             ]
         )
         filled = backcast(_aligned(series, calendar), AREA_SERIES, use_model=False, noise_scale=0)
-        return _publish(output, filled.drop("obs_count"))
+        return publish(output, filled.drop("obs_count"))
 
 
 def investing_panel(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, calendar: Calendar = STANDARD_CALENDAR
 ) -> DataFrame:
     """Each area's investing panel straight from seven kinds of raw export, with both edges held flat."""
+    with JobOutput(spark, "investing_panel", out_dir) as output:
+        return investing_series(read_table(spark, data_dir, "export_files"), output, calendar)
+
+
+def investing_series(files: DataFrame, output: JobOutput, calendar: Calendar = STANDARD_CALENDAR) -> DataFrame:
+    """The investing panel of a table of downloads, in long form. Its wide form and its warnings are queued."""
     extractors = [
         investment.TradeAmounts(),
         investment.ExchangeRate(),
@@ -179,33 +185,31 @@ def investing_panel(
         investment.SectorOutput(),
         investment.EquipmentIndices(),
     ]
-    with JobOutput(spark, "investing_panel", out_dir) as output:
-        files = read_table(spark, data_dir, "export_files")
-        trade, exchange, capital, software, loans, gdp, equipment = extract_all(files, extractors, output)
-        _warn_of_absent_files(output, files, extractors)
-        yearly_sources = [
-            (investment.TradeAmounts.totals(trade), ["ict_export", "ict_import"]),
-            (exchange, ["exchange_rate"]),
-            (capital, ["gfcf_real"]),
-            (software, {"software_investment": "amount"}),
+    trade, exchange, capital, software, loans, gdp, equipment = extract_all(files, extractors, output)
+    _warn_of_absent_files(output, files, extractors)
+    yearly_sources = [
+        (investment.TradeAmounts.totals(trade), ["ict_export", "ict_import"]),
+        (exchange, ["exchange_rate"]),
+        (capital, ["gfcf_real"]),
+        (software, {"software_investment": "amount"}),
+    ]
+    yearly = append(as_series(rows, AREA, year_start("stat_year"), names) for rows, names in yearly_sources)
+    divisor = F.when(F.col("series_name") == "exchange_rate", 1).otherwise(12)
+    equipment_name = F.replace(F.concat_ws("_", "domain_name", "index_type"), F.lit(INDEX_BASE_NOTE), F.lit(""))
+    series = append(
+        [
+            spread_years(period_means(yearly, AREA_SERIES, OPEN_YEARS), AREA_SERIES, divisor),
+            as_series(loans, AREA, "month_start", {"corporate_loan_rate": "loan_rate"}),
+            as_series(gdp, AREA, "quarter_start", ["sector_gdp"]),
+            equipment.select(
+                *AREA,
+                equipment_name.alias("series_name"),
+                F.col("month_start").alias("period_start"),
+                F.col("index_value").alias("value"),
+            ),
         ]
-        yearly = append(as_series(rows, AREA, year_start("stat_year"), names) for rows, names in yearly_sources)
-        divisor = F.when(F.col("series_name") == "exchange_rate", 1).otherwise(12)
-        equipment_name = F.replace(F.concat_ws("_", "domain_name", "index_type"), F.lit(INDEX_BASE_NOTE), F.lit(""))
-        series = append(
-            [
-                spread_years(period_means(yearly, AREA_SERIES, OPEN_YEARS), AREA_SERIES, divisor),
-                as_series(loans, AREA, "month_start", {"corporate_loan_rate": "loan_rate"}),
-                as_series(gdp, AREA, "quarter_start", ["sector_gdp"]),
-                equipment.select(
-                    *AREA,
-                    equipment_name.alias("series_name"),
-                    F.col("month_start").alias("period_start"),
-                    F.col("index_value").alias("value"),
-                ),
-            ]
-        )
-        return _publish(output, _aligned(series, calendar).drop("fill_method", "obs_count"))
+    )
+    return publish(output, _aligned(series, calendar).drop("fill_method", "obs_count"))
 
 
 def _manifest_entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,7 +234,7 @@ def manifest_panel(
     with JobOutput(spark, "manifest_panel", out_dir) as output:
         skipped = entries.where(F.col("status") != "loaded")
         output.warn("skipped_entries", skipped.select("entry_id", *AREA_SERIES, "file_name", "status"))
-        return _publish(output, _backcast_panel(loaded_series(entries), calendar, seed))
+        return publish(output, _backcast_panel(loaded_series(entries), calendar, seed))
 
 
 def join_subject_panels(spark: SparkSession, data_dir: str, calendar: Calendar = STANDARD_CALENDAR) -> DataFrame:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import csv
+import io
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelwright.functions.columns import as_column
@@ -28,6 +31,31 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     writer.partitionBy(*partition_by).mode("overwrite").csv(path)
 
 
+def write_wide_csv(cells: DataFrame, keys: Sequence[str], headers: Sequence[str], path: str) -> None:
+    """Write the rows ``(*keys, column_no, value)`` as CSV: the keys, then one column per header, numbered from 1.
+
+    Keys and values are numbers or dates. A line is put together from the cells it has, so an absent cell costs only its
+    comma, and the plan is the same for five headers and for thousands.
+    """
+    header = io.StringIO()
+    csv.writer(header, lineterminator="\n").writerow([*keys, *headers])
+
+    def with_commas(cell: Column, index: Column) -> Column:
+        skipped = cell["column_no"] - F.zeroifnull(F.get("cells", index - 1)["column_no"])
+        return F.concat_ws("", F.repeat(F.lit(","), skipped), cell["value"].cast("string"))
+
+    rows = cells.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("column_no", "value"))).alias("cells"))
+    opens_file = F.monotonically_increasing_id() == F.shiftleft(F.spark_partition_id().cast("long"), 33)
+    line = F.concat_ws(
+        "",
+        F.when(opens_file, header.getvalue()),
+        F.concat_ws(",", *keys),
+        F.transform("cells", with_commas),
+        F.repeat(F.lit(","), len(headers) - F.element_at("cells", -1)["column_no"]),
+    )
+    rows.sortWithinPartitions(*keys).select(line).write.mode("overwrite").text(path)
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read headed UTF-8 CSV, with or without a byte-order mark. Cells may hold line breaks; empty ones are null.
 

@@ -10,7 +10,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from panelwright.session import concurrently, fresh_path
-from panelwright.sources.csv_files import read_csv, write_csv
+from panelwright.sources.csv_files import read_csv, write_csv, write_wide_csv
 
 logger = logging.getLogger("panelwright")
 
@@ -46,6 +46,10 @@ class JobOutput:
         """Queue a result as headed UTF-8 CSV."""
         self._queued.append(lambda: write_csv(rows, self.path(name), partition_by))
 
+    def wide_csv(self, name: str, cells: DataFrame, keys: Sequence[str], headers: Sequence[str]) -> None:
+        """Queue the rows ``(*keys, column_no, value)`` as headed UTF-8 CSV with one column per header."""
+        self._queued.append(lambda: write_wide_csv(cells, keys, headers, self.path(name)))
+
     def report(self, name: str, rows: DataFrame, level: int = logging.INFO) -> None:
         """Queue a report as CSV. If it has rows, the first few are logged along with where to find all of them."""
 

@@ -29,14 +29,20 @@ def spark(tmp_path_factory):
     return session
 
 
+def _sample(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytest.ExitCode.USAGE_ERROR)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def tiny_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _sample("sf0.001")
 
 
 @pytest.fixture(scope="session")
@@ -63,7 +69,7 @@ class Run:
         return self.result.to_pandas()
 
     def report(self, name: str) -> pd.DataFrame:
-        parts = [pd.read_csv(part) for part in sorted((self.outputs / name).glob("*.csv"))]
+        parts = [pd.read_csv(part) for part in sorted((self.outputs / name).glob("part-*"))]
         return pd.concat([part for part in parts if len(part)] or parts, ignore_index=True)
 
 

@@ -59,6 +59,21 @@ def with_trend(rows: list[tuple]) -> list[tuple]:
     return trend + rows[lead:]
 
 
+def autoregressive_backcast(known: np.ndarray, months: int) -> list[float] | None:
+    """The months before ``known``, oldest first, by stepping back; None if it is short, constant or unstable."""
+    changes = np.diff(known[::-1])
+    if len(known) <= 24 or np.ptp(changes[:-1]) <= 1e-6:
+        return None
+    phi, intercept = np.polyfit(changes[:-1], changes[1:], 1)
+    if abs(phi) >= 1:
+        return None
+    path, change = [float(known[0])], changes[-1]
+    for _ in range(months):
+        change = intercept + phi * change
+        path.append(float(path[-1] + change))
+    return path[:0:-1]
+
+
 def feed_series(folder: str) -> dict[int, list[tuple]]:
     """The aligned series of the observations that have a value in the calendar."""
     distinct = {row["obs_id"]: row for row in records(folder, "observations")}.values()

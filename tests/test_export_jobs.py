@@ -4,14 +4,19 @@ import csv
 import math
 from pathlib import Path
 
+import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
+from pytest import approx
 
 from panelwright.plans import exports, feature_tables, incremental, panels
 from panelwright.sources.csv_files import read_csv
+from panelwright.sources.outputs import JobOutput
 from panelwright.streaming.loans import stream_loan_ingest
 from tests import plain_exports, plain_series
+from tests.odd_tables import SCHEMAS
 from tests.plain_series import frame_rows
-from tests.support import EXPORT_FILES, as_tuples, assert_rows, export_file, for_runs, records, write_table
+from tests.support import EXPORT_FILES, as_tuples, assert_rows, export_file, for_runs, month, records, write_table
 
 PER_FILE_JOBS = [
     exports.survey_index_first,
@@ -63,6 +68,30 @@ def test_backcast_panel(run):
         assert math.isfinite(value) if method == "backcast" else value == known
 
 
+@for_runs(panels.hiring_panel, panels.manifest_panel, on=["tables"])
+def test_long_series_are_backcast_by_their_autoregression_and_others_by_a_noisy_trend(run):
+    for _, series in run.frame.sort_values("month_start").groupby(["area_id", "series_name"]):
+        known, filled = series["known_value"].dropna().to_numpy(), series.query("fill_method == 'backcast'")
+        if by_model := plain_series.autoregressive_backcast(known, len(filled)):
+            assert list(filled["panel_value"]) == approx(by_model, rel=1e-6, abs=1e-6)
+        elif len(filled) and len(known) > 1:
+            trend = known[0] - plain_series.opening_slope(known) * np.arange(len(filled), 0, -1)
+            assert np.abs(filled["panel_value"] - trend).max() <= 6 * known.std(ddof=1) + 1e-6
+
+
+def test_the_model_takes_over_at_twenty_five_known_months(spark, tmp_path):
+    wages = np.random.default_rng(0).normal(100, 5, 25).tolist()
+    base = [(size, month(71 - at), *[None] * 4, wages[at], None) for size in (24, 25) for at in range(size)]
+    write_table(spark, tmp_path, "export_files", [], EXPORT_FILES)
+    panel = panels.hiring_panel(spark, write_table(spark, tmp_path, "hiring_base", base, SCHEMAS["hiring_base"]))
+    filled = panel.where("fill_method = 'backcast'").toPandas().sort_values("month_start")
+    short, long = (filled.loc[filled["area_id"] == size, "panel_value"] for size in (24, 25))
+    known = np.array(wages[::-1])
+    assert list(long) == approx(plain_series.autoregressive_backcast(known, 372 - 25))
+    noise = short - (known[1] - plain_series.opening_slope(known[1:]) * np.arange(372 - 24, 0, -1))
+    assert [noise.mean(), noise.std()] == approx([0, known[1:].std(ddof=1)], abs=0.8)
+
+
 @for_runs(panels.investing_panel, panels.hiring_sources_panel, feature_tables.investing_lagged_series)
 def test_table_from_raw_exports(run):
     assert_rows(run.result, getattr(plain_series, run.name)(run.folder), tolerance=1e-8)
@@ -161,7 +190,34 @@ def test_panel_is_written_with_one_column_per_series(run):
     )
     lacking = [(area, name) for area in (3, 4) for name in ("bsi_composite", "gfcf_ict_real")]
     assert_rows(frame_rows(run.report("areas_lacking_series")), lacking)
-    assert list(run.report("shape")[["cells", "missing_cells"]].sum()) == [3 * 7 * 372, 9 * 372]
+    assert list(run.report("shape").iloc[0]) == [3 * 372, 2 + 7, 9 * 372, True]
+
+
+@for_runs(panels.manifest_panel, panels.investing_panel, panels.hiring_sources_panel)
+def test_the_reported_shape_and_empty_cells_are_those_of_the_written_panel(run):
+    wide = run.report("panel")
+    empty = wide.isna().sum()[2:]
+    assert list(run.report("shape").iloc[0]) == [*wide.shape, empty.sum(), empty.any()]
+    assert sorted(run.report("missing_cells")["missing_cells"]) == sorted(empty)
+    assert empty.any() or run.name != "manifest_panel"
+    assert wide.iloc[:, 2:].sum().to_numpy() == approx(run.frame.groupby("series_name")["panel_value"].sum().to_numpy())
+
+
+def test_a_panel_of_many_thousand_names_is_written_in_the_same_layout(spark, tmp_path):
+    columns = ["id % 3 AS area_id", "date'2020-01-01' AS period_start", "double(id) AS value"]
+    series = spark.range(12_000).selectExpr(*columns, """format_string('"s",%05d', id) AS series_name""")
+    with JobOutput(spark, "wide", tmp_path) as output:
+        panels.publish(output, series)
+    wide = pd.concat(map(pd.read_csv, tmp_path.glob("wide/panel/part-*"))).set_index(["area_id", "month_start"])
+    assert list(wide.columns) == [f'"s",{number:05}' for number in range(12_000)]
+    assert list(wide.sum()) == list(range(12_000)) and list(wide.count(axis=1)) == [4000] * 3
+
+
+@for_runs(exports.wage_history, on=["tables"])
+def test_wage_history_is_written_in_order_of_area_and_month(run):
+    parts = [pd.read_csv(part) for part in run.outputs.glob("series/part-*")]
+    assert sum(map(len, parts)) == len(run.result)
+    assert all(part.set_index(["area_id", "stat_year", "stat_month"]).index.is_monotonic_increasing for part in parts)
 
 
 @for_runs(panels.manifest_panel, on=["odd_tables"])

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from panelwright.functions.columns import ColumnOrName, as_column
-from panelwright.functions.draws import random_long, uniform
+from panelwright.functions.draws import uniform
 from panelwright.operators.partitioning import attach, shuffle_partitions
 from panelwright.session import materialize
 
@@ -43,7 +43,7 @@ class Timeline:
     order: Sequence[str]
     cuts: DataFrame | None = field(default=None, repr=False)
     most_cuts: int = 0
-    split_key_hashes: Sequence[int] = field(default=(), repr=False)
+    split_keys: Sequence[Sequence] = field(default=(), repr=False)
 
     def split_large(self, rows: DataFrame, min_block_rows: int = MIN_BLOCK_ROWS) -> Timeline:
         """Measure the series in ``rows`` and plan blocks for those that are too long for one task.
@@ -73,11 +73,11 @@ class Timeline:
             .where(F.size(sampled) >= 2 * SAMPLES_PER_BLOCK)
             .select(*self.keys, F.filter(sampled, starts_block).alias(_CUTS))
         )
-        split = cuts.select(self._key_hash(), F.size(_CUTS)).collect()
+        split = cuts.select(F.size(_CUTS), *self.keys).collect()
         if not split:
             return self
-        hashes, cut_counts = zip(*split)
-        return replace(self, cuts=cuts, most_cuts=max(cut_counts), split_key_hashes=hashes)
+        cut_counts, *values_per_key = zip(*split)
+        return replace(self, cuts=cuts, most_cuts=max(cut_counts), split_keys=values_per_key)
 
     def together(self, rows: DataFrame, steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Apply several of this timeline's steps with blocks that are assigned once, so that they share a shuffle."""
@@ -149,9 +149,6 @@ class Timeline:
 
         return self.together(rows, in_blocks)
 
-    def _key_hash(self) -> Column:
-        return random_long(self.keys, "series")
-
     def _position(self) -> Column:
         return F.struct(*self.order)
 
@@ -178,8 +175,11 @@ class Timeline:
         return rows.drop(_CUTS)
 
     def _split_series(self, blocked: DataFrame) -> DataFrame:
-        """The rows of the series that have several blocks. A plain filter, which Catalyst moves down to the scan."""
-        return blocked.where(self._key_hash().isin(*self.split_key_hashes))
+        """The rows of the series that have several blocks. The filters on each key's values reach the scan."""
+        for key, values in zip(map(F.col, self.keys), self.split_keys, strict=True):
+            listed = key.isin([value for value in values if value is not None])
+            blocked = blocked.where(listed | key.isNull() if None in values else listed)
+        return attach(blocked, F.broadcast(self.cuts), self.keys, "left_semi") if len(self.keys) > 1 else blocked
 
     def _per_block(self, blocked: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
         named = [aggregate.alias(name) for name, aggregate in aggregates.items()]

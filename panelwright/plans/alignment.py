@@ -128,7 +128,11 @@ def select_ar_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backcast_seasonal_arima(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The months before each long series begins, from its own seasonal ARIMA model, with that model's orders."""
+    """The months before each long series begins, from its own seasonal ARIMA model, with that model's orders.
+
+    Seasonal terms are added, not multiplied: a ``seasonal_ar_order`` or ``seasonal_ma_order`` of 1 is one term at lag
+    12, without the cross terms at lags 13 and 14 of the usual multiplicative model.
+    """
     estimates = arima.backcast_arima(feed_means(_feed(spark, data_dir)), SERIES_KEY, STANDARD_CALENDAR)
     model = [name for name in estimates.columns if name not in ("series_id", "period_start", "value")]
     return estimates.select("series_id", _month(), F.col("value").alias("backcast_value"), *model)
@@ -139,8 +143,17 @@ def backcast_holdout_errors(spark: SparkSession, data_dir: str, hidden_months: i
 
     An error is null where the rest of the series does not support that method.
     """
+    return _holdout_errors(_feed(spark, data_dir), hidden_months)
+
+
+def seasonal_backcast_errors(spark: SparkSession, data_dir: str, hidden_months: int = 12) -> DataFrame:
+    """As ``backcast_holdout_errors``, for the series that are not seasonally adjusted, where ARIMA should pay."""
+    return _holdout_errors(read_table(spark, data_dir, "seasonal_observations"), hidden_months)
+
+
+def _holdout_errors(feed: DataFrame, hidden_months: int) -> DataFrame:
     hidden_until = F.add_months(F.min("period_start").over(Window.partitionBy(*SERIES_KEY)), hidden_months)
-    means = materialize(feed_means(_feed(spark, data_dir)).withColumn("hidden", F.col("period_start") < hidden_until))
+    means = materialize(feed_means(feed).withColumn("hidden", F.col("period_start") < hidden_until))
     visible, month = means.where(~F.col("hidden")), [*SERIES_KEY, "period_start"]
     actual = means.where("hidden").select(*month, F.col("value").alias("actual"))
     by_arima = arima.backcast_arima(visible, SERIES_KEY, STANDARD_CALENDAR)

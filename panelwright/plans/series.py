@@ -94,4 +94,5 @@ def series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_head_tail(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """The first and last few observations of every series."""
-    return head_and_tail(distinct_observations(_dated_feed(spark, data_dir)), SERIES_KEY, OBSERVATION_ORDER, count)
+    rows = materialize(distinct_observations(_dated_feed(spark, data_dir)))
+    return head_and_tail(rows, SERIES_KEY, OBSERVATION_ORDER, count)

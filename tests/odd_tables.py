@@ -32,7 +32,10 @@ SCHEMAS = {
         "unit_name string, cell_text string"
     ),
     "series_catalog": "series_id long, area_id long, series_name string, frequency string, is_flow boolean",
-    "observations": "obs_id long, series_id long, obs_date date, obs_value double, received_at timestamp_ntz",
+    **dict.fromkeys(
+        ["observations", "seasonal_observations"],
+        "obs_id long, series_id long, obs_date date, obs_value double, received_at timestamp_ntz",
+    ),
     "prediction_log": (
         "prediction_id long, run_id long, fold int, actual_tier string, predicted_tier string, "
         "p_s double, p_a double, p_b double, p_c double, actual_value double, predicted_value double"

@@ -7,8 +7,17 @@ import numpy as np
 from pytest import approx
 
 from panelwright.plans import alignment
-from tests.plain_series import aligned, feed_series, known_values, month_number, opening_slope, with_trend
-from tests.support import assert_rows, for_runs
+from tests.odd_tables import SCHEMAS
+from tests.plain_series import (
+    aligned,
+    autoregressive_backcast,
+    feed_series,
+    known_values,
+    month_number,
+    opening_slope,
+    with_trend,
+)
+from tests.support import assert_rows, for_runs, month, write_table
 
 
 @for_runs(alignment.backcast_trend)
@@ -72,8 +81,31 @@ def test_errors_on_hidden_months(run):
                 float(np.mean([abs(estimates[number - 1995 * 12][2] - means[number]) for number in hidden]))
                 for estimates in (aligned(visible), with_trend(aligned(visible)))
             ]
-            expected.append((series_id, len(hidden), *errors))
-    assert_rows(run.result.select(["series_id", "hidden_count", "flat_error", "trend_error"]), expected, tolerance=1e-7)
+            by_ar = autoregressive_backcast(known_values(aligned(visible)), min(visible) - min(means))
+            ar_error = by_ar and float(np.mean([abs(by_ar[number - min(means)] - means[number]) for number in hidden]))
+            expected.append((series_id, len(hidden), *errors, ar_error))
+    assert_rows(run.result.drop_columns("arima_error"), expected, tolerance=1e-7)
+
+
+def test_arima_recovers_a_planted_season_that_a_flat_edge_misses(spark, tmp_path):
+    def planted(number: int) -> float:
+        return 100 + 0.2 * number + 15 * math.sin(math.tau * number / 12)
+
+    noise = np.random.default_rng(0).normal(0, 0.2, 372)
+    feed = [(at, 1, month(at, 1995), float(planted(at) + noise[at]), None) for at in range(12, 372)]
+    folder = write_table(spark, tmp_path, "observations", feed, SCHEMAS["observations"])
+    errors = alignment.backcast_holdout_errors(spark, folder).first()
+    folder = write_table(spark, tmp_path, "observations", feed[12:], SCHEMAS["observations"])
+    estimates = alignment.backcast_seasonal_arima(spark, folder).toPandas().sort_values("month_start")["backcast_value"]
+    assert list(estimates) == approx(list(map(planted, range(24))), abs=1)
+    assert errors["arima_error"] == approx(np.abs(estimates[12:] - [row[3] for row in feed[:12]]).mean())
+    assert errors["arima_error"] < errors["flat_error"] / 10
+
+
+@for_runs(alignment.seasonal_backcast_errors, on=["tables"])
+def test_arima_beats_a_flat_edge_on_most_seasonal_series(run):
+    errors = run.frame.dropna(subset="arima_error")
+    assert len(errors) > 40 and (errors["arima_error"] < errors["flat_error"]).mean() > 0.7
 
 
 @for_runs(alignment.backcast_holdout_errors, on=["tables"])

@@ -8,24 +8,43 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from panelwright import plans, streaming
-from panelwright.models.tuning import FULL_SEARCH
-from panelwright.session import get_session
+from panelwright.models.tuning import QUICK_SEARCH
+from panelwright.plans.tuned_forests import downloads_to_tier_forest
+from panelwright.session import fresh_path, get_session
+from panelwright.sources.downloads import read_named_exports
 from panelwright.sources.outputs import JobOutput, logger
+from panelwright.sources.tables import table_path
+
+# Flags that only some jobs take: the parameter that each sets, its value, and the effect.
+_JOB_FLAGS = {
+    "--quick-search": ("search", QUICK_SEARCH, "tune with three small forests instead of fifty"),
+    "--refit": ("refit", True, "fit a new model instead of scoring with the one saved in OUT_DIR"),
+    "--staged": ("staged", True, "stream from a copy of the new rows, for a table whose files get rewritten"),
+}
+
+
+def jobs_in(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """A module's public functions that take ``(spark, data_dir)``, by name."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        and not name.startswith("_")
+    }
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of the job modules that take ``(spark, data_dir)``, by name."""
+    """The jobs of all batch and streaming modules."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-                takes_data_dir = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-                if function.__module__ == found.name and takes_data_dir and not name.startswith("_"):
-                    jobs[name] = function
+            jobs |= jobs_in(importlib.import_module(found.name))
     return jobs
 
 
@@ -38,26 +57,41 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
     parser.add_argument("data_dir", metavar="DATA_DIR", help="the folder of the Parquet tables")
     parser.add_argument("--out", metavar="OUT_DIR", help="write the result and reports below OUT_DIR/JOB")
     parser.add_argument("--format", choices=("parquet", "csv"), default="parquet", help="the format of the result")
-    parser.add_argument("--full-search", action="store_true", help="tune with fifty trials over wide ranges")
+    parser.add_argument("--downloads", action="store_true", help="DATA_DIR holds exports named AREA.NUMBER.DATASET.csv")
+    for flag, (parameter, value, effect) in _JOB_FLAGS.items():
+        parser.add_argument(flag, dest=parameter, action="store_const", const=value, help=effect)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def _load_downloads(output: JobOutput, folder: str) -> str:
+    """Store a folder of downloads as the table ``export_files`` of a new data folder."""
+    files, misnamed = read_named_exports(output.spark, folder)
+    data_dir = fresh_path(output.spark, "downloads")
+    with output:
+        files.write.parquet(table_path(data_dir, "export_files"))
+        output.warn("misnamed_files", misnamed)
+    return data_dir
+
+
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Callable[..., DataFrame]] | None = None) -> None:
     """Run one job. Its result is stored if there is an output folder, and its first rows are shown."""
-    jobs = find_jobs()
+    jobs = jobs or find_jobs()
     parser = _parser(jobs)
     options = parser.parse_args(arguments)
     accepted = inspect.signature(jobs[options.job]).parameters
-    if options.full_search and "search" not in accepted:
-        parser.error(f"{options.job} tunes nothing")
+    settings = {"out_dir": options.out} if "out_dir" in accepted else {}
+    for flag, (parameter, value, _) in _JOB_FLAGS.items():
+        if getattr(options, parameter):
+            if parameter not in accepted:
+                parser.error(f"{options.job} does not take {flag}")
+            settings[parameter] = value
     logging.basicConfig(format="%(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
 
-    settings = {"out_dir": options.out} if "out_dir" in accepted else {}
-    if options.full_search:
-        settings["search"] = FULL_SEARCH
-    spark = get_session()
-    result = jobs[options.job](spark, options.data_dir, **settings)
+    spark, job, data_dir = get_session(), jobs[options.job], options.data_dir
+    if options.downloads and job is not downloads_to_tier_forest:
+        data_dir = _load_downloads(JobOutput(spark, options.job, options.out), data_dir)
+    result = job(spark, data_dir, **settings)
     if options.out:
         result = JobOutput(spark, options.job, options.out).snapshot("result", result, options.format)
     result.show()

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import json
 import math
 from abc import abstractmethod
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import Self
 
 from pyspark.ml import Estimator
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,32 +20,37 @@ from panelwright.functions.columns import as_column
 from panelwright.models.spec import Model, ModelSpec, NumericModel, TierModel
 from panelwright.operators.oversample import balance
 from panelwright.operators.splits import with_contiguous_folds, with_holdout, with_random_folds
-from panelwright.operators.tiers import PROBABILITY_COLUMNS, TIERS, most_probable_tier
+from panelwright.operators.tiers import PROBABILITY_COLUMNS, TIERS, TierLevels, apply_cuts, most_probable_tier
 from panelwright.session import materialize, small_frame
+from panelwright.sources.files import StorePath
 
 # The deepest tree that Spark ML can grow.
 MAX_DEPTH = 30
 
 _ROWS_PER_PARTITION = 200_000
-_MIN_PARTITIONS, _MIN_ROWS_PER_PARTITION = 8, 2_000
+
+# Every partition sends statistics for every node, so a deep forest is slowed by partitions that hold few rows.
+_MIN_PARTITIONS, _MIN_ROWS_PER_PARTITION = 8, 10_000
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The size of a forest. Every level of depth costs a pass over the data, and can double the model."""
+    """The size of a forest. On the investing panel, no depth beats the default by a standard error of accuracy."""
 
     tree_count: int = 100
-    max_depth: int = 8
+    max_depth: int = 12
     min_split: int = 2
     min_leaf: int = 1
 
+    def __post_init__(self) -> None:
+        if self.max_depth > MAX_DEPTH:
+            raise ValueError(f"Spark ML grows trees of at most {MAX_DEPTH} levels, not {self.max_depth}.")
+        if self.min_split > 2 * self.min_leaf:
+            raise ValueError("Spark ML limits only leaves, so min_leaf must be at least half of min_split.")
+
     def spark_params(self) -> dict:
-        """Spark ML limits only leaves. Leaves of half ``min_split`` rows ensure that no smaller node is split."""
-        return {
-            "numTrees": self.tree_count,
-            "maxDepth": self.max_depth,
-            "minInstancesPerNode": max(self.min_leaf, math.ceil(self.min_split / 2)),
-        }
+        """The settings by Spark ML's names. The leaf size ensures that no node below ``min_split`` is split."""
+        return {"numTrees": self.tree_count, "maxDepth": self.max_depth, "minInstancesPerNode": self.min_leaf}
 
 
 DEFAULT_FOREST = ForestSettings()
@@ -125,6 +131,9 @@ class Forest(Model):
 class TierForest(Forest, TierModel):
     """A classification forest for ``tier``. A tier that it never saw has probability 0."""
 
+    # The target values at which the training rows were cut into tiers, where they are known.
+    cuts: Mapping[str, float | None] | None = None
+
     def holdout(self, rows: DataFrame, share: float = 0.3, held_out: str = "test") -> DataFrame:
         return with_holdout(rows, self.spec.ids, share, "tier", self.spec.seed, held_out)
 
@@ -145,6 +154,35 @@ class TierForest(Forest, TierModel):
         scored = scored.withColumns(probabilities).drop("_features", "_shares")
         return scored.withColumn("predicted_tier", most_probable_tier())
 
+    def with_tiers(self, rows: DataFrame) -> DataFrame:
+        """Add the ``tier`` of each row's target, by the cuts that the forest was trained on."""
+        cuts = small_frame(rows.sparkSession, [self.cuts.values()], ", ".join(f"{name} double" for name in self.cuts))
+        return apply_cuts(rows, self.spec.target, cuts).drop(*self.cuts)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the trees, and after them the settings, feature names and tier cuts. An earlier forest is replaced."""
+        self._require_fit()
+        if self.model:
+            self.model.write().overwrite().save(f"{path}/trees")
+        facts = {"spec": asdict(self.spec), "settings": asdict(self.settings), "cuts": self.cuts, "rows": self.train_rows}
+        small_frame(spark, [[json.dumps(facts)]], "value string").write.mode("overwrite").text(f"{path}/description")
+
+    @staticmethod
+    def is_saved(spark: SparkSession, path: str) -> bool:
+        """Whether :meth:`save` has run to its end there."""
+        return StorePath(spark, f"{path}/description").is_complete()
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> TierForest:
+        """Read a forest that :meth:`save` stored."""
+        facts = json.loads(spark.read.text(f"{path}/description").first()[0])
+        spec = ModelSpec(**facts["spec"] | {"levels": TierLevels(**facts["spec"]["levels"])})
+        forest = cls(spec, ForestSettings(**facts["settings"]))
+        forest.cuts, forest.train_rows = facts["cuts"], facts["rows"]
+        if forest.train_rows:
+            forest.model = RandomForestClassificationModel.load(f"{path}/trees")
+        return forest
+
     def _estimator(self) -> Estimator:
         return RandomForestClassifier(
             featureSubsetStrategy="sqrt", probabilityCol="_shares", predictionCol="", rawPredictionCol=""

@@ -1,8 +1,8 @@
 """One small tier forest for each of many entities.
 
 A distributed fit per entity would cost thousands of Spark jobs for a few hundred rows each. Spark instead hands each
-entity to a task, which grows all its trees together, level by level. Only an entity with far more rows than a monthly
-calendar holds gets a distributed fit.
+entity to a task, which grows all its trees together, level by level. An entity has at most one row per month, so the
+calendar bounds a task.
 """
 
 from __future__ import annotations
@@ -12,44 +12,22 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelwright.functions.draws import random_long
-from panelwright.models.forest import MAX_DEPTH, ForestSettings, TierForest
+from panelwright.models.forest import MAX_DEPTH
 from panelwright.models.spec import ModelSpec
 from panelwright.operators.neighbours import nearest_points
-from panelwright.operators.partitioning import collect_bounded, partition_for_compute
-from panelwright.operators.reshape import append
-from panelwright.operators.splits import in_split
+from panelwright.operators.partitioning import partition_for_compute
 from panelwright.operators.tiers import PREDICTION_COLUMNS, PROBABILITY_COLUMNS, TIERS, most_probable_tier
-from panelwright.session import concurrently, materialize, ship_with_tasks
+from panelwright.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-MAX_TASK_ROWS = 5_000
 
-
-def score_with_own_forests(
-    rows: DataFrame, spec: ModelSpec, tree_count: int = 100, max_task_rows: int = MAX_TASK_ROWS
-) -> DataFrame:
+def score_with_own_forests(rows: DataFrame, spec: ModelSpec, tree_count: int = 100) -> DataFrame:
     """Fit a balanced forest to each entity's rows with ``split`` train, and score all of that entity's rows."""
-    rows = materialize(rows.withColumn("_large", F.count("*").over(Window.partitionBy(*spec.keys)) > max_task_rows))
-    in_tasks = _score_in_tasks(rows.where(~F.col("_large")), spec, tree_count)
-
-    def score_distributed(entity: Row) -> DataFrame:
-        own = rows
-        for key, value in entity.asDict().items():
-            own = own.where(F.col(key).eqNullSafe(value))
-        forest = TierForest(spec, ForestSettings(tree_count))
-        forest.fit(forest.prepare(own.where(in_split("train"))))
-        return materialize(forest.score(partition_for_compute(own, *spec.ids)).select(in_tasks.columns))
-
-    large = collect_bounded(rows.where("_large").select(*spec.keys).distinct(), "entities too large for one task")
-    return append([in_tasks, *concurrently(rows.sparkSession, score_distributed, large)])
-
-
-def _score_in_tasks(rows: DataFrame, spec: ModelSpec, tree_count: int) -> DataFrame:
     kept = [*spec.ids, "tier", "split"]
     features, day = list(spec.features), spec.day
     probabilities = [F.lit(None).cast("double").alias(name) for name in PROBABILITY_COLUMNS.values()]

@@ -51,6 +51,25 @@ INVESTING = ModelSpec(
     "gdp_telecom",
 )
 
+# Straight from the downloaded exports, it predicts the whole ICT sector's output.
+INVESTING_EXPORTS = ModelSpec(
+    (
+        "ict_export",
+        "ict_import",
+        "exchange_rate",
+        "gfcf_real",
+        "software_investment",
+        "corporate_loan_rate",
+        "chip_raw",
+        "chip_adjusted",
+        "electric_raw",
+        "electric_adjusted",
+        "computer_raw",
+        "computer_adjusted",
+    ),
+    "sector_gdp",
+)
+
 # Projects predict business sentiment: from the base panel, or from its feature table.
 PROJECT_BASE = ModelSpec(("gdp", "exchange_rate", "ccsi", "ict_production", "corporate_loan_rate"), "bsi_composite")
 PROJECT = ModelSpec(

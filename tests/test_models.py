@@ -1,5 +1,6 @@
 """Models on small panels with a planted signal."""
 
+import inspect
 import itertools
 import math
 
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
+from panelwright.cli import find_jobs
 from panelwright.models import shapley
 from panelwright.models.backtest import Backtest
 from panelwright.models.forest import ForestSettings, RegressionForest, TierForest
@@ -18,7 +20,7 @@ from panelwright.models.spec import ModelSpec, NotFittedError
 from panelwright.models.tuning import FULL_SEARCH, SearchSpace, Trial, best_trial, tune
 from panelwright.operators import metrics
 from panelwright.operators.tiers import with_class_weights
-from panelwright.plans.forests import predict_with_tuned_forest
+from panelwright.plans.tuned_forests import fit_tuned_tiers, predict_with_tuned_forest, score_unlabelled
 from panelwright.session import materialize, small_frame
 from panelwright.sources.outputs import JobOutput
 from tests.plain_models import newton_logistic, scaled
@@ -88,9 +90,21 @@ def test_the_full_search_draws_fifty_distinct_settings_and_ties_go_to_the_earlie
     drawn = FULL_SEARCH.draw(42)
     assert len(set(drawn)) == 50 and drawn == FULL_SEARCH.draw(42) != FULL_SEARCH.draw(43)
     assert all(100 <= one.tree_count <= 1000 and 4 <= one.max_depth <= 30 and 2 <= one.min_split <= 20 for one in drawn)
+    assert all(one.spark_params()["minInstancesPerNode"] == one.min_leaf >= one.min_split / 2 for one in drawn)
     assert best_trial([Trial(at, SMALL, score) for at, score in enumerate([None, 0.5, 0.5])]).number == 1
 
 
+def test_every_tuning_job_defaults_to_the_full_search():
+    searches = [inspect.signature(job).parameters.get("search") for job in find_jobs().values()]
+    assert {search.default for search in searches if search} == {FULL_SEARCH}
+
+
+@pytest.mark.parametrize("settings", [{"max_depth": 31}, {"min_split": 9, "min_leaf": 4}])
+def test_settings_that_spark_cannot_honour_are_refused(settings):
+    with pytest.raises(ValueError, match="Spark ML"):
+        ForestSettings(**settings)
+
+
 def test_a_backtest_fold_that_never_saw_a_tier(panel):
     late_boom = F.when(F.col("month_start") >= month(20), F.col("target")).otherwise(F.least("target", F.lit(1.0)))
     backtest = Backtest(panel.withColumns({"target": late_boom, "noise": F.lit(NAN)}), SPEC, SMALL)
@@ -133,11 +147,14 @@ def test_attributions_equal_the_average_over_all_feature_orders(spark, rows):
     assert_rows(shapley.attributions(forest, sample), expected, tolerance=1e-12)
 
 
-def test_attributions_do_not_depend_on_the_batch_size(spark, rows):
-    leaves = shapley.leaf_paths(shapley.read_nodes(spark, TierForest(SPEC, SMALL).fit(rows)), len(SPEC.features))
+def test_attributions_depend_neither_on_the_batch_size_nor_on_the_chunks_of_trees(spark, rows):
+    nodes = shapley.read_nodes(spark, TierForest(SPEC, SMALL).fit(rows))
+    [leaves], chunks = (list(shapley.leaf_chunks(nodes, len(SPEC.features), size)) for size in (10_000, 40))
     points = rows.select(*SPEC.features).toPandas().to_numpy()[:50]
     one_by_one = np.concatenate([shapley.shapley_values(leaves, point[None]) for point in points])
     assert shapley.shapley_values(leaves, points) == approx(one_by_one, abs=1e-12)
+    assert len(chunks) > 3
+    assert sum(shapley.shapley_values(chunk, points) for chunk in chunks) == approx(one_by_one, abs=1e-12)
 
 
 def test_the_in_task_forest_learns_an_interaction():
@@ -163,14 +180,25 @@ def test_own_forests_do_not_affect_each_other(rows):
     assert {row["predicted_tier"] for row in together if row["area_id"] == 0} == {None}
 
 
-def test_an_entity_too_large_for_a_task_gets_a_distributed_forest(rows):
-    split = F.when(F.month("month_start") > 3, "train").otherwise("test")
-    parted = rows.where("area_id = 0 OR month_start < '2025-01-01'").withColumn("split", split)
-    mixed, in_tasks = (score_with_own_forests(parted, SPEC, 10, limit).toPandas() for limit in (100, 1000))
-    mixed, in_tasks = (scored.sort_values(SPEC.ids, ignore_index=True) for scored in (mixed, in_tasks))
-    assert mixed[SPEC.ids].equals(in_tasks[SPEC.ids]) and not mixed.equals(in_tasks)
-    assert mixed.query("area_id > 0").equals(in_tasks.query("area_id > 0"))
-    assert mixed.query("area_id == 0 and split == 'test'").eval("tier == predicted_tier").mean() > 0.5
+def test_a_saved_forest_keeps_its_cuts_and_scores_new_months_with_carried_features(spark, panel, rows, tmp_path):
+    fitted, _ = fit_tuned_tiers(panel, SPEC, TINY_SEARCH, JobOutput(spark, "saved"))
+    assert not TierForest.is_saved(spark, str(tmp_path))
+    fitted.save(spark, str(tmp_path))
+    forest = TierForest.load(spark, str(tmp_path))
+    assert forest.settings == fitted.settings and forest.importances() == approx(fitted.importances())
+    assert_rows(forest.with_tiers(panel), rows)
+
+    months = [
+        (1, month(0), 2.0, 1.0, 0.0, 0.1, 5.0),
+        (1, month(1), NAN, None, 3.0, 0.1, None),
+        (1, month(2), -2.0, 0.0, 0.0, 0.1, NAN),
+        (2, month(0), None, 0.0, 0.0, 0.1, None),
+        (2, month(1), 1.0, 0.0, 0.0, 0.1, 1.0),
+    ]
+    filled = small_frame(spark, [(1, month(1), 2.0, 1.0, 3.0, 0.1, None), months[2]], panel.schema)
+    first, second = fitted.score(filled).orderBy("month_start").select("predicted_tier", *SHARES).collect()
+    expected = [(1, month(1), 2, True, *first), (1, month(2), 0, True, *second), (2, month(0), 0, False, *[None] * 5)]
+    assert_rows(score_unlabelled(forest, small_frame(spark, months, panel.schema)[panel.columns[::-1]]), expected)
 
 
 def test_a_logistic_model_of_two_tiers_survives_saving(spark, rows, tmp_path):

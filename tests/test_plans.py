@@ -8,10 +8,12 @@ from panelwright.indicators.investment import LoanRate
 from panelwright.operators import partitioning
 from panelwright.operators.reshape import melt, pivot_mean
 from panelwright.operators.selection import filter_with_fallback
+from panelwright.operators.timeline import Timeline
 from panelwright.plans import alignment, alignment_sql, evaluation, model_rows, series, text_tables, tiers, tiers_sql
 from panelwright.session import session_settings, small_frame
 from panelwright.sources import exports
 from panelwright.sources.tables import read_table
+from panelwright.sources.tables import read_table
 from tests.support import assert_matches_sql, assert_rows, physical_plan
 
 
@@ -91,3 +93,16 @@ def test_the_command_line_runs_a_job_and_stores_its_result(spark, tiny_tables, t
     cli.main(["r_squared", tiny_tables, "--out", str(tmp_path)])
     assert_rows(spark.read.parquet(f"{tmp_path}/r_squared/result"), evaluation.r_squared(spark, tiny_tables))
     assert "row_count" in capsys.readouterr().out
+
+
+def test_the_command_line_starts_from_a_folder_of_downloads(spark, tmp_path, capsys):
+    (tmp_path / "7.1.loans.csv").write_text("계정항목별,2020.01\n기업대출 (연리%),3.25", encoding="cp949")
+    cli.main(["loan_rate_monthly", str(tmp_path), "--downloads"])
+    assert "3.25" in capsys.readouterr().out
+
+
+def test_the_filter_for_split_series_reaches_the_scan(spark, tables, capsys):
+    feed = read_table(spark, tables, "observations")
+    timeline = Timeline(["series_id"], ["obs_date", "obs_id"]).split_large(feed, min_block_rows=1000)
+    lagged = timeline.slide(feed, lambda window: {"before": F.lag("obs_value").over(window)}, before=1)
+    assert "EqualTo(series_id,500001)" in physical_plan(lagged, capsys)

@@ -12,7 +12,7 @@ from panelwright.plans.feature_tables import project_features
 from panelwright.session import materialize, shared_folder, small_frame
 from panelwright.sources.csv_files import read_csv, read_panel_csv, write_csv
 from panelwright.sources.delimited import LENIENT_CHARSETS, cell_at, raw_cells, with_lines
-from panelwright.sources.downloads import read_export_folders, read_series_folders
+from panelwright.sources.downloads import read_export_folders, read_named_exports, read_series_folders
 from panelwright.sources.manifest import load_manifest, loaded_series
 from panelwright.sources.outputs import JobOutput
 from panelwright.sources.stored_table import StoredTable
@@ -92,14 +92,33 @@ def test_an_unknown_file_format_is_refused(spark, tmp_path):
 def test_upserts_can_be_repeated_and_reads_start_at_the_last_full_copy(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path / "table"), "id int, name string", ["id"], full_copy_every=3)
     assert table.read().isEmpty() and table.next_version() == 0
-    upserts = [{1: "a", 2: "a"}, {}, {9: "failed"}, {2: "b"}, {3: "c"}, {3: "c"}, {1: "d"}]
-    for version, changes in zip([0, 1, 2, 2, 3, 3, 4], upserts):
+    upserts = [{1: "a", 2: "a"}, {8: "failed"}, {}, {9: "failed"}, {2: "b"}, {3: "c"}, {3: "c"}, {1: "d"}]
+    for version, changes in zip([0, 1, 1, 2, 2, 3, 3, 4], upserts):
         table.upsert(small_frame(spark, changes.items(), table.schema), version)
     assert_rows(table.read(), [(1, "d"), (2, "b"), (3, "c")])
     assert_rows(table.read(before=3, matching=small_frame(spark, [(2,), (3,)], "id int")), [(2, "b")])
-    for old in (tmp_path / "table" / "version=0").glob("*.parquet"):
+    for old in (tmp_path / "table" / "version=0").rglob("*.parquet"):
         old.write_bytes(b"expired")
     assert table.read().count() == 3 and table.next_version() == 5
+    assert {file.split("/")[-3] for file in table.read().inputFiles()} == {"version=3", "version=4"}
+    with pytest.raises(ValueError, match="no version 5"):
+        table.upsert(table.read(), 6)
+
+
+def test_one_key_of_a_stored_table_is_read_from_one_bucket(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), "id long", ["id"])
+    table.upsert(spark.range(500), 0)
+    one = table.read(matching=small_frame(spark, [(7,)], "id int"))
+    assert len(table.read().inputFiles()) == table.buckets and len(one.inputFiles()) == 1
+    assert_rows(one, [(7,)])
+
+
+def test_downloads_are_known_by_their_names_and_empty_ones_are_not_lost(spark, tmp_path):
+    for name, content in {"7.1.wage_a.csv": b"x", "-8.2.loans.csv": b"", "read me 100%.txt": b"x"}.items():
+        (tmp_path / name).write_bytes(content)
+    files, misnamed = read_named_exports(spark, str(tmp_path))
+    assert_rows(files["area_id", "file_id", "dataset", "file_bytes"], [(7, 1, "wage_a", b"x"), (-8, 2, "loans", b"")])
+    assert_rows(misnamed, [("read me 100%.txt",)])
 
 
 def test_checkpoints_go_to_the_folder_that_the_session_names(spark):

@@ -31,14 +31,14 @@ URL_RULES = (
 )
 
 
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_documents(spark: SparkSession, tables: str) -> DataFrame:
     """The documents, in enough partitions to keep every core busy."""
-    return spread(read_table(spark, data_dir, "documents"), "doc_id")
+    return spread(read_table(spark, tables, "documents"), "doc_id")
 
 
-def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def trusted_documents(spark: SparkSession, tables: str) -> DataFrame:
     """The ids of the documents labelled as good quality and not as toxic."""
-    return read_table(spark, data_dir, "labels").where("quality = 1 AND toxic IS DISTINCT FROM 1").select("doc_id")
+    return read_table(spark, tables, "labels").where("quality = 1 AND toxic IS DISTINCT FROM 1").select("doc_id")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boilerplate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the documents without the lines that too many documents of their source share."""
-    return remove_boilerplate(read_documents(spark, data_dir)).select("doc_id", "source", "text", "n_lines", "n_dropped")
+    cleaned = remove_boilerplate(read_documents(spark, data_dir))
+    return cleaned.select("doc_id", "source", "text", "n_lines", "n_dropped")
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,5 +136,6 @@ def warc_round_trip(spark: SparkSession, data_dir: str, archive_dir: str | None
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find, for each embedding whose id is a multiple of 20, the 20 others with the largest quantised inner product."""
-    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", quantize(F.col("embedding"), 64).alias("vector"))
+    embeddings = read_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantize(F.col("embedding"), 64).alias("vector"))
     return top_k(vectors.where(F.col("vec_id") % 20 == 0), vectors, 20)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelwright.llm.tables import store
+from panelwright.llm.tables import lookup_table, store
 
 
 def connect(links: DataFrame) -> DataFrame:
@@ -28,14 +28,18 @@ def _are_stars(edges: DataFrame) -> bool:
     return degrees.where((F.col("is_node") == 1) & (F.col("degree") > 1)).count() == 0
 
 
+def _smallest_neighbours(edges: DataFrame) -> DataFrame:
+    return lookup_table(edges.groupBy("node").agg(F.min("root").alias("smallest")), "smallest-neighbours")
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours to its smallest neighbour."""
-    smallest = edges.groupBy("node").agg(F.min("root")).toDF("root", "smallest")
+    smallest = _smallest_neighbours(edges).withColumnRenamed("node", "root")
     return edges.join(smallest, "root", "left").select("node", F.coalesce("smallest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand each node and its smaller neighbours to the smallest of those."""
-    smallest = edges.groupBy("node").agg(F.min("root").alias("smallest"))
+    smallest = _smallest_neighbours(edges)
     moved = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
     return edges.join(smallest, "node").select(moved.alias("node"), F.col("smallest").alias("root")).distinct()

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from panelwright.llm.arrays import bounded, list_array, mix, runs
 from panelwright.llm.bag_minhash import shingle_bags, signatures
 from panelwright.llm.components import connect
-from panelwright.llm.tables import identified_texts, store, with_ids
+from panelwright.llm.tables import identified_texts, lookup_table, store, with_ids
 from panelwright.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -48,13 +48,11 @@ def near_duplicate_classes(
         raise ValueError("The threshold must be above 0 and at most 1.")
     texts = identified_texts(docs)
     sketches = store(_sketches(texts, shingle_words, bands, band_size), "minhash-bands")
-    originals = sketches.groupBy("fingerprint").agg(F.min("doc_id").alias("original"))
-    sketches = sketches.join(originals, "fingerprint")
-    copies = sketches.where(F.col("doc_id") != F.col("original")).select("doc_id", "original")
+    sketches = sketches.join(_leaders(sketches, "fingerprint"), "fingerprint", "left")
+    copies = sketches.where("doc_id != leader").select("doc_id", "leader")
 
-    entries = sketches.where(F.col("doc_id") == F.col("original")).select("doc_id", F.explode("bands").alias("bucket"))
-    leaders = entries.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
-    members = store(entries.join(leaders.where("leader < last").drop("last"), "bucket"), "minhash-buckets")
+    entries = sketches.where("leader IS NULL OR doc_id = leader").select("doc_id", F.explode("bands").alias("bucket"))
+    members = store(entries.join(_leaders(entries, "bucket"), "bucket"), "minhash-buckets")
     pairs = store(members.groupBy("doc_id").agg(F.min("leader").alias("other_id")), "minhash-pairs")
     bags = store(_numbered_bags(with_ids(texts, pairs), shingle_words), "shingle-bags")
 
@@ -64,6 +62,12 @@ def near_duplicate_classes(
     return classes.withColumn("keep", F.col("doc_id").eqNullSafe(F.col("class_id")))
 
 
+def _leaders(rows: DataFrame, key: str, member: str = "doc_id") -> DataFrame:
+    """Each ``key`` that has several members, with the smallest as ``leader``."""
+    extremes = rows.groupBy(key).agg(F.min(member).alias("leader"), F.max(member).alias("last"))
+    return lookup_table(extremes.where("leader < last").drop("last"), "leaders")
+
+
 def _sketches(texts: DataFrame, shingle_words: int, bands: int, band_size: int) -> DataFrame:
     """Each document's band hashes, and a 128-bit fingerprint of its whole bag."""
 
@@ -114,8 +118,7 @@ def _with_copies(roots: DataFrame, copies: DataFrame) -> DataFrame:
 def _settle_contested(members: DataFrame, bags: DataFrame, roots: DataFrame, threshold: float) -> DataFrame:
     """Add every link between documents of different classes that lie in contested buckets."""
     members = _with_class(members, roots)
-    spans = members.groupBy("bucket").agg((F.min("class_id") < F.max("class_id")).alias("contested"))
-    contested = members.join(spans.where("contested"), "bucket").select("doc_id").distinct()
+    contested = members.join(_leaders(members, "bucket", "class_id"), "bucket", "left_semi")[["doc_id"]].distinct()
     prefixes = store(_prefixes(with_ids(bags, contested), threshold), "shingle-prefixes")
     # Merging around hubs first leaves few pairs of different classes for the exhaustive step.
     for propose in (_pairs_with_hubs, _pairs_across_classes):
@@ -134,7 +137,7 @@ def _prefixes(bags: DataFrame, threshold: float) -> DataFrame:
     partner by ``max_partner``. Shingles that stand in one document only are left out, and usually nothing remains.
     """
     shingles = bags.select("doc_id", F.size("bag").alias("size"), F.explode("bag").alias("shingle"))
-    shared = shingles.join(shingles.groupBy("shingle").count().where(F.col("count") > 1), "shingle")
+    shared = shingles.join(lookup_table(shingles.groupBy("shingle").count().where("count > 1"), "shingles"), "shingle")
     remaining = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("count"), "shingle"))
     max_partner = F.floor(remaining * (1 + threshold) / threshold + _SLACK) - F.col("size")
     ranked = shared.select("doc_id", "size", "shingle", max_partner.alias("max_partner"))
@@ -155,7 +158,7 @@ def _pairs_with_hubs(prefixes: DataFrame) -> DataFrame:
     """Pair documents with each shingle's hub: the document that has least of its own."""
     hub = F.struct(F.expr("other_max / other_size"), "other_id", "other_class", "other_size", "other_max")
     hubs = _as_smaller_partner(prefixes).groupBy("shingle").agg(F.max(hub).alias("hub")).select("shingle", "hub.*")
-    return prefixes.join(hubs, "shingle").where(_MAY_LINK)
+    return prefixes.join(lookup_table(hubs, "hubs"), "shingle").where(_MAY_LINK)
 
 
 def _pairs_across_classes(prefixes: DataFrame) -> DataFrame:

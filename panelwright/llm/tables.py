@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from panelwright.operators.partitioning import broadcast_if_small
 from panelwright.session import fresh_path, session_settings
 
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-_DELTA_ENCODING = {"parquet.writer.version": "v2"}
-
 # A batch is held outside the heap, by the JVM and by Python. Spark's default is made for short rows, not documents.
 SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "7m"}
 
+_WHILE_STORING = SMALL_ARROW_BATCHES | {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+_DELTA_ENCODING = {"parquet.writer.version": "v2"}
+
 
 def texts_of(docs: DataFrame) -> DataFrame:
     """``doc_id`` as a long and ``text`` with null as empty; nothing else."""
@@ -34,13 +37,17 @@ def store(rows: DataFrame, name: str, sorted_by: str | None = None) -> DataFrame
     spark = rows.sparkSession
     path = fresh_path(spark, name)
     writer = rows.sortWithinPartitions(sorted_by).write.options(**_DELTA_ENCODING) if sorted_by else rows.write
-    with session_settings(spark, _FREE_SHUFFLE_FILES | SMALL_ARROW_BATCHES):
+    with session_settings(spark, _WHILE_STORING):
         writer.option("compression", "zstd").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 def lookup_table(rows: DataFrame, name: str) -> DataFrame:
-    """Store a table of a few fixed-width columns, and mark it for broadcast if its row count allows."""
+    """Store a table of a few fixed-width columns, and mark it for broadcast if its row count allows.
+
+    Either way a join with it survives a hot key. Spark splits a skewed join only between two plain shuffles, so it
+    would not if an aggregate were joined directly to the rows it sums up.
+    """
     stored = store(rows, name)
     return broadcast_if_small(stored, stored.count())
 

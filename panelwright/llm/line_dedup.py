@@ -38,7 +38,7 @@ def remove_boilerplate(
     distinct_lines = F.array_distinct(F.array_compact(F.transform(lines, _line_key)))
     occurrences = pages.select("site", "page", F.explode(distinct_lines).alias("line"))
 
-    totals = pages.groupBy("site").agg(F.count("*").alias("total"))
+    totals = lookup_table(pages.groupBy("site").agg(F.count("*").alias("total")), "site-pages")
     frequent = occurrences.groupBy("site", "line").count().where(F.col("count") >= min_pages)
     boilerplate = frequent.join(totals, "site").where(F.col("count") / F.col("total") > max_ratio)
     unwanted = (

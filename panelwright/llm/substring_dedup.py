@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from panelwright.functions.columns import let
 from panelwright.llm.arrays import binary_array, bounded, flat_bytes, list_array, offsets_of, ranges, runs, spans_within
 from panelwright.llm.suffix_array import suffix_arrays
-from panelwright.llm.tables import store, texts_of
+from panelwright.llm.tables import lookup_table, store, texts_of
 from panelwright.operators.partitioning import partition_for_compute
 from panelwright.session import ship_with_tasks
 
@@ -62,20 +62,19 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, bucket_pieces: int = 1
     pieces = store(pieces.join(shared.hint("shuffle_hash"), "bucket", "left_semi"), "pieces")
 
     distinct, copies = _reduce_copies(pieces)
-    distinct = store(_with_bytes(distinct.where("rivals > 1"), corpus), "pieces")
+    distinct = store(_with_bytes(distinct, corpus), "pieces")
     repeats, sortable = [copies], []
     while reach > 1 and not (crowded := distinct.where(F.col("rivals") > bucket_pieces)).isEmpty():
         sortable.append(distinct.where(F.col("rivals") <= bucket_pieces))
         reach = math.ceil(reach / _SPLIT_WAYS)
         distinct, copies = _reduce_copies(_split_buckets(crowded, min_bytes, reach))
         repeats.append(copies)
-    columns = ["bucket", *_SPAN, "data"]
-    rivals = functools.reduce(DataFrame.union, [part.where("rivals > 1")[columns] for part in [*sortable, distinct]])
+    rivals = functools.reduce(DataFrame.unionByName, sortable, distinct)
 
     buckets = partition_for_compute(rivals, "bucket").groupBy("bucket")
     buckets = buckets.agg(F.collect_list(F.struct("doc_id", "start", "data")).alias("pieces")).select("pieces")
     found = buckets.mapInArrow(lambda rows: _sort_buckets(rows, min_bytes), "doc_id long, start int, end int")
-    spans = functools.reduce(DataFrame.union, repeats, found).groupBy("doc_id")
+    spans = functools.reduce(DataFrame.union, repeats, store(found, "repeats")).groupBy("doc_id")
     spans = spans.agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     return corpus.join(spans.hint("shuffle_hash"), "doc_id", "left").mapInArrow(
         _cut_spans, "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
@@ -131,15 +130,15 @@ def _hash_slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
 
 
 def _reduce_copies(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The first of each set of identical pieces, with the number of ``rivals`` in its bucket; and the others' spans."""
+    """The first of each set of identical pieces, if its bucket has several such ``rivals``; and the others' spans."""
     identity = ["bucket", "content"]
     details = F.struct(*_SPAN, *[name for name in pieces.columns if name not in (*identity, *_SPAN)])
     firsts = pieces.groupBy(*identity).agg(F.min(details).alias("first"), F.count("*").alias("copies"))
     firsts = store(firsts.select(*identity, "first.*", "copies"), "distinct-pieces")
     originals = firsts.where("copies > 1").select(*identity, F.struct(*_SPAN).alias("original"))
     later = pieces.join(originals, identity).where(F.struct(*_SPAN) != F.col("original")).select(*_SPAN)
-    rivals = firsts.groupBy("bucket").agg(F.count("*").alias("rivals"))
-    return firsts.drop("content", "copies").join(rivals, "bucket"), later
+    rivals = lookup_table(firsts.groupBy("bucket").agg(F.count("*").alias("rivals")).where("rivals > 1"), "rivals")
+    return firsts.drop("content", "copies").join(rivals, "bucket"), store(later, "repeats")
 
 
 def _with_bytes(pieces: DataFrame, corpus: DataFrame) -> DataFrame:

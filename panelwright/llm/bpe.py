@@ -8,11 +8,10 @@ The work happens later, in the caller's action, so the session's Arrow batch siz
 from __future__ import annotations
 
 import functools
-import gc
 import json
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -23,16 +22,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StringType, StructField, StructType
 from tokenizers import Tokenizer
 
-from panelwright.llm.arrays import binary_array, flat_bytes, list_array, offsets_of, ranges, spans_within
+from panelwright.llm.arrays import binary_array, flat_bytes, list_array, offsets_of, spans_within
 from panelwright.llm.backtracking import BacktrackingEncoder
 from panelwright.llm.tables import SMALL_ARROW_BATCHES
 from panelwright.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_BLOCK_SIZE = 1 << 20
-_REMEMBERED_WORDS = 150_000
-_MAX_REMEMBERED_LENGTH = 64
+_BLOCK_SIZE = 4 << 20
+_MEMO_BYTES = 32 << 20
+_NEW_STRINGS_AT_ONCE = 10_000
 
 # Byte-level files write visible Latin-1 bytes as themselves, and the other bytes as U+0100 onwards.
 _VISIBLE = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]
@@ -45,6 +44,8 @@ _WORD_END_SHIFT = 0x200
 
 _COLLAPSE_WHITE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 
+_DECODED = StructField("decoded", StringType())
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> Path:
     """A tokenizer file in ``folder``, which defaults to the environment variable ``TOKENIZER_DIR``."""
@@ -55,22 +56,9 @@ def encode(docs: DataFrame, tokenizer_file: str | Path, packed: bool = False) ->
     """Replace ``text`` by ``token_ids``: an array, or if ``packed`` the bytes of little-endian 32-bit integers.
 
     The ids are those of the library without added special tokens, truncation or padding. Special tokens that a text
-    spells out are recognised. A null text has no ids. All rows and other columns stay, but for an earlier ``token_ids``.
+    spells out are recognised. A null text has no ids. All rows stay, and all columns but an earlier ``token_ids``.
     """
-    texts = docs.drop("token_ids").withColumn("text", F.coalesce("text", F.lit("")))
-    result = StructField("token_ids", BinaryType() if packed else ArrayType(IntegerType()))
-
-    def encoder(settings: dict) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
-        encode_texts = _TextEncoder(settings)
-
-        def encode_block(block: pa.RecordBatch) -> pa.RecordBatch:
-            ids, counts = encode_texts(block["text"])
-            column = binary_array(ids, ids.itemsize * offsets_of(counts)) if packed else list_array(ids, counts)
-            return block.append_column("token_ids", column).drop_columns("text")
-
-        return encode_block
-
-    return _map_blocks(texts, "text", tokenizer_file, encoder, [*texts.drop("text").schema, result])
+    return _from_texts(docs, tokenizer_file, packed, decoded=False)
 
 
 def decode(encoded: DataFrame, tokenizer_file: str | Path) -> DataFrame:
@@ -79,35 +67,44 @@ def decode(encoded: DataFrame, tokenizer_file: str | Path) -> DataFrame:
     Unknown and null ids are skipped, and a null list gives an empty text. An earlier ``decoded`` column is replaced.
     """
     rows = encoded.drop("decoded")
+    return _map_blocks(rows, "token_ids", tokenizer_file, [_TextDecoder], [*rows.schema, _DECODED])
+
 
-    def decoder(settings: dict) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
-        decode_ids = _TextDecoder(settings)
-        return lambda block: block.append_column("decoded", decode_ids(*_flat_ids(block["token_ids"])))
+def round_trip(docs: DataFrame, tokenizer_file: str | Path, packed: bool = False) -> DataFrame:
+    """:func:`encode` and then :func:`decode`, with one Python worker per task instead of two."""
+    return _from_texts(docs.drop("decoded"), tokenizer_file, packed, decoded=True)
 
-    return _map_blocks(rows, "token_ids", tokenizer_file, decoder, [*rows.schema, StructField("decoded", StringType())])
+
+def _from_texts(docs: DataFrame, tokenizer_file: str | Path, packed: bool, decoded: bool) -> DataFrame:
+    texts = docs.drop("token_ids").withColumn("text", F.coalesce("text", F.lit("")))
+    steps = [functools.partial(_TextEncoder, packed=packed)]
+    id_type = BinaryType() if packed else ArrayType(IntegerType())
+    fields = [*texts.drop("text").schema, StructField("token_ids", id_type)]
+    if decoded:
+        steps, fields = [*steps, _TextDecoder], [*fields, _DECODED]
+    return _map_blocks(texts, "text", tokenizer_file, steps, fields)
 
 
 def _map_blocks(
-    rows: DataFrame, column: str, tokenizer_file: str | Path, prepare: Callable, fields: list[StructField]
+    rows: DataFrame, column: str, tokenizer_file: str | Path, steps: Sequence[Callable], fields: list[StructField]
 ) -> DataFrame:
-    """Call ``prepare`` once per task with the tokenizer's settings, and what it returns on blocks of bounded size."""
+    """Build the ``steps`` from the tokenizer's settings, and pass blocks with a bounded ``column`` through them."""
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     _check_supported(json.loads(definition))
-    shared = rows.sparkSession.sparkContext.broadcast(definition)
+    shared = rows.sparkSession.sparkContext.broadcast({"definition": definition})
     for name, value in SMALL_ARROW_BATCHES.items():
         rows.sparkSession.conf.set(name, value)
     measure = "list_value_length" if isinstance(rows.schema[column].dataType, ArrayType) else "binary_length"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        work = None
+        # A worker keeps its copy of a broadcast between tasks, and with it the steps and the words they remember.
+        if "steps" not in shared.value:
+            shared.value["steps"] = [build(json.loads(shared.value["definition"])) for build in steps]
         for batch in batches:
-            work = work or prepare(json.loads(shared.value))
             sizes = pc.call_function(measure, [batch[column]]).fill_null(0).to_numpy()
             for start, stop in spans_within(sizes, _BLOCK_SIZE):
-                yield work(batch.slice(start, stop - start))
-        # The worker outlives the task, and the encoder's memory of words is held by a reference cycle.
-        del work
-        gc.collect()
+                yield functools.reduce(lambda block, step: step(block), shared.value["steps"], batch[start:stop])
+            pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, StructType(fields))
 
@@ -132,21 +129,47 @@ def _flat_ids(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data.view("<i4"), offsets // 4
 
 
-def _remembering(function: Callable[[str], bytes]) -> Callable[[str], bytes]:
-    remembered = functools.lru_cache(_REMEMBERED_WORDS)(function)
-    return lambda text: remembered(text) if len(text) <= _MAX_REMEMBERED_LENGTH else function(text)
+class _Memo:
+    """Turns lists of strings into their concatenated bytes, asking ``compute`` only about strings it has not met.
+
+    Strings and bytes are kept in two Arrow arrays, at a tenth of a dictionary's size. When full, it keeps the older
+    half, in which the common strings are.
+    """
+
+    def __init__(self) -> None:
+        self.strings, self.values = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def join(self, lists: pa.ListArray, compute: Callable[[np.ndarray], pa.Array]) -> pa.Array:
+        while self.strings.nbytes + self.values.nbytes > _MEMO_BYTES:
+            self.strings, self.values = (column[: len(column) // 2] for column in (self.strings, self.values))
+        coded = lists.flatten().cast(pa.string()).dictionary_encode()
+        met = pc.index_in(self.strings, coded.dictionary)
+        places = np.full(len(coded.dictionary), -1)
+        places[met.drop_null().to_numpy()] = pc.indices_nonzero(met.is_valid()).to_numpy()
+
+        new = coded.dictionary.filter(places < 0)
+        places[places < 0] = len(self.strings) + np.arange(len(new))
+        portions = (new[at : at + _NEW_STRINGS_AT_ONCE] for at in range(0, len(new), _NEW_STRINGS_AT_ONCE))
+        computed = [compute(portion.to_numpy(zero_copy_only=False)) for portion in portions]
+        self.strings, self.values = pa.concat_arrays([self.strings, new]), pa.concat_arrays([self.values, *computed])
+
+        data, offsets = flat_bytes(self.values.take(places[coded.indices.to_numpy()]))
+        return binary_array(data, offsets[lists.offsets.to_numpy()])
 
 
 class _TextEncoder:
-    """Gives the ids of an array of texts end to end, and how many each text has."""
+    """Replaces a block's ``text`` by its ``token_ids``."""
 
-    def __init__(self, settings: dict):
+    def __init__(self, settings: dict, packed: bool):
+        self.packed = packed
         model = settings["model"]
         front = Tokenizer.from_str(json.dumps(settings | {"model": model | {"vocab": {}, "merges": []}}))
         self.normalize = front.normalizer.normalize_str if settings["normalizer"] else str
         self.split = front.pre_tokenizer.pre_tokenize_str
-        self.special_ids = {token["content"]: token["id"] for token in settings["added_tokens"]}
-        specials = "|".join(map(re.escape, sorted(self.special_ids, key=len, reverse=True)))
+        special_ids = {token["content"]: token["id"] for token in settings["added_tokens"]}
+        specials = "|".join(map(re.escape, sorted(special_ids, key=len, reverse=True)))
+        # A space marks a piece as a special token. The byte-level spelling of other pieces has none.
+        self.special_bytes = {f" {token}": number.to_bytes(4, "little") for token, number in special_ids.items()}
         self.specials = re.compile(f"({specials or '(?!)'})")
         # Words can be encoded one by one only if the tokenizer throws away all white space between them.
         self.by_word = (
@@ -161,31 +184,37 @@ class _TextEncoder:
         merges = [(left, self._fold(right)) for left, right in pairs]
         self.encoder = BacktrackingEncoder([token for token in ids if len(token) == 1], merges)
         self.id_bytes = [ids[token].to_bytes(4, "little") for token in self.encoder.tokens]
-        self.piece_ids, self.chunk_ids = _remembering(self._piece_ids), _remembering(self._chunk_ids)
+        self.known_words, self.known_pieces = _Memo(), _Memo()
 
     def _fold(self, token: str) -> str:
         stem = token.removesuffix(self.suffix)
         return _ending_word(stem) if stem and stem != token else token
 
-    def _piece_ids(self, piece: str) -> bytes:
+    def _pieces(self, text: str) -> list[str]:
+        pieces = []
+        for place, part in enumerate(self.specials.split(text)):
+            pieces += [f" {part}"] if place % 2 else [piece for piece, _ in self.split(self.normalize(part))]
+        return pieces
+
+    def _encode_piece(self, piece: str) -> bytes:
+        if piece in self.special_bytes:
+            return self.special_bytes[piece]
         numbers = self.encoder.encode(_ending_word(piece) if self.suffix else piece)
         return b"".join([self.id_bytes[number] for number in numbers])
 
-    def _chunk_ids(self, chunk: str) -> bytes:
-        encoded = []
-        for part in self.specials.split(chunk):
-            if part in self.special_ids:
-                encoded.append(self.special_ids[part].to_bytes(4, "little"))
-            elif part:
-                encoded += [self.piece_ids(piece) for piece, _ in self.split(self.normalize(part))]
-        return b"".join(encoded)
+    def _encode_texts(self, texts: Sequence[str]) -> pa.Array:
+        pieces = pa.array([*map(self._pieces, texts)], pa.list_(pa.string()))
+        return self.known_pieces.join(pieces, lambda new: pa.array([*map(self._encode_piece, new)], pa.binary()))
 
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        chunks = pc.ascii_split_whitespace(texts) if self.by_word else list_array(texts, np.ones(len(texts), int))
-        coded = chunks.flatten().dictionary_encode()
-        distinct = pa.array(map(self.chunk_ids, coded.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
-        data, offsets = flat_bytes(distinct.take(coded.indices))
-        return data.view("<i4"), np.diff(offsets[chunks.offsets.to_numpy()]) // 4
+    def __call__(self, block: pa.RecordBatch) -> pa.RecordBatch:
+        if self.by_word:
+            encoded = self.known_words.join(pc.ascii_split_whitespace(block["text"]), self._encode_texts)
+        else:
+            encoded = self._encode_texts(block["text"].to_pylist())
+        if not self.packed:
+            ids, offsets = _flat_ids(encoded)
+            encoded = list_array(ids, np.diff(offsets))
+        return block.append_column("token_ids", encoded).drop_columns("text")
 
 
 def _ending_word(symbols: str) -> str:
@@ -193,7 +222,7 @@ def _ending_word(symbols: str) -> str:
 
 
 class _TextDecoder:
-    """Holds the bytes of all tokens in one buffer, with a table of offsets by id, and decodes by gathering from it."""
+    """Adds ``decoded`` to a block, by gathering from one buffer of all tokens' bytes through their offsets by id."""
 
     def __init__(self, settings: dict):
         # Without a decoder, the library writes tokens as the vocabulary does, with spaces between them.
@@ -202,17 +231,17 @@ class _TextDecoder:
         tokens |= {token["id"]: token["content"] for token in settings["added_tokens"]}
         self.unknown = max(tokens) + 1
         spelled = [self._spell(tokens[number]) if number in tokens else b"" for number in range(self.unknown + 1)]
-        self.buffer, self.offsets = flat_bytes(pa.array(spelled))
+        self.table = binary_array(np.frombuffer(b"".join(spelled), np.uint8), offsets_of([*map(len, spelled)]))
 
     def _spell(self, token: str) -> bytes:
         if self.spaced:
             return f" {token}".encode()
         return bytes(map(_BYTE_OF.get, token)) if _BYTE_OF.keys() >= set(token) else token.encode()
 
-    def __call__(self, ids: np.ndarray, row_offsets: np.ndarray) -> pa.Array:
-        ids = np.where((ids >= 0) & (ids < self.unknown), ids, self.unknown)
-        lengths = np.diff(self.offsets)[ids]
-        texts = binary_array(self.buffer[ranges(self.offsets[ids], lengths)], offsets_of(lengths)[row_offsets])
+    def __call__(self, block: pa.RecordBatch) -> pa.RecordBatch:
+        ids, row_offsets = _flat_ids(block["token_ids"])
+        data, offsets = flat_bytes(self.table.take(np.where((ids >= 0) & (ids < self.unknown), ids, self.unknown)))
+        spelled = binary_array(data, offsets[row_offsets])
         if self.spaced:
-            return pc.binary_replace_slice(texts, 0, 1, b"").cast(pa.string())
-        return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
+            return block.append_column("decoded", pc.binary_replace_slice(spelled, 0, 1, b"").cast(pa.string()))
+        return block.append_column("decoded", pa.array([text.decode(errors="replace") for text in spelled.to_pylist()]))

@@ -118,8 +118,7 @@ def page_outcomes(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> DataF
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode each document into BPE token ids and decode them again, reporting a digest of either."""
     tokenizer = bpe.tokenizer_path(TOKENIZER_FILE, tokenizer_dir)
-    encoded = bpe.encode(read_documents(spark, data_dir).select("doc_id", "text"), tokenizer, packed=True)
-    return bpe.decode(encoded, tokenizer).select(
+    return bpe.round_trip(read_documents(spark, data_dir).select("doc_id", "text"), tokenizer, packed=True).select(
         "doc_id",
         F.expr("length(token_ids) DIV 4").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

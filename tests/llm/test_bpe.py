@@ -4,6 +4,7 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -62,6 +63,15 @@ def test_ids_and_decoded_texts_equal_the_librarys(spark, name, packed):
         assert name == TOKENIZERS[0] or row["decoded"] == text
 
 
+def test_a_full_memo_forgets_strings_but_never_confuses_them(monkeypatch):
+    monkeypatch.setattr(bpe, "_MEMO_BYTES", 600)
+    memo = bpe._Memo()
+    for seed in range(30):
+        lists = [prose(seed, 40, vocabulary=200), []]
+        joined = memo.join(pa.array(lists), lambda new: pa.array([word.upper() for word in new], pa.binary()))
+        assert joined.to_pylist() == ["".join(words).upper().encode() for words in lists] and len(memo.strings) < 90
+
+
 def test_decoding_skips_what_is_no_id(spark):
     rows = small_frame(spark, [([None, 64, -1, 10**6, 65],), (None,), ([127],)], "token_ids array<int>").coalesce(1)
     assert [row.decoded for row in bpe.decode(rows, bpe.tokenizer_path(TOKENIZERS[1])).collect()] == ["ab", "", "\ufffd"]

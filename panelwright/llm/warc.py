@@ -14,7 +14,9 @@ _PAGE_ID_FIELD = "Page-ID"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
-def write_archives(pages: DataFrame, path: str, min_shared_bytes: int = 100, written_at: datetime | None = None) -> None:
+def write_archives(
+    pages: DataFrame, path: str, min_shared_bytes: int = 100, written_at: datetime | None = None
+) -> None:
     """Write a record for each row ``(page_id, url, html)`` into the new folder ``path``, one archive per task.
 
     The payload is the html in UTF-8, with null as empty. Among equal payloads of at least ``min_shared_bytes``, the
@@ -76,7 +78,8 @@ def describe_payloads(records: DataFrame) -> DataFrame:
     )
     measured = store(measured, "warc-payloads")
     responses = measured.where(F.col("record_type") == "response")
-    targets = responses.selectExpr("record_id AS response_id", "page_id AS refers_to", "payload_bytes", "payload_digest")
-    revisits = measured.where(F.col("record_type") == "revisit").select("page_id", "record_type", "response_id")
-    described = responses.unionByName(revisits.join(targets.distinct(), "response_id", "left"), allowMissingColumns=True)
-    return described.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    payload = ["payload_bytes", "payload_digest"]
+    targets = responses.selectExpr("record_id AS response_id", "page_id AS refers_to", *payload).distinct()
+    revisits = measured.where(F.col("record_type") == "revisit").drop(*payload).join(targets, "response_id", "left")
+    described = responses.unionByName(revisits, allowMissingColumns=True)
+    return described.select("page_id", *payload, "record_type", "refers_to")

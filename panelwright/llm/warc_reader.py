@@ -43,7 +43,7 @@ def read_archives(spark: SparkSession, path: str, strict: bool = True) -> DataFr
     entangled = broadcast_if_small(entangled, entangled.count())
     parts = records.select("archive", "offset", F.explode(F.sequence("number", "last_number")).alias("number"))
     parts = parts.join(candidates.select(*identity, "number"), ["archive", "number"])
-    parts = parts.join(fragments.join(entangled, identity, "left_semi")[[*identity, "file", "value"]].distinct(), identity)
+    parts = parts.join(fragments.drop("split").join(entangled, identity, "left_semi").distinct(), identity)
     in_order = F.sort_array(F.collect_list(F.struct("number", "value")))["value"]
     pieced = parts.groupBy("file", "offset").agg(F.array_join(in_order, _SEPARATOR).alias("value"))
     return _parse(fragments.join(entangled, identity, "left_anti")[["file", "value"]].union(pieced[["file", "value"]]))

@@ -45,7 +45,8 @@ def awkward_texts() -> list[str | None]:
     parts += ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>"]
     texts = ["".join(draw.choices(parts, k=draw.randrange(30))) for _ in range(300)]
     every_script = "".join(chr(point) for point in range(1, 0x20000, 7) if not 0xD800 <= point < 0xE000)
-    return [*texts, None, "", " ", "ΟΔΟΣ", every_script, "a" * 30_001, "".join(prose(1, 3000)), " ".join(prose(2, 9000))]
+    long = ["a" * 30_001, "".join(prose(1, 3000)), " ".join(prose(2, 9000))]
+    return [*texts, None, "", " ", "ΟΔΟΣ", every_script, *long]
 
 
 @pytest.mark.parametrize(("name", "packed"), [(TOKENIZERS[0], False), (TOKENIZERS[0], True), (TOKENIZERS[1], False)])
@@ -74,4 +75,5 @@ def test_a_full_memo_forgets_strings_but_never_confuses_them(monkeypatch):
 
 def test_decoding_skips_what_is_no_id(spark):
     rows = small_frame(spark, [([None, 64, -1, 10**6, 65],), (None,), ([127],)], "token_ids array<int>").coalesce(1)
-    assert [row.decoded for row in bpe.decode(rows, bpe.tokenizer_path(TOKENIZERS[1])).collect()] == ["ab", "", "\ufffd"]
+    decoded = bpe.decode(rows, bpe.tokenizer_path(TOKENIZERS[1]))
+    assert [row.decoded for row in decoded.collect()] == ["ab", "", "\ufffd"]

@@ -7,7 +7,6 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -33,7 +32,7 @@ def sha256(data: bytes | str) -> str:
 
 
 def leaked(folder: str) -> set[int]:
-    items = [row["text"] for row in records(folder, "benchmark")]
+    items = [row["text"] for row in records(folder, "benchmark") if row["text"]]
     return {doc_id for doc_id, text in texts_in(folder).items() if any(item in text for item in items)}
 
 
@@ -111,7 +110,9 @@ def test_warc_round_trip(run):
 
 @for_runs(jobs.nearest_vectors, on=SAMPLE)
 def test_nearest_vectors(run):
-    vectors = {row["vec_id"]: [math.floor(64 * x) for x in row["embedding"]] for row in records(run.folder, "embeddings")}
+    embeddings = records(run.folder, "embeddings")
+    finite = [row for row in embeddings if np.isfinite(np.array(row["embedding"], float)).all()]
+    vectors = {row["vec_id"]: [math.floor(64 * x) for x in row["embedding"]] for row in finite}
     assert_rows(run.result, plain_top(vectors, [vec_id for vec_id in vectors if vec_id % 20 == 0], 20))
 
 
@@ -146,7 +147,7 @@ def test_each_stage_takes_effect_on_odd_rows_and_keeps_the_columns(spark, tmp_pa
     texts[60] = " ".join(prose(60, 100_000, vocabulary=60))
     rows = [(doc_id, f"ax bx\n{text}") for doc_id, text in texts.items()]
     rows += [rows[3], (61, f"{texts[5]} ax"), (62, "### $$$ " * 30), (63, None), (64, ""), (None, texts[9])]
-    docs = documents(spark, rows).withColumns({"lang": F.lit(None).cast("string"), "source": F.lit("s"), "n_chars": F.lit(0)})
+    docs = documents(spark, rows).selectExpr("*", "string(NULL) AS lang", "'site' AS source", "0 AS n_chars")
 
     survivors = {"quality": [*texts, 3, 61], "line_dedup": [*texts, 3, 61], "near_dedup": texts}
     columns = docs.dtypes

@@ -35,7 +35,8 @@ def plain_classes(texts: dict[int, str | None]) -> dict[int, int]:
     for shingle, doc_ids in holders.items():
         for a, b in itertools.combinations(doc_ids, 2):
             overlaps[a, b] += min(bags[a][shingle], bags[b][shingle])
-    return plain_roots(texts, [(a, b) for (a, b), shared in overlaps.items() if 9 * shared >= 4 * (sizes[a] + sizes[b])])
+    links = [(a, b) for (a, b), shared in overlaps.items() if 9 * shared >= 4 * (sizes[a] + sizes[b])]
+    return plain_roots(texts, links)
 
 
 def edited(words: list[str], seed: int, edits: int) -> list[str]:
@@ -85,9 +86,10 @@ def test_a_signature_does_not_depend_on_the_rest_of_its_batch():
 
 def test_components_of_a_path_a_hub_and_repeated_links(spark):
     path = random.Random(2).sample(range(40), 40)
-    links = [*itertools.pairwise(path), *((500, leaf) for leaf in range(450, 550)), (700, 701), (701, 700), (9000, 9000)]
+    links = [*itertools.pairwise(path), *((500, leaf) for leaf in range(450, 550)), (70, 71), (71, 70), (90, 90)]
     roots = plain_roots({node for link in links for node in link}, links)
-    assert_rows(connect(small_frame(spark, links, "a long, b long")), [pair for pair in roots.items() if pair[0] != pair[1]])
+    expected = [(node, root) for node, root in roots.items() if node != root]
+    assert_rows(connect(small_frame(spark, links, "a long, b long")), expected)
 
 
 def test_classes_equal_those_of_comparing_all_pairs(spark):
@@ -101,9 +103,7 @@ def test_classes_equal_those_of_comparing_all_pairs(spark):
 
 
 def test_no_link_is_lost_when_every_document_falls_into_one_bucket(spark, monkeypatch):
-    sketches = near_dedup._sketches
-    monkeypatch.setattr(
-        near_dedup, "_sketches", lambda *given: sketches(*given).selectExpr("doc_id", "fingerprint", "array(0L) AS bands")
-    )
+    sketches, one_bucket = near_dedup._sketches, ["doc_id", "fingerprint", "array(0L) AS bands"]
+    monkeypatch.setattr(near_dedup, "_sketches", lambda *given: sketches(*given).selectExpr(*one_bucket))
     texts = hard_corpus()
     assert_rows(near_duplicate_classes(documents(spark, texts.items())).drop("keep"), plain_classes(texts).items())

@@ -164,7 +164,7 @@ class TierForest(Forest, TierModel):
         self._require_fit()
         if self.model:
             self.model.write().overwrite().save(f"{path}/trees")
-        facts = {"spec": asdict(self.spec), "settings": asdict(self.settings), "cuts": self.cuts, "rows": self.train_rows}
+        facts = dict(spec=asdict(self.spec), settings=asdict(self.settings), cuts=self.cuts, rows=self.train_rows)
         small_frame(spark, [[json.dumps(facts)]], "value string").write.mode("overwrite").text(f"{path}/description")
 
     @staticmethod

@@ -29,7 +29,7 @@ def stream_table(spark: SparkSession, path: str, schema: str, folder: str, stage
 
     A folder is read where it lies, however many files it has. A table that is rewritten rather than added to must be
     ``staged``: each run delivers the rows that are new to ``folder/landing``, and streams those. That is always so for
-    a bare file, which Spark cannot stream. The first run's choice is recorded in ``folder`` and holds for all later ones.
+    a bare file, which Spark cannot stream. The first run's choice is recorded in ``folder`` and binds later runs.
     """
     source, landing = StorePath(spark, path), f"{folder}/landing"
     in_place, from_landing = (StorePath(spark, f"{folder}/_READS_{where}") for where in ("IN_PLACE", "LANDING"))

@@ -31,7 +31,7 @@ def spark(tmp_path_factory):
 
 def _sample(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytest.ExitCode.USAGE_ERROR)
+        pytest.exit("Set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1.", pytest.ExitCode.USAGE_ERROR)
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 

@@ -92,11 +92,13 @@ def test_the_first_report_of_a_month_stays(spark, folder_of):
         (8, 1, None, 5.0, early),
     ]
     kept = series.keep_first_per_month(spark, folder_of(observations=feed))
-    assert_rows(kept["month_start", "obs_id", "obs_value", "dropped_count"], [(month(0), 5, 1.0, 2), (month(1), 7, 4.0, 0)])
+    expected = [(month(0), 5, 1.0, 2), (month(1), 7, 4.0, 0)]
+    assert_rows(kept.select("month_start", "obs_id", "obs_value", "dropped_count"), expected)
 
 
 def test_head_and_tail_list_a_short_series_once(spark, folder_of):
-    feed = [(at, 1, month(9 - at), 0.0, None) for at in range(6)] + [(at, 2, month(0), 0.0, None) for at in (7, 8, 9, 9)]
+    feed = [(at, 1, month(9 - at), 0.0, None) for at in range(6)]
+    feed += [(at, 2, month(0), 0.0, None) for at in (7, 8, 9, 9)]
     ends = series.series_head_tail(spark, folder_of(observations=feed), count=2)
     expected = [(5, 1, 6), (4, 2, 5), (1, 5, 2), (0, 6, 1), (7, 1, 3), (8, 2, 2), (9, 3, 1)]
     assert_rows(ends.select("obs_id", "from_start", "from_end"), expected)

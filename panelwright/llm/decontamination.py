@@ -35,9 +35,8 @@ OPENING_WORDS = """
 
 _TOKEN = r"[0-9]++(?:[.,][0-9]++)*+|\p{L}[\p{L}\p{M}]*+|[$€£¥%]"
 
-# The most bytes of benchmark windows that are sent to every executor.
-_MAX_BROADCAST_BYTES = 64 << 20
-_BYTES_PER_TOKEN = 48
+# The most window hashes, of 8 bytes each, that are sent to every executor. That is over a hundred thousand items.
+_MAX_BROADCAST_KEYS = 10_000_000
 
 
 def find_contamination(
@@ -108,21 +107,22 @@ def _windows(rows: DataFrame, size: int) -> DataFrame:
 
 
 def _benchmark_windows(benchmark: DataFrame, size: int) -> DataFrame:
-    """The windows of each item as written and in lower case, where it has no names. Broadcast if their bytes allow."""
+    """The windows of each item as written and in lower case, where it has no names."""
     readings = benchmark.select("item_id", F.explode(F.array("text", F.lower("text"))).alias("text")).distinct()
     windows = _windows(readings.withColumn("reading", F.xxhash64("text")), size)
     renamed = {"position": "item_position", "length": "item_length", "values": "item_values"}
-    windows = store(windows.withColumnsRenamed(renamed), "benchmark-windows")
-    row_bytes = 2 * F.octet_length(F.concat_ws("", "item_id", "item_values")) + size * _BYTES_PER_TOKEN
-    return F.broadcast(windows) if (windows.agg(F.sum(row_bytes)).first()[0] or 0) <= _MAX_BROADCAST_BYTES else windows
+    return store(windows.withColumnsRenamed(renamed), "benchmark-windows")
 
 
 def _alignments(texts: DataFrame, benchmark: DataFrame, size: int) -> DataFrame:
     """One row per document, item and shift, with the ``tokens`` that matched: at most as many as the item has.
 
-    ``verbatim_tokens`` counts those that lie in a window without any changed slot.
+    ``verbatim_tokens`` counts those that lie in a window without any changed slot. The hashes alone are joined first,
+    so only the few windows that match are ever spelled out and shuffled.
     """
-    hits = _windows(texts, size).drop("kinds").join(_benchmark_windows(benchmark, size), "key")
+    items = _benchmark_windows(benchmark, size)
+    keys = F.broadcast(items[["key"]]) if items.count() <= _MAX_BROADCAST_KEYS else items[["key"]]
+    hits = _windows(texts, size).drop("kinds").join(keys, "key", "left_semi").join(items, "key")
     places = F.sequence("item_position", F.col("item_position") + size - 1)
     token_type = "array<struct<place: int, kind: string, original: string, found: string>>"
     tokens = F.arrays_zip(places, "kinds", "item_values", "values").cast(token_type)

@@ -13,6 +13,7 @@ from panelwright.llm.near_dedup import near_duplicate_classes
 from panelwright.llm.quality import classify_quality
 from panelwright.llm.secret_scan import BASE_RULES, find_secrets
 from panelwright.llm.substring_dedup import remove_repeats
+from panelwright.llm.tables import lookup_table
 from panelwright.llm.url_filter import ALLOW, BLOCK, UrlRule, filter_urls
 from panelwright.llm.warc import describe_payloads, write_archives
 from panelwright.llm.warc_reader import read_archives
@@ -105,14 +106,15 @@ def page_outcomes(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> DataF
     """
 
     def wording(text: Column) -> Column:
-        letters = F.regexp_replace(text, r"[\s\p{Punct}]+", "")
-        return F.md5(F.nullif(letters, F.lit(""))).alias("wording")
+        return F.md5(F.regexp_replace(F.coalesce(text, F.lit("")), r"[\s\p{Punct}]+", "")).alias("wording")
 
     article = F.substring_index(F.substring_index("html", "</article>", 1), "</h1>", -1)
     articles = pages.select("url", wording(F.regexp_replace(article, r"<[^<>]*>|&#?\w+;", "")))
     verdicts = labels.select("doc_id", F.greatest(F.col("quality") == 0, F.col("toxic") == 1).alias("is_bad"))
-    labelled = docs.select("doc_id", wording(F.col("text"))).join(verdicts, "doc_id")
-    return articles.join(labelled.groupBy("wording").agg(F.max("is_bad").alias("is_bad")), "wording").drop("wording")
+    worded = docs.where(F.col("text").rlike(r"[^\s\p{Punct}]"))
+    labelled = worded.select("doc_id", wording(F.col("text"))).join(verdicts, "doc_id")
+    by_wording = lookup_table(labelled.groupBy("wording").agg(F.max("is_bad").alias("is_bad")), "labelled-wordings")
+    return articles.join(by_wording, "wording").drop("wording")
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

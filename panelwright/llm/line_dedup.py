@@ -30,33 +30,29 @@ def remove_boilerplate(
 
     Only hashes are counted, with map-side sums, and pages are never gathered by site, so a site may be of any size.
     """
-    site_key = F.xxhash64(as_column(site))
-    pages = docs.select(
-        F.struct("*").alias("row"), site_key.alias("site"), F.xxhash64("doc_id", site_key, "text").alias("page")
-    )
+    site_key, page = F.xxhash64(as_column(site)), ["number", "content"]
+    pages = docs.select(F.struct("*"), site_key, F.xxhash64("doc_id"), F.xxhash64(site_key, "text"))
+    pages = pages.toDF("row", "site", *page)
     lines = F.split(F.col("row.text"), "\n")
-    distinct_lines = F.array_distinct(F.array_compact(F.transform(lines, _line_key)))
-    occurrences = pages.select("site", "page", F.explode(distinct_lines).alias("line"))
+    keys = F.transform(lines, _line_key)
 
     totals = lookup_table(pages.groupBy("site").agg(F.count("*").alias("total")), "site-pages")
-    frequent = occurrences.groupBy("site", "line").count().where(F.col("count") >= min_pages)
-    boilerplate = frequent.join(totals, "site").where(F.col("count") / F.col("total") > max_ratio)
+    counts = pages.select("site", F.explode(F.array_distinct(keys)).alias("line")).groupBy("site", "line").count()
+    frequent = counts.where(F.col("count") >= min_pages).join(totals, "site")
+    boilerplate = frequent.where(F.col("count") / F.col("total") > max_ratio).select("site", "line")
     unwanted = (
-        occurrences.join(lookup_table(boilerplate.select("site", "line"), "boilerplate"), ["site", "line"], "left_semi")
-        .groupBy("site", "page")
-        .agg(F.collect_set("line").alias("unwanted"))
+        pages.select("site", *page, F.posexplode(keys).alias("place", "line"))
+        .join(lookup_table(boilerplate, "boilerplate"), ["site", "line"], "left_semi")
+        .groupBy(*page)
+        .agg(F.collect_set("place").alias("unwanted"))
     )
 
-    def wanted(line: Column) -> Column:
-        return ~F.coalesce(F.array_contains("unwanted", _line_key(line)), F.lit(False))
-
     def clean(all_lines: Column) -> Column:
-        kept = F.when(F.col("unwanted").isNull(), all_lines).otherwise(F.filter(all_lines, wanted))
+        places = F.array_except(F.sequence(F.lit(0), F.array_size(all_lines) - 1), "unwanted")
+        kept = F.coalesce(F.transform(places, lambda place: F.get(all_lines, place)), all_lines)
         return F.struct(kept.alias("kept"), F.array_size(all_lines).alias("count"))
 
-    cleaned = pages.join(unwanted.hint("shuffle_hash"), ["site", "page"], "left").select(
-        "row", let(lines, clean).alias("lines")
-    )
+    cleaned = pages.join(unwanted.hint("shuffle_hash"), page, "left").select("row", let(lines, clean).alias("lines"))
     row = F.col("row").withField("text", F.array_join("lines.kept", "\n"))
     if with_counts:
         dropped = F.col("lines.count") - F.array_size("lines.kept")

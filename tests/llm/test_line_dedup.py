@@ -20,6 +20,8 @@ CASES = [
     (9, "c", "", ""),
     (10, "c", "twice", ""),
     (10, "c", "twice", ""),
+    (11, "d", LONG, ""),
+    (12, "d", f"{LONG}\nown", "own"),
 ]
 
 
@@ -27,7 +29,7 @@ def test_lines_go_by_their_share_of_their_own_site(spark):
     docs = with_clashing_columns(small_frame(spark, CASES, "doc_id long, source string, text string, n_lines string"))
     cleaned = remove_boilerplate(docs, max_ratio=0.5, min_pages=2)
     assert cleaned.columns == [*docs.columns, "n_dropped"]
-    dropped = [1, 2, 1, 0, 0, 1, 1, 0, 0, 1, 1]
+    dropped = [1, 2, 1, 0, 0, 1, 1, 0, 0, 1, 1, 50_000, 50_000]
     expected = [
         (doc_id, site, after, 0 if before is None else before.count("\n") + 1, *["extra"] * len(CLASHING_NAMES), count)
         for (doc_id, site, before, after), count in zip(CASES, dropped, strict=True)

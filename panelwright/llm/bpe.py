@@ -29,8 +29,8 @@ from panelwright.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_BLOCK_SIZE = 4 << 20
-_MEMO_BYTES = 32 << 20
+_BLOCK_SIZE = 2 << 20
+_MEMO_BYTES = 16 << 20
 _NEW_STRINGS_AT_ONCE = 10_000
 
 # Byte-level files write visible Latin-1 bytes as themselves, and the other bytes as U+0100 onwards.
@@ -132,8 +132,8 @@ def _flat_ids(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 class _Memo:
     """Turns lists of strings into their concatenated bytes, asking ``compute`` only about strings it has not met.
 
-    Strings and bytes are kept in two Arrow arrays, at a tenth of a dictionary's size. When full, it keeps the older
-    half, in which the common strings are.
+    Strings and bytes are kept in two Arrow arrays, at a fraction of a dictionary's size. When full, it keeps the
+    older half, in which the common strings are.
     """
 
     def __init__(self) -> None:

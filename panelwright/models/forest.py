@@ -32,6 +32,9 @@ _ROWS_PER_PARTITION = 200_000
 # Every partition sends statistics for every node, so a deep forest is slowed by partitions that hold few rows.
 _MIN_PARTITIONS, _MIN_ROWS_PER_PARTITION = 8, 10_000
 
+# Memory for a task's node statistics. Less of it means more passes, which cost little when there are few partitions.
+_STATISTICS_MB_PER_PARTITION, _MAX_STATISTICS_MB = 12, 256
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -89,6 +92,7 @@ class Forest(Model):
                 labelCol="_label",
                 seed=self.spec.seed,
                 cacheNodeIds=True,
+                maxMemoryInMB=min(_STATISTICS_MB_PER_PARTITION * self._partitions(), _MAX_STATISTICS_MB),
                 **self.settings.spark_params(),
             )
             if "class_weight" in train.columns:
@@ -110,17 +114,19 @@ class Forest(Model):
     def _label(self) -> Column:
         """What to learn, as the numeric column ``_label``."""
 
+    def _partitions(self) -> int:
+        few = min(_MIN_PARTITIONS, math.ceil(self.train_rows / _MIN_ROWS_PER_PARTITION))
+        return max(few, math.ceil(self.train_rows / _ROWS_PER_PARTITION))
+
     def _arranged(self, train: DataFrame) -> DataFrame:
         """Lay the rows out in a way that depends only on their content.
 
         Spark ML draws its bootstrap samples by partition and position, so this is what makes a seed repeatable on any
         cluster.
         """
-        few = min(_MIN_PARTITIONS, math.ceil(self.train_rows / _MIN_ROWS_PER_PARTITION))
-        partitions = max(few, math.ceil(self.train_rows / _ROWS_PER_PARTITION))
         identity = [name for name in (*self.spec.ids, "sample_no") if name in train.columns]
         order = [self._label(), *map(as_column, [*self.spec.features, *identity])]
-        return train.repartition(partitions, *identity).sortWithinPartitions(order)
+        return train.repartition(self._partitions(), *identity).sortWithinPartitions(order)
 
     def _with_vector(self, rows: DataFrame) -> DataFrame:
         values = F.array(*[as_column(name).cast("double") for name in self.spec.features])

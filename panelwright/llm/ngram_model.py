@@ -59,6 +59,11 @@ class Vocabulary:
         """An n-gram without its newest word."""
         return F.shiftleft(ngram.bitwiseAND(self.mask(self.order) - self.mask(1)), self.bits)
 
+    def last_pair(self, ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of each n-gram's second newest word and of its newest."""
+        pair = ngrams >> self.bits * (self.order - 2)
+        return pair & ((1 << self.bits) - 1), pair >> self.bits
+
     def ngrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The longest n-gram at each position, and its text's index. ``order - 1`` boundaries open and close a text."""
         words, counts = split_words(texts)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelwright.llm.arrays import bounded, groups, mix, pack, runs, unpack
-from panelwright.llm.ngram_model import BLOCK_BYTES, WEIGHT_UNIT, NgramModel, Vocabulary
+from panelwright.llm.ngram_model import BLOCK_BYTES, BOUNDARY, FIRST_WORD, WEIGHT_UNIT, NgramModel, Vocabulary
 from panelwright.llm.tables import identified_texts, store
 from panelwright.operators.partitioning import partition_for_compute
 from panelwright.session import ship_with_tasks
@@ -31,17 +31,27 @@ _PACKS = "shard long, copy long, ngrams binary, values binary, doc_ids binary"
 _PACK_TYPES = pa.schema(
     {"shard": pa.int64(), "copy": pa.int64(), "ngrams": pa.binary(), "values": pa.binary(), "doc_ids": pa.binary()}
 )
-_SUBTOTALS = "bucket long, doc_ids binary, weights binary, tokens binary"
+_SUBTOTALS = "bucket long, doc_ids binary, weights binary, tokens binary, echoes binary"
 _SUBTOTAL_TYPES = pa.schema(
-    {"bucket": pa.int64(), "doc_ids": pa.binary(), "weights": pa.binary(), "tokens": pa.binary()}
+    {"bucket": pa.int64(), "doc_ids": pa.binary(), "weights": pa.binary(), "tokens": pa.binary(), "echoes": pa.binary()}
 )
+_TOTALS = "doc_id long, weight long, tokens long, echoes long"
 _WEIGHTS_PER_BLOCK = 1 << 20
 
+# Any text may say a word twice now and then, which must not condemn a short one.
+FREE_ECHOES = 2
+
+# The most nats per token that are reported, so that a perplexity and its multiples stay finite.
+MAX_NATS = 100.0
+
 
 def perplexities(
     docs: DataFrame, model: NgramModel, shard_size: int = 500_000, task_requests: int = 4_000_000, passes: int = 3
 ) -> DataFrame:
-    """``doc_id`` and ``perplexity``, once for each id with at least one word. Rows that share an id are pooled.
+    """``doc_id``, ``perplexity`` and ``adjusted_perplexity`` for each id with a word. Rows that share an id are pooled.
+
+    A model finds "of of of of" about as likely as prose. In the adjusted perplexity, a known word that merely echoes
+    the one before it therefore pays its cost but does not count towards the length, beyond the first ``FREE_ECHOES``.
 
     A task holds about ``shard_size`` n-grams and answers about ``task_requests``. The shards are visited in ``passes``
     scans of the corpus, each needing that fraction of the shuffle space. None of the three changes the result.
@@ -65,12 +75,17 @@ def perplexities(
         weights = model.weights.mapInArrow(lambda batches: shards.pack_weights(batches, copies), _PACKS)
         tasks = partition_for_compute(requests.union(weights), "shard", "copy").groupBy("shard", "copy")
         subtotals = tasks.applyInArrow(lambda packs: shards.join(packs, buckets), _SUBTOTALS)
-        totals = subtotals.groupBy("bucket").applyInArrow(_add_subtotals, "doc_id long, weight long, tokens long")
+        totals = subtotals.groupBy("bucket").applyInArrow(_add_subtotals, _TOTALS)
         return store(totals, "log-probabilities")
 
     turns = max(1, min(passes, len(loads)))
     totals = functools.reduce(DataFrame.union, [visit(sorted(loads)[turn::turns]) for turn in range(turns)])
-    return totals.groupBy("doc_id").agg(F.exp(-WEIGHT_UNIT * F.sum("weight") / F.sum("tokens")).alias("perplexity"))
+    nats, tokens = -WEIGHT_UNIT * F.sum("weight"), F.sum("tokens")
+    informative = tokens - F.greatest(F.sum("echoes"), F.lit(0))
+    return totals.groupBy("doc_id").agg(
+        F.exp(nats / tokens).alias("perplexity"),
+        F.exp(F.least(nats / informative, F.lit(MAX_NATS))).alias("adjusted_perplexity"),
+    )
 
 
 @dataclass(frozen=True)
@@ -136,7 +151,8 @@ class _Shards:
                 wanted = ngrams & vocabulary.mask(length)
                 nearest = np.searchsorted(known, wanted, "right") - 1
                 found += np.where(known[nearest] == wanted, weights[nearest], 0)
-            return unpack(request["doc_ids"]), np.bincount(asker, found).astype(np.int64), np.bincount(asker)
+            echoes = np.bincount(asker, _excess_echoes(*vocabulary.last_pair(ngrams))).astype(np.int64)
+            return unpack(request["doc_ids"]), np.bincount(asker, found).astype(np.int64), np.bincount(asker), echoes
 
         answers = [answer(row) for row in rows if row["doc_ids"] is not None]
         if not answers:
@@ -147,9 +163,16 @@ class _Shards:
         return pa.table(_batch(subtotals, _SUBTOTAL_TYPES))
 
 
+def _excess_echoes(previous: np.ndarray, newest: np.ndarray) -> np.ndarray:
+    """1 where a known word is repeated. The end of a text takes off the free ones, so a repeated row has its own."""
+    is_echo = (newest == previous) & (newest >= FIRST_WORD)
+    ends_text = (newest == BOUNDARY) & (previous != BOUNDARY)
+    return is_echo - FREE_ECHOES * ends_text
+
+
 def _add_subtotals(subtotals: pa.Table) -> pa.Table:
     parts = [tuple(map(unpack, row.values())) for row in subtotals.drop_columns("bucket").to_pylist()]
-    return pa.table(_sum_by_key(parts), ["doc_id", "weight", "tokens"])
+    return pa.table(_sum_by_key(parts), ["doc_id", "weight", "tokens", "echoes"])
 
 
 def _sum_by_key(parts: list[tuple[np.ndarray, ...]]) -> list[np.ndarray]:

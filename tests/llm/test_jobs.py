@@ -44,7 +44,7 @@ def library_tokenizer() -> Tokenizer:
 def test_clean_documents_are_kept_and_most_junk_is_not(run):
     judged = run.frame.merge(pd.DataFrame(records(run.folder, "labels")))
     kept = judged.groupby("quality")["keep"].mean()
-    assert kept[1] > 0.98 and kept[0] < 0.4 and len(run.result) == len(texts_in(run.folder))
+    assert kept[1] > 0.98 and kept[0] < 0.15 and len(run.result) == len(texts_in(run.folder))
 
 
 @for_runs(jobs.near_duplicates, on=SAMPLE)

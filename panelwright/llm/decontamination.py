@@ -1,8 +1,9 @@
 """Finding benchmark items in documents, also with other numbers, names or units. Only built-in Spark functions run.
 
-"Ann walks 3 miles" and "Bob walks 12 km" have the same *template*, ``<name> walks <number> <unit>``. Windows of the
-templates are hash-joined. The windows that match at one shift between a document and an item form an *alignment*, and
-its slots are then checked: a re-parameterised question replaces a value by the same new value everywhere.
+"Ann walks 3 miles" and "Bob O'Neil walks twenty-five km" have the same *template*, ``<name> walks <number> <unit>``.
+Windows of the templates are hash-joined. The windows that match at one shift between a document and an item form an
+*alignment*, and its slots are then checked: a re-parameterised question replaces a value by the same new value
+everywhere.
 """
 
 from __future__ import annotations
@@ -33,7 +34,15 @@ OPENING_WORDS = """
     suppose that the their then there they this to we what when where which who why with you
 """.split()
 
-_TOKEN = r"[0-9]++(?:[.,][0-9]++)*+|\p{L}[\p{L}\p{M}]*+|[$€£¥%]"
+# A number or name of several words is one token, so that replacing it does not shift the rest of a question.
+_WORD, _WORD_END = r"\p{L}[\p{L}\p{M}]*+", r"(?![\p{L}\p{M}])"
+_CAPITALISED = r"(?:\p{Lu}['’])?(?=\p{Lu}\p{Ll})" + _WORD
+_NAME_WORD = rf"(?=\p{{Lu}})(?!(?i:{'|'.join(OPENING_WORDS)}){_WORD_END}){_CAPITALISED}"
+_NUMBER_WORD = f"(?i:{'|'.join(NUMBER_WORDS)}){_WORD_END}"
+_WHOLE_NAME = f"{_NAME_WORD}(?:[ -]{_NAME_WORD}){{0,3}}+"
+_WHOLE_NUMBER = f"(?:[0-9]++(?:[.,/:][0-9]++)*+|{_NUMBER_WORD})(?:[ -]{_NUMBER_WORD}){{0,5}}+"
+_TOKEN = rf"(?![\s.,])(?:{_WHOLE_NUMBER}|{_WHOLE_NAME}|{_WORD}|[$€£¥%])"
+_SEPARATOR = r"(?!(?<=[0-9])[.,/:][0-9])[^\p{L}\p{M}0-9$€£¥%]++"
 
 # The most window hashes, of 8 bytes each, that are sent to every executor. That is over a hundred thousand items.
 _MAX_BROADCAST_KEYS = 10_000_000
@@ -69,13 +78,17 @@ def find_contamination(
     )
 
 
+def _tokens(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+
+
 def _is_slot(kind: Column) -> Column:
     return kind.startswith("<")
 
 
 def _kind(token: Column, value: Column) -> Column:
     """A token's placeholder, or its lower-case ``value`` if it is no slot."""
-    is_name = (token != value) & token.rlike(r"^\p{Lu}\p{Ll}") & ~value.isin(OPENING_WORDS)
+    is_name = (token != value) & token.rlike(f"^{_CAPITALISED}") & ~value.isin(OPENING_WORDS)
     return (
         F.when(F.ascii(value).between(ord("0"), ord("9")) | value.isin(NUMBER_WORDS), NUMBER)
         .when(value.isin(UNIT_WORDS), UNIT)
@@ -90,7 +103,7 @@ def _windows(rows: DataFrame, size: int) -> DataFrame:
     A window that is nearly all slots would match any table of numbers, so its key is made of its values.
     """
     carried = rows.drop("text").columns
-    rows = rows.select(*carried, F.regexp_extract_all("text", F.lit(_TOKEN), 0).alias("tokens"))
+    rows = rows.select(*carried, _tokens(F.col("text")).alias("tokens"))
     rows = rows.withColumn("values", F.transform("tokens", F.lower))
     rows = rows.withColumn("kinds", F.zip_with("tokens", "values", _kind))
     length = F.size("kinds")
@@ -107,9 +120,16 @@ def _windows(rows: DataFrame, size: int) -> DataFrame:
 
 
 def _benchmark_windows(benchmark: DataFrame, size: int) -> DataFrame:
-    """The windows of each item as written and in lower case, where it has no names."""
-    readings = benchmark.select("item_id", F.explode(F.array("text", F.lower("text"))).alias("text")).distinct()
-    windows = _windows(readings.withColumn("reading", F.xxhash64("text")), size)
+    """The windows of each item in several readings.
+
+    It has no names in lower case. And punctuation decides which words form one slot, so it is also read with all its
+    words side by side, and with all of them apart.
+    """
+    separated = [F.regexp_replace("text", _SEPARATOR, separator) for separator in (" ", ", ")]
+    readings = benchmark.select("item_id", F.explode(F.array("text", *separated)).alias("text"))
+    readings = readings.select("item_id", F.explode(F.array("text", F.lower("text"))).alias("text"))
+    readings = readings.withColumn("reading", F.xxhash64(_tokens(F.col("text")))).dropDuplicates(["item_id", "reading"])
+    windows = _windows(readings, size)
     renamed = {"position": "item_position", "length": "item_length", "values": "item_values"}
     return store(windows.withColumnsRenamed(renamed), "benchmark-windows")
 

@@ -8,8 +8,9 @@ WALK = "{} walks {} {} to school and {} walks {} {}. How much farther does {} wa
 ORIGINAL = WALK.format("Ann", 3, "miles", "Bob", 5, "miles", "Bob", "Ann")
 SHORT = "name the longest river that flows through three capitals"
 NUMBERS = " ".join(map(str, range(10, 30)))
+CITIES = "Which lies farther north of the equator: Oslo, Riga, New York or the old port of Le Havre?"
 
-ITEMS = [(1, ORIGINAL), (1, ORIGINAL), (2, SHORT), (3, NUMBERS), (4, None), (5, "too short"), (6, SHORT)]
+ITEMS = [(1, ORIGINAL), (1, ORIGINAL), (2, SHORT), (3, NUMBERS), (4, None), (5, "too short"), (6, SHORT), (7, CITIES)]
 
 CASES = [
     (f"Homework:\n{ORIGINAL} Answer below.", [1]),
@@ -20,8 +21,14 @@ CASES = [
     (" ".join(ORIGINAL.split()[:13]), [1]),
     (" ".join([*prose(0, 100_000), ORIGINAL, SHORT]), [1, 2, 6]),
     (NUMBERS, [3]),
+    # Slots of several words, and punctuation that joins or parts them.
+    (WALK.format("Mary Jane Lee", "twenty-five", "km", "Li O'Neil", "1/2", "km", "Li O'Neil", "Mary Jane Lee"), [1]),
+    ("Suppose " + WALK.format("Jean-Luc", "two hundred", "m", "Li", "1.5 thousand", "m", "Li", "Jean-Luc"), [1]),
+    (CITIES.replace(",", ""), [7]),
+    (CITIES.replace(" ", "\n"), [7]),
     # The same template, but the slots do not correspond.
     (WALK.format("Zoë", 12, "km", "Li", 7, "km", "Max", "Eve"), []),
+    (WALK.format("Mary Lee", 12, "km", "Li", 7, "km", "Li", "Mary Fox"), []),
     (WALK.format("Li", 12, "km", "Li", 7, "km", "Li", "Li"), []),
     (WALK.format("Zoë", 12, "km", "Li", 7, "hours", "Li", "Zoë"), []),
     (" ".join(ORIGINAL.split()[:12]), []),

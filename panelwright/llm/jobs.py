@@ -17,12 +17,15 @@ from panelwright.llm.tables import lookup_table
 from panelwright.llm.url_filter import ALLOW, BLOCK, UrlRule, filter_urls
 from panelwright.llm.warc import describe_payloads, write_archives
 from panelwright.llm.warc_reader import read_archives
-from panelwright.operators.partitioning import spread
 from panelwright.session import fresh_path
-from panelwright.sources.tables import read_table
+from panelwright.sources.files import StorePath
+from panelwright.sources.tables import read_table, table_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
+# Spark does not cut a file into splits smaller than this.
+_SMALLEST_SPLIT_BYTES = 4 << 20
+
 URL_RULES = (
     UrlRule(ALLOW, "com", "/"),
     UrlRule(BLOCK, "example.com", "/en/"),
@@ -33,8 +36,12 @@ URL_RULES = (
 
 
 def read_documents(spark: SparkSession, tables: str) -> DataFrame:
-    """The documents, in enough partitions to keep every core busy."""
-    return spread(read_table(spark, tables, "documents"), "doc_id")
+    """The documents, in enough partitions to keep every core busy. Only a table of fewer splits is shuffled for it."""
+    docs, cores = read_table(spark, tables, "documents"), spark.sparkContext.defaultParallelism
+    size = StorePath(spark, table_path(tables, "documents")).size()
+    if size >= cores * _SMALLEST_SPLIT_BYTES or len(docs.inputFiles()) >= cores:
+        return docs
+    return docs.repartition(cores, "doc_id")
 
 
 def trusted_documents(spark: SparkSession, tables: str) -> DataFrame:

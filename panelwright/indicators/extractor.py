@@ -31,6 +31,10 @@ class Extractor(ABC):
         """Which data rows hold the indicator, in terms of the layout's label columns."""
         return F.lit(True)
 
+    def row_labels(self) -> Sequence[str] | None:
+        """Texts of which every wanted row holds at least one, or None if any row may be wanted."""
+        return None
+
     @abstractmethod
     def series(self, sheets: DataFrame) -> DataFrame:
         """The indicator's rows, each with its origin."""
@@ -71,16 +75,26 @@ def _sheets_of(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     return read_sheets(spread(own_files, "file_id"), layouts)
 
 
+def _promising_lines(extractor: Extractor) -> Column:
+    """The lines of a sheet's ``body`` that mention one of the extractor's labels, however their cells are quoted."""
+    if extractor.row_labels() is None:
+        return F.col("body")
+    labels = F.lit([label.replace('"', "") for label in extractor.row_labels()]).cast("array<string>")
+    return F.filter("body", lambda line: F.exists(labels, lambda label: F.replace(line, F.lit('"')).contains(label)))
+
+
 def parse_once(files: DataFrame, extractors: Sequence[Extractor]) -> list[DataFrame]:
     """Each extractor's sheets, from a single scan of the downloads, kept for any number of reads.
 
     Datasets are mixed within the table's files, so a filter on one still reads them all. Several datasets are
-    therefore parsed together and stored apart.
+    therefore parsed together and stored apart. Lines that cannot be wanted are dropped before they are split or
+    stored, so ``row_no`` counts the others.
     """
     layouts = [extractor.layout for extractor in extractors]
     if len({layout.dataset for layout in layouts}) < len(layouts):
         raise ValueError("Extractors that are parsed together must read different datasets.")
-    sheets = _sheets_of(files, layouts)
+    bodies = [F.when(F.col("dataset") == each.layout.dataset, _promising_lines(each)) for each in extractors]
+    sheets = _sheets_of(files, layouts).withColumn("body", F.coalesce(*bodies))
     if len(layouts) == 1:
         return [materialize(sheets)]
     path = fresh_path(files.sparkSession, "sheets")

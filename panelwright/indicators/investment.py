@@ -5,6 +5,7 @@ The default labels are those of the Korean statistics portals; each docstring gi
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -33,6 +34,9 @@ class CapitalFormation(Extractor):
     def wanted(self) -> Column:
         return cleaned("account") == self.account
 
+    def row_labels(self) -> Sequence[str]:
+        return [self.account]
+
     def series(self, sheets: DataFrame) -> DataFrame:
         cells = value_cells(self.wanted_rows(sheets), stat_year=_header_year())
         return cells.select(*ORIGIN, "stat_year", to_number("cell").alias("gfcf_real"))
@@ -48,6 +52,9 @@ class ExchangeRate(Extractor):
     def wanted(self) -> Column:
         return trimmed("currency") == self.currency
 
+    def row_labels(self) -> Sequence[str]:
+        return [self.currency]
+
     def series(self, sheets: DataFrame) -> DataFrame:
         cells = value_cells(self.wanted_rows(sheets), stat_year=_header_year(), exchange_rate=to_number("cell"))
         return cells.select(*ORIGIN, "stat_year", "exchange_rate")
@@ -64,6 +71,9 @@ class LoanRate(Extractor):
     def wanted(self) -> Column:
         return trimmed("account") == self.account
 
+    def row_labels(self) -> Sequence[str]:
+        return [self.account]
+
     def series(self, sheets: DataFrame) -> DataFrame:
         cells = value_cells(self.wanted_rows(sheets), month_start=parse_month("header"), loan_rate=to_number("cell"))
         return cells.select(*self.origin, "month_start", "loan_rate")
@@ -81,6 +91,9 @@ class TradeAmounts(Extractor):
     def wanted(self) -> Column:
         return trimmed("industry1") == self.industry
 
+    def row_labels(self) -> Sequence[str]:
+        return [self.industry]
+
     def series(self, sheets: DataFrame) -> DataFrame:
         kind = map_code("measure", {self.import_header: "ict_import", self.export_header: "ict_export"})
         cells = value_cells(self.wanted_rows(sheets), stat_year=_header_year(), kind=kind, amount=to_number("cell"))
@@ -102,6 +115,9 @@ class SectorOutput(Extractor):
     def wanted(self) -> Column:
         return F.col("account").isin(*self.accounts)
 
+    def row_labels(self) -> Sequence[str]:
+        return self.accounts
+
     def series(self, sheets: DataFrame) -> DataFrame:
         return self.dated(self.long_form(self.wanted_rows(sheets)))
 
@@ -134,6 +150,9 @@ class EquipmentIndices(Extractor):
     def wanted(self) -> Column:
         return self._domain().isNotNull()
 
+    def row_labels(self) -> Sequence[str]:
+        return self.level4_domains + self.level5_domains
+
     def series(self, sheets: DataFrame) -> DataFrame:
         rows = self.wanted_rows(sheets).withColumn("domain_name", self._domain())
         return value_cells(rows, month_start=parse_month("header"), index_value=to_number("cell")).select(
@@ -160,6 +179,9 @@ class SoftwareSpending(Extractor):
     def wanted(self) -> Column:
         return F.col("expense2") == self.expense
 
+    def row_labels(self) -> Sequence[str]:
+        return [self.expense]
+
     def series(self, sheets: DataFrame) -> DataFrame:
         return self.numbers_only(self.long_form(sheets))
 

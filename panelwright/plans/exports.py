@@ -144,7 +144,7 @@ def power_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def sector_gdp(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarterly ICT output, with a snapshot of each stage (``loaded``, ``filtered``, ``long_form``) for inspection."""
     sector = investment.SectorOutput()
-    [sheets] = parse_once(read_table(spark, data_dir, "export_files"), [sector])
+    sheets = materialize(sector.sheets(read_table(spark, data_dir, "export_files")))
     with JobOutput(spark, "sector_gdp", out_dir) as output:
         rows = data_rows(sheets, sector.layout.labels)
         loaded = output.snapshot("loaded", rows.select(*ORIGIN, "row_no", "account", "columns", "cells"), "parquet")

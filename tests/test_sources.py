@@ -7,7 +7,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from panelwright.indicators.investment import LoanRate
+from panelwright.indicators.extractor import parse_once
+from panelwright.indicators.investment import CapitalFormation, LoanRate
 from panelwright.plans.feature_tables import project_features
 from panelwright.session import materialize, shared_folder, small_frame
 from panelwright.sources.csv_files import read_csv, read_panel_csv, write_csv
@@ -19,7 +20,7 @@ from panelwright.sources.stored_table import StoredTable
 from panelwright.sources.tables import read_table
 from tests import plain_exports
 from tests.odd_tables import SCHEMAS
-from tests.support import assert_rows, month
+from tests.support import EXPORT_FILES, assert_rows, export_file, month
 
 
 def all_texts(alphabet: str, longest: int) -> list[str]:
@@ -33,6 +34,15 @@ def test_cells_are_split_as_the_csv_module_splits_them(spark):
     assert [row[0] for row in found] == [next(csv.reader([line])) for line in lines]
 
 
+def test_only_lines_that_mention_a_label_are_stored_however_it_is_quoted(spark):
+    lines = ["계정항목별,2019", "farming,1", '"soft"ware,2', '" so""ftware",3', "other software,4", "mining,5"]
+    files = small_frame(spark, [export_file(1, "capital", "\n".join(lines))], EXPORT_FILES)
+    extractor = CapitalFormation(account="software")
+    [sheets] = parse_once(files, [extractor])
+    assert sheets.first()["body"] == lines[2:5]
+    assert_rows(extractor.series(sheets), [(1, 1, 2019, 2.0), (1, 1, 2019, 3.0)])
+
+
 def test_every_two_byte_file_gets_the_charset_that_python_finds(spark):
     files = spark.range(0x8000, 0x10000).withColumn("file_bytes", F.unhex(F.hex("id")))
     found = with_lines(files).select("id", "charset")

@@ -57,17 +57,20 @@ def nearest_neighbours(
     slack: float = 0.0,
     cell_rows: int = CELL_ROWS,
     limit_visits: bool = True,
+    wanted: Column | None = None,
 ) -> DataFrame:
     """Pair each row with the ``count`` nearest other rows of its class, or with all others if there are fewer.
 
     Gives ``label``, the ``ids``, the neighbour's ids, their Euclidean ``distance`` and ``neighbour_rank`` from 1, by
-    distance and then ids. Features must be finite, and ids unique and not null.
+    distance and then ids. Features must be finite, and ids unique and not null. ``wanted``, a condition on the label
+    and ids, chooses the rows to find neighbours for; any row can still be one.
 
     Without ``limit_visits``, no neighbour is more than ``1 + slack`` times as far as the true neighbour of its rank
     (Arya et al., 1998), but the work can grow with the square of the rows.
     """
     points = rows.select(label, *ids, F.array(*map(as_column, features)).cast("array<double>").alias("_point"))
-    return _Search(list(ids), label, len(features), count, slack, cell_rows, limit_visits).run(points)
+    wanted = F.lit(True) if wanted is None else wanted
+    return _Search(list(ids), label, len(features), count, slack, cell_rows, limit_visits, wanted).run(points)
 
 
 def nearest_points(
@@ -155,6 +158,7 @@ class _Search:
     slack: float
     cell_rows: int
     limit_visits: bool
+    wanted: Column
 
     def run(self, points: DataFrame) -> DataFrame:
         site = [self.label, "_point"]
@@ -174,7 +178,7 @@ class _Search:
         cells = 1.5 * (largest_class or 0) / self.cell_rows
         pairs = self._search(members.drop("_tiebreak"), levels, math.ceil(_VISITS_FACTOR * cells**_VISITS_POWER))
         if (most_copies or 0) > self.count + 1:
-            pairs = pairs.unionByName(self._pairs_of_surplus_copies(points, copies))
+            pairs = pairs.unionByName(self._pairs_of_surplus_copies(points.where(self.wanted), copies))
         return pairs
 
     @property
@@ -231,13 +235,13 @@ class _Search:
         if levels:
             pairs = materialize(pairs)
             pairs = pairs.unionByName(self._search_other_cells(pairs, levels, visits), allowMissingColumns=True)
-        nearest_first = ["distance", *neighbour_names(ids)]
-        return first_per_group(pairs.drop("_point", "_cell"), ids, nearest_first, count, rank="neighbour_rank")
+        pairs = pairs.where(self.wanted).drop("_point", "_cell")
+        return first_per_group(pairs, ids, ["distance", *neighbour_names(ids)], count, rank="neighbour_rank")
 
     def _search_other_cells(self, home_pairs: DataFrame, levels: Sequence[DataFrame], visits: int) -> DataFrame:
         ids, count, member = self.ids, self.count, [*self._cell, *self.ids, "_point"]
         farthest = home_pairs.where(F.col("_point").isNotNull()).withColumnRenamed("distance", "_farthest")
-        visitors = farthest.withColumnRenamed("_cell", "_home").withColumns(
+        visitors = farthest.where(self.wanted).withColumnRenamed("_cell", "_home").withColumns(
             {
                 "_radius": F.col("_farthest") / (1 + self.slack),
                 "_cell": F.lit(1).cast("long"),

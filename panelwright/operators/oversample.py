@@ -20,6 +20,9 @@ from panelwright.session import materialize
 # Models have many features, which makes an exact search visit many cells. Near neighbours serve as well here.
 BALANCING_SLACK = 1.0
 
+# Base rows are drawn by a hash, so their number varies. This many spare ones ensure that no class is left short.
+_SPARE_BASES = 100
+
 # A pair that has to give more synthetic rows than this spreads them over several tasks.
 _ROWS_PER_PAIR_AND_TASK = 10_000
 
@@ -36,24 +39,26 @@ def synthetic_rows(
     """As many new rows for each class as it lacks to match the largest, numbered by ``sample_no`` from 1.
 
     Each lies a random ``gap`` of the way from a base row, whose ``ids`` it carries, to one of that row's nearest
-    neighbours in its class; a lone row is its own neighbour. Pairs of base and neighbour are shuffled and dealt in
-    turn, so none is used twice before all have been. ``slack`` loosens the neighbour search, which is otherwise exact.
-    ``train`` is read several times.
+    neighbours in its class; a lone row is its own neighbour. About as many bases are drawn as a class lacks rows, and
+    only their neighbours are searched for. Pairs of base and neighbour are shuffled and dealt in turn, so none is used
+    twice before all have been. ``slack`` loosens the neighbour search. ``train`` is read several times.
     """
     counts = label_counts(train, label)
     lacking = {name: max(counts.values()) - count for name, count in counts.items() if count < max(counts.values())}
-    pair_counts = {name: max(counts[name] * min(neighbours, counts[name] - 1), 1) for name in lacking}
-    lack, pair_count = (map_code(label, by_class).cast("long") for by_class in (lacking, pair_counts))
+    base_shares = {name: (lacking[name] + _SPARE_BASES) / counts[name] for name in lacking}
+    is_base = uniform(ids, "synthetic bases", seed) < map_code(label, base_shares)
     others = neighbour_names(ids)
 
     smaller = train.where(F.col(label).isin(list(lacking)))
     lone = smaller.where(F.col(label).isin([name for name in lacking if counts[name] == 1]))
     pairs = materialize(
-        nearest_neighbours(smaller, ids, features, label, neighbours, slack)
+        nearest_neighbours(smaller, ids, features, label, neighbours, slack, wanted=is_base)
         .drop("neighbour_rank")
         .union(lone.select(label, *ids, *ids, F.lit(0.0)))
         .withColumn("_draw", random_long([*ids, *others], "synthetic pairs", seed))
     )
+    pair_counts = label_counts(pairs, label)
+    lack, pair_count = (map_code(label, by_class).cast("long") for by_class in (lacking, pair_counts))
     shuffled = Timeline([label], ["_draw", *ids, *others]).split_sized(
         pairs, sum(pair_counts.values()), max(pair_counts.values(), default=0)
     )

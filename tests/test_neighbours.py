@@ -41,6 +41,14 @@ def test_search_is_exact_for_any_cell_size(spark, cell_rows):
     assert (pairs["id"] != pairs["neighbour_id"]).all() and not pairs.duplicated(["id", "neighbour_id"]).any()
 
 
+def test_chosen_rows_find_their_neighbours_among_all_rows(spark):
+    points = np.r_[np.random.default_rng(9).normal(size=(600, 3)), np.zeros((60, 3))]
+    rows, chosen = labelled(spark, {"S": points}), F.col("id") % 7 == 0
+    pairs = nearest_neighbours(rows, ["id"], FEATURES, "tier", cell_rows=100, limit_visits=False, wanted=chosen)
+    found = pairs.toPandas().sort_values(["id", "neighbour_rank"])
+    assert np.allclose(found["distance"], sorted_distances(points)[::7, :5].ravel())
+
+
 def test_slack_keeps_its_bound_and_most_true_neighbours(spark):
     points = np.random.default_rng(7).normal(size=(2000, 3))
     pairs = nearest_neighbours(labelled(spark, {"S": points}), ["id"], FEATURES, "tier", slack=1.0, cell_rows=100)

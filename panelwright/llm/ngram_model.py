@@ -1,6 +1,6 @@
 """An interpolated modified Kneser-Ney language model (Chen and Goodman, 1998), estimated with joins of count tables.
 
-An n-gram is one integer: its word numbers side by side, the newest in the highest bits, zeros for absent older words.
+An n-gram is its word numbers, newest first, with zeros for absent older words: columns in a table, rows in an array.
 The model is a table of weights chosen so that a text's log probability is the plain sum of the weights of all its
 n-grams, of every order, that the table holds. Scoring is therefore an inner join and a sum, with no back-off logic:
 
@@ -11,13 +11,13 @@ n-grams, of every order, that the table holds. Scoring is therefore an inner joi
 from __future__ import annotations
 
 import functools
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,8 +33,9 @@ BOUNDARY, UNKNOWN, FIRST_WORD = 1, 2, 3
 WEIGHT_UNIT = 2.0**-16
 
 BLOCK_BYTES = 4 << 20
-MAX_VOCABULARY = 1_000_000
-_MAX_WORD_BYTES = 64
+
+# The large tables, of three words or more, are joined in this many slices, one after another, to save shuffle space.
+_JOIN_SLICES = 3
 
 # The discounts for counts of 1, 2 and 3 or more where the training text is too small to estimate them.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -42,138 +43,145 @@ _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The known words, and how texts become n-grams of them."""
+    """How texts become n-grams. ``words`` holds the sorted 64-bit hashes of the known words, and their numbers."""
 
-    words: pa.Array
+    words: Broadcast
     order: int
 
     @property
-    def bits(self) -> int:
-        return (len(self.words) + UNKNOWN).bit_length()
-
-    def mask(self, length: int) -> int:
-        """The bits of an n-gram's newest ``length`` words."""
-        return (1 << self.bits * self.order) - (1 << self.bits * (self.order - length))
-
-    def context(self, ngram: Column) -> Column:
-        """An n-gram without its newest word."""
-        return F.shiftleft(ngram.bitwiseAND(self.mask(self.order) - self.mask(1)), self.bits)
-
-    def last_pair(self, ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers of each n-gram's second newest word and of its newest."""
-        pair = ngrams >> self.bits * (self.order - 2)
-        return pair & ((1 << self.bits) - 1), pair >> self.bits
+    def columns(self) -> list[str]:
+        """The columns of an n-gram's words, newest first."""
+        return [f"word_{age}" for age in range(self.order)]
+
+    def numbers(self, words: pa.Array) -> np.ndarray:
+        """Each word's number, or ``UNKNOWN``."""
+        (known, numbers), encoded = self.words.value, words.dictionary_encode()
+        hashes = _hashes(encoded.dictionary)
+        found, ascending = np.full(len(hashes), UNKNOWN), np.argsort(hashes)
+        if len(known):
+            nearest = np.searchsorted(known, hashes[ascending], "right") - 1
+            found[ascending] = np.where(known[nearest] == hashes[ascending], numbers[nearest], UNKNOWN)
+        return found[encoded.indices.to_numpy()]
 
     def ngrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The longest n-gram at each position, and its text's index. ``order - 1`` boundaries open and close a text."""
         words, counts = split_words(texts)
         padding = self.order - 1
         lengths = np.where(counts > 0, counts + padding, 0)
-        stream = np.full(padding + lengths.sum(), BOUNDARY, np.int64)
-        numbers = pc.index_in(words, self.words.cast(words.type)).fill_null(UNKNOWN - FIRST_WORD).to_numpy()
-        stream[ranges(padding + offsets_of(lengths)[:-1], counts)] = numbers + FIRST_WORD
-        ngrams = sum(stream[age : len(stream) - padding + age] << self.bits * age for age in range(self.order))
+        stream = np.full(padding + lengths.sum(), BOUNDARY, np.int32)
+        stream[ranges(padding + offsets_of(lengths)[:-1], counts)] = self.numbers(words)
+        ngrams = np.stack([stream[padding - age : len(stream) - age] for age in range(self.order)])
         return ngrams, np.repeat(np.arange(len(texts)), lengths)
 
 
 @dataclass(frozen=True)
 class NgramModel:
-    """``word_weights`` by word number, and the table ``(ngram, weight)`` for longer n-grams, which may repeat one."""
+    """``word_weights`` by word number, and a table of longer n-grams with their ``weight``, which may repeat one."""
 
     vocabulary: Vocabulary
     word_weights: np.ndarray
     weights: DataFrame
 
 
-def train_model(texts: DataFrame, order: int = 3, vocabulary_size: int = 65_000) -> NgramModel:
+def train_model(texts: DataFrame, order: int = 3) -> NgramModel:
     """Estimate a model from the whole ``text`` of every row. Words are what stands between white space.
 
-    The vocabulary is the at most ``vocabulary_size`` commonest words that occur twice. All others are one unknown word,
-    whose probability is shared among as many as training saw. Only the vocabulary is collected; the n-gram tables are
-    unpruned and stay distributed. Null and empty texts add nothing, and without any text the model is uniform.
+    The vocabulary is every word that occurs twice. Those seen once stand in for the unknown word, whose probability is
+    shared among as many as there are. Only a hash, a number and a weight for each known word are collected; the n-gram
+    tables are unpruned and stay distributed. Null and empty texts add nothing; without any text the model is uniform.
     """
-    if order < 2 or vocabulary_size > MAX_VOCABULARY or order * (vocabulary_size + UNKNOWN).bit_length() > 63:
-        raise ValueError(f"Need an order of 2 or more, at most {MAX_VOCABULARY} words, and n-grams within 63 bits.")
-    spark = texts.sparkSession
+    if order < 2:
+        raise ValueError("Need an order of 2 or more.")
     texts = texts.select(F.coalesce("text", F.lit("")).alias("text"))
-    words, unknown_words = _commonest_words(texts, vocabulary_size)
-    vocabulary = Vocabulary(words, order)
-    counts = _adjusted_counts(texts, vocabulary)
+    words, unknown_words = _repeated_words(texts)
+    vocabulary = Vocabulary(texts.sparkSession.sparkContext.broadcast(words), order)
+    counts, columns = _adjusted_counts(texts, vocabulary), vocabulary.columns
     discounts = _discounts(counts)
-    newest_shift = vocabulary.bits * (order - 1)
 
-    word_p = _word_probabilities(_by_word(counts[1], vocabulary), discounts[1])
-    shorter = pa.table({"suffix": np.arange(len(word_p)) << newest_shift, "shorter_p": word_p})
-    shorter = F.broadcast(spark.createDataFrame(shorter))
+    def discount_of(length: int) -> Column:
+        return F.element_at(F.lit(list(discounts[length])), F.least("count", F.lit(3)).cast("int"))
+
+    def padded(table: DataFrame, words: list[str], weight: Column) -> DataFrame:
+        return table.select(*words, *[F.lit(0)] * (order - len(words)), weight).toDF(*columns, "weight")
+
+    word_counts = _by_word(counts[1], vocabulary)
+    word_p = _word_probabilities(word_counts, discounts[1])
+    # No word has the number 0, so its probability is the uniform part alone.
+    shorter_p = (F.col("count") - discount_of(1)) / max(int(word_counts.sum()), 1) + float(word_p[0])
+    shorter = counts[1].select(columns[0], shorter_p.alias("shorter_p"))
     weights = []
     for length in range(2, order + 1):
-        discount = F.element_at(F.lit(list(discounts[length])), F.least("count", F.lit(3)).cast("int"))
-        ngrams = counts[length].withColumn("context", vocabulary.context(F.col("ngram")))
-        contexts = ngrams.groupBy("context").agg(F.sum("count").alias("total"), F.sum(discount).alias("freed"))
-        contexts = store(contexts, "ngram-contexts", "context").withColumn("backoff", F.col("freed") / F.col("total"))
+        discount, ngram, context = discount_of(length), columns[:length], columns[1:length]
+        contexts = counts[length].groupBy(context).agg(F.sum("count").alias("total"), F.sum(discount).alias("freed"))
+        contexts = store(contexts, "ngram-contexts", context).withColumn("backoff", F.col("freed") / F.col("total"))
 
         # p = backoff * (own + shorter_p). Single precision is far finer than a weight's unit.
         own = ((F.col("count") - discount) / F.col("freed")).cast("float").alias("own")
-        ngrams = counts[length].join(contexts, vocabulary.context(F.col("ngram")) == F.col("context"))
-        ngrams = ngrams.select("ngram", own, F.col("backoff").cast("float"))
-        ngrams = ngrams.join(shorter, F.col("ngram").bitwiseAND(vocabulary.mask(length - 1)) == F.col("suffix"))
         for_next_order = [F.expr("float(backoff * (own + shorter_p)) AS p")] if length < order else []
-        ngrams = ngrams.select("ngram", _weight(F.log1p(F.col("own") / F.col("shorter_p"))), *for_next_order)
-        ngrams = store(ngrams, "ngram-weights", "ngram")
+        slices, parts = _JOIN_SLICES if length > 2 else 1, []
+        for number in range(slices):
+            chosen = F.pmod(F.xxhash64(*context), F.lit(slices)) == number
+            part = counts[length].where(chosen).join(contexts.where(chosen), context)
+            part = part.select(*ngram, own, F.col("backoff").cast("float")).join(shorter, ngram[:-1])
+            part = part.select(*ngram, _weight(F.log1p(F.col("own") / F.col("shorter_p"))), *for_next_order)
+            parts.append(store(part, "ngram-weights", ngram))
+        ngrams = functools.reduce(DataFrame.union, parts)
         if for_next_order:
-            shorter = ngrams.select(F.col("ngram").alias("suffix"), F.col("p").alias("shorter_p"))
-        backoffs = contexts.select(F.col("context").alias("ngram"), _weight(F.log("backoff")))
-        weights += [backoffs, ngrams.select("ngram", "weight")]
+            shorter = ngrams.select(*ngram, F.col("p").alias("shorter_p"))
+        weights += [padded(contexts, context, _weight(F.log("backoff"))), padded(ngrams, ngram, F.col("weight"))]
 
     word_p[UNKNOWN] /= max(unknown_words, 1)
-    word_weights = np.rint(np.log(word_p) / WEIGHT_UNIT).astype(np.int64) + _by_word(weights[0], vocabulary)
-    return NgramModel(vocabulary, word_weights, functools.reduce(DataFrame.union, weights[1:]))
+    word_weights = np.rint(np.log(word_p) / WEIGHT_UNIT) + _by_word(weights[0].select(columns[0], "weight"), vocabulary)
+    return NgramModel(vocabulary, word_weights.astype(np.int32), functools.reduce(DataFrame.union, weights[1:]))
 
 
 def _weight(nats: Column) -> Column:
     return F.rint(nats / WEIGHT_UNIT).cast("int").alias("weight")
 
 
+def _hashes(words: pa.Array) -> np.ndarray:
+    spellings = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(words)).view(np.int64)
+
+
 def _by_word(unigrams: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """A table of one-word n-grams and integers, which the vocabulary bounds, as an array by word number."""
-    ngrams, numbers = (column.to_numpy() for column in unigrams.toArrow().columns)
-    values = np.zeros(len(vocabulary.words) + FIRST_WORD, np.int64)
-    values[ngrams >> vocabulary.bits * (vocabulary.order - 1)] = numbers
+    """A table of word numbers and integers, as an array by word number."""
+    words, numbers = (column.to_numpy() for column in unigrams.toArrow().columns)
+    values = np.zeros(len(vocabulary.words.value[0]) + FIRST_WORD, np.int64)
+    values[words] = numbers
     return values
 
 
-def _commonest_words(texts: DataFrame, limit: int) -> tuple[pa.Array, int]:
-    """The words above the lowest count that keeps them within ``limit``, commonest first, and how many are left out."""
+def _repeated_words(texts: DataFrame) -> tuple[tuple[np.ndarray, np.ndarray], int]:
+    """The sorted hashes of the words that occur twice with their numbers, and how many words occur once.
+
+    Common words get the small numbers, which compress best.
+    """
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in bounded(batches, "text", BLOCK_BYTES):
-            yield pa.record_batch(split_words(block["text"])[0].value_counts().flatten(), ["word", "count"])
+            words, counts = split_words(block["text"])[0].value_counts().flatten()
+            yield pa.record_batch([_hashes(words), counts], ["word", "count"])
 
-    counts = texts.mapInArrow(count_words, "word string, count long").groupBy("word").agg(F.sum("count").alias("count"))
-    counts = store(counts, "word-counts")
-    eligible = counts.where((F.col("count") > 1) & (F.octet_length("word") <= _MAX_WORD_BYTES))
-    frequencies = eligible.groupBy("count").agg(F.count("*").alias("words")).orderBy(F.desc("count")).head(limit)
-    fitting = np.searchsorted(np.cumsum([row["words"] for row in frequencies]), limit, "right")
-    known = eligible.where(F.col("count") >= (frequencies[fitting - 1]["count"] if fitting else math.inf)).toArrow()
-    words = known.sort_by([("count", "descending"), ("word", "ascending")])["word"].combine_chunks()
-    return words, counts.count() - len(words)
+    counts = texts.mapInArrow(count_words, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
+    counts = store(counts, "word-counts", "word")
+    known = counts.where(F.col("count") > 1).toArrow().sort_by("word")
+    numbers = np.empty(len(known), np.int32)
+    numbers[np.argsort(-known["count"].to_numpy(), kind="stable")] = FIRST_WORD + np.arange(len(known))
+    return (known["word"].to_numpy(), numbers), counts.count() - len(known)
 
 
 def _adjusted_counts(texts: DataFrame, vocabulary: Vocabulary) -> dict[int, DataFrame]:
     """By length: occurrences of the longest n-grams, and for shorter ones the number of distinct words before them."""
-    shared = texts.sparkSession.sparkContext.broadcast(vocabulary.words)
-    order = vocabulary.order
+    order, columns = vocabulary.order, vocabulary.columns
 
-    def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def list_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in bounded(batches, "text", BLOCK_BYTES):
-            ngrams, _ = Vocabulary(shared.value, order).ngrams(block["text"])
-            yield pa.record_batch(list(np.unique(ngrams, return_counts=True)), ["ngram", "count"])
-
-    partial = texts.mapInArrow(count_ngrams, "ngram long, count long")
-    counts = {order: store(partial.groupBy("ngram").agg(F.sum("count").alias("count")), "ngram-counts", "ngram")}
-    for length in range(order - 1, 0, -1):
-        suffix = F.col("ngram").bitwiseAND(vocabulary.mask(length)).alias("ngram")
-        counts[length] = store(counts[length + 1].groupBy(suffix).count(), "ngram-counts", "ngram")
+            yield pa.record_batch(list(vocabulary.ngrams(block["text"])[0]), columns)
+
+    longer, counts = texts.mapInArrow(list_ngrams, ", ".join(f"{name} int" for name in columns)), {}
+    for length in range(order, 0, -1):
+        longer = counts[length] = store(longer.groupBy(columns[:length]).count(), "ngram-counts", columns[:length])
     return counts
 
 

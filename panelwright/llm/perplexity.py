@@ -60,8 +60,7 @@ def perplexities(
     context = docs.sparkSession.sparkContext
     shards = _Shards(
         max(1, math.ceil(model.weights.count() / shard_size)),
-        model.vocabulary.order,
-        context.broadcast(model.vocabulary.words),
+        model.vocabulary,
         context.broadcast(model.word_weights),
     )
     counted = texts.mapInArrow(shards.count_requests, "shard long, requests long")
@@ -93,16 +92,11 @@ class _Shards:
     """The steps of the join that run inside tasks."""
 
     count: int
-    order: int
-    words: Broadcast
+    vocabulary: Vocabulary
     word_weights: Broadcast
 
-    @property
-    def vocabulary(self) -> Vocabulary:
-        return Vocabulary(self.words.value, self.order)
-
     def shard_of(self, ngrams: np.ndarray) -> np.ndarray:
-        return (mix(ngrams & self.vocabulary.mask(2)) % self.count).astype(np.int64)
+        return (mix(_paired(ngrams[0], ngrams[1])) % self.count).astype(np.int64)
 
     def count_requests(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         requests = np.zeros(self.count, np.int64)
@@ -111,12 +105,12 @@ class _Shards:
         yield pa.record_batch([np.flatnonzero(requests), requests[requests > 0]], ["shard", "requests"])
 
     def deal(self, ngrams: np.ndarray, copies: np.ndarray) -> Iterator[tuple[int, bytes, np.ndarray]]:
-        """For each shard that has copies: its n-grams, sorted and packed as differences, and where they stood."""
+        """For each shard that has copies: its n-grams, sorted by their newest words and packed, and where they stood."""
         shard = self.shard_of(ngrams)
         wanted = np.flatnonzero(copies[shard])
-        wanted = wanted[np.argsort(ngrams[wanted])]
+        wanted = wanted[np.argsort(_paired(*ngrams[:2, wanted]))]
         for number, members in groups(shard[wanted]):
-            yield number, pack(np.diff(ngrams[wanted[members]], prepend=0)), wanted[members]
+            yield number, _pack_ngrams(ngrams[:, wanted[members]]), wanted[members]
 
     def pack_requests(self, batches: Iterator[pa.RecordBatch], copies: np.ndarray) -> Iterator[pa.RecordBatch]:
         # A repeated task must ask the same copies again, in whatever order it then reads its rows.
@@ -132,26 +126,26 @@ class _Shards:
     def pack_weights(self, batches: Iterator[pa.RecordBatch], copies: np.ndarray) -> Iterator[pa.RecordBatch]:
         for block in _gathered(batches, _WEIGHTS_PER_BLOCK):
             weights = block["weight"].to_numpy()
-            for shard, packed, positions in self.deal(block["ngram"].to_numpy(), copies):
+            ngrams = np.stack([block[name].to_numpy() for name in self.vocabulary.columns])
+            for shard, packed, positions in self.deal(ngrams, copies):
                 values = pack(weights[positions])
                 for copy in range(copies[shard]):
                     yield _batch([(shard, copy, packed, values, None)], _PACK_TYPES)
 
     def join(self, packs: pa.Table, buckets: int) -> pa.Table:
         """Look the requests up in one shard. Gives each document's subtotal, dealt into buckets by its id."""
-        vocabulary, rows = self.vocabulary, packs.to_pylist()
-        stored = [(unpack(row["ngrams"]).cumsum(), unpack(row["values"])) for row in rows if row["doc_ids"] is None]
-        # No n-gram is 0, so this entry matches nothing and gives every search a place to land.
-        known, weights = _sum_by_key([*stored, (np.zeros(1, np.int64), np.zeros(1, np.int64))])
+        order, rows = self.vocabulary.order, packs.to_pylist()
+        levels = _trie([row for row in rows if row["doc_ids"] is None], order)
 
         def answer(request: dict) -> tuple[np.ndarray, ...]:
-            ngrams, asker = unpack(request["ngrams"]).cumsum(), unpack(request["values"])
-            found = self.word_weights.value[ngrams >> vocabulary.bits * (self.order - 1)]
-            for length in range(2, self.order + 1):
-                wanted = ngrams & vocabulary.mask(length)
+            ngrams, asker = _unpack_ngrams(request["ngrams"], order), unpack(request["values"])
+            node, found = ngrams[0], self.word_weights.value[ngrams[0]].astype(np.int64)
+            for words, (known, weights) in zip(ngrams[1:], levels, strict=True):
+                wanted = _paired(node, words)
                 nearest = np.searchsorted(known, wanted, "right") - 1
-                found += np.where(known[nearest] == wanted, weights[nearest], 0)
-            echoes = np.bincount(asker, _excess_echoes(*vocabulary.last_pair(ngrams))).astype(np.int64)
+                node = np.where(known[nearest] == wanted, nearest, 0)
+                found += weights[node]
+            echoes = np.bincount(asker, _excess_echoes(ngrams[1], ngrams[0])).astype(np.int64)
             return unpack(request["doc_ids"]), np.bincount(asker, found).astype(np.int64), np.bincount(asker), echoes
 
         answers = [answer(row) for row in rows if row["doc_ids"] is not None]
@@ -163,6 +157,37 @@ class _Shards:
         return pa.table(_batch(subtotals, _SUBTOTAL_TYPES))
 
 
+def _paired(high: np.ndarray, low: np.ndarray) -> np.ndarray:
+    return high.astype(np.int64) << 32 | low
+
+
+def _pack_ngrams(ngrams: np.ndarray) -> bytes:
+    """Pack n-grams that are sorted by their newest two words. Those two are stored as differences."""
+    steps = np.diff(ngrams[:2], prepend=0)
+    return pack(np.concatenate([steps[0], np.where(steps[0], ngrams[1], steps[1]), *ngrams[2:]]))
+
+
+def _unpack_ngrams(packed: bytes, order: int) -> np.ndarray:
+    """The inverse of :func:`_pack_ngrams`."""
+    ngrams = unpack(packed).reshape(order, -1)
+    newest, second = ngrams[:2].cumsum(axis=1)
+    starts, lengths = runs(newest)
+    ngrams[:2] = newest, second - np.repeat(second[starts] - ngrams[1, starts], lengths)
+    return ngrams
+
+
+def _trie(packs: list[dict], order: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each length from 2: sorted keys and their weights. A key pairs a place one level up with an older word."""
+    # No word is 0, so this entry matches nothing and gives every search a place to land.
+    ngrams = np.hstack([np.zeros((order, 1), np.int64), *(_unpack_ngrams(row["ngrams"], order) for row in packs)])
+    weights = np.concatenate([[0], *(unpack(row["values"]) for row in packs)])
+    node, lengths, levels = ngrams[0], np.count_nonzero(ngrams, axis=0), []
+    for length, words in enumerate(ngrams[1:], 2):
+        keys, node = np.unique(_paired(node, words), return_inverse=True)
+        levels.append((keys, np.bincount(node, weights * (lengths == length)).astype(np.int64)))
+    return levels
+
+
 def _excess_echoes(previous: np.ndarray, newest: np.ndarray) -> np.ndarray:
     """1 where a known word is repeated. The end of a text takes off the free ones, so a repeated row has its own."""
     is_echo = (newest == previous) & (newest >= FIRST_WORD)

@@ -28,11 +28,11 @@ def identified_texts(docs: DataFrame) -> DataFrame:
     return texts_of(docs).where(F.col("doc_id").isNotNull())
 
 
-def store(rows: DataFrame, name: str, sorted_by: str | None = None) -> DataFrame:
+def store(rows: DataFrame, name: str, sorted_by: str | list[str] | None = None) -> DataFrame:
     """Compute ``rows`` once into a compressed table in the shared folder, where it outlives any executor.
 
     The shuffle files behind it are freed at once, so a job's scratch space is that of its largest step. Each file may
-    be ``sorted_by`` an integer column, which is then stored as differences.
+    be ``sorted_by`` integer columns, which are then stored as differences.
     """
     spark = rows.sparkSession
     path = fresh_path(spark, name)

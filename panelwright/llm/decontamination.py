@@ -3,7 +3,7 @@
 "Ann walks 3 miles" and "Bob O'Neil walks twenty-five km" have the same *template*, ``<name> walks <number> <unit>``.
 Windows of the templates are hash-joined. The windows that match at one shift between a document and an item form an
 *alignment*, and its slots are then checked: a re-parameterised question replaces a value by the same new value
-everywhere.
+everywhere. Where an alignment breaks off, it is followed past a few inserted, deleted or replaced tokens.
 """
 
 from __future__ import annotations
@@ -47,25 +47,37 @@ _SEPARATOR = r"(?!(?<=[0-9])[.,/:][0-9])[^\p{L}\p{M}0-9$€£¥%]++"
 # The most window hashes, of 8 bytes each, that are sent to every executor. That is over a hundred thousand items.
 _MAX_BROADCAST_KEYS = 10_000_000
 
+_MATCHED_TOKENS = "array<struct<place: int, kind: string, original: string, found: string>>"
+
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window: int = 8, min_tokens: int = 13, min_literals: int = 6
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = 8,
+    min_tokens: int = 13,
+    min_literals: int = 6,
+    max_gap: int = 3,
 ) -> DataFrame:
-    """``doc_id``, ``contaminated``, the sorted ``item_ids`` found and the longest match's ``matched_tokens``, per row.
+    """``doc_id``, ``contaminated``, the sorted ``item_ids`` found and the most ``matched_tokens`` at a shift, per row.
 
     ``benchmark`` has ``item_id`` and ``text``. An item is found where one alignment matches ``min_tokens`` tokens, or
     all of a shorter item: either word for word, or with consistent slots and ``min_literals`` tokens that are no slots.
-    Punctuation and white space do not matter, nor does writing a passage all in lower or upper case. Null texts, and
-    texts and items of fewer than ``window`` tokens, match nothing, as do rows without a ``doc_id``. Repeated rows get
-    equal results. An item without an id is found, but not listed.
+    The tokens that match again beyond a gap of up to ``max_gap``, on either side, count too. An item of fewer than
+    ``window`` tokens must stand in one piece. Punctuation and white space do not matter, nor does writing a passage all
+    in lower or upper case. Texts and items without tokens match nothing, as do rows without a ``doc_id``. Repeated rows
+    get equal results. An item without an id is found, but not listed.
     """
-    matches = _alignments(identified_texts(docs), benchmark, window)
-    tokens, needed = F.col("tokens"), F.least("item_length", F.lit(min_tokens))
-    slots = F.filter(tokens, lambda token: _is_slot(token["kind"]))
-    verbatim = F.col("verbatim_tokens") >= needed
-    reworded = (F.size(tokens) >= needed) & (F.size(tokens) - F.size(slots) >= min_literals) & _consistent(slots)
+    matches = _alignments(identified_texts(docs), benchmark, window, min_tokens, max_gap)
+    needed = F.least("item_length", F.lit(min_tokens))
+
+    def reworded(tokens: Column) -> Column:
+        slots = F.filter(tokens, lambda token: _is_slot(token["kind"]))
+        places, slot_places = (F.size(F.array_distinct(part["place"])) for part in (tokens, slots))
+        return (places >= needed) & (places - slot_places >= min_literals) & _consistent(slots)
+
+    tokens, verbatim = F.col("tokens"), F.col("verbatim_tokens") >= needed
     found = (
-        matches.where(verbatim | reworded)
+        matches.where(verbatim | reworded(tokens) | reworded(F.concat(tokens, "resumed")))
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.max(F.size(tokens)).alias("matched_tokens"))
     )
@@ -97,63 +109,115 @@ def _kind(token: Column, value: Column) -> Column:
     )
 
 
-def _windows(rows: DataFrame, size: int) -> DataFrame:
+def _windows(rows: DataFrame, sizes: Column, longest: int, reach: int) -> DataFrame:
     """In place of ``text``: each window's ``position``, hash ``key``, ``kinds`` and ``values``, and the text's length.
 
-    A window that is nearly all slots would match any table of numbers, so its key is made of its values.
+    ``sizes`` is an array of window sizes up to ``longest``, and may depend on the ``length``. ``before`` and ``after``
+    hold up to ``reach`` tokens beside the window, nearest first. A window that is nearly all slots would match any
+    table of numbers, so its key is made of its values.
     """
     carried = rows.drop("text").columns
     rows = rows.select(*carried, _tokens(F.col("text")).alias("tokens"))
     rows = rows.withColumn("values", F.transform("tokens", F.lower))
     rows = rows.withColumn("kinds", F.zip_with("tokens", "values", _kind))
-    length = F.size("kinds")
-    rows = rows.withColumn("position", F.explode(F.when(length >= size, F.sequence(F.lit(0), length - size))))
-    kinds, values = ([F.get(name, F.col("position") + step) for step in range(size)] for name in ("kinds", "values"))
-    literals = sum((~_is_slot(kind)).cast("int") for kind in kinds)
+    rows = rows.withColumn("length", F.size("kinds")).withColumn("size", F.explode(sizes))
+    length, size, position = F.col("length"), F.col("size"), F.col("position")
+    rows = rows.withColumn("position", F.explode(F.when(size.between(1, length), F.sequence(F.lit(0), length - size))))
+    parts = ("kinds", "values")
+    kinds, values = ([F.when(size > step, F.get(name, position + step)) for step in range(longest)] for name in parts)
+    is_template = 4 * sum(F.when(~_is_slot(kind), 1).otherwise(0) for kind in kinds) >= size
+    earlier = F.least(position, F.lit(reach))
+    before = [F.reverse(F.slice(name, position - earlier + 1, earlier)).alias(name) for name in parts]
     return rows.select(
         *carried,
-        "position",
-        length.alias("length"),
-        F.when(4 * literals >= size, F.xxhash64(*kinds)).otherwise(F.xxhash64(*values)).alias("key"),
-        *[F.slice(name, F.col("position") + 1, size).alias(name) for name in ("kinds", "values")],
+        position,
+        length,
+        is_template.alias("is_template"),
+        F.when(is_template, F.xxhash64(*kinds)).otherwise(F.xxhash64(*values)).alias("key"),
+        *[F.slice(name, position + 1, size).alias(name) for name in parts],
+        F.struct(*before).alias("before"),
+        F.struct(*[F.slice(name, position + size + 1, reach).alias(name) for name in parts]).alias("after"),
     )
 
 
-def _benchmark_windows(benchmark: DataFrame, size: int) -> DataFrame:
+def _benchmark_windows(benchmark: DataFrame, window: int, min_tokens: int, max_gap: int) -> DataFrame:
     """The windows of each item in several readings.
 
     It has no names in lower case. And punctuation decides which words form one slot, so it is also read with all its
-    words side by side, and with all of them apart.
+    words side by side, and with all of them apart. An item shorter than ``window`` is one window. One in which a gap
+    could break every window also gets smaller ones, of half the tokens that would be left.
     """
     separated = [F.regexp_replace("text", _SEPARATOR, separator) for separator in (" ", ", ")]
     readings = benchmark.select("item_id", F.explode(F.array("text", *separated)).alias("text"))
     readings = readings.select("item_id", F.explode(F.array("text", F.lower("text"))).alias("text"))
     readings = readings.withColumn("reading", F.xxhash64(_tokens(F.col("text")))).dropDuplicates(["item_id", "reading"])
-    windows = _windows(readings, size)
-    renamed = {"position": "item_position", "length": "item_length", "values": "item_values"}
+    length = F.col("length")
+    half = F.ceil(F.greatest(F.least(length, F.lit(min_tokens)), length - max_gap) / 2).cast("int")
+    sizes = F.when(length < window, F.array(length)).otherwise(F.array(F.lit(window), F.least(half, F.lit(window))))
+    windows = _windows(readings, F.array_distinct(sizes), window, min_tokens + max_gap)
+    renamed = {name: f"item_{name}" for name in ("position", "length", "values", "before", "after")}
     return store(windows.withColumnsRenamed(renamed), "benchmark-windows")
 
 
-def _alignments(texts: DataFrame, benchmark: DataFrame, size: int) -> DataFrame:
-    """One row per document, item and shift, with the ``tokens`` that matched: at most as many as the item has.
+def _alignments(texts: DataFrame, benchmark: DataFrame, window: int, min_tokens: int, max_gap: int) -> DataFrame:
+    """One row per document, item and shift, with the ``tokens`` that matched, and those ``resumed`` beyond a gap.
 
-    ``verbatim_tokens`` counts those that lie in a window without any changed slot. The hashes alone are joined first,
-    so only the few windows that match are ever spelled out and shuffled.
+    ``verbatim_tokens`` counts those of a window without any changed slot, and the unchanged ones that resume it. The
+    hashes alone are joined first, so only the few windows that match are ever spelled out and shuffled.
     """
-    items = _benchmark_windows(benchmark, size)
-    keys = F.broadcast(items[["key"]]) if items.count() <= _MAX_BROADCAST_KEYS else items[["key"]]
-    hits = _windows(texts, size).drop("kinds").join(keys, "key", "left_semi").join(items, "key")
-    places = F.sequence("item_position", F.col("item_position") + size - 1)
-    token_type = "array<struct<place: int, kind: string, original: string, found: string>>"
-    tokens = F.arrays_zip(places, "kinds", "item_values", "values").cast(token_type)
-    shift = F.col("position") - F.col("item_position")
-    unchanged = F.when(F.col("values") == F.col("item_values"), places)
-    return hits.groupBy("doc_id", "item_id", "reading", "item_length", shift).agg(
+    items = _benchmark_windows(benchmark, window, min_tokens, max_gap)
+    counts = dict(items.groupBy(F.size("kinds")).count().collect())
+    keys = F.broadcast(items[["key"]]) if sum(counts.values()) <= _MAX_BROADCAST_KEYS else items[["key"]]
+    windows = _windows(texts, F.lit(sorted(counts) or [window]), window, min_tokens + max_gap)
+    hits = windows.drop("kinds", "is_template").join(keys, "key", "left_semi").join(items, "key")
+
+    first, last = F.col("item_position"), F.col("item_position") + F.size("kinds") - 1
+    hits = hits.withColumns({f"gap_{side}": _best_gap(side, max_gap) for side in ("before", "after")})
+    hits = hits.withColumn("resumed", F.concat(_resumed("before", first, -1), _resumed("after", last, 1)))
+    places = F.sequence(first, last)
+    tokens = F.arrays_zip(places, "kinds", "item_values", "values").cast(_MATCHED_TOKENS)
+    resumed_as_written = F.filter("resumed", lambda token: token["original"] == token["found"])["place"]
+    unchanged = F.when(F.col("values") == F.col("item_values"), F.concat(places, resumed_as_written))
+    return hits.groupBy("doc_id", "item_id", "reading", "item_length", F.col("position") - first).agg(
         F.array_distinct(F.flatten(F.collect_set(tokens))).alias("tokens"),
+        F.flatten(F.collect_set("resumed")).alias("resumed"),
         F.size(F.array_distinct(F.flatten(F.collect_set(unchanged)))).alias("verbatim_tokens"),
     )
 
 
+def _best_gap(side: str, max_gap: int) -> Column:
+    """If a match ends on this side of a window: the tokens ``added`` and ``dropped`` after which it resumes longest.
+
+    A ``length`` below the gap's own is taken for chance. Null if the match goes on, or does not resume.
+    """
+    own, item = F.col(side), F.col(f"item_{side}")
+
+    def agree(at: Column | int, item_at: Column | int) -> Column:
+        kind, value = (F.get(own[name], at) == F.get(item[name], item_at) for name in ("kinds", "values"))
+        return F.coalesce(value | (kind & F.col("is_template")), F.lit(False))
+
+    def measured(gap: Column) -> Column:
+        agreeing = F.transform(F.sequence(F.lit(0), F.size(item["kinds"])), lambda at: agree(gap[0] + at, gap[1] + at))
+        length = (F.array_position(agreeing, False) - 1).cast("int").alias("length")
+        fields = (length, (-gap[0] - gap[1]).alias("narrowness"), gap[0].alias("added"), gap[1].alias("dropped"))
+        return F.when(length >= F.array_max(gap), F.struct(*fields))
+
+    gaps = F.lit([[added, dropped] for added in range(max_gap + 1) for dropped in range(max_gap + 1)])
+    return F.when(~agree(0, 0), F.array_max(F.transform(gaps, measured)))
+
+
+def _resumed(side: str, edge: Column, direction: int) -> Column:
+    """The tokens that match beyond the gap on one side of a window, whose token on that side has the place ``edge``."""
+    own, item, gap = F.col(side), F.col(f"item_{side}"), F.col(f"gap_{side}")
+
+    def token(kind: Column, at: Column) -> Column:
+        original, found = F.get(item["values"], gap["dropped"] + at), F.get(own["values"], gap["added"] + at)
+        return F.struct(edge + direction * (gap["dropped"] + at + 1), kind, original, found)
+
+    kinds = F.coalesce(F.slice(item["kinds"], gap["dropped"] + 1, gap["length"]), F.array())
+    return F.transform(kinds, token).cast(_MATCHED_TOKENS)
+
+
 def _consistent(slots: Column) -> Column:
     """Whether each value has one replacement, and different names stay different. Two numbers may well coincide."""
 

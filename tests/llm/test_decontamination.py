@@ -21,6 +21,7 @@ CASES = [
     (" ".join(ORIGINAL.split()[:13]), [1]),
     (" ".join([*prose(0, 100_000), ORIGINAL, SHORT]), [1, 2, 6]),
     (NUMBERS, [3]),
+    ("too short", [5]),
     # Slots of several words, and punctuation that joins or parts them.
     (WALK.format("Mary Jane Lee", "twenty-five", "km", "Li O'Neil", "1/2", "km", "Li O'Neil", "Mary Jane Lee"), [1]),
     ("Suppose " + WALK.format("Jean-Luc", "two hundred", "m", "Li", "1.5 thousand", "m", "Li", "Jean-Luc"), [1]),
@@ -34,7 +35,7 @@ CASES = [
     (" ".join(ORIGINAL.split()[:12]), []),
     (" ".join(SHORT.split()[:8]), []),
     (" ".join(map(str, range(50, 90))), []),
-    ("too short", []),
+    ("too long", []),
     ("", []),
     (None, []),
 ]
@@ -58,3 +59,32 @@ def test_an_empty_benchmark_flags_nothing_and_an_item_needs_no_id(spark):
     for items, expected in [([], False), ([(None, ORIGINAL)], True)]:
         [row] = find_contamination(docs, small_frame(spark, items, "item_id long, text string")).collect()
         assert (row.contaminated, row.item_ids) == (expected, [])
+
+
+def assert_found(spark, items: dict[int, list[str]], cases: list[tuple[list[str], list[int]]]):
+    benchmark = small_frame(spark, [(at, " ".join(words)) for at, words in items.items()], "item_id long, text string")
+    docs = documents(spark, [(doc_id, " ".join(words)) for doc_id, (words, _) in enumerate(cases)])
+    found = {row.doc_id: row.item_ids for row in find_contamination(docs, benchmark).collect()}
+    assert found == {doc_id: expected for doc_id, (_, expected) in enumerate(cases)}
+
+
+def test_items_shorter_than_a_window_are_found_when_quoted_whole(spark):
+    items = {length: prose(length, length) for length in range(1, 8)}
+    cases = [([*prose(50, 9), *words, *prose(51, 9)], [at]) for at, words in items.items()]
+    cases += [(words, [at]) for at, words in items.items()] + [(words[1:], []) for words in items.values()]
+    cases += [(["So: who wrote Emma?"], [8]), (["Who wrote Ulysses?"], [])]
+    assert_found(spark, items | {8: ["Who wrote Emma?"], 9: ["?!"]}, cases)
+
+
+def test_items_are_found_wherever_words_are_inserted_deleted_or_replaced(spark):
+    items = {length: prose(length, length) for length in range(8, 26)} | {1: NUMBERS.split()}
+    cases = []
+    for item_id, words in items.items():
+        for added, dropped in [(1, 0), (0, 1), (1, 1), (3, 0), (0, 3)]:
+            expected = [item_id] if len(words) - dropped >= min(len(words), 13) else []
+            for at in range(max(added, dropped), len(words) - dropped - max(added, dropped) + 1):
+                cases.append(([*prose(50, 3), *words[:at], *prose(51, added), *words[at + dropped :]], expected))
+    cases += [([*items[20][:10], *prose(52, 40), *items[20][10:]], []), (items[20][:10] * 2, [])]
+    for last, expected in [(("Li", "Zoë"), [2]), (("Max", "Eve"), [])]:
+        cases.append(([WALK.replace("How", "So how").format("Zoë", 12, "km", "Li", 7, "km", *last)], expected))
+    assert_found(spark, items | {2: [ORIGINAL]}, cases)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, GroupedData, Row
 from pyspark.sql import functions as F
 
 from panelwright.functions.columns import as_column
@@ -42,6 +42,15 @@ def partition_for_compute(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows), *keys) if keys else rows
 
 
+def deal(rows: DataFrame, group: str, tasks: int) -> GroupedData:
+    """Group by a column of numbers from 0, and deal the groups to ``tasks`` in turn.
+
+    Hashing a few costly groups would give some tasks several of them and others none.
+    """
+    rows = rows.withColumn(group, F.col(group).cast("int"))
+    return rows.repartitionById(tasks, group).groupBy(group)
+
+
 def collect_bounded(rows: DataFrame, what: str, limit: int = MAX_LABELS) -> list[Row]:
     """Collect a result that has to be small, and refuse rather than exhaust memory if it is not."""
     collected = rows.head(limit + 1)

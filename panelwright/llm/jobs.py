@@ -9,9 +9,12 @@ from panelwright.llm import bpe
 from panelwright.llm.decontamination import find_contamination
 from panelwright.llm.line_dedup import remove_boilerplate
 from panelwright.llm.max_score import quantize, top_k
+from panelwright.llm.merkle import build_manifest
 from panelwright.llm.near_dedup import near_duplicate_classes
+from panelwright.llm.prefix_trie import build_trie
 from panelwright.llm.quality import classify_quality
 from panelwright.llm.secret_scan import BASE_RULES, find_secrets
+from panelwright.llm.sharding import assign_shards
 from panelwright.llm.substring_dedup import remove_repeats
 from panelwright.llm.tables import lookup_table
 from panelwright.llm.url_filter import ALLOW, BLOCK, UrlRule, filter_urls
@@ -23,6 +26,11 @@ from panelwright.sources.tables import read_table, table_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
+SHARD_COUNT = 24
+
+# A record takes the bytes of its text and of its id.
+_ID_BYTES = 8
+
 # Spark does not cut a file into splits smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 
@@ -147,3 +155,27 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     embeddings = read_table(spark, data_dir, "embeddings")
     vectors = embeddings.select("vec_id", quantize(F.col("embedding"), 64).alias("vector"))
     return top_k(vectors.where(F.col("vec_id") % 20 == 0), vectors, 20)
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deal the documents into 24 shards of equal row counts, listing each record's place, size and checksum.
+
+    ``law`` names what the layout guarantees. A row's shard depends on how full the others are, so its shard after
+    growth, ``grown_shard``, does not follow from its id alone and is null.
+    """
+    data = F.coalesce("text", F.lit("")).cast("binary")
+    size, checksum = (F.length(data).cast("long") + _ID_BYTES).alias("size"), F.crc32(data).alias("text_crc32")
+    placed = assign_shards(read_table(spark, data_dir, "documents").select("doc_id", size, checksum), SHARD_COUNT)
+    return placed.selectExpr(
+        "doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard", "home_shard"
+    )
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commit to all documents by one Merkle root, and give each document the proof that it lies under that root."""
+    return build_manifest(read_table(spark, data_dir, "documents"))
+
+
+def shared_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every distinct opening of the conversations, with how many share it and what caching it would save."""
+    return build_trie(read_table(spark, data_dir, "conversations")).with_end_digests()

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelwright.operators.partitioning import broadcast_if_small
+from panelwright.operators.timeline import Timeline
 from panelwright.session import fresh_path, session_settings
 
 # A batch is held outside the heap, by the JVM and by Python. Spark's default is made for short rows, not documents.
@@ -17,6 +18,9 @@ _WHILE_STORING = SMALL_ARROW_BATCHES | {
 }
 _DELTA_ENCODING = {"parquet.writer.version": "v2"}
 
+# A group is numbered in blocks of at least this many rows.
+_MIN_BLOCK_ROWS = 1024
+
 
 def texts_of(docs: DataFrame) -> DataFrame:
     """``doc_id`` as a long and ``text`` with null as empty; nothing else."""
@@ -52,6 +56,18 @@ def lookup_table(rows: DataFrame, name: str) -> DataFrame:
     return broadcast_if_small(stored, stored.count())
 
 
+def numbered(stored: DataFrame, group: str, order: Column, name: str) -> DataFrame:
+    """Number the rows of each group from 0. A large group is cut into blocks, and so shared among many tasks.
+
+    ``stored`` comes straight from :func:`store`. Ties in ``order`` go by the rows' places in its files, which tells
+    even repeated rows apart, and in the same way whenever a task is run again.
+    """
+    place = {"_order": order, "_file": F.xxhash64("_metadata.file_name"), "_row": F.col("_metadata.row_index")}
+    rows = stored.withColumns(place)
+    ranked = Timeline([group], list(place)).split_large(rows, _MIN_BLOCK_ROWS).number(rows, name)
+    return ranked.withColumn(name, F.col(name) - 1).drop(*place)
+
+
 def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of ``docs``, unchanged, whose ``doc_id`` is among those of ``ids``."""
     listed = lookup_table(ids.select(F.col("doc_id").alias("listed")), "ids")

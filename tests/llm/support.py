@@ -10,8 +10,8 @@ from panelwright.session import small_frame
 
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = """
-    bag block bucket class_id count data digest held_out host keep key line lines listed page payload perplexity
-    position rank row rule score shard site size spans start tokens value values
+    bag block bucket class_id count data depth digest held_out home host keep key leaf line lines listed node order page
+    part payload perplexity position rank row rule score shard site size spans start tokens tree value values
 """.split()
 
 

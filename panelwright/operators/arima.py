@@ -186,7 +186,9 @@ def _best_arma(values: np.ndarray, constant: bool) -> tuple[dict, float, np.ndar
     long_order = min(SEASON + MAX_ARMA_ORDER + 1, len(values) // 4)
     shocks = np.zeros(len(values))
     shocks[long_order:] = _regress(values[long_order:], _lagged(values, range(1, long_order + 1), long_order))[1]
-    plain, seasonal = range(MAX_ARMA_ORDER + 1), range(1 + (len(values) >= 6 * SEASON))
+    # Seasonal terms compete wherever the rows that they leave give even the largest candidate an AICc.
+    most_parameters = 2 * (MAX_ARMA_ORDER + 1) + 2
+    plain, seasonal = range(MAX_ARMA_ORDER + 1), range(1 + (len(values) - long_order - SEASON > most_parameters + 1))
     lags = np.array([*plain[1:], *[SEASON] * seasonal[-1]])
     start = long_order + lags[-1]
     target = values[start:]

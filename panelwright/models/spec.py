@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame
@@ -18,7 +18,10 @@ from panelwright.operators.tiers import STANDARD_LEVELS, TierLevels, with_tiers
 
 @dataclass(frozen=True)
 class ModelSpec:
-    """The columns of a panel that a model uses. ``keys`` and ``day`` together identify a row."""
+    """The columns of a panel that a model uses. ``keys`` and ``day`` together identify a row.
+
+    With ``exact_neighbours``, synthetic training rows lie between true nearest neighbours, whatever finding them costs.
+    """
 
     features: Sequence[str]
     target: str
@@ -26,6 +29,7 @@ class ModelSpec:
     day: str = "month_start"
     levels: TierLevels = STANDARD_LEVELS
     seed: int = DEFAULT_SEED
+    exact_neighbours: bool = False
 
     def __post_init__(self) -> None:
         if not self.features or {self.target, *self.ids} & set(self.features):
@@ -36,6 +40,10 @@ class ModelSpec:
         """The columns that identify a row."""
         return [*self.keys, self.day]
 
+    def with_neighbours(self, exact: bool) -> ModelSpec:
+        """The same, with ``exact_neighbours`` as given."""
+        return replace(self, exact_neighbours=exact)
+
     def columns(self, panel: DataFrame) -> DataFrame:
         """The panel cut down to ids, features and target."""
         return panel.select(*map(as_column, [*self.ids, *self.features, self.target]))

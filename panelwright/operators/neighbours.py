@@ -3,17 +3,20 @@
 1. Rows with equal features are set aside but for a few, which are the others' neighbours at distance 0.
 2. Each class is halved again and again into cells of bounded size, along the feature in which a cell varies most.
 3. Every row finds its nearest rows in its own cell. The farthest of them gives it a search radius.
-4. It then visits the other cells that reach into that radius, nearest first, and keeps the nearest rows of all.
+4. It then visits the other cells that reach into that radius, and keeps the nearest rows of all.
 
-Where a few features dominate, a radius touches one or two cells and the result is that of a brute-force search. With
-many features of similar spread it touches most cells, so a row's visits are limited to the nearest.
+That is exact, and cheap where a few features dominate: a radius touches one or two cells. With many features of similar
+spread it touches most cells, and the work would grow with the square of the rows. A sample of *probes* shows that
+beforehand. Step 4 is then replaced: the cells of a few random rotations serve as hash tables that give first guesses,
+which are refined through neighbours of neighbours until the probes, searched exactly, confirm the recall asked for.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +25,11 @@ from pyspark.sql import functions as F
 
 from panelwright.functions.columns import as_column
 from panelwright.functions.draws import uniform
+from panelwright.operators.matrices import as_matrix
+from panelwright.operators.neighbour_graph import refinements, with_rotations
 from panelwright.operators.partitioning import attach, broadcast_if_small, partition_for_compute
 from panelwright.operators.selection import first_per_group
+from panelwright.operators.timeline import Timeline
 from panelwright.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -34,9 +40,16 @@ CELL_ROWS = 2048
 _HALVINGS = 3
 _SAMPLES_PER_CELL = 64
 
-# A row visits at most this factor times this power of the number of cells. With fifteen independent features of equal
-# spread, that finds nine in ten true neighbours from ten cells to thousands.
-_VISITS_FACTOR, _VISITS_POWER = 3, 0.42
+# With more visits for the average row than this, refining guesses is cheaper.
+AFFORDABLE_VISITS = 32
+
+RECALL = 0.95
+
+# The probes in the largest class. They measure its recall to about a hundredth.
+_PROBES = 500
+
+# The hash tables, the guesses kept per neighbour asked for, and the passes after which the exact search takes over.
+_ROTATIONS, _GUESSES_PER_NEIGHBOUR, _MAX_REFINEMENTS = 4, 4, 12
 
 _CUT = pa.struct({"axis": pa.int32(), "value": pa.float64(), "tiebreak": pa.float64()})
 
@@ -56,8 +69,10 @@ def nearest_neighbours(
     count: int = 5,
     slack: float = 0.0,
     cell_rows: int = CELL_ROWS,
-    limit_visits: bool = True,
+    exact: bool = False,
     wanted: Column | None = None,
+    recall: float = RECALL,
+    affordable_visits: int = AFFORDABLE_VISITS,
 ) -> DataFrame:
     """Pair each row with the ``count`` nearest other rows of its class, or with all others if there are fewer.
 
@@ -65,12 +80,14 @@ def nearest_neighbours(
     distance and then ids. Features must be finite, and ids unique and not null. ``wanted``, a condition on the label
     and ids, chooses the rows to find neighbours for; any row can still be one.
 
-    Without ``limit_visits``, no neighbour is more than ``1 + slack`` times as far as the true neighbour of its rank
-    (Arya et al., 1998), but the work can grow with the square of the rows.
+    With ``exact`` the result is that of a brute-force search, whatever it costs. Otherwise the work grows about in
+    proportion to the rows. While visits are affordable, no neighbour is more than ``1 + slack`` times as far as the
+    true one of its rank (Arya et al., 1998). Where they are not, a share ``recall`` of each class's pairs is true.
     """
     points = rows.select(label, *ids, F.array(*map(as_column, features)).cast("array<double>").alias("_point"))
     wanted = F.lit(True) if wanted is None else wanted
-    return _Search(list(ids), label, len(features), count, slack, cell_rows, limit_visits, wanted).run(points)
+    slack, visits = (0.0, math.inf) if exact else (slack, affordable_visits)
+    return _Search(list(ids), label, len(features), count, slack, cell_rows, wanted, recall, visits).run(points)
 
 
 def nearest_points(
@@ -100,17 +117,14 @@ def nearest_points(
     return positions, distances
 
 
-def _points(table: pa.Table) -> np.ndarray:
-    return table["_point"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
-
-
 def _pair_up(queries: pa.Table | None, cell: pa.Table, ids: list[str], count: int) -> pa.Table:
     """Repeat each query for its nearest members of the cell. Without queries, pair the members with each other."""
     members = cell.sort_by([(name, "ascending") for name in ids])
     own = members if queries is None else queries
     positions, distances = np.empty((len(own), 0), dtype=np.int64), np.empty(0)
     if len(own) and len(members):
-        positions, distances = nearest_points(_points(own), _points(members), count, skip_own=queries is None)
+        asking, present = as_matrix(own["_point"]), as_matrix(members["_point"])
+        positions, distances = nearest_points(asking, present, count, skip_own=queries is None)
     pairs = own.take(np.arange(len(own)).repeat(positions.shape[1]))
     for name, alias in zip(ids, neighbour_names(ids)):
         pairs = pairs.append_column(alias, members[name].take(positions.ravel()))
@@ -134,7 +148,7 @@ def _pairs_on_visit(visitors: pa.Table, cell: pa.Table, ids: list[str], count: i
 
 def _halve(sample: pa.Table, keys: list[str], per_cell: int) -> pa.Table:
     """A cell's median cuts, as a tree in which node ``n`` has the halves ``2n`` and ``2n + 1``. The root is node 1."""
-    points, tiebreaks = _points(sample), sample["_tiebreak"].to_numpy()
+    points, tiebreaks = as_matrix(sample["_point"]), sample["_tiebreak"].to_numpy()
     members, cuts = {1: np.argsort(tiebreaks)}, [None] * 2**_HALVINGS
     for node in range(1, len(cuts)):
         if len(inside := members.get(node, ())) > per_cell:
@@ -157,8 +171,9 @@ class _Search:
     count: int
     slack: float
     cell_rows: int
-    limit_visits: bool
     wanted: Column
+    recall: float
+    affordable_visits: float
 
     def run(self, points: DataFrame) -> DataFrame:
         site = [self.label, "_point"]
@@ -168,15 +183,7 @@ class _Search:
 
         members = copies.where(F.col("_copy") <= self.count + 1).drop("_copy")
         members = members.withColumns({"_cell": F.lit(1).cast("long"), "_tiebreak": uniform(self.ids, "cell ties")})
-        levels = []
-        needs_level = (largest_class or 0) > self.cell_rows
-        while needs_level:
-            level, needs_level = self._plan_level(members)
-            levels.append(level)
-            members = self._descend(members, level)
-
-        cells = 1.5 * (largest_class or 0) / self.cell_rows
-        pairs = self._search(members.drop("_tiebreak"), levels, math.ceil(_VISITS_FACTOR * cells**_VISITS_POWER))
+        pairs = self._search(members, largest_class or 0)
         if (most_copies or 0) > self.count + 1:
             pairs = pairs.unionByName(self._pairs_of_surplus_copies(points.where(self.wanted), copies))
         return pairs
@@ -190,6 +197,15 @@ class _Search:
         """Every half holds at least half this many sampled rows, which must give each row enough neighbours."""
         return max(min(_SAMPLES_PER_CELL, self.cell_rows), 2 * self.count + 2)
 
+    def _cut(self, members: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+        """The members in cells of bounded size, and the levels of cuts that lead there."""
+        levels, is_crowded = [], True
+        while is_crowded:
+            level, is_crowded = self._plan_level(members)
+            levels.append(level)
+            members = self._descend(members, level)
+        return members, levels
+
     def _plan_level(self, members: DataFrame) -> tuple[DataFrame, bool]:
         """The cuts of every cell that is too large, and whether the parts may still be too large."""
         keys, per_cell, draw = self._cell, self._samples_per_cell, uniform(self.ids, "cell sample")
@@ -227,19 +243,33 @@ class _Search:
             visitors = visitors.withColumns(farther | _into_half()).where(F.sqrt("_away") < F.col("_radius"))
         return visitors.drop("_cuts", "_node", "_side")
 
-    def _search(self, members: DataFrame, levels: Sequence[DataFrame], visits: int) -> DataFrame:
-        ids, count = self.ids, self.count
+    def _search(self, members: DataFrame, largest_class: int) -> DataFrame:
+        if largest_class <= self.cell_rows:
+            return self._ranked(self._at_home(members))
+        placed, levels = self._cut(members)
+        home_pairs = materialize(self._at_home(placed))
+        # A cell is at least about half full.
+        if 2 * largest_class / self.cell_rows > self.affordable_visits:
+            is_probe = uniform(self.ids, "probes") < _PROBES / largest_class
+            visits = replace(self, wanted=self.wanted & is_probe)._visitors(home_pairs, levels).count()
+            if visits > self.affordable_visits * members.where(is_probe).count():
+                truth = replace(self, wanted=is_probe, slack=0.0)._with_visits(home_pairs, levels)
+                if (refined := self._refined(members, truth)) is not None:
+                    return refined
+        return self._with_visits(home_pairs, levels)
+
+    def _at_home(self, members: DataFrame) -> DataFrame:
+        ids, count, members = self.ids, self.count, members.select(*self._cell, *self.ids, "_point")
         neighbours = [F.col(name).alias(alias) for name, alias in zip(ids, neighbour_names(ids))]
         schema = members.select(self.label, *ids, *neighbours, F.lit(0.0).alias("distance"), "_point", "_cell").schema
-        pairs = self._by_cell(members).applyInArrow(lambda cell: _pairs_at_home(cell, ids, count), schema.toNullable())
-        if levels:
-            pairs = materialize(pairs)
-            pairs = pairs.unionByName(self._search_other_cells(pairs, levels, visits), allowMissingColumns=True)
-        pairs = pairs.where(self.wanted).drop("_point", "_cell")
-        return first_per_group(pairs, ids, ["distance", *neighbour_names(ids)], count, rank="neighbour_rank")
-
-    def _search_other_cells(self, home_pairs: DataFrame, levels: Sequence[DataFrame], visits: int) -> DataFrame:
-        ids, count, member = self.ids, self.count, [*self._cell, *self.ids, "_point"]
+        return self._by_cell(members).applyInArrow(lambda cell: _pairs_at_home(cell, ids, count), schema.toNullable())
+
+    def _ranked(self, pairs: DataFrame) -> DataFrame:
+        pairs, order = pairs.where(self.wanted).drop("_point", "_cell"), ["distance", *neighbour_names(self.ids)]
+        return first_per_group(pairs, self.ids, order, self.count, rank="neighbour_rank")
+
+    def _visitors(self, home_pairs: DataFrame, levels: Sequence[DataFrame]) -> DataFrame:
+        """Each wanted row once for every other cell that reaches into its radius."""
         farthest = home_pairs.where(F.col("_point").isNotNull()).withColumnRenamed("distance", "_farthest")
         visitors = farthest.where(self.wanted).withColumnRenamed("_cell", "_home").withColumns(
             {
@@ -251,14 +281,46 @@ class _Search:
         )
         for level in levels:
             visitors = self._visit(visitors, level).where(F.col("_cell") != F.col("_home"))
-            if self.limit_visits:
-                visitors = first_per_group(visitors, ids, ["_away", "_cell"], visits)
-        visitors = visitors.select(*member, "_farthest")
+        return visitors
+
+    def _with_visits(self, home_pairs: DataFrame, levels: Sequence[DataFrame]) -> DataFrame:
+        ids, count, member = self.ids, self.count, [*self._cell, *self.ids, "_point"]
+        visitors = self._visitors(home_pairs, levels).select(*member, "_farthest")
         # Both sides stem from one table, so one of them needs columns of its own.
-        hosts = farthest.select(member).toDF(*member)
+        hosts = home_pairs.where(F.col("_point").isNotNull()).select(member).toDF(*member)
         meetings = self._by_cell(visitors).cogroup(self._by_cell(hosts))
         schema = home_pairs.drop("_point", "_cell").schema
-        return meetings.applyInArrow(lambda guests, cell: _pairs_on_visit(guests, cell, ids, count), schema)
+        away = meetings.applyInArrow(lambda guests, cell: _pairs_on_visit(guests, cell, ids, count), schema)
+        return self._ranked(home_pairs.unionByName(away, allowMissingColumns=True))
+
+    def _refined(self, members: DataFrame, truth: DataFrame) -> DataFrame | None:
+        """Pairs that reach the recall on the probes' ``truth`` in every class; None if refining does not get there."""
+        size, members = members.count(), members.drop("_cell")
+        points = materialize(Timeline([], self.ids).split_sized(members, size, size).number(members, "_row"))
+        rotated = with_rotations(partition_for_compute(points.drop(*self.ids), "_row"), self.dimensions, _ROTATIONS)
+        tables = replace(self, ids=["_row"])
+        placed, _ = tables._cut(materialize(rotated.withColumn("_cell", _ROTATIONS + F.col("_rotation"))))
+        guesses = tables._at_home(placed).select("_row", *neighbour_names(["_row"]), "distance")
+
+        reach = truth.groupBy(*self.ids).agg(F.max("distance").alias("_reach"), F.count("*").alias("_true"))
+        probes = broadcast_if_small(reach.join(points, self.ids).select("_row", self.label, "_reach", "_true"))
+        found = F.size(F.filter("_distances", lambda distance: distance <= F.col("_reach") * (1 + 1e-9)))
+        recall = (F.sum(F.least(found, "_true")) / F.sum("_true")).alias("recall")
+        graphs = refinements(points, guesses, size, _GUESSES_PER_NEIGHBOUR * max(self.count, 5))
+        for graph in itertools.islice(graphs, _MAX_REFINEMENTS):
+            recalls = graph.join(probes, "_row").groupBy(self.label).agg(recall)
+            if recalls.where(F.col("recall") < self.recall).isEmpty():
+                return self._ranked(self._spelled_out(graph, points))
+        return None
+
+    def _spelled_out(self, graph: DataFrame, points: DataFrame) -> DataFrame:
+        """The graph's first links with the ids of both ends, and their distance free of any rotation's rounding."""
+        own = graph.join(points.where(self.wanted).drop("_point"), "_row")
+        links = own.withColumn("_other", F.explode(F.slice("_others", 1, self.count))).where("_other != _row")
+        others = points.select("_row", "_point", *self.ids).toDF("_other", "_other_point", *neighbour_names(self.ids))
+        squares = F.zip_with("_point", "_other_point", lambda one, two: (one - two) * (one - two))
+        distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)).alias("distance")
+        return links.join(others, "_other").select(self.label, *self.ids, *neighbour_names(self.ids), distance)
 
     def _by_cell(self, rows: DataFrame) -> GroupedData:
         return partition_for_compute(rows, *self._cell).groupBy(*self._cell)

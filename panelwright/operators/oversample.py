@@ -35,13 +35,15 @@ def synthetic_rows(
     neighbours: int = 5,
     seed: int = DEFAULT_SEED,
     slack: float = 0.0,
+    exact: bool = False,
 ) -> DataFrame:
     """As many new rows for each class as it lacks to match the largest, numbered by ``sample_no`` from 1.
 
     Each lies a random ``gap`` of the way from a base row, whose ``ids`` it carries, to one of that row's nearest
     neighbours in its class; a lone row is its own neighbour. About as many bases are drawn as a class lacks rows, and
     only their neighbours are searched for. Pairs of base and neighbour are shuffled and dealt in turn, so none is used
-    twice before all have been. ``slack`` loosens the neighbour search. ``train`` is read several times.
+    twice before all have been. ``slack`` and ``exact`` are those of :func:`nearest_neighbours`. ``train`` is read
+    several times.
     """
     counts = label_counts(train, label)
     lacking = {name: max(counts.values()) - count for name, count in counts.items() if count < max(counts.values())}
@@ -52,7 +54,7 @@ def synthetic_rows(
     smaller = train.where(F.col(label).isin(list(lacking)))
     lone = smaller.where(F.col(label).isin([name for name in lacking if counts[name] == 1]))
     pairs = materialize(
-        nearest_neighbours(smaller, ids, features, label, neighbours, slack, wanted=is_base)
+        nearest_neighbours(smaller, ids, features, label, neighbours, slack, exact=exact, wanted=is_base)
         .drop("neighbour_rank")
         .union(lone.select(label, *ids, *ids, F.lit(0.0)))
         .withColumn("_draw", random_long([*ids, *others], "synthetic pairs", seed))
@@ -90,9 +92,14 @@ def synthetic_rows(
 
 
 def balance(
-    train: DataFrame, ids: Sequence[str], features: Sequence[str], label: str = "tier", seed: int = DEFAULT_SEED
+    train: DataFrame,
+    ids: Sequence[str],
+    features: Sequence[str],
+    label: str = "tier",
+    seed: int = DEFAULT_SEED,
+    exact: bool = False,
 ) -> DataFrame:
     """The training rows plus their :func:`synthetic_rows`. Real rows have a null ``sample_no``."""
     columns = list(map(as_column, [label, *ids, *features]))
-    synthetic = synthetic_rows(train, ids, features, label, seed=seed, slack=BALANCING_SLACK)
+    synthetic = synthetic_rows(train, ids, features, label, seed=seed, slack=BALANCING_SLACK, exact=exact)
     return append([train.select(columns), synthetic.select(*columns, "sample_no")])

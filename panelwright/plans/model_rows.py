@@ -70,21 +70,27 @@ def expanding_folds(spark: SparkSession, data_dir: str, folds: int = 5) -> DataF
     return splits.with_expanding_folds(rows, folds=folds).select("fold", *PANEL_KEY, "split")
 
 
-def smote_oversample(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def smote_oversample(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, exact_neighbours: bool = False
+) -> DataFrame:
     """The synthetic project rows that balance the tiers, each with the two real rows it lies between."""
-    synthetic = synthetic_rows(_project_rows(spark, data_dir), PANEL_KEY, PROJECT_BASE.features, seed=seed)
+    rows = _project_rows(spark, data_dir)
+    synthetic = synthetic_rows(rows, PANEL_KEY, PROJECT_BASE.features, seed=seed, exact=exact_neighbours)
     return synthetic.withColumnsRenamed(
         {"area_id": "base_area_id", "month_start": "base_month", "neighbour_month_start": "neighbour_month"}
     )
 
 
-def approx_tier_neighbours(spark: SparkSession, data_dir: str, count: int = 5, slack: float = 0.0) -> DataFrame:
+def approx_tier_neighbours(
+    spark: SparkSession, data_dir: str, count: int = 5, slack: float = 0.0, exact_neighbours: bool = False
+) -> DataFrame:
     """Each complete project row's nearest rows of the same tier, over all areas, as oversampling needs them.
 
-    With five features the search is exact but for a few outliers. A ``slack`` allows neighbours that are that share
-    farther away.
+    They are the true nearest wherever that is affordable, and otherwise in 95% of the pairs, unless
+    ``exact_neighbours`` insists. A ``slack`` allows neighbours that are that share farther away.
     """
-    pairs = nearest_neighbours(_project_rows(spark, data_dir), PANEL_KEY, PROJECT_BASE.features, "tier", count, slack)
+    rows = _project_rows(spark, data_dir)
+    pairs = nearest_neighbours(rows, PANEL_KEY, PROJECT_BASE.features, "tier", count, slack, exact=exact_neighbours)
     return pairs.withColumnRenamed("neighbour_month_start", "neighbour_month").select(
         *PANEL_KEY, "tier", "neighbour_rank", *_NEIGHBOUR, "distance"
     )

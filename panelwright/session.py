@@ -38,6 +38,7 @@ DEFAULT_SETTINGS = {
 }
 
 _settings_lock = threading.RLock()
+_fresh_paths: set[str] = set()
 
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -86,7 +87,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A path in the shared folder that nothing else has used."""
-    return f"{shared_folder(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    _fresh_paths.add(path)
+    return path
+
+
+def is_fresh_path(path: str) -> bool:
+    """Whether :func:`fresh_path` gave this path in this run."""
+    return path in _fresh_paths
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -115,6 +123,11 @@ def concurrently(
         return [future.result() for future in running]
 
 
+def heap_bytes(spark: SparkSession) -> int:
+    """The most memory that the session's own JVM may use."""
+    return spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that call them, so executors need no copy of this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -6,6 +6,7 @@ import csv
 import io
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -24,6 +25,8 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_DATE_HEADER = "date"
+
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write headed UTF-8 CSV files in parallel. Creates the folder, or replaces its earlier content."""
@@ -64,18 +67,29 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     return spark.read.csv(path, schema=schema, multiLine=True, mode="FAILFAST", **_DIALECT)
 
 
+def write_panel_csv(panel: DataFrame, path: str) -> None:
+    """Save a panel for :func:`read_panel_csv`, with ``month_start`` headed ``date``. Numbers survive unchanged."""
+    write_csv(panel.withColumnRenamed("month_start", _DATE_HEADER), path)
+
+
 def read_panel_csv(
     spark: SparkSession, path: str, date_column: str | None = None, keys: Sequence[str] = ("area_id",)
 ) -> DataFrame:
     """Read a panel: integer ``keys``, a column of periods that becomes ``month_start``, and numeric measures.
 
-    By default the periods are in the first column that is no key; its header may be empty.
+    By default the periods are in the column ``date``, or else in the first that is no key, whose header may be empty.
+    The panel of a single area needs no key column; the key is then 0. Raises ``FileNotFoundError`` for a missing file.
     """
-    text = trim_column_names(spark.read.csv(path, enforceSchema=True, **_DIALECT))
+    try:
+        text = trim_column_names(spark.read.csv(str(path), enforceSchema=True, **_DIALECT))
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            raise FileNotFoundError(f"There is no saved panel at {path}.") from error
+        raise
     others = [name for name in text.columns if name not in keys]
-    date_column = date_column or others[0]
+    date_column = date_column or (_DATE_HEADER if _DATE_HEADER in others else others[0])
     return text.select(
-        *[as_column(key).cast("long") for key in keys],
+        *[(as_column(key) if key in text.columns else F.lit(0)).cast("long").alias(key) for key in keys],
         parse_period(date_column).alias("month_start"),
         *[to_number(name).alias(name) for name in others if name != date_column],
     )

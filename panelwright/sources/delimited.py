@@ -19,7 +19,7 @@ BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 WINDOWS_KOREAN = "x-windows-949"
 
 # Bytes that are not CP949 decode to the replacement character or, in its unassigned rows, to private-use characters.
-_UNDECODED = r"[\x{FFFD}\x{E000}-\x{F8FF}]"
+UNDECODED = r"[\x{FFFD}\x{E000}-\x{F8FF}]"
 
 # Read when an expression is analysed: allow any JVM charset, and replace bad bytes instead of failing the job.
 LENIENT_CHARSETS = {"spark.sql.legacy.javaCharsets": "true", "spark.sql.legacy.codingErrorAction": "true"}
@@ -48,7 +48,7 @@ def with_lines(files: DataFrame) -> DataFrame:
         decoded = files.withColumn("_is_utf8", F.is_valid_utf8(content.cast("string"))).withColumn(
             "_text", F.when(F.col("_is_utf8"), utf8_text).otherwise(F.decode(content, WINDOWS_KOREAN))
         )
-    charset = F.when(F.col("_is_utf8"), "utf-8").when(~text.rlike(_UNDECODED), "cp949")
+    charset = F.when(F.col("_is_utf8"), "utf-8").when(~text.rlike(UNDECODED), "cp949")
     lines = F.when(F.col("charset").isNotNull(), F.array_remove(F.split(text, "\r?\n"), ""))
     return computed_once(decoded.withColumns({"charset": charset, "has_bom": has_bom}), lines=lines).drop(
         "file_bytes", "_is_utf8", "_text"

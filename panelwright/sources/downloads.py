@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwright.functions.text import label_part
-from panelwright.session import small_frame
+from panelwright.operators.partitioning import broadcast_if_small
+from panelwright.session import materialize
+from panelwright.sources.listed_files import list_files, open_files
 
 
 def _path_part(from_end: int) -> Column:
@@ -28,23 +28,28 @@ def read_export_folders(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def read_named_exports(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The ``export_files`` table of the files ``<folder>/<area_id>.<file_id>.<dataset>.csv``, and the other names."""
-    found = spark.read.format("binaryFile").load(str(folder))
-    files = found.select(
-        _path_part(1).alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("fetched_at"),
-        F.col("content").alias("file_bytes"),
-    )
-    # Spark lists an empty file but gives it no row, and a failed download must not go unnoticed.
-    listed = small_frame(spark, [[unquote(uri.rpartition("/")[2])] for uri in found.inputFiles()], "file_name string")
-    empty = listed.join(files, "file_name", "left_anti").withColumn("file_bytes", F.lit(b""))
+def with_name_parts(files: DataFrame) -> DataFrame:
+    """Put the three parts of a ``file_name`` like ``<area_id>.<file_id>.<dataset>.csv`` first, by those names."""
     area, number, dataset = (label_part("file_name", ".", position) for position in range(3))
-    files = files.unionByName(empty, allowMissingColumns=True).select(
+    return files.select(
         number.try_cast("long").alias("file_id"), area.try_cast("long").alias("area_id"), dataset.alias("dataset"), "*"
     )
-    is_named = F.expr("file_id IS NOT NULL AND area_id IS NOT NULL AND dataset IS NOT NULL")
-    return files.where(is_named), files.where(~is_named).select("file_name")
+
+
+def is_well_named() -> Column:
+    """Whether :func:`with_name_parts` found all three."""
+    return F.expr("file_id IS NOT NULL AND area_id IS NOT NULL AND dataset IS NOT NULL")
+
+
+def read_named_exports(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The ``export_files`` table of the files ``<folder>/<area_id>.<file_id>.<dataset>.csv``, and the other names.
+
+    The executors list the folder and open the files. An empty file is a row too: a failed download must be noticed.
+    """
+    listed = materialize(with_name_parts(list_files(spark, folder)).withColumnRenamed("modified_at", "fetched_at"))
+    named = listed.where(is_well_named())
+    files = open_files(named).join(broadcast_if_small(named, named.count()), "path")
+    return files.select(*named.drop("path").columns, "file_bytes"), listed.where(~is_well_named()).select("file_name")
 
 
 def read_series_folders(spark: SparkSession, root: str) -> DataFrame:

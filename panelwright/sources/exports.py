@@ -38,6 +38,11 @@ def read_sheets(files: DataFrame, layouts: Sequence[Layout] = KNOWN_LAYOUTS) ->
     ``missing_column``, ``empty`` or ``ok``), ``label_positions``, ``body`` (the data lines) and ``columns``: each value
     column's ``position`` in the line, ``col_no`` from 1, upper ``header`` and lower header, ``measure``.
     """
+    return parse_headers(with_lines(files), layouts)
+
+
+def parse_headers(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+    """:func:`read_sheets` for files that are already decoded into ``lines``."""
     layout, lines, upper, lower = F.col("_layout"), F.col("lines"), F.col("_upper"), F.col("_lower")
     label_positions = F.col("label_positions")
     body_start = layout["title_lines"] + layout["header_lines"]
@@ -62,7 +67,7 @@ def read_sheets(files: DataFrame, layouts: Sequence[Layout] = KNOWN_LAYOUTS) ->
         .otherwise("ok")
     )
     sheets = computed_once(
-        with_lines(files).withColumn("_layout", _layout_of_dataset(layouts)),
+        files.withColumn("_layout", _layout_of_dataset(layouts)),
         _upper=header_cells(F.get(lines, layout["title_lines"])),
         _lower=F.when(two_headers, header_cells(F.get(lines, body_start - 1))),
     )
@@ -83,13 +88,14 @@ def data_rows(sheets: DataFrame, labels: Sequence[str] = (), statuses: Sequence[
     Takes the sheets with one of these ``statuses``, or all. One without data lines gives a row of empty cells.
     """
     chosen = sheets if statuses is None else sheets.where(F.col("status").isin(*statuses))
-    lines = chosen.select("*", F.posexplode_outer("body").alias("_index", "_line")).drop("body")
+    lines = chosen.select("*", F.posexplode_outer("body").alias("row_no", "line")).drop("body")
+    return with_cells(lines.withColumn("row_no", F.coalesce(F.col("row_no"), F.lit(0)) + 1), labels)
+
+
+def with_cells(lines: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
+    """Replace each data ``line`` of a sheet by its ``cells``, and the named label columns."""
     named = {name: cell_at("cells", F.col("label_positions")[index]) for index, name in enumerate(labels)}
-    return (
-        computed_once(lines, cells=raw_cells("_line"))
-        .withColumns({"row_no": F.coalesce(F.col("_index"), F.lit(0)) + 1, **named})
-        .drop("_index", "_line")
-    )
+    return computed_once(lines, cells=raw_cells("line")).drop("line").withColumns(named)
 
 
 def value_cells(rows: DataFrame, **required: Column) -> DataFrame:
@@ -142,11 +148,14 @@ def audit(sheets: DataFrame) -> DataFrame:
     return sheets.withColumns(counted).drop("label_positions", "columns", "body")
 
 
-def melt(sheets: DataFrame) -> DataFrame:
-    """Every value cell of every usable sheet, whatever its layout, with its position, labels and period."""
+def melt(sheets: DataFrame, rows_of: Callable[[DataFrame], DataFrame] = data_rows) -> DataFrame:
+    """Every value cell of every usable sheet, whatever its layout, with its position, labels and period.
+
+    ``rows_of`` gives the data rows of sheets that do not hold their own bodies.
+    """
     sheets = with_column_fields(sheets, period_label=without_provisional_mark, provisional=is_provisional)
     labels = F.transform("label_positions", lambda position: cleaned(cell_at("cells", position)))
-    rows = data_rows(number_repeated_columns(sheets, "period_label", "measure"))
+    rows = rows_of(number_repeated_columns(sheets, "period_label", "measure"))
     return value_cells(rows.withColumn("row_labels", F.array_join(labels, "|"))).select(
         "file_id",
         "row_no",

@@ -4,14 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from panelwright.session import is_fresh_path
+
 
 class StorePath:
     """A path, as the session's Hadoop file systems see it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._given = str(path)
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(self._given)
         self._store = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def in_full(self) -> str:
+        """The path with its store, so that it means the same on every machine."""
+        return self._store.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._store.exists(self._path)
 
@@ -31,6 +38,12 @@ class StorePath:
         children = [child.getPath().getName() for child in self._store.listStatus(self._path)] if self.exists() else []
         return sorted(int(child.partition("=")[2]) for child in children if child.startswith(f"{name}="))
 
+    def remove_scratch(self) -> None:
+        """Delete a folder whose name ``fresh_path`` made up in this run. Any other path is refused."""
+        if not is_fresh_path(self._given):
+            raise ValueError(f"{self._given} is not a scratch folder of this run.")
+        self._store.delete(self._path, True)
+
     def touch(self) -> None:
         """Create an empty file, unless there is one."""
         self._store.createNewFile(self._path)

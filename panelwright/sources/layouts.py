@@ -26,6 +26,10 @@ class Layout:
         if self.header_lines not in (1, 2):
             raise ValueError("An export has one or two header lines.")
 
+    @property
+    def lines_above_data(self) -> int:
+        return self.title_lines + self.header_lines
+
 
 # The datasets, with their label headers as the statistics portals print them.
 SURVEY = Layout("survey", {"category": "기업경영판단별(1)"})
@@ -50,3 +54,11 @@ KNOWN_LAYOUTS = (
     SURVEY, CAPITAL, POPULATION, PRODUCTIVITY, UNEMPLOYMENT, WAGE_COMPONENTS, WAGE_ITEMS, PRICES,
     EXCHANGE, LOANS, TRADE, GDP, EQUIPMENT, SOFTWARE, POWER,
 )
+
+# All areas' yearly amounts by sector, in one export: a title, then the years above their measure.
+ANNUAL_SHEET = Layout(
+    "annual_sheet",
+    {name: name for name in ("sheet_row_id", "area_id", "level1", "level2", "level3", "unit_name")},
+    header_lines=2,
+    title_lines=1,
+)

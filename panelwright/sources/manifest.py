@@ -1,7 +1,8 @@
 """Loading the series that a manifest lists from long CSV files.
 
 The manifest is a table, and is joined to the files rather than looped over, so one plan loads any number of entries.
-An entry names a file in its area's folder, that file's column of periods and its column of values.
+An entry names a file, by its path or as one of its area's uploads, that file's column of periods and its column of
+values.
 """
 
 from __future__ import annotations
@@ -16,19 +17,20 @@ from panelwright.operators.partitioning import attach, spread
 from panelwright.operators.selection import first_per_group
 from panelwright.session import materialize
 from panelwright.sources.delimited import cell_at, computed_once, header_cells, header_position, raw_cells, with_lines
+from panelwright.sources.listed_files import open_files
 
-_FILE = ("area_id", "file_name")
-_REQUEST = (*_FILE, "date_col", "data_col")
+_UPLOAD = ("area_id", "file_name")
+_COLUMNS = ("date_col", "data_col")
 _SERIES = ("area_id", "series_name")
 
 
-def _read_requests(requests: DataFrame, files: DataFrame) -> DataFrame:
-    """Read each distinct pair of columns that the manifest asks of a file."""
-    newest_uploads = first_per_group(spread(files, *_FILE), _FILE, [F.desc("upload_id")])
-    found = computed_once(
-        with_lines(requests.join(newest_uploads.hint("merge"), list(_FILE), "left")),
-        _headers=header_cells(F.get("lines", 0)),
-    )
+def _is_csv(name: str) -> Column:
+    return F.lower(name).endswith(".csv")
+
+
+def _read_requests(requests: DataFrame, name: str) -> DataFrame:
+    """Read the columns that each row asks of its ``file_bytes``: a ``status``, and if loaded, a point per data row."""
+    found = computed_once(with_lines(requests), _headers=header_cells(F.get("lines", 0)))
     found = computed_once(
         found,
         _date_at=header_position("_headers", F.col("date_col")),
@@ -36,8 +38,8 @@ def _read_requests(requests: DataFrame, files: DataFrame) -> DataFrame:
     )
     data_rows = F.size("lines") - 1
     status = (
-        F.when(F.col("upload_id").isNull(), "missing_file")
-        .when(~F.lower("file_name").endswith(".csv"), "unsupported")
+        F.when(~F.col("is_found"), "missing_file")
+        .when(~_is_csv(name), "unsupported")
         .when(F.col("lines").isNull(), "unreadable")
         .when(F.least("_date_at", "_data_at") < 0, "missing_column")
         .when(data_rows == 0, "empty")
@@ -51,28 +53,45 @@ def _read_requests(requests: DataFrame, files: DataFrame) -> DataFrame:
         return F.struct(parse_period(text[0]).alias("period_start"), to_number(text[1]).alias("value"))
 
     points = F.transform(F.transform(F.slice("lines", 2, data_rows), lambda line: let(raw_cells(line), texts)), point)
-    usable = F.filter(points, lambda found: found["period_start"].isNotNull() & found["value"].isNotNull())
+    return found.withColumn("status", status).withColumn("points", F.when(F.col("status") == "loaded", points))
+
+
+def _with_replacements(entries: DataFrame) -> DataFrame:
+    """Mark the loaded entries whose series a later entry loads too."""
     loaded = F.col("status") == "loaded"
-    return found.withColumn("status", status).select(
-        *_REQUEST,
-        "status",
-        F.when(loaded, data_rows.cast("long")).alias("data_rows"),
-        F.when(loaded, usable).alias("points"),
-    )
+    latest = entries.where(loaded).groupBy(*_SERIES).agg(F.max("entry_id").alias("_latest"))
+    status = F.when(loaded & (F.col("entry_id") < F.col("_latest")), "replaced").otherwise(F.col("status"))
+    return attach(entries, latest, _SERIES).withColumn("status", status).drop("_latest")
 
 
 def load_manifest(manifest: DataFrame, files: DataFrame) -> DataFrame:
-    """One row per manifest entry, with its ``status``, ``data_rows``, ``usable_rows`` and the ``points`` it read.
+    """One row per manifest entry, with its ``status``, ``data_rows``, ``usable_rows`` and the usable ``points``.
 
     The status is ``missing_file``, ``unsupported`` (not a ``.csv``), ``unreadable``, ``missing_column``, ``empty``,
     ``replaced`` (a later entry loads the same series) or ``loaded``. A bad entry never stops the others.
     """
-    loads = materialize(_read_requests(manifest.select(*_REQUEST).distinct(), files))
-    entries = attach(manifest, loads.withColumn("usable_rows", F.array_size("points").cast("long")), _REQUEST)
-    loaded = F.col("status") == "loaded"
-    latest = entries.where(loaded).groupBy(*_SERIES).agg(F.max("entry_id").alias("_latest"))
-    status = F.when(loaded & (F.col("entry_id") < F.col("_latest")), "replaced").otherwise(F.col("status"))
-    return attach(entries, latest, _SERIES).withColumn("status", status).drop("_latest")
+    request = [*_UPLOAD, *_COLUMNS]
+    newest_uploads = first_per_group(spread(files, *_UPLOAD), _UPLOAD, [F.desc("upload_id")])
+    requests = manifest.select(request).distinct().join(newest_uploads.hint("merge"), list(_UPLOAD), "left")
+    loads = _read_requests(requests.withColumn("is_found", F.col("upload_id").isNotNull()), "file_name")
+    usable = F.filter("points", lambda point: point["period_start"].isNotNull() & point["value"].isNotNull())
+    data_rows = F.array_size("points").cast("long").alias("data_rows")
+    loads = materialize(loads.select(*request, "status", data_rows, usable.alias("points")))
+    loads = loads.withColumn("usable_rows", F.array_size("points").cast("long"))
+    return _with_replacements(attach(manifest, loads, request))
+
+
+def load_paths(manifest: DataFrame) -> DataFrame:
+    """As :func:`load_manifest` for entries that give a ``path``: each one's ``status``, and a point for every data row.
+
+    The executors open the listed paths and nothing else, each once however many entries name it. A file of no bytes is
+    ``empty``.
+    """
+    request = ["path", *_COLUMNS]
+    files = open_files(manifest, wanted=_is_csv("path")).withColumn("_has_no_bytes", F.length("file_bytes") == 0)
+    loads = _read_requests(attach(manifest.select(request).distinct(), files.hint("merge"), ["path"]), "path")
+    status = F.when(F.col("_has_no_bytes"), "empty").otherwise(F.col("status")).alias("status")
+    return _with_replacements(attach(manifest, materialize(loads.select(*request, status, "points")), request))
 
 
 def loaded_series(entries: DataFrame) -> DataFrame:

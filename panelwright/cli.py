@@ -23,7 +23,9 @@ from panelwright.sources.tables import table_path
 # Flags that only some jobs take: the parameter that each sets, its value, and the effect.
 _JOB_FLAGS = {
     "--quick-search": ("search", QUICK_SEARCH, "tune with three small forests instead of fifty"),
+    "--exact-neighbours": ("exact_neighbours", True, "oversample between true nearest neighbours, at any cost"),
     "--refit": ("refit", True, "fit a new model instead of scoring with the one saved in OUT_DIR"),
+    "--reload": ("reload", True, "store the panels anew instead of using those stored in OUT_DIR"),
     "--staged": ("staged", True, "stream from a copy of the new rows, for a table whose files get rewritten"),
 }
 

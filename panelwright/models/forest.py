@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import functools
+import itertools
 import json
 import math
+import operator
 from abc import abstractmethod
-from collections.abc import Mapping
-from dataclasses import asdict, dataclass
-from typing import Self
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict
+from typing import ClassVar, Self
 
-from pyspark.ml import Estimator
+import numpy as np
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
@@ -17,16 +20,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwright.functions.columns import as_column
+from panelwright.models.groves import (
+    GROVE_NODES,
+    ForestSettings,
+    Grove,
+    GroveEstimator,
+    GroveModel,
+    Kept,
+    grow_groves,
+    plan_groves,
+    without_small_splits,
+)
 from panelwright.models.spec import Model, ModelSpec, NumericModel, TierModel
+from panelwright.models.tree_tables import TreeTable
 from panelwright.operators.oversample import balance
 from panelwright.operators.splits import with_contiguous_folds, with_holdout, with_random_folds
 from panelwright.operators.tiers import PROBABILITY_COLUMNS, TIERS, TierLevels, apply_cuts, most_probable_tier
-from panelwright.session import materialize, small_frame
+from panelwright.session import concurrently, materialize, small_frame
 from panelwright.sources.files import StorePath
 
-# The deepest tree that Spark ML can grow.
-MAX_DEPTH = 30
-
 _ROWS_PER_PARTITION = 200_000
 
 # Every partition sends statistics for every node, so a deep forest is slowed by partitions that hold few rows.
@@ -35,41 +47,30 @@ _MIN_PARTITIONS, _MIN_ROWS_PER_PARTITION = 8, 10_000
 # Memory for a task's node statistics. Less of it means more passes, which cost little when there are few partitions.
 _STATISTICS_MB_PER_PARTITION, _MAX_STATISTICS_MB = 12, 256
 
+# A scoring task holds a copy of every tree that it applies, so a larger forest is applied in several passes.
+_NODES_PER_PASS = 200_000
 
-@dataclass(frozen=True)
-class ForestSettings:
-    """The size of a forest. On the investing panel, no depth beats the default by a standard error of accuracy."""
-
-    tree_count: int = 100
-    max_depth: int = 12
-    min_split: int = 2
-    min_leaf: int = 1
-
-    def __post_init__(self) -> None:
-        if self.max_depth > MAX_DEPTH:
-            raise ValueError(f"Spark ML grows trees of at most {MAX_DEPTH} levels, not {self.max_depth}.")
-        if self.min_split > 2 * self.min_leaf:
-            raise ValueError("Spark ML limits only leaves, so min_leaf must be at least half of min_split.")
-
-    def spark_params(self) -> dict:
-        """The settings by Spark ML's names. The leaf size ensures that no node below ``min_split`` is split."""
-        return {"numTrees": self.tree_count, "maxDepth": self.max_depth, "minInstancesPerNode": self.min_leaf}
-
-
+# On the investing panel, no greater depth beats either of these by a standard error of the score.
 DEFAULT_FOREST = ForestSettings()
+DEFAULT_REGRESSION_FOREST = ForestSettings()
 
 
 class Forest(Model):
-    """What the tier forest and the regression forest share. A ``class_weight`` column, if present, weighs the rows."""
+    """What the tier forest and the regression forest share. A ``class_weight`` column, if present, weighs the rows.
+
+    Each tree casts a *vote* for a row, an array of ``vote_size`` numbers, and predictions follow from the mean vote.
+    """
 
-    def __init__(self, spec: ModelSpec, settings: ForestSettings = DEFAULT_FOREST) -> None:
+    vote_size: ClassVar[int]
+
+    def __init__(self, spec: ModelSpec, settings: ForestSettings = DEFAULT_FOREST, grove_nodes: int = GROVE_NODES):
         super().__init__(spec)
-        self.settings = settings
-        self.model = None
+        self.settings, self.grove_nodes = settings, grove_nodes
+        self.groves: list[GroveModel] = []
 
     def with_settings(self, settings: ForestSettings) -> Self:
         """An unfitted forest for the same problem."""
-        return type(self)(self.spec, settings)
+        return type(self)(self.spec, settings, self.grove_nodes)
 
     @abstractmethod
     def holdout(self, rows: DataFrame, share: float = 0.3, held_out: str = "test") -> DataFrame:
@@ -84,41 +85,84 @@ class Forest(Model):
         return train
 
     def fit(self, train: DataFrame) -> Self:
+        def finish(grove: Grove, model: GroveModel) -> GroveModel:
+            return without_small_splits(train.sparkSession, model, grove.settings)
+
         self.train_rows = train.count()
-        self.model = None
-        if self.train_rows:
-            estimator = self._estimator().setParams(
-                featuresCol="_features",
-                labelCol="_label",
-                seed=self.spec.seed,
-                cacheNodeIds=True,
-                maxMemoryInMB=min(_STATISTICS_MB_PER_PARTITION * self._partitions(), _MAX_STATISTICS_MB),
-                **self.settings.spark_params(),
-            )
-            if "class_weight" in train.columns:
-                estimator.setWeightCol("class_weight")
-            self.model = estimator.fit(self._with_vector(self._arranged(train)).select("*", self._label()))
+        self.groves = self.grow(train, self.train_rows, [self.settings], finish) if self.train_rows else []
         return self
 
+    def grow(
+        self, train: DataFrame, size: int, forests: Sequence[ForestSettings], keep: Callable[[Grove, GroveModel], Kept]
+    ) -> list[Kept]:
+        """Arrange the ``size`` rows once, grow the groves of all ``forests`` on them, and hand each to ``keep``."""
+        few = min(_MIN_PARTITIONS, math.ceil(size / _MIN_ROWS_PER_PARTITION))
+        partitions = max(few, math.ceil(size / _ROWS_PER_PARTITION))
+        estimator = self._estimator().setParams(
+            featuresCol="_features",
+            labelCol="_label",
+            seed=self.spec.seed,
+            cacheNodeIds=True,
+            maxMemoryInMB=min(_STATISTICS_MB_PER_PARTITION * partitions, _MAX_STATISTICS_MB),
+        )
+        weights = [name for name in train.columns if name == "class_weight"]
+        if weights:
+            estimator.setWeightCol(*weights)
+        examples = self._arranged(train, partitions).select(self._vector(), self._label(), *weights)
+        return grow_groves(estimator, materialize(examples), plan_groves(forests, size, self.grove_nodes), keep)
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        self._require_fit()
+        start = F.array_repeat(F.lit(0.0 if self.groves else None).cast("double"), self.vote_size)
+        rows, held = rows.select("*", self._vector(), start.alias("_total")), 0
+        for grove in self.groves:
+            if held >= _NODES_PER_PASS and not rows.isStreaming:
+                rows, held = materialize(rows), 0
+            share = grove.getNumTrees / self.settings.tree_count
+            total = F.zip_with("_total", self._grove_vote(), lambda so_far, vote: so_far + share * vote)
+            rows, held = grove.transform(rows).withColumn("_total", total).drop("_vote"), held + grove.totalNumNodes
+        return self.with_predictions(rows, F.col("_total")).drop("_features", "_total")
+
+    @abstractmethod
+    def with_predictions(self, rows: DataFrame, mean_vote: Column) -> DataFrame:
+        """Add the predictions that follow from the trees' mean vote."""
+
+    @abstractmethod
+    def node_summary(self) -> tuple[Column, Column]:
+        """A node's training weight and its vote, from the fields that Spark ML saves."""
+
     def importances(self) -> dict[str, float]:
         """Each feature's share of the decrease in impurity, averaged over the trees; all 0 if no tree splits."""
         self._require_fit()
-        shares = self.model.featureImportances.toArray().tolist() if self.model else [0.0] * len(self.spec.features)
-        return dict(zip(self.spec.features, shares, strict=True))
+        total = np.zeros(len(self.spec.features))
+        for grove in self.groves:
+            total += grove.getNumTrees * grove.featureImportances.toArray()
+        return dict(zip(self.spec.features, (total / (total.sum() or 1)).tolist(), strict=True))
+
+    def tree_chunks(self, spark: SparkSession) -> tuple[DataFrame, int]:
+        """The fitted trees as a table of nodes in chunks, and the number of those."""
+        table = TreeTable(spark)
+        first_trees = itertools.accumulate((grove.getNumTrees for grove in self.groves), initial=0)
+        concurrently(spark, lambda numbered: table.add(*numbered), zip(first_trees, self.groves))
+        return table.chunks(*self.node_summary())
+
+    def points(self, rows: DataFrame) -> DataFrame:
+        """Store the rows with a number of their own, ``_row``, and their features as the array ``_point``."""
+        return materialize(rows.withColumns({"_row": F.monotonically_increasing_id(), "_point": self._point()}))
+
+    @abstractmethod
+    def _estimator(self) -> GroveEstimator:
+        """The Spark ML estimator, before the shared settings are applied. Its models add only the column ``_vote``."""
 
     @abstractmethod
-    def _estimator(self) -> Estimator:
-        """The Spark ML estimator, before the shared settings are applied."""
+    def _grove_vote(self) -> Column:
+        """That column as an array."""
 
     @abstractmethod
     def _label(self) -> Column:
         """What to learn, as the numeric column ``_label``."""
 
-    def _partitions(self) -> int:
-        few = min(_MIN_PARTITIONS, math.ceil(self.train_rows / _MIN_ROWS_PER_PARTITION))
-        return max(few, math.ceil(self.train_rows / _ROWS_PER_PARTITION))
-
-    def _arranged(self, train: DataFrame) -> DataFrame:
+    def _arranged(self, train: DataFrame, partitions: int) -> DataFrame:
         """Lay the rows out in a way that depends only on their content.
 
         Spark ML draws its bootstrap samples by partition and position, so this is what makes a seed repeatable on any
@@ -126,17 +170,21 @@ class Forest(Model):
         """
         identity = [name for name in (*self.spec.ids, "sample_no") if name in train.columns]
         order = [self._label(), *map(as_column, [*self.spec.features, *identity])]
-        return train.repartition(self._partitions(), *identity).sortWithinPartitions(order)
+        return train.repartition(partitions, *identity).sortWithinPartitions(order)
+
+    def _point(self) -> Column:
+        return F.array(*[as_column(name).cast("double") for name in self.spec.features])
 
-    def _with_vector(self, rows: DataFrame) -> DataFrame:
-        values = F.array(*[as_column(name).cast("double") for name in self.spec.features])
+    def _vector(self) -> Column:
         metadata = {"ml_attr": {"num_attrs": len(self.spec.features)}}
-        return rows.select("*", array_to_vector(values).alias("_features", metadata=metadata))
+        return array_to_vector(self._point()).alias("_features", metadata=metadata)
 
 
 class TierForest(Forest, TierModel):
     """A classification forest for ``tier``. A tier that it never saw has probability 0."""
 
+    vote_size = len(TIERS)
+
     # The target values at which the training rows were cut into tiers, where they are known.
     cuts: Mapping[str, float | None] | None = None
 
@@ -148,17 +196,17 @@ class TierForest(Forest, TierModel):
 
     def prepare(self, train: DataFrame) -> DataFrame:
         """Grow the smaller tiers to the size of the largest with synthetic rows."""
-        return materialize(balance(train, self.spec.ids, self.spec.features, seed=self.spec.seed))
+        spec = self.spec
+        return materialize(balance(train, spec.ids, spec.features, seed=spec.seed, exact=spec.exact_neighbours))
 
-    def score(self, rows: DataFrame) -> DataFrame:
-        self._require_fit()
-        if self.model:
-            scored = self.model.transform(self._with_vector(rows)).withColumn("_shares", vector_to_array("_shares"))
-        else:
-            scored = rows.withColumn("_shares", F.lit(None).cast("array<double>"))
-        probabilities = {name: F.col("_shares")[index] for index, name in enumerate(PROBABILITY_COLUMNS.values())}
-        scored = scored.withColumns(probabilities).drop("_features", "_shares")
-        return scored.withColumn("predicted_tier", most_probable_tier())
+    def with_predictions(self, rows: DataFrame, mean_vote: Column) -> DataFrame:
+        probabilities = {name: mean_vote[index] for index, name in enumerate(PROBABILITY_COLUMNS.values())}
+        return rows.withColumns(probabilities).withColumn("predicted_tier", most_probable_tier())
+
+    def node_summary(self) -> tuple[Column, Column]:
+        counts = [F.col("impurityStats")[index] for index in range(self.vote_size)]
+        weight = functools.reduce(operator.add, counts)
+        return weight, F.array(*[F.zeroifnull(F.try_divide(count, weight)) for count in counts])
 
     def with_tiers(self, rows: DataFrame) -> DataFrame:
         """Add the ``tier`` of each row's target, by the cuts that the forest was trained on."""
@@ -168,9 +216,13 @@ class TierForest(Forest, TierModel):
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the trees, and after them the settings, feature names and tier cuts. An earlier forest is replaced."""
         self._require_fit()
-        if self.model:
-            self.model.write().overwrite().save(f"{path}/trees")
-        facts = dict(spec=asdict(self.spec), settings=asdict(self.settings), cuts=self.cuts, rows=self.train_rows)
+
+        def save_grove(number: int) -> None:
+            self.groves[number].write().overwrite().save(f"{path}/groves/{number}")
+
+        concurrently(spark, save_grove, range(len(self.groves)))
+        facts = dict(spec=asdict(self.spec), settings=asdict(self.settings), cuts=self.cuts)
+        facts |= dict(rows=self.train_rows, groves=len(self.groves))
         small_frame(spark, [[json.dumps(facts)]], "value string").write.mode("overwrite").text(f"{path}/description")
 
     @staticmethod
@@ -185,15 +237,18 @@ class TierForest(Forest, TierModel):
         spec = ModelSpec(**facts["spec"] | {"levels": TierLevels(**facts["spec"]["levels"])})
         forest = cls(spec, ForestSettings(**facts["settings"]))
         forest.cuts, forest.train_rows = facts["cuts"], facts["rows"]
-        if forest.train_rows:
-            forest.model = RandomForestClassificationModel.load(f"{path}/trees")
+        folders = [f"{path}/groves/{number}" for number in range(facts["groves"])]
+        forest.groves = concurrently(spark, RandomForestClassificationModel.load, folders)
         return forest
 
-    def _estimator(self) -> Estimator:
+    def _estimator(self) -> GroveEstimator:
         return RandomForestClassifier(
-            featureSubsetStrategy="sqrt", probabilityCol="_shares", predictionCol="", rawPredictionCol=""
+            featureSubsetStrategy="sqrt", probabilityCol="_vote", predictionCol="", rawPredictionCol=""
         )
 
+    def _grove_vote(self) -> Column:
+        return vector_to_array("_vote")
+
     def _label(self) -> Column:
         index = F.array_position(F.lit(list(TIERS)), F.col("tier")) - 1
         return index.cast("double").alias("_label", metadata={"ml_attr": {"type": "nominal", "vals": list(TIERS)}})
@@ -202,6 +257,8 @@ class TierForest(Forest, TierModel):
 class RegressionForest(Forest, NumericModel):
     """A regression forest for the target itself."""
 
+    vote_size = 1
+
     _target_range: tuple[float, float]
 
     def holdout(self, rows: DataFrame, share: float = 0.3, held_out: str = "test") -> DataFrame:
@@ -216,16 +273,22 @@ class RegressionForest(Forest, NumericModel):
         return super().fit(train)
 
     def score(self, rows: DataFrame) -> DataFrame:
-        self._require_fit()
-        if not self.model:
-            return rows.withColumn("prediction", F.lit(None).cast("double"))
+        scored, prediction = super().score(rows), F.col("prediction")
         # A mean of training targets can leave their range only by floating-point error.
         low, high = map(F.lit, self._target_range)
-        scored = self.model.transform(self._with_vector(rows)).drop("_features")
-        return scored.withColumn("prediction", F.least(F.greatest("prediction", low), high))
+        return scored.withColumn("prediction", F.least(F.greatest(prediction, low), high))
+
+    def with_predictions(self, rows: DataFrame, mean_vote: Column) -> DataFrame:
+        return rows.withColumn("prediction", mean_vote[0])
+
+    def node_summary(self) -> tuple[Column, Column]:
+        return F.col("impurityStats")[0], F.array("prediction")
+
+    def _estimator(self) -> GroveEstimator:
+        return RandomForestRegressor(featureSubsetStrategy="all", predictionCol="_vote")
 
-    def _estimator(self) -> Estimator:
-        return RandomForestRegressor(featureSubsetStrategy="all")
+    def _grove_vote(self) -> Column:
+        return F.array("_vote")
 
     def _label(self) -> Column:
         return as_column(self.spec.target).cast("double").alias("_label")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelwright.functions.draws import random_long
-from panelwright.models.forest import MAX_DEPTH
+from panelwright.models.groves import MAX_DEPTH
 from panelwright.models.spec import ModelSpec
 from panelwright.operators.neighbours import nearest_points
 from panelwright.operators.partitioning import partition_for_compute

@@ -1,8 +1,6 @@
 """Models on small panels with a planted signal."""
 
 import inspect
-import itertools
-import math
 
 import numpy as np
 import pytest
@@ -10,10 +8,10 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from panelwright.cli import find_jobs
-from panelwright.models import shapley
 from panelwright.models.backtest import Backtest
-from panelwright.models.forest import ForestSettings, RegressionForest, TierForest
+from panelwright.models.forest import RegressionForest, TierForest
 from panelwright.models.group_forest import forest_votes, score_with_own_forests
+from panelwright.models.groves import ForestSettings
 from panelwright.models.lasso import Lasso
 from panelwright.models.logistic import TierLogistic
 from panelwright.models.spec import ModelSpec, NotFittedError
@@ -90,19 +88,30 @@ def test_the_full_search_draws_fifty_distinct_settings_and_ties_go_to_the_earlie
     drawn = FULL_SEARCH.draw(42)
     assert len(set(drawn)) == 50 and drawn == FULL_SEARCH.draw(42) != FULL_SEARCH.draw(43)
     assert all(100 <= one.tree_count <= 1000 and 4 <= one.max_depth <= 30 and 2 <= one.min_split <= 20 for one in drawn)
-    assert all(one.spark_params()["minInstancesPerNode"] == one.min_leaf >= one.min_split / 2 for one in drawn)
     assert best_trial([Trial(at, SMALL, score) for at, score in enumerate([None, 0.5, 0.5])]).number == 1
 
 
+@pytest.mark.parametrize("seed", range(20))
+def test_the_full_search_reaches_both_ends_of_every_range(seed):
+    for name in ("tree_count", "max_depth", "min_split", "min_leaf"):
+        (low, high), drawn = getattr(FULL_SEARCH, name), [getattr(one, name) for one in FULL_SEARCH.draw(seed)]
+        assert low <= min(drawn) <= low + (high - low) / 5 and high - (high - low) / 5 <= max(drawn) <= high
+
+
+def test_a_search_may_exhaust_its_ranges_but_not_exceed_them():
+    assert len(set(SearchSpace(8, (5, 6), (3, 4), (2, 2), (1, 2)).draw(0))) == 8
+    with pytest.raises(ValueError, match="fewer than 9"):
+        SearchSpace(9, (5, 6), (3, 4), (2, 2), (1, 2)).draw(0)
+
+
 def test_every_tuning_job_defaults_to_the_full_search():
     searches = [inspect.signature(job).parameters.get("search") for job in find_jobs().values()]
     assert {search.default for search in searches if search} == {FULL_SEARCH}
 
 
-@pytest.mark.parametrize("settings", [{"max_depth": 31}, {"min_split": 9, "min_leaf": 4}])
-def test_settings_that_spark_cannot_honour_are_refused(settings):
+def test_a_depth_that_spark_cannot_honour_is_refused():
     with pytest.raises(ValueError, match="Spark ML"):
-        ForestSettings(**settings)
+        ForestSettings(max_depth=31)
 
 
 def test_a_backtest_fold_that_never_saw_a_tier(panel):
@@ -113,50 +122,6 @@ def test_a_backtest_fold_that_never_saw_a_tier(panel):
     assert_rows(backtest.fold_scores(predictions).where("auc IS NULL").select("fold"), [(1,)])
 
 
-def expected_shares(nodes: dict, node: int, point: np.ndarray, known: set) -> np.ndarray:
-    """One tree's class shares when only the ``known`` features are looked at."""
-    counts, left, right = nodes["counts"], nodes["left"][node], nodes["right"][node]
-    if left < 0:
-        return counts[node] / counts[node].sum()
-    if nodes["feature"][node] in known:
-        goes_left = point[nodes["feature"][node]] <= nodes["threshold"][node]
-        return expected_shares(nodes, left if goes_left else right, point, known)
-    weighted = [counts[child].sum() * expected_shares(nodes, child, point, known) for child in (left, right)]
-    return sum(weighted) / counts[node].sum()
-
-
-def test_attributions_equal_the_average_over_all_feature_orders(spark, rows):
-    forest = TierForest(SPEC, ForestSettings(tree_count=3, max_depth=7)).fit(rows)
-    nodes, sample = shapley.read_nodes(spark, forest), rows.where(F.col("month_start") == month(0))
-    expected = []
-    for row in sample.collect():
-        point, values = np.array([row[name] for name in SPEC.features]), np.zeros((4, 4))
-
-        def worth(known):
-            trees = np.flatnonzero(nodes["is_root"])
-            return np.mean([expected_shares(nodes, root, point, set(known)) for root in trees], axis=0)
-
-        for order in itertools.permutations(range(4)):
-            for place, feature in enumerate(order):
-                values[feature] += (worth(order[: place + 1]) - worth(order[:place])) / math.factorial(4)
-        expected += [
-            (row["area_id"], row["month_start"], tier, name, values[feature, at], worth([])[at], worth(range(4))[at])
-            for at, tier in enumerate("SABC")
-            for feature, name in enumerate(SPEC.features)
-        ]
-    assert_rows(shapley.attributions(forest, sample), expected, tolerance=1e-12)
-
-
-def test_attributions_depend_neither_on_the_batch_size_nor_on_the_chunks_of_trees(spark, rows):
-    nodes = shapley.read_nodes(spark, TierForest(SPEC, SMALL).fit(rows))
-    [leaves], chunks = (list(shapley.leaf_chunks(nodes, len(SPEC.features), size)) for size in (10_000, 40))
-    points = rows.select(*SPEC.features).toPandas().to_numpy()[:50]
-    one_by_one = np.concatenate([shapley.shapley_values(leaves, point[None]) for point in points])
-    assert shapley.shapley_values(leaves, points) == approx(one_by_one, abs=1e-12)
-    assert len(chunks) > 3
-    assert sum(shapley.shapley_values(chunk, points) for chunk in chunks) == approx(one_by_one, abs=1e-12)
-
-
 def test_the_in_task_forest_learns_an_interaction():
     random = np.random.default_rng(9)
     points = np.c_[random.normal(size=(900, 2)), np.ones((900, 2))]

@@ -1,10 +1,16 @@
 """The neighbour search against brute force, and oversampling of awkward classes."""
 
+import inspect
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from panelwright.cli import find_jobs
+from panelwright.models import forest
+from panelwright.models.spec import ModelSpec
+from panelwright.operators import neighbours
 from panelwright.operators.neighbours import nearest_neighbours
 from panelwright.operators.oversample import balance, synthetic_rows
 from panelwright.session import small_frame
@@ -31,7 +37,7 @@ def test_search_is_exact_for_any_cell_size(spark, cell_rows):
         "lone": np.ones((1, 3)),
     }
     rows = labelled(spark, classes)
-    pairs = nearest_neighbours(rows, ["id"], FEATURES, "tier", cell_rows=cell_rows, limit_visits=False).toPandas()
+    pairs = nearest_neighbours(rows, ["id"], FEATURES, "tier", cell_rows=cell_rows, exact=True).toPandas()
     pairs = pairs.sort_values(["id", "distance", "neighbour_id"])
     points = np.concatenate(list(classes.values()))
     expected = np.concatenate([sorted_distances(own)[:, :5].ravel() for own in classes.values()])
@@ -44,7 +50,7 @@ def test_search_is_exact_for_any_cell_size(spark, cell_rows):
 def test_chosen_rows_find_their_neighbours_among_all_rows(spark):
     points = np.r_[np.random.default_rng(9).normal(size=(600, 3)), np.zeros((60, 3))]
     rows, chosen = labelled(spark, {"S": points}), F.col("id") % 7 == 0
-    pairs = nearest_neighbours(rows, ["id"], FEATURES, "tier", cell_rows=100, limit_visits=False, wanted=chosen)
+    pairs = nearest_neighbours(rows, ["id"], FEATURES, "tier", cell_rows=100, exact=True, wanted=chosen)
     found = pairs.toPandas().sort_values(["id", "neighbour_rank"])
     assert np.allclose(found["distance"], sorted_distances(points)[::7, :5].ravel())
 
@@ -57,14 +63,41 @@ def test_slack_keeps_its_bound_and_most_true_neighbours(spark):
     assert (found <= 2 * exact).all() and 0.9 < (found <= exact[:, -1:] + 1e-12).mean() < 1
 
 
-def test_limited_visits_find_nine_in_ten_true_neighbours_among_fifteen_equally_spread_features(spark):
-    points, names = np.random.default_rng(8).normal(size=(4000, 15)), [f"x{axis}" for axis in range(15)]
-    rows = spark.createDataFrame(pa.table([np.arange(4000), ["S"] * 4000, *points.T], ["id", "tier", *names]))
-    pairs = nearest_neighbours(rows, ["id"], names, "tier", cell_rows=256).toPandas()
-    assert list(pairs.groupby("id").size()) == [5] * 4000
-    found = pairs.sort_values("id")["distance"].to_numpy().reshape(-1, 5)[:400]
-    fifth = np.sort(np.linalg.norm(points[:400, None] - points, axis=2))[:, 5:6]
-    assert 0.9 < (found <= fifth + 1e-12).mean() < 1
+@pytest.fixture(scope="module")
+def cloud(spark):
+    """Two classes with fifteen equally spread features, and each row's distance from its fifth nearest."""
+    points, names = np.random.default_rng(8).normal(size=(4003, 15)), [f"x{axis}" for axis in range(15)]
+    table = pa.table([np.arange(4003), ["S"] * 4000 + ["C"] * 3, *points.T], ["id", "tier", *names])
+    fifth = np.array([np.partition(np.linalg.norm(points[:4000] - point, axis=1), 5)[5] for point in points[:4000]])
+    return spark.createDataFrame(table), names, points, np.r_[fifth, [np.inf] * 3]
+
+
+def test_refined_guesses_reach_the_recall_where_visits_are_not_affordable(cloud):
+    rows, names, points, fifth = cloud
+    pairs = nearest_neighbours(rows, ["id"], names, "tier", cell_rows=128, affordable_visits=8).toPandas()
+    assert list(pairs.groupby("id").size()) == [5] * 4000 + [2] * 3
+    assert 0.94 < (pairs["distance"] <= fifth[pairs["id"]] + 1e-12).mean() < 1
+    assert np.allclose(pairs["distance"], np.linalg.norm(points[pairs["id"]] - points[pairs["neighbour_id"]], axis=1))
+    assert ((pairs["id"] < 4000) == (pairs["neighbour_id"] < 4000)).all()
+    assert (pairs["id"] != pairs["neighbour_id"]).all() and not pairs.duplicated(["id", "neighbour_id"]).any()
+
+
+def test_the_exact_search_takes_over_if_refining_does_not_reach_the_recall(cloud, monkeypatch):
+    monkeypatch.setattr(neighbours, "_MAX_REFINEMENTS", 0)
+    rows, names, _, fifth = cloud
+    pairs = nearest_neighbours(rows, ["id"], names, "tier", cell_rows=1024, affordable_visits=1).toPandas()
+    assert len(pairs) == 20_006 and (pairs["distance"] <= fifth[pairs["id"]] + 1e-12).all()
+
+
+def test_every_job_that_tunes_or_oversamples_a_classifier_can_ask_for_exact_neighbours(spark, monkeypatch):
+    asking = {name for name, job in find_jobs().items() if "exact_neighbours" in inspect.signature(job).parameters}
+    assert asking >= {name for name in find_jobs() if name.endswith("_tier_forest")} | {
+        *("approx_tier_neighbours", "smote_oversample", "forest_importance", "forest_score_rows"),
+        *("tune_forest", "tuned_cross_validation", "score_new_months"),
+    }
+    monkeypatch.setattr(forest, "balance", lambda *_, seed, exact: spark.range(int(exact)))
+    spec = ModelSpec(FEATURES, "target")
+    assert [forest.TierForest(spec.with_neighbours(exact)).prepare(None).count() for exact in (False, True)] == [0, 1]
 
 
 def test_tiny_classes_grow_to_a_huge_one(spark):

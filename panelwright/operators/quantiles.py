@@ -92,9 +92,12 @@ def _narrow(
             F.coalesce(new_low, F.max(low)).alias(f"_low_{name}"),
             F.coalesce(new_high, F.max(high)).alias(f"_high_{name}"),
         ]
-    # One task merges a group's sketches, so their number must not grow with the number of input splits.
-    large_groups = rows.where(size.isNotNull()).coalesce(_SKETCHES_PER_PARTITION * shuffle_partitions(rows))
-    return large_groups.groupBy(*keys).agg(F.max(size).alias("_size"), *tightened)
+    return in_few_sketches(rows.where(size.isNotNull())).groupBy(*keys).agg(F.max(size).alias("_size"), *tightened)
+
+
+def in_few_sketches(rows: DataFrame) -> DataFrame:
+    """One task merges a group's sketches, so their number must not grow with the number of input splits."""
+    return rows.coalesce(_SKETCHES_PER_PARTITION * shuffle_partitions(rows))
 
 
 def approximate_quantiles(

@@ -91,3 +91,24 @@ def line_up(
             *[F.max(as_column(name)).alias(name) for name in values],
         )
     )
+
+
+def days_present(panels: Iterable[DataFrame], keys: Sequence[str], day: str = "month_start") -> DataFrame:
+    """One row for each key of any panel, with the ``days`` that it has in any of them."""
+    return append(panel.select(*keys, day) for panel in panels).groupBy(*keys).agg(F.collect_set(day).alias("days"))
+
+
+def line_up_along(
+    present: DataFrame, panels: Mapping[str, DataFrame], calendar: Calendar, day: str = "month_start"
+) -> DataFrame:
+    """:func:`line_up` as left joins from the panels' :func:`days_present`.
+
+    A left join keeps the partitioning of its input, which a full join does not. So tables that are bucketed alike by
+    the keys are lined up without any shuffle.
+    """
+    lined_up = present.withColumn(day, F.explode(F.array_union("days", calendar.periods()))).drop("days")
+    identity, flags = lined_up.columns, [f"in_{name}" for name in panels]
+    for flag, panel in zip(flags, panels.values()):
+        lined_up = lined_up.join(panel.withColumn(flag, F.lit(True)), identity, "left")
+    values = map(as_column, lined_up.drop(*identity, *flags).columns)
+    return lined_up.select(*identity, *[F.col(flag).isNotNull().alias(flag) for flag in flags], *values)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +12,11 @@ from panelwright.operators.selection import first_per_group
 from panelwright.session import small_frame
 from panelwright.sources.files import StorePath
 
+# Files are sorted by their keys' places and have small pages, so a scan for this few keys reads only their pages.
+_MAX_PUSHED_KEYS = 500
+_PLACE_BITS = 40
+_SMALL_PAGES = {"parquet.page.row.count.limit": "500"}
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -33,13 +38,14 @@ class StoredTable:
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those as they stood ``before`` a version.
 
-        ``matching`` holds the first key column and perhaps others. Only its values are returned, from their buckets.
+        ``matching`` holds the first key column and perhaps others. Only its values are returned, and only their buckets
+        and pages are read.
         """
         end = self.next_version() if before is None else before
         versions = range(max(end - 1, 0) // self.full_copy_every * self.full_copy_every, end)
-        wanted = range(self.buckets)
+        wanted, may_match = range(self.buckets), F.lit(True)
         if matching is not None and versions:
-            wanted = matching.agg(F.collect_set(self._bucket())).first()[0]
+            wanted, may_match = self._narrowed(matching)
         folders = [
             f"{self._folder(version)}/bucket={bucket}"
             for version in versions
@@ -48,13 +54,13 @@ class StoredTable:
         ]
         if not folders:
             return small_frame(self.spark, [], self.schema)
-        reader = self.spark.read.schema(f"{self.schema}, version long, bucket int").option("basePath", self.path)
-        rows = reader.parquet(*folders)
+        reader = self.spark.read.schema(f"{self.schema}, _place long, version long, bucket int")
+        rows = reader.option("basePath", self.path).parquet(*folders).where(may_match)
         if matching is not None:
             rows = rows.join(matching.distinct(), matching.columns, "left_semi").select(rows.columns)
         if len(versions) > 1:
             rows = first_per_group(rows, self.keys, [F.desc("version")])
-        return rows.drop("version", "bucket")
+        return rows.drop("_place", "version", "bucket")
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Insert or replace ``rows``, at most one per key. Versions count from 0; only the newest may be repeated."""
@@ -62,8 +68,9 @@ class StoredTable:
             raise ValueError(f"{self.path} has no version {version - 1} for version {version} to follow.")
         if version and version % self.full_copy_every == 0:
             rows = rows.unionByName(self.read(before=version).join(rows, list(self.keys), "left_anti"))
-        dealt = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
-        writer = dealt.sortWithinPartitions("bucket", *self.keys).write.option("partitionOverwriteMode", "static")
+        dealt = rows.withColumns({"bucket": self._bucket(), "_place": self._place()}).hint("rebalance", "bucket")
+        writer = dealt.sortWithinPartitions("bucket", "_place", *self.keys).write
+        writer = writer.options(partitionOverwriteMode="static", **_SMALL_PAGES)
         writer.partitionBy("bucket").mode("overwrite").parquet(self._folder(version))
 
     def next_version(self) -> int:
@@ -71,11 +78,27 @@ class StoredTable:
         newest_first = reversed(StorePath(self.spark, self.path).numbered("version"))
         return next(filter(self._is_complete, newest_first), -1) + 1
 
+    def _narrowed(self, matching: DataFrame) -> tuple[Collection[int], Column]:
+        """The buckets that can hold the wanted rows and, unless those are many, a condition that finds their pages."""
+        places = [row[0] for row in matching.select(self._place()).distinct().head(_MAX_PUSHED_KEYS + 1)]
+        if len(places) > _MAX_PUSHED_KEYS:
+            return matching.agg(F.collect_set(self._bucket())).first()[0], F.lit(True)
+        # Parquet would narrow a list of values only to its range. A file that was written without places is read whole.
+        tests = ["_place IS NULL", *[f"_place = {place}L" for place in places]]
+        return {place >> _PLACE_BITS for place in places}, F.expr(" OR ".join(tests))
+
     def _folder(self, version: int) -> str:
         return f"{self.path}/version={version}"
 
     def _is_complete(self, version: int) -> bool:
         return StorePath(self.spark, self._folder(version)).is_complete()
 
+    def _hash(self) -> Column:
+        return F.xxhash64(F.col(self.keys[0]).cast("string"))
+
     def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(F.col(self.keys[0]).cast("string")), F.lit(self.buckets))
+        return F.pmod(self._hash(), F.lit(self.buckets))
+
+    def _place(self) -> Column:
+        """A hash that begins with the bucket, so that it lies outside the range of every other bucket's files."""
+        return F.shiftleft(self._bucket(), _PLACE_BITS) + F.shiftrightunsigned(self._hash(), 64 - _PLACE_BITS)

@@ -2,38 +2,50 @@
 
 A dimension is a term, and its posting list holds every row's component. The corpus is dealt into shards and the
 queries into blocks, both of bounded size. One task searches a shard for a block, and the shards' lists are merged.
+
+Within a shard, each stretch of rows has its own bounds per term. A query reads only the postings of its essential terms
+there, and probes the others, strongest first, for those rows that can still enter its list.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelwright.llm.arrays import ranges, runs
+from panelwright.functions.numbers import is_finite
+from panelwright.llm.arrays import groups, ranges, runs
 from panelwright.llm.tables import store
 from panelwright.operators.partitioning import partition_for_compute
 from panelwright.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Rows are visited in stretches that double in length. The thresholds rise after each.
-_FIRST_STRETCH, _LONGEST_STRETCH = 64, 2048
+# Rows are visited in stretches that grow fourfold. The thresholds rise after each.
+_FIRST_STRETCH, _LONGEST_STRETCH = 128, 4096
 _QUERIES_AT_ONCE = 64
 
-# No score or bound reaches this, so its negative stands for a place in a list that is still empty.
-_SCORE_LIMIT = 1 << 62
+# A probe costs far more than reading a posting in its list. So terms are non-essential only while their bounds add up
+# to this fraction of the threshold, which leaves few rows to probe.
+_THRESHOLD_DIVISOR = 2
+
+# Vectors with a larger component may need Python's integers. They are searched apart, so as not to slow the others.
+_WIDE_COMPONENT = 1 << 18
+
+_SMALLEST_LONG, _LARGEST_LONG = -(1 << 63), (1 << 63) - 1
+_HITS = ("query_id", "vec_id", "score", "overflow")
 
 
 def quantize(vector: Column, scale: int) -> Column:
-    """``floor(scale * x)`` of each component as a double. One that is not finite, or fits no long, becomes null."""
+    """``floor(scale * x)`` of each component as a double, however large. One that is not finite becomes null."""
 
     def component(value: Column) -> Column:
         scaled = value.cast("double") * scale
-        return F.when(F.abs(scaled) < float(_SCORE_LIMIT), F.floor(scaled))
+        return F.when(F.abs(scaled) < 2.0**53, F.floor(scaled).cast("double")).when(is_finite(scaled), scaled)
 
     return F.transform(vector, component)
 
@@ -48,10 +60,11 @@ def top_k(
 ) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of each query's ``k`` best rows, or all if fewer.
 
-    Both tables have ``vec_id`` and an integer array ``vector``. Ties go to the smaller id. A shorter vector counts as
-    padded with zeros. Rows that share an id count once, with their smallest vector. A row takes no part if its id,
-    vector or a component is null, or if its components are so large (above 2^31 / sqrt(length)) that a score might not
-    fit 64 bits. The shard and block sizes bound a task's memory and do not change the result.
+    Both tables have ``vec_id`` and ``vector``, an array of whole numbers of any type, size and length. Scores are
+    exact, and the job fails only if one that it has to return does not fit a long. Ties go to the smaller id. A shorter
+    vector counts as padded with zeros. Rows that share an id count once, with their smallest vector. A row takes no
+    part if its id, vector or a component is null. If either table is empty, so is the result. The shard and block sizes
+    bound a task's memory and do not change it.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
@@ -64,82 +77,112 @@ def top_k(
         return partition_for_compute(rows, *counts).groupBy(*counts)
 
     cells = dealt(queries, "block", "shard").cogroup(dealt(corpus, "shard", "block"))
-    found = cells.applyInArrow(
-        lambda block, shard: _search_shard(block, shard, k, exclude_own_id), "query_id long, vec_id long, score long"
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    schema = ", ".join(f"{name} long" for name in _HITS)
+    found = cells.applyInArrow(lambda block, shard: _search_shard(block, shard, k, exclude_own_id), schema)
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("overflow"), F.desc("score"), "vec_id"))
+    failure = F.raise_error(F.format_string("The score of %d for query %d does not fit a long.", "vec_id", "query_id"))
+    score = F.when(F.col("overflow") == 0, F.col("score")).otherwise(failure).alias("score")
+    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", score)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    limit = F.sqrt(F.try_divide(F.lit(float(_SCORE_LIMIT)), F.size("vector"))) - 1
-    in_range = (F.size("vector") == 0) | ((F.array_min("vector") > -limit) & (F.array_max("vector") < limit))
-    is_whole = ~F.exists("vector", F.isnull) & in_range
-    vectors = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    return vectors.groupBy("vec_id").agg(F.min(F.when(is_whole, F.col("vector"))).alias("vector")).na.drop()
+    whole = F.when(~F.exists("vector", F.isnull), F.col("vector"))
+    return rows.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min(whole).alias("vector")).na.drop()
 
 
-def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
-    lists = vectors.combine_chunks()
-    lengths = lists.value_lengths().to_numpy()
-    matrix = np.zeros((len(lists), lengths.max(initial=1)), np.int64)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = lists.flatten().to_numpy()
-    return matrix
+def _by_width(rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The ids, ascending, and the matrix of the ordinary vectors, and the same for the wide ones."""
+    rows = rows.sort_by("vec_id")
+    lists = rows["vector"].combine_chunks()
+    lengths, components = lists.value_lengths().to_numpy(), lists.flatten().to_numpy()
+    matrix = np.zeros((len(lists), lengths.max(initial=1)), components.dtype)
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = components
+    is_wide = (matrix.max(axis=1) > _WIDE_COMPONENT) | (matrix.min(axis=1) < -_WIDE_COMPONENT)
+    for _, members in groups(is_wide.astype(np.int8)):
+        yield rows["vec_id"].to_numpy()[members], matrix[members]
 
 
 def _search_shard(block: pa.Table, shard: pa.Table, k: int, exclude_own_id: bool) -> pa.Table:
-    shard = shard.sort_by("vec_id")
-    queries, vectors = _matrix(block["vector"]), _matrix(shard["vector"])
-    terms = min(queries.shape[1], vectors.shape[1])
-    index = ShardIndex(vectors[:, :terms])
-    query_ids, vec_ids = block["vec_id"].to_numpy(), shard["vec_id"].to_numpy()
-    found = [np.empty((3, 0), np.int64)]
-    for start in range(0, len(queries), _QUERIES_AT_ONCE):
-        query, row, score = index.search(queries[start : start + _QUERIES_AT_ONCE, :terms], k + exclude_own_id)
-        found.append(np.stack([query_ids[start + query], vec_ids[row], score]))
+    """Each query's best rows. A score beyond a long is clipped, and its ``overflow`` says to which side."""
+    found = [np.empty((len(_HITS), 0), np.int64)]
+    for vec_ids, vectors in _by_width(shard):
+        for query_ids, queries in _by_width(block):
+            terms = min(queries.shape[1], vectors.shape[1])
+            index = ShardIndex(vectors[:, :terms])
+            for start in range(0, len(queries), _QUERIES_AT_ONCE):
+                query, row, score = index.search(queries[start : start + _QUERIES_AT_ONCE, :terms], k + exclude_own_id)
+                clipped = score.clip(_SMALLEST_LONG, _LARGEST_LONG)
+                hits = [query_ids[start + query], vec_ids[row], clipped, np.sign(score - clipped)]
+                found.append(np.stack([column.astype(np.int64) for column in hits]))
     hits = np.concatenate(found, axis=1)
-    return pa.table(list(hits[:, hits[0] != hits[1]] if exclude_own_id else hits), ["query_id", "vec_id", "score"])
+    return pa.table(list(hits[:, hits[0] != hits[1]] if exclude_own_id else hits), list(_HITS))
+
+
+def _converted(values: np.ndarray, exact_type: type) -> np.ndarray:
+    return np.frompyfunc(int, 1, 1)(values) if exact_type is object else values.astype(exact_type, order="C")
 
 
 class ShardIndex:
-    """The posting lists of one shard, with each term's extreme values."""
+    """The posting lists of one shard, in stretches. ``postings_read`` counts the entries traversed or probed."""
 
     def __init__(self, vectors: np.ndarray):
-        self.postings = np.ascontiguousarray(vectors.T)
-        self.highest, self.lowest = self.postings.max(axis=1, initial=0), self.postings.min(axis=1, initial=0)
+        self.postings_read = 0
+        self._vectors, self._largest = vectors, int(np.abs(vectors, dtype=float).max())
+        self._stretches: dict[type, list[tuple]] = {}
 
     def search(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The query, row and score of each query's best ``k`` rows. Later rows must beat, not tie, earlier ones."""
-        each = np.arange(len(queries))
-        bounds = np.maximum(queries * self.highest, queries * self.lowest)
-        weakest_first = np.argsort(bounds, axis=1)
-        strength_rank = np.argsort(weakest_first, axis=1)
+        # No score or sum of bounds reaches this, so its negative stands for a list that is not yet full.
+        limit = 2 * queries.shape[1] * (self._largest + 1) * (int(np.abs(queries, dtype=float).max()) + 1)
+        exact_type = np.float32 if limit < 2**23 else np.float64 if limit < 2**52 else object
+        queries, threshold = _converted(queries, exact_type), np.full(len(queries), -limit, exact_type)
+
+        best = [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, exact_type)]
+        for start, *stretch in self._in_stretches(exact_type):
+            query, row, score = self._competitive(queries, threshold, *stretch)
+            query, row, score = map(np.concatenate, zip(best, (query, start + row, score), strict=True))
+            order = np.argsort(-score, kind="stable")
+            order = order[np.argsort(query[order], kind="stable")]
+            firsts, lengths = runs(query[order])
+            kth, kept = order[(firsts + k - 1)[lengths >= k]], order[ranges(firsts, np.minimum(lengths, k))]
+            threshold[query[kth]] = score[kth]
+            best = [query[kept], row[kept], score[kept]]
+        return best[0], best[1], best[2] if exact_type is object else best[2].astype(np.int64)
+
+    def _in_stretches(self, exact_type: type) -> list[tuple]:
+        """Each stretch's first row, its postings by term, and each term's highest and lowest value, or zero."""
+        if exact_type not in self._stretches:
+            stretches, start = self._stretches.setdefault(exact_type, []), 0
+            while start < len(self._vectors):
+                stop = start + min(max(3 * start, _FIRST_STRETCH), _LONGEST_STRETCH)
+                postings = _converted(self._vectors[start:stop].T, exact_type)
+                stretches.append((start, postings, postings.max(axis=1, initial=0), postings.min(axis=1, initial=0)))
+                start = stop
+        return self._stretches[exact_type]
+
+    def _competitive(
+        self, queries: np.ndarray, threshold: np.ndarray, postings: np.ndarray, highest: np.ndarray, lowest: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The query, row and score of every row of one stretch that beats its query's threshold."""
+        bounds, absent = np.maximum(queries * highest, queries * lowest), (queries == 0).sum(axis=1)
+        terms = np.argsort(np.where(queries == 0, -1, bounds), axis=1)
+        weights, each = np.take_along_axis(queries, terms, axis=1), np.arange(len(queries))
         # What a query's n weakest terms can add to a score at most.
-        potential = np.pad(np.sort(bounds, axis=1).cumsum(axis=1), [(0, 0), (1, 0)])
-        exact_type = np.float64 if (abs(queries) @ np.maximum(self.highest, -self.lowest)).max() < 2**53 else np.int64
-
-        best = np.empty((3, 0), np.int64)
-        threshold = np.full(len(queries), -_SCORE_LIMIT)
-        start = 0
-        while start < self.postings.shape[1]:
-            stretch = self.postings[:, start : start + min(max(start, _FIRST_STRETCH), _LONGEST_STRETCH)].copy()
-            # The non-essential terms: the weakest, as far as they cannot lift a row above the threshold by themselves.
-            pending = (potential[:, 1:] <= threshold[:, None]).sum(axis=1)
-            essential = np.where(strength_rank >= pending[:, None], queries, 0)
-            partial = (essential.astype(exact_type) @ stretch.astype(exact_type)).astype(np.int64)
-            query, row = np.nonzero(partial > (threshold - potential[each, pending])[:, None])
-            score = partial[query, row]
-            while pending.any() and len(query):
-                term = weakest_first[each, pending - 1]
-                weight, pending = np.where(pending > 0, queries[each, term], 0), np.maximum(pending - 1, 0)
-                score += weight[query] * stretch.take((term * stretch.shape[1])[query] + row)
-                competitive = np.flatnonzero(score > (threshold - potential[each, pending])[query])
-                query, row, score = query[competitive], row[competitive], score[competitive]
-
-            best = np.concatenate([best, [query, start + row, score]], axis=1)
-            best = best[:, np.lexsort([best[1], -best[2], best[0]])]
-            firsts, lengths = runs(best[0])
-            kth = (firsts + k - 1)[lengths >= k]
-            threshold[best[0, kth]] = best[2, kth]
-            best, start = best[:, ranges(firsts, np.minimum(lengths, k))], start + stretch.shape[1]
-        return best[0], best[1], best[2]
+        potential = np.insert(np.take_along_axis(bounds, terms, axis=1).cumsum(axis=1), 0, 0, axis=1)
+        pending = np.maximum((potential[:, 1:] <= threshold[:, None] // _THRESHOLD_DIVISOR).sum(axis=1), absent)
+
+        partial = np.zeros((len(queries), postings.shape[1]), postings.dtype)
+        for query in np.flatnonzero(pending < len(postings)):
+            essential = postings[terms[query, pending[query] :]]
+            partial[query] = weights[query, pending[query] :] @ essential
+            self.postings_read += essential.size
+        query, row = np.nonzero(partial > (threshold - potential[each, pending])[:, None])
+        score = partial[query, row]
+        while len(probed := np.flatnonzero((pending > absent)[query])):
+            pending = np.maximum(pending - 1, absent)
+            strongest = query[probed], pending[query[probed]]
+            score[probed] += weights[strongest] * postings[terms[strongest], row[probed]]
+            self.postings_read += len(probed)
+            competitive = np.flatnonzero(score > (threshold - potential[each, pending])[query])
+            query, row, score = query[competitive], row[competitive], score[competitive]
+        return query, row, score

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from panelwright.llm.max_score import ShardIndex, quantize, top_k
@@ -34,9 +35,28 @@ def test_shards_merge_to_the_exact_lists_and_odd_vectors_take_no_part(spark, k,
     draw = np.random.default_rng(1)
     usable = dict(enumerate([*draw.integers(-9, 9, (200, 6)).tolist(), *[[5] * 6] * 100, [], [7], [0] * 9], -50))
     floats = [(vec_id, [(component + 0.5) / 64 for component in vector]) for vec_id, vector in usable.items()]
-    odd = [None, [1.0, None], [NAN], [INF], [-INF, 1.0], [1e30], [1e9]]
+    large = {901: [5e6, *[0.0] * 63], 902: [1.0, -1e9], 903: [*[0.0] * 20, 2.0**100], 910: [-5e6, 3.0]}
+    usable |= {vec_id: [int(64 * component) for component in vector] for vec_id, vector in large.items()}
+    floats, odd = [*floats, *large.items()], [None, [1.0, None], [NAN], [INF], [-INF, 1.0]]
     rows = [*floats, *floats[:20], *zip(range(1000, 2000, 10), odd), (None, [1.0])]
     table = small_frame(spark, rows, "vec_id long, embedding array<float>")
     vectors = with_clashing_columns(table.withColumn("vector", quantize(F.col("embedding"), 64)))
     found = top_k(vectors.where("vec_id % 10 = 0"), vectors, k, **sizes)
     assert_rows(found, plain_top(usable, [vec_id for vec_id in usable if vec_id % 10 == 0], k))
+
+
+@pytest.mark.parametrize(("density", "most"), [(1, 0.8), (0.05, 0.05)])
+def test_the_postings_of_non_essential_terms_are_mostly_skipped(density, most):
+    draw = np.random.default_rng(2)
+    vectors = np.floor(draw.normal(0, 8, (16_000, 64))) * (draw.random((16_000, 64)) < density)
+    index = ShardIndex(vectors)
+    index.search(vectors[:50], 20)
+    assert 0 < index.postings_read < most * 50 * vectors.size
+
+
+def test_products_beyond_a_long_are_exact_and_only_a_returned_one_fails(spark):
+    rows = [(0, [2**62, 2**62, 1]), (1, [2**62 + 1, -(2**62), 5]), (2, [-(2**62), 0, 0]), (3, [0, 0, -9])]
+    vectors = small_frame(spark, rows, "vec_id long, vector array<long>")
+    assert_rows(top_k(vectors.where("vec_id = 0"), vectors, 2), [(0, 1, 1, 2**62 + 5), (0, 2, 3, -9)])
+    with pytest.raises(SparkRuntimeException, match="score of 2 for query 0 does not fit"):
+        top_k(vectors.where("vec_id = 0"), vectors, 3).collect()

@@ -4,14 +4,15 @@ BOILERPLATE_LINES = """
 WITH lines AS (
     SELECT doc_id, source, line, place, trim(line, ' ' || chr(9) || chr(13)) AS bare
     FROM documents, unnest(string_split(text, chr(10))) WITH ORDINALITY AS split(line, place)
-), totals AS (
-    SELECT source, count(*) AS total FROM documents GROUP BY source
+), contents AS (
+    SELECT DISTINCT source, list_sort(list(DISTINCT bare)) AS content
+    FROM lines WHERE bare <> '' GROUP BY doc_id, source
+), sightings AS (
+    SELECT source, others, unnest(content) AS bare
+    FROM (SELECT *, count(*) OVER (PARTITION BY source) - 1 AS others FROM contents)
 ), boilerplate AS (
-    SELECT lines.source, bare
-    FROM lines JOIN totals ON lines.source IS NOT DISTINCT FROM totals.source
-    WHERE bare <> ''
-    GROUP BY lines.source, bare, total
-    HAVING count(DISTINCT doc_id) >= 5 AND count(DISTINCT doc_id) / total > 0.02
+    SELECT source, bare FROM sightings WHERE others > 0 GROUP BY source, bare, others
+    HAVING (count(*) - 1) / others > 0.02 + 3 * sqrt(0.02 * 0.98 / others)
 ), cleaned AS (
     SELECT doc_id,
         coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (WHERE boilerplate.bare IS NULL), '') AS text,

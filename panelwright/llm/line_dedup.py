@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelwright.functions.columns import ColumnOrName, as_column, let
-from panelwright.llm.tables import lookup_table
+from panelwright.llm.tables import lookup_table, store
 
 MAX_RATIO = 0.02
-MIN_PAGES = 5
+STANDARD_ERRORS = 3.0
 
 _PADDING = " \t\r"
 
@@ -18,15 +18,18 @@ def remove_boilerplate(
     docs: DataFrame,
     site: ColumnOrName = "source",
     max_ratio: float = MAX_RATIO,
-    min_pages: int = MIN_PAGES,
+    standard_errors: float = STANDARD_ERRORS,
     with_counts: bool = True,
 ) -> DataFrame:
-    """Drop each line that more than ``max_ratio`` of its site's pages contain, and at least ``min_pages`` of them.
+    """Drop each line that clearly more than ``max_ratio`` of its site's other pages contain too.
 
-    Returns every row and column of ``docs`` with ``text`` cleaned. ``with_counts`` adds ``n_lines`` and ``n_dropped``,
-    in place of any columns of those names. Lines end in LF and are compared without outer spaces, tabs and CR. A line
-    counts once per page, and blank lines always stay. Every row is a page, also a repeated one or one without an id or
-    a text; rows without a site form a site of their own. A null text stays null and has no lines.
+    Clearly means by so many ``standard_errors`` of that ratio, which is one rule for sites of every size. Pages with
+    the same lines count as one, so an article does not become boilerplate by being copied.
+
+    Returns every row and column of ``docs`` with ``text`` cleaned, however long. ``with_counts`` adds ``n_lines`` and
+    ``n_dropped``, in place of any columns of those names. Lines end in LF and are compared without outer spaces, tabs
+    and CR. A line counts once per page, and blank lines always stay. A row needs no id, but a line that is not blank,
+    to count as a page. Rows without a site form a site of their own. A null text stays null, and an empty table empty.
 
     Only hashes are counted, with map-side sums, and pages are never gathered by site, so a site may be of any size.
     """
@@ -36,13 +39,16 @@ def remove_boilerplate(
     lines = F.split(F.col("row.text"), "\n")
     keys = F.transform(lines, _line_key)
 
-    totals = lookup_table(pages.groupBy("site").agg(F.count("*").alias("total")), "site-pages")
-    counts = pages.select("site", F.explode(F.array_distinct(keys)).alias("line")).groupBy("site", "line").count()
-    frequent = counts.where(F.col("count") >= min_pages).join(totals, "site")
-    boilerplate = frequent.where(F.col("count") / F.col("total") > max_ratio).select("site", "line")
+    contents = pages.select("site", F.sort_array(F.array_distinct(F.array_compact(keys))).alias("lines")).distinct()
+    contents = store(contents, "page-contents").where(F.size("lines") > 0)
+    totals = lookup_table(contents.groupBy("site").agg((F.count("*") - 1).alias("others")), "site-pages")
+    counts = contents.select("site", F.explode("lines").alias("line")).groupBy("site", "line").count()
+    variance = max_ratio * (1 - max_ratio)
+    share, error = F.try_divide(F.col("count") - 1, "others"), F.sqrt(F.try_divide(F.lit(variance), "others"))
+    boilerplate = counts.where("count > 1").join(totals, "site").where(share > max_ratio + standard_errors * error)
     unwanted = (
         pages.select("site", *page, F.posexplode(keys).alias("place", "line"))
-        .join(lookup_table(boilerplate, "boilerplate"), ["site", "line"], "left_semi")
+        .join(lookup_table(boilerplate.select("site", "line"), "boilerplate"), ["site", "line"], "left_semi")
         .groupBy(*page)
         .agg(F.collect_set("place").alias("unwanted"))
     )

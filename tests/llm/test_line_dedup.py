@@ -1,4 +1,8 @@
-"""Hand-worked cases of site boilerplate."""
+"""Site boilerplate in hand-worked cases, and against counting lines one page at a time."""
+
+import math
+import random
+from collections import Counter
 
 from panelwright.llm.line_dedup import remove_boilerplate
 from panelwright.session import small_frame
@@ -7,7 +11,7 @@ from tests.support import assert_rows
 
 LONG = "\n".join(f"line {number}" for number in range(50_000))
 
-# Id, site, text, and the text that remains if more than half of a site's pages, and two at least, make boilerplate.
+# Id, site, text, and the text that remains if more than half of a site's other pages make boilerplate.
 CASES = [
     (1, "a", "menu\nhalf\n\none", "half\n\none"),
     (2, "a", " menu\r\nhalf\n\nmenu", "half\n"),
@@ -18,8 +22,8 @@ CASES = [
     (None, None, f"{LONG}\nfooter", LONG),
     (8, None, None, None),
     (9, "c", "", ""),
-    (10, "c", "twice", ""),
-    (10, "c", "twice", ""),
+    (10, "c", "twice", "twice"),
+    (10, "c", "twice", "twice"),
     (11, "d", LONG, ""),
     (12, "d", f"{LONG}\nown", "own"),
 ]
@@ -27,11 +31,39 @@ CASES = [
 
 def test_lines_go_by_their_share_of_their_own_site(spark):
     docs = with_clashing_columns(small_frame(spark, CASES, "doc_id long, source string, text string, n_lines string"))
-    cleaned = remove_boilerplate(docs, max_ratio=0.5, min_pages=2)
+    cleaned = remove_boilerplate(docs, max_ratio=0.5, standard_errors=0)
     assert cleaned.columns == [*docs.columns, "n_dropped"]
-    dropped = [1, 2, 1, 0, 0, 1, 1, 0, 0, 1, 1, 50_000, 50_000]
+    dropped = [1, 2, 1, 0, 0, 1, 1, 0, 0, 0, 0, 50_000, 50_000]
     expected = [
         (doc_id, site, after, 0 if before is None else before.count("\n") + 1, *["extra"] * len(CLASHING_NAMES), count)
         for (doc_id, site, before, after), count in zip(CASES, dropped, strict=True)
     ]
     assert_rows(cleaned, expected)
+
+
+def plain_cleaning(pages: list[tuple[str | None, str | None]]) -> list[str | None]:
+    """The text that remains of each ``(site, text)`` at the default settings."""
+    bare = [(site, {line.strip(" \t\r") for line in text.split("\n")}) for site, text in pages if text]
+    contents = {(site, frozenset(lines - {""})) for site, lines in bare}
+    totals = Counter(site for site, content in contents if content)
+    counts = Counter((site, line) for site, content in contents for line in content)
+
+    def stays(site: str | None, line: str) -> bool:
+        elsewhere, others = counts[site, line.strip(" \t\r")] - 1, totals[site] - 1
+        return elsewhere < 1 or elsewhere / others <= 0.02 + 3 * math.sqrt(0.02 * 0.98 / others)
+
+    return [text and "\n".join(line for line in text.split("\n") if stays(site, line)) for site, text in pages]
+
+
+def test_one_rule_cleans_sites_of_every_size_and_spares_a_copied_article(spark):
+    draw, pages = random.Random(3), []
+    for size in (1, 2, 4, 30, 200, 2000):
+        for page in range(size):
+            shared = [f"on {percent}%" for percent in range(1, 20) if draw.random() < percent / 100]
+            pages.append((f"site of {size}", "\n".join(["menu", *shared, f"page {page}"])))
+    pages += [("site of 200", "menu\nthe article\nand its end" + " " * copy) for copy in range(50)]
+    docs = small_frame(spark, [(at, *page) for at, page in enumerate(pages)], "doc_id long, source string, text string")
+    cleaned = [row.text for row in sorted(remove_boilerplate(docs).collect())]
+    assert cleaned == plain_cleaning(pages)
+    assert [at for at, text in enumerate(cleaned) if "menu" in text] == [0]
+    assert {text.strip() for text in cleaned[-50:]} == {"the article\nand its end"}

@@ -8,10 +8,13 @@ everywhere. Where an alignment breaks off, it is followed past a few inserted, d
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelwright.llm.tables import identified_texts, store
+from panelwright.llm.tables import identified_texts, lookup_table, store
+from panelwright.operators.partitioning import attach
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 
@@ -34,14 +37,18 @@ OPENING_WORDS = """
     suppose that the their then there they this to we what when where which who why with you
 """.split()
 
+# Scripts that put no spaces between words, so that each letter is a token: Thai, Lao, Burmese, Khmer, kana and Han.
+_UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3005-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+_IN_WORD = rf"[a-z[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]]"
+_WORD, _WORD_END = rf"(?=\p{{L}}){_IN_WORD}++", f"(?!{_IN_WORD})"
+
 # A number or name of several words is one token, so that replacing it does not shift the rest of a question.
-_WORD, _WORD_END = r"\p{L}[\p{L}\p{M}]*+", r"(?![\p{L}\p{M}])"
 _CAPITALISED = r"(?:\p{Lu}['’])?(?=\p{Lu}\p{Ll})" + _WORD
 _NAME_WORD = rf"(?=\p{{Lu}})(?!(?i:{'|'.join(OPENING_WORDS)}){_WORD_END}){_CAPITALISED}"
 _NUMBER_WORD = f"(?i:{'|'.join(NUMBER_WORDS)}){_WORD_END}"
 _WHOLE_NAME = f"{_NAME_WORD}(?:[ -]{_NAME_WORD}){{0,3}}+"
 _WHOLE_NUMBER = f"(?:[0-9]++(?:[.,/:][0-9]++)*+|{_NUMBER_WORD})(?:[ -]{_NUMBER_WORD}){{0,5}}+"
-_TOKEN = rf"(?![\s.,])(?:{_WHOLE_NUMBER}|{_WHOLE_NAME}|{_WORD}|[$€£¥%])"
+_TOKEN = rf"(?![\s.,])(?:{_WHOLE_NUMBER}|{_WHOLE_NAME}|{_WORD}|\p{{L}}\p{{M}}*+|[$€£¥%])"
 _SEPARATOR = r"(?!(?<=[0-9])[.,/:][0-9])[^\p{L}\p{M}0-9$€£¥%]++"
 
 # The most window hashes, of 8 bytes each, that are sent to every executor. That is over a hundred thousand items.
@@ -57,15 +64,23 @@ def find_contamination(
     min_tokens: int = 13,
     min_literals: int = 6,
     max_gap: int = 3,
+    min_bytes: int = 8,
+    max_texts: tuple[int, float] = (10, 1e-6),
 ) -> DataFrame:
     """``doc_id``, ``contaminated``, the sorted ``item_ids`` found and the most ``matched_tokens`` at a shift, per row.
 
     ``benchmark`` has ``item_id`` and ``text``. An item is found where one alignment matches ``min_tokens`` tokens, or
     all of a shorter item: either word for word, or with consistent slots and ``min_literals`` tokens that are no slots.
-    The tokens that match again beyond a gap of up to ``max_gap``, on either side, count too. An item of fewer than
-    ``window`` tokens must stand in one piece. Punctuation and white space do not matter, nor does writing a passage all
-    in lower or upper case. Texts and items without tokens match nothing, as do rows without a ``doc_id``. Repeated rows
-    get equal results. An item without an id is found, but not listed.
+    The tokens that match again beyond a gap of up to ``max_gap``, on either side, count too. Punctuation and white
+    space do not matter, nor does writing a passage all in lower or upper case.
+
+    An item of fewer than ``window`` tokens must stand in one piece, and may do so by chance. So it contaminates only if
+    it is distinctive: its tokens have ``min_bytes``, and it stands in at most ``max_texts`` different texts, a number
+    plus a share of all documents. Other matches are only listed, in ``common_item_ids``.
+
+    Texts of any length are searched whole. Texts and items without tokens match nothing, as do rows without a
+    ``doc_id``. Repeated rows get equal results. An item without an id is found, but not listed. An empty table stays
+    empty.
     """
     matches = _alignments(identified_texts(docs), benchmark, window, min_tokens, max_gap)
     needed = F.least("item_length", F.lit(min_tokens))
@@ -76,10 +91,19 @@ def find_contamination(
         return (places >= needed) & (places - slot_places >= min_literals) & _consistent(slots)
 
     tokens, verbatim = F.col("tokens"), F.col("verbatim_tokens") >= needed
-    found = (
-        matches.where(verbatim | reworded(tokens) | reworded(F.concat(tokens, "resumed")))
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.max(F.size(tokens)).alias("matched_tokens"))
+    matches = matches.where(verbatim | reworded(tokens) | reworded(F.concat(tokens, "resumed")))
+    measures = [F.size(tokens).alias("tokens"), F.octet_length(F.array_join(tokens["original"], "")).alias("bytes")]
+    matches = store(matches.select("doc_id", "content", "item_id", "reading", "item_length", *measures), "item-matches")
+
+    short = matches.where(F.col("item_length") < window)
+    spread = lookup_table(short.groupBy("reading").agg(F.count_distinct("content").alias("texts")), "item-spread")
+    most_texts = max_texts[0] + (0 if spread.isEmpty() else max_texts[1] * docs.count())
+    counts = F.isnull("texts") | ((F.col("bytes") >= min_bytes) & (F.col("texts") <= most_texts))
+    item_ids = F.sort_array(F.collect_set(F.when(counts, F.col("item_id"))))
+    found = attach(matches, spread, ["reading"]).groupBy("doc_id").agg(
+        item_ids.alias("item_ids"),
+        F.max(F.when(counts, tokens)).alias("matched_tokens"),
+        F.sort_array(F.array_except(F.collect_set("item_id"), item_ids)).alias("common_item_ids"),
     )
     judged = docs.select(F.col("doc_id").cast("long")).join(found, "doc_id", "left")
     return judged.select(
@@ -87,6 +111,7 @@ def find_contamination(
         F.col("matched_tokens").isNotNull().alias("contaminated"),
         F.coalesce("item_ids", F.array()).alias("item_ids"),
         F.coalesce("matched_tokens", F.lit(0)).alias("matched_tokens"),
+        F.coalesce("common_item_ids", F.array()).alias("common_item_ids"),
     )
 
 
@@ -109,20 +134,27 @@ def _kind(token: Column, value: Column) -> Column:
     )
 
 
-def _windows(rows: DataFrame, sizes: Column, longest: int, reach: int) -> DataFrame:
+def _anchor(position: Column | int, width: Column) -> Column:
+    """A cheap hash of how a window begins: of its first two kinds, or of its only one."""
+    return F.xxhash64(F.get("kinds", position), F.when(width > 1, F.get("kinds", position + 1)))
+
+
+def _windows(rows: DataFrame, with_sizes: Callable[[DataFrame], DataFrame], longest: int, reach: int) -> DataFrame:
     """In place of ``text``: each window's ``position``, hash ``key``, ``kinds`` and ``values``, and the text's length.
 
-    ``sizes`` is an array of window sizes up to ``longest``, and may depend on the ``length``. ``before`` and ``after``
-    hold up to ``reach`` tokens beside the window, nearest first. A window that is nearly all slots would match any
-    table of numbers, so its key is made of its values.
+    ``with_sizes`` repeats each position for every window ``size`` to take there, up to ``longest``. ``before`` and
+    ``after`` hold up to ``reach`` tokens beside the window, nearest first. A window that is nearly all slots would
+    match any table of numbers, so its key is made of its values.
     """
     carried = rows.drop("text").columns
     rows = rows.select(*carried, _tokens(F.col("text")).alias("tokens"))
     rows = rows.withColumn("values", F.transform("tokens", F.lower))
     rows = rows.withColumn("kinds", F.zip_with("tokens", "values", _kind))
-    rows = rows.withColumn("length", F.size("kinds")).withColumn("size", F.explode(sizes))
     length, size, position = F.col("length"), F.col("size"), F.col("position")
-    rows = rows.withColumn("position", F.explode(F.when(size.between(1, length), F.sequence(F.lit(0), length - size))))
+    rows = rows.withColumn("length", F.size("kinds"))
+    rows = with_sizes(rows.withColumn("position", F.explode(F.when(length > 0, F.sequence(F.lit(0), length - 1)))))
+    # From a bare comparison Spark would infer a test of the length, and tokenise every text once more for it.
+    rows = rows.where(F.coalesce(position + size <= length, F.lit(False)))
     parts = ("kinds", "values")
     kinds, values = ([F.when(size > step, F.get(name, position + step)) for step in range(longest)] for name in parts)
     is_template = 4 * sum(F.when(~_is_slot(kind), 1).otherwise(0) for kind in kinds) >= size
@@ -154,7 +186,8 @@ def _benchmark_windows(benchmark: DataFrame, window: int, min_tokens: int, max_g
     length = F.col("length")
     half = F.ceil(F.greatest(F.least(length, F.lit(min_tokens)), length - max_gap) / 2).cast("int")
     sizes = F.when(length < window, F.array(length)).otherwise(F.array(F.lit(window), F.least(half, F.lit(window))))
-    windows = _windows(readings, F.array_distinct(sizes), window, min_tokens + max_gap)
+    each_size = F.explode(F.array_distinct(sizes))
+    windows = _windows(readings, lambda rows: rows.withColumn("size", each_size), window, min_tokens + max_gap)
     renamed = {name: f"item_{name}" for name in ("position", "length", "values", "before", "after")}
     return store(windows.withColumnsRenamed(renamed), "benchmark-windows")
 
@@ -162,13 +195,24 @@ def _benchmark_windows(benchmark: DataFrame, window: int, min_tokens: int, max_g
 def _alignments(texts: DataFrame, benchmark: DataFrame, window: int, min_tokens: int, max_gap: int) -> DataFrame:
     """One row per document, item and shift, with the ``tokens`` that matched, and those ``resumed`` beyond a gap.
 
-    ``verbatim_tokens`` counts those of a window without any changed slot, and the unchanged ones that resume it. The
-    hashes alone are joined first, so only the few windows that match are ever spelled out and shuffled.
+    ``verbatim_tokens`` counts those of a window without any changed slot, and the unchanged ones that resume it. A
+    text's window is hashed only where one of that size begins alike in an item, so further sizes cost little. The
+    hashes alone are joined next, so only the few windows that match are ever spelled out and shuffled.
     """
     items = _benchmark_windows(benchmark, window, min_tokens, max_gap)
-    counts = dict(items.groupBy(F.size("kinds")).count().collect())
-    keys = F.broadcast(items[["key"]]) if sum(counts.values()) <= _MAX_BROADCAST_KEYS else items[["key"]]
-    windows = _windows(texts, F.lit(sorted(counts) or [window]), window, min_tokens + max_gap)
+    counts = dict(items.groupBy(F.size("kinds")).count().collect()) or {window: 0}
+    is_small, size = sum(counts.values()) <= _MAX_BROADCAST_KEYS, F.size("kinds")
+
+    def with_sizes(rows: DataFrame) -> DataFrame:
+        # These rows still hold their whole texts, so they must not be shuffled.
+        if not is_small:
+            return rows.withColumn("size", F.explode(F.lit(sorted(counts))))
+        anchors = items.select(_anchor(0, size).alias("anchor"), size.alias("size")).distinct()
+        rows = rows.withColumn("width", F.explode(F.lit(sorted({min(tokens, 2) for tokens in counts}))))
+        return rows.join(F.broadcast(anchors), _anchor(F.col("position"), F.col("width")) == F.col("anchor"))
+
+    keys = F.broadcast(items[["key"]]) if is_small else items[["key"]]
+    windows = _windows(texts.withColumn("content", F.xxhash64("text")), with_sizes, window, min_tokens + max_gap)
     hits = windows.drop("kinds", "is_template").join(keys, "key", "left_semi").join(items, "key")
 
     first, last = F.col("item_position"), F.col("item_position") + F.size("kinds") - 1
@@ -178,7 +222,7 @@ def _alignments(texts: DataFrame, benchmark: DataFrame, window: int, min_tokens:
     tokens = F.arrays_zip(places, "kinds", "item_values", "values").cast(_MATCHED_TOKENS)
     resumed_as_written = F.filter("resumed", lambda token: token["original"] == token["found"])["place"]
     unchanged = F.when(F.col("values") == F.col("item_values"), F.concat(places, resumed_as_written))
-    return hits.groupBy("doc_id", "item_id", "reading", "item_length", F.col("position") - first).agg(
+    return hits.groupBy("doc_id", "content", "item_id", "reading", "item_length", F.col("position") - first).agg(
         F.array_distinct(F.flatten(F.collect_set(tokens))).alias("tokens"),
         F.flatten(F.collect_set("resumed")).alias("resumed"),
         F.size(F.array_distinct(F.flatten(F.collect_set(unchanged)))).alias("verbatim_tokens"),

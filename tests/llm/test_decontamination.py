@@ -1,8 +1,12 @@
 """Hand-worked cases of benchmark items in documents. The questions are made up for the test."""
 
-from panelwright.llm.decontamination import find_contamination
+import random
+import re
+
+from panelwright.llm.decontamination import NUMBER_WORDS, OPENING_WORDS, UNIT_WORDS, find_contamination
 from panelwright.session import small_frame
 from tests.llm.support import documents, has_python_steps, prose, with_clashing_columns
+from tests.support import assert_rows
 
 WALK = "{} walks {} {} to school and {} walks {} {}. How much farther does {} walk than {} in the end?"
 ORIGINAL = WALK.format("Ann", 3, "miles", "Bob", 5, "miles", "Bob", "Ann")
@@ -61,10 +65,10 @@ def test_an_empty_benchmark_flags_nothing_and_an_item_needs_no_id(spark):
         assert (row.contaminated, row.item_ids) == (expected, [])
 
 
-def assert_found(spark, items: dict[int, list[str]], cases: list[tuple[list[str], list[int]]]):
+def assert_found(spark, items: dict[int, list[str]], cases: list[tuple[list[str], list[int]]], **settings):
     benchmark = small_frame(spark, [(at, " ".join(words)) for at, words in items.items()], "item_id long, text string")
     docs = documents(spark, [(doc_id, " ".join(words)) for doc_id, (words, _) in enumerate(cases)])
-    found = {row.doc_id: row.item_ids for row in find_contamination(docs, benchmark).collect()}
+    found = {row.doc_id: row.item_ids for row in find_contamination(docs, benchmark, **settings).collect()}
     assert found == {doc_id: expected for doc_id, (_, expected) in enumerate(cases)}
 
 
@@ -73,7 +77,7 @@ def test_items_shorter_than_a_window_are_found_when_quoted_whole(spark):
     cases = [([*prose(50, 9), *words, *prose(51, 9)], [at]) for at, words in items.items()]
     cases += [(words, [at]) for at, words in items.items()] + [(words[1:], []) for words in items.values()]
     cases += [(["So: who wrote Emma?"], [8]), (["Who wrote Ulysses?"], [])]
-    assert_found(spark, items | {8: ["Who wrote Emma?"], 9: ["?!"]}, cases)
+    assert_found(spark, items | {8: ["Who wrote Emma?"], 9: ["?!"]}, cases, min_bytes=1)
 
 
 def test_items_are_found_wherever_words_are_inserted_deleted_or_replaced(spark):
@@ -88,3 +92,52 @@ def test_items_are_found_wherever_words_are_inserted_deleted_or_replaced(spark):
     for last, expected in [(("Li", "Zoë"), [2]), (("Max", "Eve"), [])]:
         cases.append(([WALK.replace("How", "So how").format("Zoë", 12, "km", "Li", 7, "km", *last)], expected))
     assert_found(spark, items | {2: [ORIGINAL]}, cases)
+
+
+def test_only_distinctive_short_items_contaminate_and_unspaced_scripts_are_searched(spark):
+    chinese = "长江是中国最长的河流吗"
+    items = ["the", "A", "1", "thank you very much", "purple monkey dishwasher", chinese]
+    texts = [f"And thank you very much, {word}" for word in prose(1, 11)] + ["a cat, the dog and 1 hen"]
+    texts += ["I said purple monkey dishwasher"] * 30 + [f"老师问我们{chinese}我们都不知道", "长江是一条河流"]
+    benchmark = small_frame(spark, enumerate(items), "item_id long, text string")
+    found = find_contamination(documents(spark, enumerate(texts)), benchmark).drop("matched_tokens")
+    expected = [(False, [], [3])] * 11 + [(False, [], [0, 1, 2])] + [(True, [4], [])] * 30
+    assert_rows(found, [(at, *row) for at, row in enumerate([*expected, (True, [5], []), (False, [], [])])])
+
+
+def plain_template(text: str) -> list[tuple[str, str]]:
+    """Each token's kind and value, for text whose slots are single words."""
+
+    def kind(token: str) -> str:
+        if token.isdigit() or token.lower() in NUMBER_WORDS:
+            return "<number>"
+        if token.lower() in UNIT_WORDS:
+            return "<unit>"
+        return "<name>" if token.istitle() and token.lower() not in OPENING_WORDS else token.lower()
+
+    return [(kind(token), token.lower()) for token in re.findall(r"\w+", text)]
+
+
+def plainly_holds(text: str, item: str) -> bool:
+    """Whether the item's whole template stands in the text, with one replacement per value and names kept apart."""
+    own, wanted = plain_template(text), plain_template(item)
+    for start in range(len(own) - len(wanted) + 1):
+        pairs = {(*old, *new) for old, new in zip(wanted, own[start:])}
+        names = [new for kind, _, _, new in pairs if kind == "<name>"]
+        is_consistent = len(pairs) == len(set(wanted)) and len(set(names)) == len(names)
+        if is_consistent and all(pair[0] == pair[2] for pair in pairs):
+            return True
+    return False
+
+
+def test_randomly_filled_templates_are_judged_as_by_a_plain_matcher(spark):
+    templates = ["{n} gave {n} about {x} {u} while {n} kept only {x} {u} back"]
+    templates += ["if {n} runs {x} {u} then can {n} run far"]
+    fillers = {"n": ["Ann", "Bob", "Zoë"], "x": ["3", "seven"], "u": ["km", "kg", "km", "apples"]}
+    items = ["Ann gave Bob about 3 km while Ann kept only 5 km back", "if Ann runs 3 km then can Bob run far"]
+    draw = random.Random(4)
+    filled = [re.sub(r"{(.)}", lambda slot: draw.choice(fillers[slot[1]]), draw.choice(templates)) for _ in range(400)]
+    texts = [" ".join([*prose(at, 5), question, *prose(-at, 5)]) for at, question in enumerate(filled)]
+    expected = [[number for number, item in enumerate(items) if plainly_holds(text, item)] for text in texts]
+    assert {tuple(found) for found in expected} == {(), (0,), (1,)}
+    assert_found(spark, {at: [item] for at, item in enumerate(items)}, list(zip(zip(texts), expected, strict=True)))

@@ -16,16 +16,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelwright.llm.public_suffixes import DEFAULT_SUFFIX_RULES, with_domains
 from panelwright.llm.tables import lookup_table, store
 
 ALLOW, BLOCK = "allow", "block"
 
-# Common public suffixes of two labels. Any last label is a suffix too.
-TWO_LABEL_SUFFIXES = (
-    "ac.uk co.uk gov.uk org.uk com.au net.au org.au com.br com.cn co.in co.jp ne.jp or.jp co.kr or.kr com.mx co.nz "
-    "com.tr co.za blogspot.com github.io"
-).split()
-
 LEVELS = ("suffix", "domain", "host")
 
 # The fewest and most pages that a prior may be worth, and its worth where no two siblings have labels to compare.
@@ -57,16 +52,18 @@ def filter_urls(
     rules: Sequence[UrlRule] = (),
     max_bad_rate: float = 0.3,
     confidence: float = 0.95,
+    suffixes: Collection[str] = DEFAULT_SUFFIX_RULES,
 ) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``bad_rate`` and ``lower_bound`` per ``(page_id, url)``.
 
     The longest rule that fits decides, the earlier of equally long ones. Without one, a page is blocked if its host's
     rate of bad pages exceeds ``max_bad_rate`` with the given posterior ``confidence``. See :func:`host_reputation` for
-    ``outcomes``. A null or malformed URL has an empty host, which is judged like any other. Ids may be null or repeat.
+    ``outcomes``, and ``with_domains`` for the rules ``suffixes``. A URL may be of any length. A null or malformed one
+    has an empty host, which is judged like any other. Ids may be null or repeat, and an empty table stays empty.
     """
     url = F.col("url")
     located = pages.select("page_id", host_of(url).alias("host"), path_of(url).alias("path"))
-    reputation = host_reputation(pages, outcomes, confidence)
+    reputation = host_reputation(pages, outcomes, confidence, suffixes)
     reputation = lookup_table(reputation.select(_key("host").alias("key"), "bad_rate", "lower_bound"), "reputation")
     judged = located.join(reputation, _key("host") == F.col("key"), "left")
 
@@ -87,7 +84,7 @@ def _key(host: str) -> Column:
 
 
 def host_reputation(
-    pages: DataFrame, outcomes: DataFrame, confidence: float = 0.95, suffixes: Collection[str] = TWO_LABEL_SUFFIXES
+    pages: DataFrame, outcomes: DataFrame, confidence: float = 0.95, suffixes: Collection[str] = DEFAULT_SUFFIX_RULES
 ) -> DataFrame:
     """For each host of either table: its ``labelled`` and ``bad`` pages, and the posterior of its rate of bad pages.
 
@@ -99,7 +96,7 @@ def host_reputation(
     seen = pages.select("url", F.lit(None).cast("boolean").alias("is_bad")).union(outcomes.select("url", "is_bad"))
     hosts = seen.groupBy(host_of(F.col("url")).alias("host"))
     hosts = hosts.agg(F.count("is_bad").alias("labelled"), F.count_if("is_bad").alias("bad"))
-    hosts = store(hosts.withColumns(_ancestors(F.col("host"), suffixes)), "host-outcomes")
+    hosts = store(with_domains(hosts, suffixes).withColumn("world", F.lit(True)), "host-outcomes")
 
     # Going up, a child's pages count for its parent only as far as they are independent, so no one child decides.
     level, levels = hosts, []
@@ -128,19 +125,6 @@ def host_reputation(
     return above.select(*LEVELS, "labelled", "bad", *[value.alias(name) for name, value in posterior.items()])
 
 
-def _ancestors(host: Column, suffixes: Collection[str]) -> dict[str, Column]:
-    """A host's registered domain and suffix, without user or port. An IP address is its own domain."""
-    name = F.regexp_replace(host, r"^.*@|\.?:\d*$|\.$", "")
-    is_address = name.rlike(r"^[\d.]+$|^\[")
-    labels = F.when(F.substring_index(name, ".", -2).isin(list(suffixes)), 2).otherwise(1)
-    domain, suffix = (F.call_function("substring_index", name, F.lit("."), -count) for count in (labels + 1, labels))
-    return {
-        "domain": F.when(is_address, name).otherwise(domain),
-        "suffix": F.when(is_address, "").otherwise(suffix),
-        "world": F.lit(True),
-    }
-
-
 def _strength(level: DataFrame, parent_keys: Sequence[str]) -> float:
     """How many pages a level's prior is worth, by the analysis-of-variance estimate of beta-binomial correlation."""
     siblings = level.where("labelled > 0").groupBy(*parent_keys)

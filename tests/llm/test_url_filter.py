@@ -1,8 +1,13 @@
 """URL rules by hand, and reputations on simulated hosts whose true rates are known."""
 
+import math
+from collections import defaultdict
+from statistics import NormalDist
+
 import numpy as np
 
 from panelwright.llm.jobs import URL_RULES, page_outcomes
+from panelwright.llm.public_suffixes import read_suffix_rules, with_domains
 from panelwright.llm.url_filter import filter_urls, host_reputation
 from panelwright.session import small_frame
 from tests.llm.support import documents, with_clashing_columns
@@ -15,6 +20,51 @@ def labelled(host: str, bad: int, good: int) -> list[tuple]:
     return [(f"http://{host}/", is_bad) for is_bad in [True] * bad + [False] * good]
 
 
+def plain_strength(counts: dict[tuple, np.ndarray]) -> float:
+    """A level's prior strength, from the mean squares between and within the siblings of each parent."""
+    families = defaultdict(list)
+    for path, own in counts.items():
+        families[path[:-1]].append(own)
+    between = within = size = 0
+    for pages, bad in (np.transpose(members) for members in families.values()):
+        between += (pages * (bad / pages - bad.sum() / pages.sum()) ** 2).sum()
+        within += (bad * (1 - bad / pages)).sum()
+        size += pages.sum() - (pages**2).sum() / pages.sum()
+    comparisons = len(counts) - len(families)
+    between, within = between / comparisons, within / sum(pages - 1 for pages, _ in counts.values())
+    return min(max(size / comparisons * within / (between - within), 1), 1000) if between > within else 1000
+
+
+def plain_priors(counts: dict[tuple, np.ndarray]) -> dict[tuple, tuple[float, float]]:
+    """The mean and strength of the prior of each path of labels, from its ``(pages, bad)`` and everyone else's."""
+    if list(counts) == [()]:
+        return {(): (0.5, 1.0)}
+    strength, parents, priors = plain_strength(counts), defaultdict(lambda: np.zeros(2)), {}
+    passed_up = {path: own * (strength + 1) / (strength + own[0]) for path, own in counts.items()}
+    for path, own in passed_up.items():
+        parents[path[:-1]] += own
+    above = plain_priors(parents)
+    for path, own in passed_up.items():
+        mean, worth = above[path[:-1]]
+        pages, bad = parents[path[:-1]] - own + (worth, worth * mean)
+        priors[path] = bad / pages, strength * pages / (strength + pages + 1)
+    return priors
+
+
+def plain_reputations(counts: dict[tuple, np.ndarray]) -> list[tuple]:
+    """``(host, bad_rate, lower_bound)``, with the bound found by bisection."""
+    rows = []
+    for path, (mean, worth) in plain_priors(counts).items():
+        pages, bad = counts[path] + (worth, worth * mean)
+        low, high = 0, bad / pages
+        for _ in range(50):
+            middle = (low + high) / 2
+            is_far = bad / pages - middle > NormalDist().inv_cdf(0.95) * math.sqrt(middle * (1 - middle) / (pages + 1))
+            low, high = (middle, high) if is_far else (low, middle)
+        rows.append((".".join(path[::-1]), bad / pages, low))
+    return rows
+
+
 def test_the_longest_rule_decides_and_reputation_judges_the_rest(spark):
     cases = [
         ("https://WWW.Example.com/en/a?x=/b#c", "www.example.com", "/en/a", "www.example.com/en/", "allow"),
@@ -55,6 +105,21 @@ def test_shrinking_beats_raw_rates_and_the_bound_keeps_its_confidence(spark):
     rates = hosts["host"].map(truth)
     assert ((hosts["bad_rate"] - rates) ** 2).mean() < 0.3 * ((hosts["bad"] / hosts["labelled"] - rates) ** 2).mean()
     assert 0.88 < (hosts["lower_bound"] <= rates).mean() < 0.99
+    counts = defaultdict(lambda: np.zeros(2))
+    for url, is_bad in outcomes.collect():
+        counts[tuple(url[7:-1].split(".")[::-1])] += (1, is_bad)
+    assert_rows(hosts[["host", "bad_rate", "lower_bound"]].to_numpy(), plain_reputations(counts))
+
+
+def test_suffix_rules_of_any_length_with_wildcards_and_exceptions(spark, tmp_path):
+    def assert_domains(domains: dict[str, str], *rules) -> None:
+        hosts = small_frame(spark, zip(domains), "host string")
+        assert_rows(with_domains(hosts, *rules).drop("suffix"), domains.items())
+
+    assert_domains({"www.innocent.com.ar": "innocent.com.ar", "me@a.b.org.:80": "b.org", "10.0.0.1": "10.0.0.1"})
+    (tmp_path / "rules").write_text("// comment\n\n*.ck\n!www.ck\nak.us\nk12.ak.us remark\n")
+    listed = {"x.a.b.ck": "a.b.ck", "x.www.ck": "www.ck", "x.y.k12.ak.us": "y.k12.ak.us", "x.y.ak.us": "y.ak.us"}
+    assert_domains(listed | {"ck": "ck", "": "", "a.com.ar": "com.ar"}, read_suffix_rules(tmp_path / "rules"))
 
 
 def test_pages_take_the_labels_of_the_document_they_show(spark):

@@ -2,7 +2,7 @@
 
 Both directions are one pass without a shuffle. The library only normalises and splits text, so that its Unicode tables
 apply. Merges come from :class:`BacktrackingEncoder`, once per distinct word, and Arrow spreads them over the texts.
-The work happens later, in the caller's action, so the session's Arrow batch size is lowered and left that way.
+The work happens in the caller's action. ``tables.store`` runs it with small Arrow batches, which saves memory.
 """
 
 from __future__ import annotations
@@ -24,7 +24,6 @@ from tokenizers import Tokenizer
 
 from panelwright.llm.arrays import binary_array, flat_bytes, list_array, offsets_of, spans_within
 from panelwright.llm.backtracking import BacktrackingEncoder
-from panelwright.llm.tables import SMALL_ARROW_BATCHES
 from panelwright.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -92,8 +91,6 @@ def _map_blocks(
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     _check_supported(json.loads(definition))
     shared = rows.sparkSession.sparkContext.broadcast({"definition": definition})
-    for name, value in SMALL_ARROW_BATCHES.items():
-        rows.sparkSession.conf.set(name, value)
     measure = "list_value_length" if isinstance(rows.schema[column].dataType, ArrayType) else "binary_length"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

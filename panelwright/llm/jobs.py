@@ -16,7 +16,7 @@ from panelwright.llm.quality import classify_quality
 from panelwright.llm.secret_scan import BASE_RULES, find_secrets
 from panelwright.llm.sharding import assign_shards
 from panelwright.llm.substring_dedup import remove_repeats
-from panelwright.llm.tables import lookup_table
+from panelwright.llm.tables import lookup_table, store
 from panelwright.llm.url_filter import ALLOW, BLOCK, UrlRule, filter_urls
 from panelwright.llm.warc import describe_payloads, write_archives
 from panelwright.llm.warc_reader import read_archives
@@ -135,12 +135,13 @@ def page_outcomes(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> DataF
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode each document into BPE token ids and decode them again, reporting a digest of either."""
     tokenizer = bpe.tokenizer_path(TOKENIZER_FILE, tokenizer_dir)
-    return bpe.round_trip(read_documents(spark, data_dir).select("doc_id", "text"), tokenizer, packed=True).select(
+    digests = bpe.round_trip(read_documents(spark, data_dir).select("doc_id", "text"), tokenizer, packed=True).select(
         "doc_id",
         F.expr("length(token_ids) DIV 4").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+    return store(digests, "token-digests")
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import hashlib
 import math
+import zlib
+from collections import defaultdict
 from pathlib import Path
 
 import numpy as np
@@ -11,11 +13,16 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from panelwright.llm import bpe, jobs, jobs_sql
+from panelwright.llm.merkle import DOCUMENT_FIELDS
 from panelwright.session import concurrently
 from tests.llm.support import documents, prose
+from tests.llm.test_line_dedup import plain_cleaning
 from tests.llm.test_max_score import plain_top
+from tests.llm.test_merkle import plain_manifest
 from tests.llm.test_near_dedup import plain_classes
+from tests.llm.test_prefix_trie import plain_trie
 from tests.llm.test_secret_scan import plain_spans
+from tests.llm.test_sharding import assert_even_and_gapless
 from tests.llm.test_substring_dedup import plain_removal
 from tests.llm.test_warc import plain_payloads
 from tests.support import assert_matches_sql, assert_rows, for_runs, records, write_table
@@ -72,6 +79,9 @@ def test_every_quoted_item_is_found_and_only_documents_that_quote_one(run):
 def test_boilerplate_lines(run):
     assert run.frame["n_dropped"].sum() > 0
     assert_matches_sql(run.result, run.folder, jobs_sql.BOILERPLATE_LINES)
+    docs = records(run.folder, "documents")
+    cleaned = plain_cleaning([(row["source"], row["text"]) for row in docs])
+    assert_rows(run.result.select(["doc_id", "text"]), [(row["doc_id"], text) for row, text in zip(docs, cleaned)])
 
 
 @for_runs(jobs.secret_spans, on=SAMPLE)
@@ -116,6 +126,36 @@ def test_nearest_vectors(run):
     assert_rows(run.result, plain_top(vectors, [vec_id for vec_id in vectors if vec_id % 20 == 0], 20))
 
 
+@for_runs(jobs.document_shards, on=SAMPLE)
+def test_document_shards(run):
+    assert_even_and_gapless(run.result.to_pylist(), 24)
+    expected = [(at, len(text.encode()) + 8, zlib.crc32(text.encode())) for at, text in texts_in(run.folder).items()]
+    assert_rows(run.result.select(["doc_id", "size", "text_crc32"]), expected)
+
+
+@for_runs(jobs.dataset_manifest, on=SAMPLE)
+def test_dataset_manifest(run):
+    rows = [tuple(row[name] for name in DOCUMENT_FIELDS) for row in records(run.folder, "documents")]
+    assert_rows(run.result, plain_manifest(rows))
+
+
+@for_runs(jobs.shared_prefixes, on=SAMPLE)
+def test_shared_prefixes(run):
+    conversations = defaultdict(list)
+    for row in sorted(records(run.folder, "conversations"), key=lambda row: row["turn"]):
+        conversations[row["conv_id"]].append((row["role"], row["text"]))
+    assert_rows(run.result.drop_columns(["node", "parent"]), plain_trie(conversations))
+
+
+def test_tokenizing_keeps_other_columns_and_the_settings_of_the_session(spark):
+    session = spark.newSession()
+    setting = session.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    docs = session.sql("SELECT 1 AS doc_id, 'a b' AS text, 'own' AS decoded, -1 AS n_tokens, 3 AS others")
+    [row] = corpus_pipeline.tokenize(session, docs, "").collect()
+    assert (row.decoded, row.others, row.n_tokens) == ("own", 3, len(row.token_ids)) and row.token_ids
+    assert session.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == setting
+
+
 @for_runs(corpus_pipeline.run, on=SAMPLE)
 def test_the_pipeline_keeps_clean_documents_once_and_no_leak(run):
     kept, classes = set(run.frame["doc_id"]), plain_classes(texts_in(run.folder))

@@ -11,7 +11,7 @@ n-grams, of every order, that the table holds. Scoring is therefore an inner joi
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelwright.llm.arrays import bounded, offsets_of, ranges, split_words
-from panelwright.llm.tables import store
+from panelwright.llm.tables import discard, store
 from panelwright.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -35,7 +35,10 @@ WEIGHT_UNIT = 2.0**-16
 BLOCK_BYTES = 4 << 20
 
 # The large tables, of three words or more, are joined in this many slices, one after another, to save shuffle space.
-_JOIN_SLICES = 3
+_JOIN_SLICES = 4
+
+# The most known words, of 16 bytes each, that are sent to every executor.
+MAX_VOCABULARY = 20_000_000
 
 # The discounts for counts of 1, 2 and 3 or more where the training text is too small to estimate them.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -81,14 +84,20 @@ class NgramModel:
     vocabulary: Vocabulary
     word_weights: np.ndarray
     weights: DataFrame
+    stored: Sequence[DataFrame] = ()
+
+    def discard(self) -> None:
+        """Free the tables behind ``weights``."""
+        discard(*self.stored)
 
 
 def train_model(texts: DataFrame, order: int = 3) -> NgramModel:
     """Estimate a model from the whole ``text`` of every row. Words are what stands between white space.
 
     The vocabulary is every word that occurs twice. Those seen once stand in for the unknown word, whose probability is
-    shared among as many as there are. Only a hash, a number and a weight for each known word are collected; the n-gram
-    tables are unpruned and stay distributed. Null and empty texts add nothing; without any text the model is uniform.
+    shared among as many as there are. Only a hash, a number and a weight for each known word are collected, and more
+    than ``MAX_VOCABULARY`` of them are refused; the n-gram tables are unpruned and stay distributed. Null and empty
+    texts add nothing; without any text the model is uniform.
     """
     if order < 2:
         raise ValueError("Need an order of 2 or more.")
@@ -109,30 +118,34 @@ def train_model(texts: DataFrame, order: int = 3) -> NgramModel:
     # No word has the number 0, so its probability is the uniform part alone.
     shorter_p = (F.col("count") - discount_of(1)) / max(int(word_counts.sum()), 1) + float(word_p[0])
     shorter = counts[1].select(columns[0], shorter_p.alias("shorter_p"))
-    weights = []
+    weights, stored = [], []
     for length in range(2, order + 1):
         discount, ngram, context = discount_of(length), columns[:length], columns[1:length]
         contexts = counts[length].groupBy(context).agg(F.sum("count").alias("total"), F.sum(discount).alias("freed"))
-        contexts = store(contexts, "ngram-contexts", context).withColumn("backoff", F.col("freed") / F.col("total"))
+        stored.append(store(contexts, "ngram-contexts", context))
+        contexts = stored[-1].withColumn("backoff", F.col("freed") / F.col("total"))
 
         # p = backoff * (own + shorter_p). Single precision is far finer than a weight's unit.
         own = ((F.col("count") - discount) / F.col("freed")).cast("float").alias("own")
         for_next_order = [F.expr("float(backoff * (own + shorter_p)) AS p")] if length < order else []
         slices, parts = _JOIN_SLICES if length > 2 else 1, []
         for number in range(slices):
-            chosen = F.pmod(F.xxhash64(*context), F.lit(slices)) == number
+            # All three tables have the word before the newest, so each of their rows is shuffled in one slice only.
+            chosen = F.col(columns[1]) % slices == number if slices > 1 else F.lit(True)
             part = counts[length].where(chosen).join(contexts.where(chosen), context)
-            part = part.select(*ngram, own, F.col("backoff").cast("float")).join(shorter, ngram[:-1])
+            part = part.select(*ngram, own, F.col("backoff").cast("float")).join(shorter.where(chosen), ngram[:-1])
             part = part.select(*ngram, _weight(F.log1p(F.col("own") / F.col("shorter_p"))), *for_next_order)
             parts.append(store(part, "ngram-weights", ngram))
-        ngrams = functools.reduce(DataFrame.union, parts)
+        ngrams, stored = functools.reduce(DataFrame.union, parts), [*stored, *parts]
+        discard(counts[length])
         if for_next_order:
             shorter = ngrams.select(*ngram, F.col("p").alias("shorter_p"))
         weights += [padded(contexts, context, _weight(F.log("backoff"))), padded(ngrams, ngram, F.col("weight"))]
 
     word_p[UNKNOWN] /= max(unknown_words, 1)
     word_weights = np.rint(np.log(word_p) / WEIGHT_UNIT) + _by_word(weights[0].select(columns[0], "weight"), vocabulary)
-    return NgramModel(vocabulary, word_weights.astype(np.int32), functools.reduce(DataFrame.union, weights[1:]))
+    discard(counts[1])
+    return NgramModel(vocabulary, word_weights.astype(np.int32), functools.reduce(DataFrame.union, weights[1:]), stored)
 
 
 def _weight(nats: Column) -> Column:
@@ -165,10 +178,14 @@ def _repeated_words(texts: DataFrame) -> tuple[tuple[np.ndarray, np.ndarray], in
 
     counts = texts.mapInArrow(count_words, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
     counts = store(counts, "word-counts", "word")
+    repeated, single = counts.agg(F.count_if(F.col("count") > 1), F.count_if(F.col("count") == 1)).first()
+    if repeated > MAX_VOCABULARY:
+        raise ValueError(f"The training text repeats {repeated} words, more than {MAX_VOCABULARY}. Train on less.")
     known = counts.where(F.col("count") > 1).toArrow().sort_by("word")
+    discard(counts)
     numbers = np.empty(len(known), np.int32)
     numbers[np.argsort(-known["count"].to_numpy(), kind="stable")] = FIRST_WORD + np.arange(len(known))
-    return (known["word"].to_numpy(), numbers), counts.count() - len(known)
+    return (known["word"].to_numpy(), numbers), single
 
 
 def _adjusted_counts(texts: DataFrame, vocabulary: Vocabulary) -> dict[int, DataFrame]:

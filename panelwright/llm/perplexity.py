@@ -1,8 +1,9 @@
 """Per-document perplexity, by joining the documents' n-grams with the shards of a model of any size.
 
 An n-gram's shard follows from its newest two words, so one request finds the weights of all its orders. Requests travel
-as compressed packs of a few bytes each, and texts are never shuffled. The requests for each shard are counted first,
-and a busy shard is copied to as many tasks as it needs, so a very common word pair does not make a slow task.
+as compressed packs of a few bytes each, and texts are never shuffled. The model is packed in the same way, once. A
+sample of the documents shows how busy each shard will be, and a busy one is copied to as many tasks as it needs, so a
+very common word pair does not make a slow task.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from panelwright.llm.arrays import bounded, groups, mix, pack, runs, unpack
 from panelwright.llm.ngram_model import BLOCK_BYTES, BOUNDARY, FIRST_WORD, WEIGHT_UNIT, NgramModel, Vocabulary
 from panelwright.llm.tables import identified_texts, store
 from panelwright.operators.partitioning import partition_for_compute
-from panelwright.session import ship_with_tasks
+from panelwright.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -38,6 +39,9 @@ _SUBTOTAL_TYPES = pa.schema(
 _TOTALS = "doc_id long, weight long, tokens long, echoes long"
 _WEIGHTS_PER_BLOCK = 1 << 20
 
+# The share of the documents by which the tasks are sized. It has no bearing on any score.
+_SIZING_SHARE = 1 / 16
+
 # Any text may say a word twice now and then, which must not condemn a short one.
 FREE_ECHOES = 2
 
@@ -45,40 +49,49 @@ FREE_ECHOES = 2
 MAX_NATS = 100.0
 
 
-def perplexities(
-    docs: DataFrame, model: NgramModel, shard_size: int = 500_000, task_requests: int = 4_000_000, passes: int = 3
-) -> DataFrame:
+@dataclass(frozen=True)
+class ShardedModel:
+    """A model in the form that is joined: stored ``packs`` of its weights by shard. It needs no other table."""
+
+    shards: _Shards
+    packs: DataFrame
+
+
+def shard_model(model: NgramModel, shard_size: int = 500_000) -> ShardedModel:
+    """Deal a model's weights into shards of about ``shard_size`` n-grams, which is what a task will hold."""
+    word_weights = model.weights.sparkSession.sparkContext.broadcast(model.word_weights)
+    shards = _Shards(max(1, math.ceil(model.weights.count() / shard_size)), model.vocabulary, word_weights)
+    return ShardedModel(shards, materialize(model.weights.mapInArrow(shards.pack_weights, _PACKS)))
+
+
+def perplexities(docs: DataFrame, model: ShardedModel, task_requests: int = 4_000_000, passes: int = 2) -> DataFrame:
     """``doc_id``, ``perplexity`` and ``adjusted_perplexity`` for each id with a word. Rows that share an id are pooled.
 
     A model finds "of of of of" about as likely as prose. In the adjusted perplexity, a known word that merely echoes
     the one before it therefore pays its cost but does not count towards the length, beyond the first ``FREE_ECHOES``.
 
-    A task holds about ``shard_size`` n-grams and answers about ``task_requests``. The shards are visited in ``passes``
-    scans of the corpus, each needing that fraction of the shuffle space. None of the three changes the result.
+    A task answers about ``task_requests``. The shards are visited in ``passes`` scans of the corpus, each needing that
+    fraction of the shuffle space. Neither changes the result.
     """
-    texts = identified_texts(docs)
-    context = docs.sparkSession.sparkContext
-    shards = _Shards(
-        max(1, math.ceil(model.weights.count() / shard_size)),
-        model.vocabulary,
-        context.broadcast(model.word_weights),
-    )
-    counted = texts.mapInArrow(shards.count_requests, "shard long, requests long")
-    loads = dict(counted.groupBy("shard").sum("requests").collect())
-    buckets = max(1, math.ceil(sum(loads.values()) / task_requests))
-
-    def visit(chosen: list[int]) -> DataFrame:
-        copies = np.zeros(shards.count, np.int64)
-        copies[chosen] = [math.ceil(loads[shard] / task_requests) for shard in chosen]
+    texts, shards = identified_texts(docs), model.shards
+    counted = texts.sample(_SIZING_SHARE, seed=0).mapInArrow(shards.count_requests, "shard long, requests long")
+    loads = np.ones(shards.count)
+    for shard, requests in counted.groupBy("shard").sum("requests").collect():
+        loads[shard] = requests / _SIZING_SHARE
+    buckets = math.ceil(loads.sum() / task_requests)
+
+    def visit(chosen: np.ndarray) -> DataFrame:
+        copies = np.ceil(loads / task_requests).astype(np.int64) * chosen
         requests = texts.mapInArrow(lambda batches: shards.pack_requests(batches, copies), _PACKS)
-        weights = model.weights.mapInArrow(lambda batches: shards.pack_weights(batches, copies), _PACKS)
+        copy_count = F.expr(f"array({', '.join(map(str, copies))})[int(shard)]")
+        weights = model.packs.where(copy_count > 0).withColumn("copy", F.explode(F.sequence(F.lit(0), copy_count - 1)))
         tasks = partition_for_compute(requests.union(weights), "shard", "copy").groupBy("shard", "copy")
         subtotals = tasks.applyInArrow(lambda packs: shards.join(packs, buckets), _SUBTOTALS)
         totals = subtotals.groupBy("bucket").applyInArrow(_add_subtotals, _TOTALS)
         return store(totals, "log-probabilities")
 
-    turns = max(1, min(passes, len(loads)))
-    totals = functools.reduce(DataFrame.union, [visit(sorted(loads)[turn::turns]) for turn in range(turns)])
+    turn_of_shard = np.arange(shards.count) % max(passes, 1)
+    totals = functools.reduce(DataFrame.union, [visit(turn_of_shard == turn) for turn in np.unique(turn_of_shard)])
     nats, tokens = -WEIGHT_UNIT * F.sum("weight"), F.sum("tokens")
     informative = tokens - F.greatest(F.sum("echoes"), F.lit(0))
     return totals.groupBy("doc_id").agg(
@@ -105,7 +118,7 @@ class _Shards:
         yield pa.record_batch([np.flatnonzero(requests), requests[requests > 0]], ["shard", "requests"])
 
     def deal(self, ngrams: np.ndarray, copies: np.ndarray) -> Iterator[tuple[int, bytes, np.ndarray]]:
-        """For each shard that has copies: its n-grams, sorted by their newest words and packed, and where they stood."""
+        """For each shard that has copies: its n-grams, sorted by their newest words and packed, and their places."""
         shard = self.shard_of(ngrams)
         wanted = np.flatnonzero(copies[shard])
         wanted = wanted[np.argsort(_paired(*ngrams[:2, wanted]))]
@@ -123,14 +136,12 @@ class _Shards:
                 packs.append((shard, partition % copies[shard], packed, pack(asker), pack(doc_ids[askers])))
             yield _batch(packs, _PACK_TYPES)
 
-    def pack_weights(self, batches: Iterator[pa.RecordBatch], copies: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def pack_weights(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _gathered(batches, _WEIGHTS_PER_BLOCK):
             weights = block["weight"].to_numpy()
             ngrams = np.stack([block[name].to_numpy() for name in self.vocabulary.columns])
-            for shard, packed, positions in self.deal(ngrams, copies):
-                values = pack(weights[positions])
-                for copy in range(copies[shard]):
-                    yield _batch([(shard, copy, packed, values, None)], _PACK_TYPES)
+            dealt = self.deal(ngrams, np.ones(self.count, np.int64))
+            yield _batch([(shard, 0, packed, pack(weights[at]), None) for shard, packed, at in dealt], _PACK_TYPES)
 
     def join(self, packs: pa.Table, buckets: int) -> pa.Table:
         """Look the requests up in one shard. Gives each document's subtotal, dealt into buckets by its id."""

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelwright.operators.partitioning import broadcast_if_small
 from panelwright.operators.timeline import Timeline
 from panelwright.session import fresh_path, session_settings
+from panelwright.sources.files import StorePath
 
 # A batch is held outside the heap, by the JVM and by Python. Spark's default is made for short rows, not documents.
 SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "7m"}
@@ -21,6 +24,8 @@ _DELTA_ENCODING = {"parquet.writer.version": "v2"}
 # A group is numbered in blocks of at least this many rows.
 _MIN_BLOCK_ROWS = 1024
 
+_own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def texts_of(docs: DataFrame) -> DataFrame:
     """``doc_id`` as a long and ``text`` with null as empty; nothing else."""
@@ -43,7 +48,15 @@ def store(rows: DataFrame, name: str, sorted_by: str | list[str] | None = None)
     writer = rows.sortWithinPartitions(sorted_by).write.options(**_DELTA_ENCODING) if sorted_by else rows.write
     with session_settings(spark, _WHILE_STORING):
         writer.option("compression", "zstd").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _own_folders[stored] = path
+    return stored
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free the space of tables that nothing will read again. Only what :func:`store` made in this run can be named."""
+    for table in tables:
+        StorePath(table.sparkSession, _own_folders.pop(table)).remove_scratch()
 
 
 def lookup_table(rows: DataFrame, name: str) -> DataFrame:

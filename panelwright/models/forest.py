@@ -50,9 +50,8 @@ _STATISTICS_MB_PER_PARTITION, _MAX_STATISTICS_MB = 12, 256
 # A scoring task holds a copy of every tree that it applies, so a larger forest is applied in several passes.
 _NODES_PER_PASS = 200_000
 
-# On the investing panel, no greater depth beats either of these by a standard error of the score.
+# On the investing panel, no greater depth beats this one by a standard error, in accuracy or in R squared.
 DEFAULT_FOREST = ForestSettings()
-DEFAULT_REGRESSION_FOREST = ForestSettings()
 
 
 class Forest(Model):

@@ -2,4 +2,5 @@
 
 Operators on documents read the columns ``doc_id`` (an integer) and ``text``, and take a null text to be empty. Unless
 they say otherwise they return one row per input row, and no other input column reaches their work, whatever its name.
+A text of any length is processed whole, and an empty table gives an empty result.
 """

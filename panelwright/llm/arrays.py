@@ -96,10 +96,17 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Compress integers for a shuffle. Bytes of equal significance are put together, so unused ones cost nothing."""
-    return zstandard.compress(values.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+    """Compress integers for a shuffle. Bytes of equal significance are put together, and unused ones are left out."""
+    width = 8 if values.min(initial=0) < 0 else max((int(values.max(initial=0)).bit_length() + 7) // 8, 1)
+    planes = [(values >> 8 * byte).astype(np.uint8) for byte in range(width)]
+    return bytes([width]) + zstandard.compress(np.concatenate(planes), 1)
 
 
 def unpack(packed: bytes) -> np.ndarray:
-    """The inverse of :func:`pack`."""
-    return np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
+    """The inverse of :func:`pack`, as 64-bit integers."""
+    *lower, highest = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
+    values = highest.astype(np.int64)
+    for plane in reversed(lower):
+        values <<= 8
+        values |= plane
+    return values

@@ -122,7 +122,7 @@ def train_model(texts: DataFrame, order: int = 3) -> NgramModel:
     for length in range(2, order + 1):
         discount, ngram, context = discount_of(length), columns[:length], columns[1:length]
         contexts = counts[length].groupBy(context).agg(F.sum("count").alias("total"), F.sum(discount).alias("freed"))
-        stored.append(store(contexts, "ngram-contexts", context))
+        stored.append(store(contexts, "ngram-contexts", context[0]))
         contexts = stored[-1].withColumn("backoff", F.col("freed") / F.col("total"))
 
         # p = backoff * (own + shorter_p). Single precision is far finer than a weight's unit.
@@ -132,10 +132,11 @@ def train_model(texts: DataFrame, order: int = 3) -> NgramModel:
         for number in range(slices):
             # All three tables have the word before the newest, so each of their rows is shuffled in one slice only.
             chosen = F.col(columns[1]) % slices == number if slices > 1 else F.lit(True)
-            part = counts[length].where(chosen).join(contexts.where(chosen), context)
-            part = part.select(*ngram, own, F.col("backoff").cast("float")).join(shorter.where(chosen), ngram[:-1])
+            part = counts[length].where(chosen).join(contexts.where(chosen).hint("shuffle_hash"), context)
+            part = part.select(*ngram, own, F.col("backoff").cast("float"))
+            part = part.join(shorter.where(chosen).hint("shuffle_hash"), ngram[:-1])
             part = part.select(*ngram, _weight(F.log1p(F.col("own") / F.col("shorter_p"))), *for_next_order)
-            parts.append(store(part, "ngram-weights", ngram))
+            parts.append(store(part, "ngram-weights", ngram[0]))
         ngrams, stored = functools.reduce(DataFrame.union, parts), [*stored, *parts]
         discard(counts[length])
         if for_next_order:
@@ -198,7 +199,7 @@ def _adjusted_counts(texts: DataFrame, vocabulary: Vocabulary) -> dict[int, Data
 
     longer, counts = texts.mapInArrow(list_ngrams, ", ".join(f"{name} int" for name in columns)), {}
     for length in range(order, 0, -1):
-        longer = counts[length] = store(longer.groupBy(columns[:length]).count(), "ngram-counts", columns[:length])
+        longer = counts[length] = store(longer.groupBy(columns[:length]).count(), "ngram-counts", columns[0])
     return counts
 
 

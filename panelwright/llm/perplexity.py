@@ -121,9 +121,12 @@ class _Shards:
         """For each shard that has copies: its n-grams, sorted by their newest words and packed, and their places."""
         shard = self.shard_of(ngrams)
         wanted = np.flatnonzero(copies[shard])
-        wanted = wanted[np.argsort(_paired(*ngrams[:2, wanted]))]
+        # One shard's n-grams fit the processor's cache, so they are gathered first and sorted afterwards.
         for number, members in groups(shard[wanted]):
-            yield number, _pack_ngrams(ngrams[:, wanted[members]]), wanted[members]
+            places = wanted[members]
+            own = ngrams.take(places, axis=1)
+            order = np.argsort(_paired(own[0], own[1]))
+            yield number, _pack_ngrams(own.take(order, axis=1)), places[order]
 
     def pack_requests(self, batches: Iterator[pa.RecordBatch], copies: np.ndarray) -> Iterator[pa.RecordBatch]:
         # A repeated task must ask the same copies again, in whatever order it then reads its rows.
@@ -132,7 +135,9 @@ class _Shards:
             ngrams, rows = self.vocabulary.ngrams(block["text"])
             doc_ids, packs = block["doc_id"].to_numpy(), []
             for shard, packed, positions in self.deal(ngrams, copies):
-                askers, asker = np.unique(rows[positions], return_inverse=True)
+                row = rows[positions]
+                askers = np.bincount(row, minlength=len(block)) > 0
+                asker = (np.cumsum(askers) - 1)[row]
                 packs.append((shard, partition % copies[shard], packed, pack(asker), pack(doc_ids[askers])))
             yield _batch(packs, _PACK_TYPES)
 

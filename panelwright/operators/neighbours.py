@@ -80,9 +80,9 @@ def nearest_neighbours(
     distance and then ids. Features must be finite, and ids unique and not null. ``wanted``, a condition on the label
     and ids, chooses the rows to find neighbours for; any row can still be one.
 
-    With ``exact`` the result is that of a brute-force search, whatever it costs. Otherwise the work grows about in
-    proportion to the rows. While visits are affordable, no neighbour is more than ``1 + slack`` times as far as the
-    true one of its rank (Arya et al., 1998). Where they are not, a share ``recall`` of each class's pairs is true.
+    With ``exact`` the result is that of a brute-force search, whatever it costs. Otherwise, while visits are
+    affordable, no neighbour is more than ``1 + slack`` times as far as the true one of its rank (Arya et al., 1998).
+    Where they are not, a share ``recall`` of each class's pairs is true.
     """
     points = rows.select(label, *ids, F.array(*map(as_column, features)).cast("array<double>").alias("_point"))
     wanted = F.lit(True) if wanted is None else wanted

@@ -167,5 +167,6 @@ def _pairs_across_classes(prefixes: DataFrame) -> DataFrame:
     classes = partners.groupBy("shingle", "other_class").agg(
         F.min("other_size").alias("other_size"), F.max("other_max").alias("other_max")
     )
+    classes = lookup_table(classes, "shingle-classes")
     promising = prefixes.join(classes, "shingle").where(_MAY_LINK).drop("other_size", "other_max")
     return promising.join(partners, ["shingle", "other_class"]).where(_MAY_LINK).where("other_size <= size")

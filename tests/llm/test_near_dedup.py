@@ -107,3 +107,18 @@ def test_no_link_is_lost_when_every_document_falls_into_one_bucket(spark, monkey
     monkeypatch.setattr(near_dedup, "_sketches", lambda *given: sketches(*given).selectExpr(*one_bucket))
     texts = hard_corpus()
     assert_rows(near_duplicate_classes(documents(spark, texts.items())).drop("keep"), plain_classes(texts).items())
+
+
+def test_template_pages_just_below_the_threshold_are_not_compared_in_all_pairs(spark, monkeypatch):
+    verified, compared = near_dedup._verified, []
+
+    def counting(pairs, *others):
+        compared.append(pairs.count())
+        return verified(pairs, *others)
+
+    monkeypatch.setattr(near_dedup, "_verified", counting)
+    # Each page has the template's 96 shingles and 13 to 16 of its own, so similarities run from 0.75 to 0.79.
+    own_words = {page: [f"page{page}word{at}" for at in range(13 + page % 4)] for page in range(3000)}
+    pages = [(page, " ".join(prose(7, 100) + words)) for page, words in own_words.items()]
+    assert near_duplicate_classes(documents(spark, pages)).where("keep").count() == len(pages)
+    assert len(pages) / 2 < sum(compared) < 2 * len(pages)

@@ -1,9 +1,12 @@
 """Summaries from which quantiles can be estimated, and which can be stored and merged.
 
-A summary is a table of ``(value, weight)``. A batch of values is summed up by evenly spaced marks, which misplace any
-rank by at most a fixed share of the batch. Merging only adds up weights, so it loses nothing: the error stays that same
-share of all values, with certainty, however many batches there are. In return a summary grows by one batch's marks with
-each, whatever the batch's size.
+A summary is a table of ``(generation, value, weight)``. A batch of values is summed up by evenly spaced marks of
+generation 0, which misplace any rank by at most a fixed share of the batch. Merging only adds up weights, so it loses
+nothing. A generation that has grown crowded is thinned into the next (after Manku, Rajagopalan and Lindsay, 1998).
+
+A value's weight enters each generation once, and generation ``g`` is thinned to ``g * (g + 1)`` times a batch's marks.
+The errors of all thinnings therefore have a finite sum: the rank error holds with certainty after any number of
+batches, which need not be known beforehand, while a summary grows only with a power of that number's logarithm.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelwright.functions.columns import ColumnOrName
@@ -21,6 +24,9 @@ from panelwright.operators.reshape import append
 
 RANK_ERROR = 0.001
 
+# A generation is crowded when it has this many times the marks that thinning would leave.
+_CROWDING = 4
+
 
 def summarize(
     rows: DataFrame, column: ColumnOrName, keys: Sequence[str] = (), rank_error: float = RANK_ERROR
@@ -28,9 +34,9 @@ def summarize(
     """The summary of each group's finite values, in one pass. Its weights add up to exactly their number.
 
     A mark stands for the values from the mark before it up to itself. That takes up half of ``rank_error``, and finding
-    the marks a quarter. A group with fewer values than marks is kept exactly.
+    the marks a quarter. The last quarter is for :func:`thin`. A group with fewer values than marks is kept exactly.
     """
-    marks = math.ceil(2 / rank_error)
+    marks = _marks_per_batch(rank_error)
     middles = F.expr(f"array({', '.join(f'{(mark + 0.5) / marks}D' for mark in range(marks))})")
     value, mark, size = finite(column), F.col("mark").cast("long"), F.col("size")
     sketched = in_few_sketches(rows).groupBy(*keys)
@@ -38,12 +44,39 @@ def summarize(
     rank_of_mark, rank_before = (F.greatest(F.ceil((at + 0.5) / marks * size), F.lit(0)) for at in (mark, mark - 1))
     weight = F.when(mark == marks - 1, size).otherwise(rank_of_mark) - rank_before
     listed = sketched.select(*keys, size, F.posexplode("marks").alias("mark", "value"))
-    return merge([listed.select(*keys, "value", weight.alias("weight"))], keys)
+    return merge([listed.select(*keys, F.lit(0).alias("generation"), "value", weight.alias("weight"))], keys)
 
 
 def merge(summaries: Iterable[DataFrame], keys: Sequence[str] = ()) -> DataFrame:
     """The summary of all the values behind several summaries. Their order does not matter."""
-    return append(summaries).where("weight > 0").groupBy(*keys, "value").agg(F.sum("weight").alias("weight"))
+    marks = append(summaries).where("weight > 0")
+    return marks.groupBy(*keys, "generation", "value").agg(F.sum("weight").alias("weight"))
+
+
+def thin(summary: DataFrame, keys: Sequence[str] = (), rank_error: float = RANK_ERROR) -> DataFrame:
+    """Move each crowded generation of a merged summary up by one, with about a quarter of its marks or fewer.
+
+    Its marks' ranks are rounded to whole steps, which leaves most of them without weight. No rank moves by more than
+    half a step, the total weight stays exact, and other generations stay as they are. Call it after every merge.
+    """
+    peers = Window.partitionBy(*keys, "generation")
+    following, weight, total, step = F.col("generation") + 1, F.col("weight"), F.col("_total"), F.col("_step")
+    wanted = following.cast("long") * (following + 1) * _marks_per_batch(rank_error)
+    ranked = summary.withColumns(
+        {
+            "_rank": F.sum(weight).over(peers.orderBy("value").rowsBetween(Window.unboundedPreceding, 0)),
+            "_total": F.sum(weight).over(peers),
+            "_crowded": F.count("*").over(peers) > _CROWDING * wanted,
+        }
+    ).withColumn("_step", F.when(F.col("_crowded"), F.call_function("div", total, wanted)).otherwise(1))
+
+    def rounded(rank: Column) -> Column:
+        raised = rank + F.shiftright(step, 1)
+        return F.when(rank == total, total).otherwise(F.least(raised - raised % step, total))
+
+    generation = (F.col("generation") + F.col("_crowded").cast("int")).alias("generation")
+    kept = rounded(F.col("_rank")) - rounded(F.col("_rank") - weight)
+    return merge([ranked.select(*keys, generation, "value", kept.alias("weight"))], keys)
 
 
 def estimate(summary: DataFrame, levels: Mapping[str, float], keys: Sequence[str] = ()) -> DataFrame:
@@ -53,3 +86,7 @@ def estimate(summary: DataFrame, levels: Mapping[str, float], keys: Sequence[str
     quantiles = [F.min(F.when(F.col("share") >= level, F.col("value"))).alias(name) for name, level in levels.items()]
     count = F.zeroifnull(F.sum("weight")).alias("value_count")
     return summary.withColumn("share", share).groupBy(*keys).agg(count, *quantiles)
+
+
+def _marks_per_batch(rank_error: float) -> int:
+    return math.ceil(2 / rank_error)

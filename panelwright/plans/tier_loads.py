@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwright.operators.partitioning import label_counts
-from panelwright.operators.quantile_summaries import RANK_ERROR, estimate, merge, summarize
+from panelwright.operators.quantile_summaries import RANK_ERROR, estimate, merge, summarize, thin
 from panelwright.operators.tiers import CUT_COLUMNS, STANDARD_LEVELS, TierLevels, apply_cuts
 from panelwright.plans.subjects import FIRST_TEST_MONTH, INVESTING
 from panelwright.sources.files import StorePath
@@ -46,7 +46,7 @@ class TierLedger:
             raise ValueError(f"Load {load} comes too late: load {applied[-1]} is already labelled.")
         earlier = [self._summary(number) for number in applied[-1:]]
         summary = merge([*earlier, summarize(rows, self.target, self.keys, self.rank_error)], self.keys)
-        summary.write.mode("overwrite").parquet(self._path("summary", load))
+        thin(summary, self.keys, self.rank_error).write.mode("overwrite").parquet(self._path("summary", load))
         labelled = apply_cuts(rows, self.target, self.cuts(load), self.keys).fillna(0, "value_count")
         labelled.write.mode("overwrite").parquet(self._path("rows", load))
 

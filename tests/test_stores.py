@@ -2,9 +2,10 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from panelwright.operators.quantile_summaries import estimate, merge, summarize
+from panelwright.operators.quantile_summaries import estimate, merge, summarize, thin
 from panelwright.operators.tiers import STANDARD_LEVELS
 from panelwright.plans.stored_panels import enriched, lined_up, subject_store
 from panelwright.plans.tier_loads import TierLedger, refresh_tier_cuts
@@ -59,6 +60,52 @@ def test_merged_summaries_stay_small_and_within_their_rank_error(spark):
         assert_within_rank_error(values, level, found[name])
 
 
+def test_thinned_summaries_keep_every_rank_within_the_error_over_hundreds_of_batches(spark, tmp_path):
+    error, keys, numbers = 0.05, ["order"], np.arange(500_000.0)
+    feeds = {"rising": numbers, "falling": -numbers, "shuffled": np.random.default_rng(4).permutation(numbers)}
+    feeds |= {"a third tied": np.where(numbers % 3, feeds["shuffled"], 7.0), None: numbers[:30]}
+    parts = [
+        pa.table({"order": pa.array([name] * len(x), pa.string()), "batch": np.arange(len(x)) // 1000, "x": x})
+        for name, x in feeds.items()
+    ]
+    pq.write_table(pa.concat_tables(parts), tmp_path / "feeds.parquet")
+    rows = spark.read.parquet(str(tmp_path))
+    batches = materialize(summarize(rows, "x", [*keys, "batch"], error))
+    summary = batches.drop("batch").limit(0)
+    for turn in range(20):
+        arrived = batches.where(f"batch DIV 25 = {turn}").drop("batch")
+        summary = spark.createDataFrame(thin(merge([summary, arrived], keys), keys, error).toArrow())
+
+    marks = summary.toPandas()
+    assert marks["generation"].max() == 2 and len(marks) < batches.count() / 15
+    for name, values in feeds.items():
+        own = marks[marks["order"].fillna("") == (name or "")].sort_values("value")
+        ranks, ordered = np.r_[0, own["weight"].cumsum()], np.sort(values)
+        misplaced = ranks[np.searchsorted(own["value"], ordered, "right")] - np.searchsorted(ordered, ordered, "right")
+        assert ranks[-1] == len(values) and own["value"].isin(values).all()
+        assert np.abs(misplaced).max() <= (error * len(values) if name else 0)
+
+
+def test_thinning_moves_no_rank_by_more_than_half_a_step_even_under_huge_weights(spark):
+    weights = np.random.default_rng(2).integers(1, 2**50, size=3000)
+    table = pa.table({"generation": np.zeros(3000, np.int32), "value": np.arange(3000.0), "weight": weights})
+    marks, kept = thin(spark.createDataFrame(table), rank_error=0.01).toPandas(), np.zeros_like(weights)
+    kept[marks["value"].astype(int)] = marks["weight"]
+    assert len(marks) <= 402 and kept.sum() == weights.sum()
+    assert np.abs((kept - weights).cumsum()).max() <= weights.sum() // 800
+    assert thin(spark.createDataFrame(table).limit(0)).isEmpty()
+
+
+def test_a_ledger_stores_a_thinned_summary(spark, tmp_path):
+    ledger = TierLedger(spark, str(tmp_path), "x", rank_error=0.1)
+    for load in range(9):
+        ledger.apply(load, spark.range(500 * load, 500 * load + 500, numPartitions=1).selectExpr("double(id) AS x"))
+    cuts = ledger.cuts(8).first()
+    assert cuts.value_count == 4500 and spark.read.parquet(f"{tmp_path}/summary/load=8").count() <= 42
+    for name, level in LEVELS.items():
+        assert_within_rank_error(np.arange(4500.0), level, cuts[name], 0.1)
+
+
 def test_a_ledger_needs_only_its_summary_and_ignores_a_repeated_load(spark, tmp_path):
     def load(values, group="a"):
         return small_frame(spark, [(group, value) for value in values], "name string, x double")

@@ -30,6 +30,8 @@ _ROWS_PER_GROUP = 2500
 # Visitors are compared in runs of this length, which also cuts up the crowd around a popular row.
 _RUN, _RUNS_PER_STEP = 96, 16
 
+_PAIRS_PER_STEP = 2048
+
 
 def with_rotations(points: DataFrame, dimensions: int, count: int) -> DataFrame:
     """Each row ``count`` times, with the ``_rotation`` from 0 and its ``_point`` turned by it. Distances are kept."""
@@ -87,17 +89,27 @@ def _compare_visitors(rows: pa.Table, groups: int, turn: int) -> pa.Table:
 
     runs, found = np.resize(np.arange(len(visitor)), (math.ceil(len(visitor) / _RUN), _RUN)), []
     for seats in np.split(runs, range(_RUNS_PER_STEP, len(runs), _RUNS_PER_STEP)):
-        lengths = np.square(offsets[seats]).sum(axis=2)
-        squared = lengths[:, :, None] + lengths[:, None] - 2 * offsets[seats] @ offsets[seats].transpose(0, 2, 1)
-        is_near = squared < np.square(farthest[visitor[seats]])[:, :, None]
-        run, one, two = np.nonzero(is_near & (host[seats][:, :, None] == host[seats][:, None]))
-        one, two = visitor[seats[run, one]], visitor[seats[run, two]]
-        is_new = (one != two) & (known[one] != ids[two, None]).all(axis=1)
+        lengths, seated = np.square(offsets[seats]).sum(axis=2), visitor[seats]
+        squared = -2 * offsets[seats] @ offsets[seats].transpose(0, 2, 1)
+        squared += lengths[:, None]
+        is_near = squared < (np.square(farthest[seated]) - lengths)[:, :, None]
+        one, two = np.divmod(np.flatnonzero(is_near & (host[seats][:, :, None] == host[seats][:, None])), _RUN)
+        one, two = seated.take(one), seated[one // _RUN, two]
+        is_new = (one != two) & (known.take(one, axis=0) != ids[two, None]).all(axis=1)
         found.append(one[is_new] * len(ids) + two[is_new])
     pairs = np.sort(np.concatenate(found))
     one, two = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(ids))
-    distance = np.linalg.norm(points[one] - points[two], axis=1)
-    return pa.table({"_row": ids[one], "_other": ids[two], "distance": distance})
+    return pa.table({"_row": ids[one], "_other": ids[two], "distance": _distances(points, one, two)})
+
+
+def _distances(points: np.ndarray, one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """The distances between pairs of points, for so many pairs at once as fit the cache."""
+    squared = np.empty(len(one))
+    for start in range(0, len(one), _PAIRS_PER_STEP):
+        pairs = slice(start, start + _PAIRS_PER_STEP)
+        gaps = points.take(one[pairs], axis=0) - points.take(two[pairs], axis=0)
+        squared[pairs] = np.einsum("pa,pa->p", gaps, gaps)
+    return np.sqrt(squared)
 
 
 def _merge(graph: pa.Table, links: pa.Table) -> pa.Table:
@@ -109,9 +121,12 @@ def _merge(graph: pa.Table, links: pa.Table) -> pa.Table:
     other = np.concatenate([others.ravel(), links["_other"].to_numpy()])
     distance = np.concatenate([distances.ravel(), links["distance"].to_numpy()])
 
-    order = np.lexsort([distance, other, row])
-    order = order[(np.diff(row[order], prepend=-1) != 0) | (np.diff(other[order], prepend=-1) != 0)]
-    order = order[np.lexsort([distance[order], row[order]])]
+    # One integer per link sorts several times faster than its parts, and rows as small integers by radix.
+    link = other * len(ids) + row
+    order = np.argsort(link)
+    firsts = np.flatnonzero(np.diff(link[order], prepend=-1))
+    row, other, distance = row[order[firsts]], other[order[firsts]], np.fmin.reduceat(distance[order], firsts)
+    order = np.lexsort([distance, row.astype(np.min_scalar_type(len(ids)))])
     rank = np.arange(len(order)) - np.searchsorted(row[order], row[order])
     order, rank = order[rank < width], rank[rank < width]
     others, distances = np.tile(ids[:, None], width), np.full(others.shape, np.inf)

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelwright.models import forest as forest_module
+from panelwright.models import shapley
 from panelwright.models.forest import RegressionForest, TierForest
 from panelwright.models.groves import ForestSettings, NodeBudget, plan_groves
 from panelwright.models.nested_forests import score_nested
@@ -139,3 +140,12 @@ def test_single_precision_lookups_add_up_to_the_scores_and_no_tree_is_shuffled_t
     assert "hashpartitioning(cell" not in physical_plan(explained, capsys)
     totals = explained.where("explained_tier = 'A'").groupBy(SPEC.ids).agg(F.sum("attribution") + F.max("base_value"))
     assert_rows(totals, forest.score(rows).select(*SPEC.ids, "p_a"), tolerance=2e-7)
+
+
+def test_the_leaves_are_stored_and_shuffled_without_their_pattern_tables(rows, forest, trees, monkeypatch):
+    stored = []
+    monkeypatch.setattr(shapley, "materialize", lambda packs: stored.append(materialize(packs)) or stored[-1])
+    attributions(forest, rows)
+    stored_bytes = sum(len(cell) for pack in stored[0].collect() for cell in pack if isinstance(cell, bytes))
+    leaves = sum(node.left < 0 for tree in trees for node in tree.values())
+    assert 0 < stored_bytes <= leaves * 8 * (3 * len(SPEC.features) + len(SHARES))

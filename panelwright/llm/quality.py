@@ -13,8 +13,6 @@ from panelwright.operators.partitioning import attach, with_summary
 from panelwright.operators.quantiles import exact_quantiles
 from panelwright.sources.outputs import logger
 
-MAX_TRAINING_DOCS = 10_000
-
 _DRAWS = 1_000_000
 
 # A language's *level* is this quantile of its documents' scores. Junk cannot lift it unless nearly all are junk.
@@ -30,18 +28,18 @@ def classify_quality(
     language: ColumnOrName = "lang",
     order: int = 3,
     training_share: float = 0.5,
-    max_training_docs: int = MAX_TRAINING_DOCS,
+    max_training_docs: int | None = None,
     quantile: float = 0.95,
     tolerance: float = 2.0,
 ) -> DataFrame:
     """Per row: ``doc_id``, ``lang``, ``perplexity``, ``adjusted_perplexity``, ``threshold``, ``keep``, ``calibrated``.
 
-    ``trusted`` lists the ``doc_id`` of documents known to be good. By a hash of the id, ``training_share`` of them
-    train a Kneser-Ney model, but only about ``max_training_docs`` of each language. That bounds the model and its
-    vocabulary; every document is still scored, whole and however long. The other trusted ones are held out, because a
-    model flatters its training text. A language's threshold is ``tolerance`` times its cut from :func:`language_cuts`,
-    so a clean corpus loses next to nothing. It applies to the adjusted perplexity, which differs only where words echo
-    each other.
+    ``trusted`` lists the ``doc_id`` of documents known to be good, and every one of them is used. By a hash of the id,
+    ``training_share`` of them train a Kneser-Ney model, however many that is. All the others are held out to set the
+    thresholds, because a model flatters its training text. A caller who wants a smaller model may hold out all but
+    about ``max_training_docs`` of each language. Every document is scored, whole and however long. A language's
+    threshold is ``tolerance`` times its cut from :func:`language_cuts`, so a clean corpus loses next to nothing. It
+    applies to the adjusted perplexity, which differs only where words echo each other.
 
     ``calibrated`` is false for a language without a held-out document, whose threshold rests on the other languages.
     Without any trusted document there is no model: a warning is logged, and every document with a word is kept. A
@@ -87,9 +85,12 @@ def language_cuts(scored: DataFrame, score: str, quantile: float) -> DataFrame:
     return languages.select("lang", F.coalesce(cut, "highest").alias("cut"), size)
 
 
-def _roles(rows: DataFrame, trusted: DataFrame, training_share: float, max_training_docs: int) -> DataFrame:
+def _roles(rows: DataFrame, trusted: DataFrame, training_share: float, max_training_docs: int | None) -> DataFrame:
     """Each trusted ``doc_id`` among the rows, and whether it is ``held_out``."""
     members = store(with_ids(rows, trusted).groupBy("doc_id").agg(F.min("lang").alias("lang")), "trusted")
-    share = F.least(F.lit(training_share), max_training_docs / F.col("count"))
+    share = F.lit(training_share)
+    if max_training_docs is not None:
+        members = with_summary(members, members.groupBy("lang").count(), ["lang"])
+        share = F.least(share, max_training_docs / F.col("count"))
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(_DRAWS)) >= share * _DRAWS
-    return with_summary(members, members.groupBy("lang").count(), ["lang"]).select("doc_id", held_out.alias("held_out"))
+    return members.select("doc_id", held_out.alias("held_out"))

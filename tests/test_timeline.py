@@ -9,7 +9,7 @@ from panelwright.operators import features, fill
 from panelwright.operators.timeline import Timeline
 from panelwright.session import small_frame
 from tests.plain_series import frame_rows
-from tests.support import assert_rows
+from tests.support import assert_rows, physical_plan
 
 ONE_SERIES = Timeline(["key"], ["step"])
 
@@ -110,3 +110,15 @@ def test_a_huge_value_has_no_effect_once_it_has_left_the_window(spark):
 
     assert last(features.moving_average("x", 3)) == pytest.approx(0.1, rel=1e-15)
     assert last(features.volatility("x", 3)) == 0
+
+
+@pytest.mark.parametrize("hot_rows", [0, 4000])
+def test_a_large_feed_is_interpolated_in_more_tasks_and_one_shuffle(spark, monkeypatch, capsys, hot_rows):
+    monkeypatch.setattr("panelwright.operators.timeline.MAX_TASK_ROWS", 400)
+    key = f"if(id < {hot_rows}, -1, id DIV 5) AS key"
+    rows = spark.range(12_000).selectExpr(key, "id AS step", "if(id % 5 IN (0, 4), double(id), NULL) AS x")
+    filled = fill.interpolate(rows, ONE_SERIES.split_large(rows, 50), "x")
+    assert physical_plan(filled, capsys).count("Exchange hashpartitioning") == 1
+    found = filled.withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(found) == 12_000 and (found["x"] == found["step"]).all()
+    assert found["task"].nunique() == 30 and found["task"].value_counts().max() < 1000

@@ -122,3 +122,12 @@ def test_only_the_listed_paths_are_opened_and_they_are_taken_literally(spark, tm
 def test_a_missing_folder_is_reported(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no folder"):
         list_files(spark, str(tmp_path / "absent"))
+
+
+def test_many_small_files_share_tasks_and_stored_files(spark, tmp_path):
+    for number in range(400):
+        (tmp_path / f"{number}.csv").write_text(f"{number}\n")
+    with session_settings(spark, {"spark.sql.files.minPartitionNum": "2"}):
+        lines = large_files._raw_lines(spark, tmp_path)
+    assert len(lines.inputFiles()) <= 3
+    assert sorted(int(row.content) for row in lines.collect()) == list(range(400))

@@ -20,8 +20,11 @@ from panelwright.sources.tables import read_table
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that read like the trusted ones. Those without words or without an id go."""
-    return with_ids(docs, classify_quality(docs, trusted_documents(spark, sf_dir)).where("keep"))
+    """Keep the documents that read like the trusted ones. Those without words or without an id go.
+
+    Every trusted document is learned, and every one helps to set the thresholds.
+    """
+    return with_ids(docs, classify_quality(docs, trusted_documents(spark, sf_dir), cross_fit=True).where("keep"))
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelwright.functions.columns import ColumnOrName, as_column
@@ -31,6 +31,7 @@ def classify_quality(
     max_training_docs: int | None = None,
     quantile: float = 0.95,
     tolerance: float = 2.0,
+    cross_fit: bool = False,
 ) -> DataFrame:
     """Per row: ``doc_id``, ``lang``, ``perplexity``, ``adjusted_perplexity``, ``threshold``, ``keep``, ``calibrated``.
 
@@ -41,20 +42,38 @@ def classify_quality(
     threshold is ``tolerance`` times its cut from :func:`language_cuts`, so a clean corpus loses next to nothing. It
     applies to the adjusted perplexity, which differs only where words echo each other.
 
+    With ``cross_fit`` the two parts also swap roles, at the price of a second model. Every trusted document is then
+    both learned and used for the thresholds, and each document is scored by the model of the part that its id does not
+    fall in, so none is flattered. That needs a trusted document in each part, and excludes ``max_training_docs``.
+
     ``calibrated`` is false for a language without a held-out document, whose threshold rests on the other languages.
     Without any trusted document there is no model: a warning is logged, and every document with a word is kept. A
     perplexity equal to the threshold passes. Rows without words or without an id have none and are not kept. A null
     language is a language of its own, repeated rows get equal results, and an empty table stays empty.
     """
+    if cross_fit and max_training_docs is not None:
+        raise ValueError("Cross-fitting learns from every trusted document, so it takes no max_training_docs.")
     rows = docs.select(F.col("doc_id").cast("long"), as_column(language).alias("lang"))
     roles = _roles(rows, trusted, training_share, max_training_docs)
     if roles.isEmpty():
         logger.warning("None of the documents is trusted, so their quality cannot be judged.")
-    model = train_model(with_ids(texts_of(docs), roles.where("NOT held_out")), order)
-    sharded = shard_model(model)
-    model.discard()
-
-    scored = store(rows.join(perplexities(docs, sharded), "doc_id", "left").join(roles, "doc_id", "left"), "perplexity")
+    texts = texts_of(docs)
+
+    def scores(learned: Column, judged: DataFrame) -> DataFrame:
+        model = train_model(with_ids(texts, roles.where(learned)), order)
+        sharded = shard_model(model)
+        model.discard()
+        return perplexities(judged, sharded)
+
+    held_out = F.col("held_out")
+    if cross_fit and roles.select(held_out).distinct().count() == 2:
+        beyond = _is_beyond(F.lit(training_share))
+        found = scores(~held_out, texts.where(beyond)).union(scores(held_out, texts.where(~beyond)))
+        unseen = roles.withColumn("held_out", F.lit(True))
+    else:
+        found, unseen = scores(~held_out, texts), roles
+
+    scored = store(rows.join(found, "doc_id", "left").join(unseen, "doc_id", "left"), "perplexity")
     score = "adjusted_perplexity"
     threshold, calibrated = (tolerance * F.col("cut")).alias("threshold"), (F.col("size") > 0).alias("calibrated")
     judged = with_summary(scored, language_cuts(scored, score, quantile), ["lang"])
@@ -92,5 +111,9 @@ def _roles(rows: DataFrame, trusted: DataFrame, training_share: float, max_train
     if max_training_docs is not None:
         members = with_summary(members, members.groupBy("lang").count(), ["lang"])
         share = F.least(share, max_training_docs / F.col("count"))
-    held_out = F.pmod(F.xxhash64("doc_id"), F.lit(_DRAWS)) >= share * _DRAWS
-    return members.select("doc_id", held_out.alias("held_out"))
+    return members.select("doc_id", _is_beyond(share).alias("held_out"))
+
+
+def _is_beyond(share: Column) -> Column:
+    """Whether the hash of ``doc_id`` lies outside the first ``share`` of all hashes."""
+    return F.pmod(F.xxhash64("doc_id"), F.lit(_DRAWS)) >= share * _DRAWS

@@ -1,5 +1,7 @@
 """Forests that are grown into a table of nodes, against plain searches over the rows of each node."""
 
+import pickle
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -123,3 +125,11 @@ def test_scores_trials_streams_saved_copies_and_attributions_agree_with_the_node
 def test_a_large_forest_refuses_a_feature_that_is_not_finite(rows):
     with pytest.raises(Exception, match="must be finite"):
         TierForest(SPEC, SETTINGS).fit(rows.withColumn("noise", F.when(F.col("area_id") == 7, NAN).otherwise(0.0)))
+
+
+def test_executors_need_no_copy_of_the_package_to_read_what_is_broadcast(spark, rows, monkeypatch):
+    sent, broadcast = [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: sent.append(value) or broadcast(value))
+    stream = spark.readStream.format("rate").load().withColumns(dict.fromkeys(SPEC.features, F.col("value")))
+    TierForest(SPEC, ForestSettings(1, 1)).fit(rows).score(stream)
+    assert len(sent) == 2 and b"panelwright" not in pickle.dumps(sent)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from panelwright.models import forest as forest_module
+from panelwright.models import votes as votes_module
 from panelwright.models.forest import RegressionForest, TierForest
 from panelwright.models.groves import ForestSettings
 from panelwright.models.histograms import Splitter
@@ -133,3 +134,24 @@ def test_executors_need_no_copy_of_the_package_to_read_what_is_broadcast(spark,
     stream = spark.readStream.format("rate").load().withColumns(dict.fromkeys(SPEC.features, F.col("value")))
     TierForest(SPEC, ForestSettings(1, 1)).fit(rows).score(stream)
     assert len(sent) == 2 and b"panelwright" not in pickle.dumps(sent)
+
+
+def test_trees_and_votes_are_shuffled_in_packs_instead_of_a_row_each(rows, forest, monkeypatch):
+    shuffled, meet = [], votes_module.meet
+
+    def counting(points, chunks, *more):
+        cast = meet(points, chunks, *more)
+        shuffled.extend([chunks.count(), cast.count()])
+        return cast
+
+    monkeypatch.setattr(votes_module, "meet", counting)
+    nodes, few = forest.nodes.withColumn("chunk", F.col("tree") % 2), rows.where("area_id < 500")
+    cuts = [votes_module.Cut(range(4), depth, 2) for depth in range(3)]
+    found = votes_module.mean_votes(forest.points(few), nodes, 2, cuts).collect()
+    assert shuffled == [2, 2 * len(cuts)] and len({(row.area_id, row["_candidate"]) for row in found}) == 1500
+    stored = nodes.collect()
+    trees = [{node.id: node for node in stored if node.tree == tree} for tree in range(4)]
+    for row in found:
+        point = [row[name] for name in SPEC.features]
+        expected = [expected_vote(tree, point, range(4), depth=row["_candidate"]) for tree in trees]
+        assert row["_mean_vote"] == approx(np.mean(expected, axis=0), abs=1e-12)

@@ -4,6 +4,7 @@ import pickle
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pytest import approx
 
@@ -155,3 +156,17 @@ def test_trees_and_votes_are_shuffled_in_packs_instead_of_a_row_each(rows, fores
         point = [row[name] for name in SPEC.features]
         expected = [expected_vote(tree, point, range(4), depth=row["_candidate"]) for tree in trees]
         assert row["_mean_vote"] == approx(np.mean(expected, axis=0), abs=1e-12)
+
+
+@pytest.fixture(scope="module")
+def examples(spark):
+    point, label = "array(sin(id), cos(id * id), id % 7) AS _point", "double(sin(id) + cos(3 * id) > 0) AS _label"
+    return spark.range(3000).selectExpr("xxhash64(id) AS _draw", point, label)
+
+
+def test_deep_trees_of_a_lone_block_are_finished_without_shuffling_its_rows(examples, monkeypatch, capsys):
+    written, parquet, settings = [], DataFrameWriter.parquet, [ForestSettings(3, 4)]
+    by_level = grow_nodes(examples, 3000, 2, settings, 7).collect()
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda own, path: written.append(own._df) or parquet(own, path))
+    finished = grow_nodes(examples, 3000, 2, settings, 7, GrowthSizes(shallow_depth=1)).collect()
+    assert sorted(finished) == sorted(by_level) and "Exchange" not in physical_plan(written[-1], capsys)

@@ -122,3 +122,14 @@ def test_synthetic_rows_depend_on_the_seed_and_not_on_the_layout(spark):
 def test_balanced_classes_get_no_new_rows(spark):
     rows = labelled(spark, {"S": np.eye(3), "C": np.eye(3)})
     assert_rows(balance(rows, ["id"], FEATURES).select(rows.columns), rows)
+
+
+def test_only_chosen_rows_and_probes_are_searched_for_and_stored_with_their_pairs(spark, monkeypatch):
+    stored, materialize = [], neighbours.materialize
+    monkeypatch.setattr(neighbours, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+    points = np.random.default_rng(4).normal(size=(3000, 3))
+    rows, chosen = labelled(spark, {"S": points}), F.when(F.col("id") % 100 == 0, True)
+    pairs = nearest_neighbours(rows, ["id"], FEATURES, "tier", cell_rows=1000, exact=True, wanted=chosen)
+    found = pairs.toPandas().sort_values(["id", "neighbour_rank"])
+    assert np.allclose(found["distance"], sorted_distances(points)[::100, :5].ravel())
+    assert len(points) < stored[-1].count() < 2 * len(points)

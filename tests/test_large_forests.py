@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from panelwright.models import forest as forest_module
+from panelwright.models import large_forests
 from panelwright.models import votes as votes_module
 from panelwright.models.forest import RegressionForest, TierForest
 from panelwright.models.groves import ForestSettings
@@ -170,3 +171,10 @@ def test_deep_trees_of_a_lone_block_are_finished_without_shuffling_its_rows(exam
     monkeypatch.setattr(DataFrameWriter, "parquet", lambda own, path: written.append(own._df) or parquet(own, path))
     finished = grow_nodes(examples, 3000, 2, settings, 7, GrowthSizes(shallow_depth=1)).collect()
     assert sorted(finished) == sorted(by_level) and "Exchange" not in physical_plan(written[-1], capsys)
+
+
+def test_training_rows_are_binned_and_packed_before_they_are_dealt_into_blocks(examples, monkeypatch):
+    dealt, deal, growth = [], large_forests.deal, (3000, 0, [ForestSettings(2, 2)], 7, GrowthSizes(1500))
+    monkeypatch.setattr(large_forests, "deal", lambda rows, *more: dealt.append(rows.count()) or deal(rows, *more))
+    whole, scattered = (sorted(grow_nodes(examples.repartition(parts), *growth).collect()) for parts in (1, 3))
+    assert dealt == [2, 6] and whole == scattered

@@ -133,3 +133,19 @@ def test_only_chosen_rows_and_probes_are_searched_for_and_stored_with_their_pair
     found = pairs.toPandas().sort_values(["id", "neighbour_rank"])
     assert np.allclose(found["distance"], sorted_distances(points)[::100, :5].ravel())
     assert len(points) < stored[-1].count() < 2 * len(points)
+
+
+@pytest.mark.parametrize("skip_own", [False, True])
+def test_shortlists_spare_most_comparisons_and_change_no_neighbour(skip_own):
+    random = np.random.default_rng(2)
+    cloud = random.normal(size=(400, 6))
+    assert (neighbours._shortlists(cloud, cloud, 5) >= 0).all()
+    with_outlier, lattice = np.r_[np.full((1, 6), 1e12), cloud], random.integers(3, size=(400, 6)) / 10
+    for points in (cloud, cloud + 1e9, cloud * 1e-165, cloud * 1e154, with_outlier, lattice, cloud.repeat(2, axis=0)):
+        with np.errstate(over="ignore"):
+            squared = np.minimum(sum(np.square(axis[:, None] - axis) for axis in points.T), np.finfo(float).max)
+        if skip_own:
+            np.fill_diagonal(squared, np.inf)
+        positions, distances = neighbours.nearest_points(points, points, 5, skip_own)
+        assert (positions == squared.argsort(axis=1, kind="stable")[:, :5]).all()
+        assert (distances == np.sqrt(np.sort(squared, axis=1)[:, :5])).all()

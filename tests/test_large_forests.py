@@ -18,7 +18,7 @@ from panelwright.models.large_forests import GrowthSizes, grow_nodes
 from panelwright.models.nested_forests import score_nested
 from panelwright.models.shapley import attributions
 from panelwright.session import materialize, small_frame
-from tests.support import NAN, assert_rows, month
+from tests.support import NAN, assert_rows, month, physical_plan
 from tests.test_trees import SHARES, SPEC, expected_vote
 
 SETTINGS = ForestSettings(tree_count=4, max_depth=3, min_split=150)
@@ -178,3 +178,14 @@ def test_training_rows_are_binned_and_packed_before_they_are_dealt_into_blocks(e
     monkeypatch.setattr(large_forests, "deal", lambda rows, *more: dealt.append(rows.count()) or deal(rows, *more))
     whole, scattered = (sorted(grow_nodes(examples.repartition(parts), *growth).collect()) for parts in (1, 3))
     assert dealt == [2, 6] and whole == scattered
+
+
+def test_rows_are_only_shuffled_to_a_forest_that_does_not_fit_a_task(rows, forest, monkeypatch, capsys):
+    few, columns = rows.where("area_id < 200"), [*SPEC.ids, "predicted_tier", *SHARES]
+    in_place = forest.score(few).select(columns)
+    assert "Exchange" not in physical_plan(in_place, capsys)
+    monkeypatch.setattr(votes_module, "SHARED_NODES", forest.nodes.count() - 1)
+    in_blocks = forest.score(few).select(columns)
+    assert "Exchange" in physical_plan(in_blocks, capsys)
+    assert_rows(in_place, in_blocks.collect(), tolerance=1e-12)
+    assert not forest.score(few.limit(0)).collect()

@@ -13,7 +13,7 @@ from panelwright.models import large_forests
 from panelwright.models import votes as votes_module
 from panelwright.models.forest import RegressionForest, TierForest
 from panelwright.models.groves import ForestSettings
-from panelwright.models.histograms import Splitter
+from panelwright.models.histograms import Sample, Splitter
 from panelwright.models.large_forests import GrowthSizes, grow_nodes
 from panelwright.models.nested_forests import score_nested
 from panelwright.models.shapley import attributions
@@ -189,3 +189,15 @@ def test_rows_are_only_shuffled_to_a_forest_that_does_not_fit_a_task(rows, fores
     assert "Exchange" in physical_plan(in_blocks, capsys)
     assert_rows(in_place, in_blocks.collect(), tolerance=1e-12)
     assert not forest.score(few.limit(0)).collect()
+
+
+@pytest.mark.parametrize(("classes", "node_count"), [(4, 3), (4, 200), (0, 3)])
+def test_histograms_of_many_steps_equal_plain_sums(classes, node_count):
+    random, size, nodes = np.random.default_rng(6), 40_000, np.arange(node_count)
+    bins, label = random.integers(32, size=(size, 2), dtype=np.uint8), random.integers(4, size=size, dtype=np.uint8)
+    times, reached = random.integers(1, 4, size, np.uint8), random.integers(node_count, size=size)
+    splitter, sample = Splitter(np.empty((2, 0)), classes, 2, False, 7), Sample(bins, label, np.empty(0), times)
+    amounts = [times * (label == own) for own in range(classes)] or [times * label, times]
+    cells = bins.T.astype(int) * node_count + reached
+    expected = [np.concatenate([np.bincount(own, amount, 32 * node_count) for amount in amounts]) for own in cells]
+    assert (splitter.count(0, nodes, sample, np.arange(size), reached) == expected).all()

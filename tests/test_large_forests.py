@@ -13,7 +13,7 @@ from panelwright.models import large_forests
 from panelwright.models import votes as votes_module
 from panelwright.models.forest import RegressionForest, TierForest
 from panelwright.models.groves import ForestSettings
-from panelwright.models.histograms import Sample, Splitter
+from panelwright.models.histograms import Block, Sample, Sapling, Splitter
 from panelwright.models.large_forests import GrowthSizes, grow_nodes
 from panelwright.models.nested_forests import score_nested
 from panelwright.models.shapley import attributions
@@ -201,3 +201,19 @@ def test_histograms_of_many_steps_equal_plain_sums(classes, node_count):
     cells = bins.T.astype(int) * node_count + reached
     expected = [np.concatenate([np.bincount(own, amount, 32 * node_count) for amount in amounts]) for own in cells]
     assert (splitter.count(0, nodes, sample, np.arange(size), reached) == expected).all()
+
+
+@pytest.mark.parametrize(("width", "depth"), [(3, 0), (12, 5), (12, 11), (13, 8), (15, 11)])
+def test_rows_that_are_placed_by_bits_reach_the_nodes_of_a_plain_walk(width, depth):
+    random, size, splits = np.random.default_rng(depth), 50_001, []
+    bins, times = random.integers(32, size=(size, width), dtype=np.uint8), random.integers(3, size=size, dtype=np.uint8)
+    reached = np.zeros(size, np.int64)
+    for level in range(depth):
+        for node in np.unique(reached[reached >= 2**level - 1])[level > 1 :][:40].tolist():
+            feature, cut, own = random.integers(width), random.integers(31), reached == node
+            splits.append((node, feature, cut))
+            reached[own] = 2 * node + 1 + (bins[own, feature] > cut)
+    nodes, sapling = np.unique(reached)[::-2][::-1], Sapling(0, 30, 2, 1, np.reshape(splits, (-1, 3)))
+    rows, positions, _ = map(np.concatenate, zip(*sapling.place(Block(bins), times, nodes)))
+    assert np.array_equal(rows, np.flatnonzero((times > 0) & np.isin(reached, nodes)))
+    assert np.array_equal(nodes[positions], reached[rows])

@@ -217,3 +217,19 @@ def test_rows_that_are_placed_by_bits_reach_the_nodes_of_a_plain_walk(width, dep
     rows, positions, _ = map(np.concatenate, zip(*sapling.place(Block(bins), times, nodes)))
     assert np.array_equal(rows, np.flatnonzero((times > 0) & np.isin(reached, nodes)))
     assert np.array_equal(nodes[positions], reached[rows])
+
+
+@pytest.mark.parametrize("classes", [2, 0])
+def test_twin_forests_equal_those_grown_alone(examples, classes):
+    settings, sizes = [ForestSettings(2, 3, min_leaf=400), ForestSettings(3, 4)], GrowthSizes(1500, 3, 300)
+    together = grow_nodes(examples, 3000, classes, settings, 7, sizes, twins=True).collect()
+    first, second = (grow_nodes(examples, 3000, classes, [own], 7, sizes).collect() for own in settings)
+    assert sorted(together) == sorted([*first, *((node.tree + 2, *node[1:]) for node in second)])
+
+
+def test_forests_of_several_settings_are_fitted_in_one_go(rows, forest, monkeypatch):
+    calls, grow = [], forest_module.grow_nodes
+    monkeypatch.setattr(forest_module, "grow_nodes", lambda *given, **more: calls.append(1) or grow(*given, **more))
+    stump, twin = forest.fit_each(rows, [ForestSettings(1, 1), SETTINGS])
+    assert len(calls) == 1 and stump.nodes.count() == 3 and twin.train_rows == forest.train_rows
+    assert sorted(twin.nodes.collect()) == sorted(forest.nodes.collect())

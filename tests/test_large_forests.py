@@ -233,3 +233,16 @@ def test_forests_of_several_settings_are_fitted_in_one_go(rows, forest, monkeypa
     stump, twin = forest.fit_each(rows, [ForestSettings(1, 1), SETTINGS])
     assert len(calls) == 1 and stump.nodes.count() == 3 and twin.train_rows == forest.train_rows
     assert sorted(twin.nodes.collect()) == sorted(forest.nodes.collect())
+
+
+@pytest.mark.parametrize("closed_share", [0.1, 0.9, 1])
+@pytest.mark.parametrize(("classes", "weighted"), [(3, False), (3, True), (0, False)])
+def test_rows_of_closed_nodes_need_not_be_sorted_out_before_counting(classes, weighted, closed_share):
+    random, rows, nodes = np.random.default_rng(5), np.arange(60_000), np.arange(7, 12)
+    bins, times = (random.integers(32, size=shape, dtype=np.uint8) for shape in [(len(rows), 4), len(rows)])
+    sample = Sample(bins, (rows // 20_000).astype(np.uint8), random.random(len(rows)), times)
+    reached = np.where(random.random(len(rows)) < closed_share, -1, random.integers(5, size=len(rows)))
+    splitter, block = Splitter(np.empty((4, 0)), classes, 2 if classes else 4, weighted, 7), Block(bins)
+    found = splitter.count_steps(0, nodes, sample, block, block.steps(rows, reached))
+    shuffled = random.permutation(rows[reached >= 0])
+    assert found == approx(splitter.count(0, nodes, sample, shuffled, reached[shuffled]), rel=1e-12)

@@ -246,3 +246,13 @@ def test_rows_of_closed_nodes_need_not_be_sorted_out_before_counting(classes, we
     found = splitter.count_steps(0, nodes, sample, block, block.steps(rows, reached))
     shuffled = random.permutation(rows[reached >= 0])
     assert found == approx(splitter.count(0, nodes, sample, shuffled, reached[shuffled]), rel=1e-12)
+
+
+def test_the_histograms_of_a_bundle_are_added_up_before_the_shuffle(examples, monkeypatch):
+    shuffled, frame, grown = [], type(examples), []
+    repartition = frame.repartition
+    monkeypatch.setattr(frame, "repartition", lambda own, *by: shuffled.append(own.count()) or repartition(own, *by))
+    for cells in (1, 10**6):
+        sizes = GrowthSizes(500, bundle_cells=cells)
+        grown.append(sorted(grow_nodes(examples, 3000, 0, [ForestSettings(1, 2)], 7, sizes).collect()))
+    assert shuffled == [6, 6, 2, 2] and grown[0] == grown[1]

@@ -149,3 +149,13 @@ def test_shortlists_spare_most_comparisons_and_change_no_neighbour(skip_own):
         positions, distances = neighbours.nearest_points(points, points, 5, skip_own)
         assert (positions == squared.argsort(axis=1, kind="stable")[:, :5]).all()
         assert (distances == np.sqrt(np.sort(squared, axis=1)[:, :5])).all()
+
+
+def test_only_the_rows_of_crowded_points_are_shuffled_to_find_copies(spark, monkeypatch):
+    ranked, first = [], neighbours.first_per_group
+    monkeypatch.setattr(neighbours, "first_per_group", lambda *on, **more: ranked.append(on[0]) or first(*on, **more))
+    cloud = np.random.default_rng(3).normal(size=(200, 3))
+    points = np.r_[cloud, cloud[:1].repeat(5, axis=0), np.zeros((4, 3)), -np.zeros((4, 3))]
+    found = nearest_neighbours(labelled(spark, {"S": points}), ["id"], FEATURES, "tier", exact=True).toPandas()
+    distances = found.sort_values(["id", "neighbour_rank"])["distance"]
+    assert ranked[0].count() == 8 and np.allclose(distances, sorted_distances(points)[:, :5].ravel())

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from panelwright.cli import find_jobs
 from panelwright.models import forest
 from panelwright.models.spec import ModelSpec
-from panelwright.operators import neighbours
+from panelwright.operators import neighbours, oversample
 from panelwright.operators.neighbours import nearest_neighbours
 from panelwright.operators.oversample import balance, synthetic_rows
+from panelwright.operators.timeline import Timeline
 from panelwright.session import small_frame
 from tests.plain_models import sorted_distances
 from tests.support import assert_rows
@@ -159,3 +160,13 @@ def test_only_the_rows_of_crowded_points_are_shuffled_to_find_copies(spark, monk
     found = nearest_neighbours(labelled(spark, {"S": points}), ["id"], FEATURES, "tier", exact=True).toPandas()
     distances = found.sort_values(["id", "neighbour_rank"])["distance"]
     assert ranked[0].count() == 8 and np.allclose(distances, sorted_distances(points)[:, :5].ravel())
+
+
+def test_pairs_that_get_no_turn_are_not_sorted_and_change_no_synthetic_row(spark, monkeypatch):
+    sorted_pairs, number, random = [], Timeline.number, np.random.default_rng(1)
+    monkeypatch.setattr(Timeline, "number", lambda *given: sorted_pairs.append(given[1].count()) or number(*given))
+    rows = labelled(spark, {"S": random.normal(size=(600, 3)), "C": random.normal(size=(1200, 3))})
+    from_few = sorted(synthetic_rows(rows, ["id"], FEATURES).collect())
+    monkeypatch.setattr(oversample, "_SPARE_DEVIATIONS", -6)
+    assert from_few == sorted(synthetic_rows(rows, ["id"], FEATURES).collect())
+    assert len(from_few) == 600 < sorted_pairs[0] < 900 and sorted_pairs[1] == 3000

@@ -256,3 +256,15 @@ def test_the_histograms_of_a_bundle_are_added_up_before_the_shuffle(examples, mo
         sizes = GrowthSizes(500, bundle_cells=cells)
         grown.append(sorted(grow_nodes(examples, 3000, 0, [ForestSettings(1, 2)], 7, sizes).collect()))
     assert shuffled == [6, 6, 2, 2] and grown[0] == grown[1]
+
+
+@pytest.mark.parametrize(("classes", "weighted", "cell_bytes"), [(0, False, 9), (0, True, 17), (4, False, 1)])
+def test_condensed_histograms_lose_nothing_and_keep_row_counts_as_small_integers(classes, weighted, cell_bytes):
+    random, rows = np.random.default_rng(4), np.arange(3000)
+    label = random.integers(4, size=3000, dtype=np.uint8) if classes else random.integers(-1, 2, 3000) / 3
+    bins, times = random.integers(32, size=(3000, 2), dtype=np.uint8), np.ones(3000, np.uint8)
+    splitter, sample = Splitter(np.empty((2, 0)), classes, 2, weighted, 7), Sample(bins, label, rows % 3 / 7, times)
+    histogram = splitter.count(0, np.arange(100), sample, rows, rows % 100)
+    is_filled, *values = condensed = splitter.condense(histogram)
+    assert np.array_equal(splitter.add_up([condensed, splitter.condense(0 * histogram), condensed]), 2 * histogram)
+    assert sum(own.nbytes for own in values) == cell_bytes * np.unpackbits(is_filled).sum()
